@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.sales import RECORD_NUMBER
@@ -53,9 +53,9 @@ def publish_folder(folder: Folder, topic: Topic, pattern: str = FILE_PATTERN) ->
     Publishing again reuses the same sale ids at later offsets, so it replaces the earlier facts.
     """
     files = CsvFolder(folder, pattern)
-    after_offset, sent = topic.last_offset(), Observation()
-    topic.append(csv_messages(files, after_offset).observe(sent, F.expr("count(*) AS messages")))
-    published = Published(files.file_count, sent.get["messages"], after_offset)
+    after_offset = topic.last_offset()
+    topic.append(csv_messages(files, after_offset))
+    published = Published(files.file_count, files.record_count(), after_offset)
     log.info("published %d messages from %d files", published.messages, published.files)
     return published
 
@@ -82,5 +82,5 @@ class NewFilePublisher(StreamJob):
         files = CsvFiles(batch)
         messages = csv_messages(files, self._topic.last_offset(), after_number, self._tags)
         self._topic.append(messages, self.delivery_id(batch_id))
-        last_number = f"{after_number} + coalesce(sum(records), 0L) AS last_number"
-        self._ledger.append(files.totals().selectExpr(last_number), batch_id)
+        last_number = after_number + files.record_count()
+        self._ledger.append(batch.sparkSession.sql(f"SELECT {last_number}L AS last_number"), batch_id)

@@ -13,7 +13,7 @@ from starloom.plans.sales import RECORD_NUMBER
 from starloom.runtime import work_folder
 from starloom.sources.archive import unpack, unpack_csv_files
 from starloom.sources.csv_folder import CsvFolder
-from starloom.sources.datasets import read_spread, read_table
+from starloom.sources.datasets import read_messages, read_table
 from starloom.sources.topics import DEFAULT_TOPIC, FolderTopic
 from starloom.storage.versions import export
 
@@ -67,7 +67,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 51 text fields of every message that is a JSON object."""
-    return messages.decode(read_spread(spark, data_dir, "topic_messages"))
+    return messages.decode(read_messages(spark, data_dir))
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:

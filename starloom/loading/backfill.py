@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.loading.fan_out import load_records
-from starloom.operators.offers import has_key_sql, is_overlong_sql
+from starloom.operators.offers import route
 from starloom.operators.rows import union_all
 from starloom.operators.typed import POSITION
 from starloom.plans.model import Table
@@ -20,14 +20,15 @@ from starloom.storage.warehouse import ParquetWarehouse
 _FIGURES = ("rows_before", "null_key", "overlong", "inserted", "updated", "unchanged", "rows_after")
 
 
-def _left_out(typed: DataFrame) -> DataFrame:
-    """Per table, the offers without a complete key and the other offers it refuses."""
+def _left_out(routed: DataFrame) -> DataFrame:
+    """Per table, the overlong offers and the others it refuses, which lack a complete key."""
     counts = ", ".join(
-        f"struct('{table.name}' AS table_name, count_if(NOT {has_key_sql(table)}) AS null_key, "
-        f"count_if({has_key_sql(table)} AND {is_overlong_sql(table)}) AS overlong)"
+        f"struct('{table.name}' AS table_name, count_if({table.name} IS NULL) AS refused, "
+        f"count_if(array_contains(faults.table_name, '{table.name}')) AS overlong)"
         for table in STAR
     )
-    return typed.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+    tables = routed.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+    return tables.selectExpr("table_name", "refused - overlong AS null_key", "overlong")
 
 
 def _outcomes(table: Table, upsert: Upsert) -> DataFrame:
@@ -49,9 +50,9 @@ def backfill(typed: DataFrame, warehouse: ParquetWarehouse, quarantine: BatchLog
     left out count as ``null_key`` or ``overlong``. ``rows_after`` is counted from the written table.
     """
     warehouse.create()
-    with cached(typed):
-        left_out = checkpointed(_left_out(typed))
-        load_records(typed, warehouse, quarantine)
+    with cached(route(typed, STAR)) as routed:
+        left_out = checkpointed(_left_out(routed))
+        load_records(routed, warehouse, quarantine)
     outcomes = union_all(_outcomes(t, Upsert(warehouse.tables[t.name].snapshot())) for t in STAR)
     changes = outcomes.groupBy("table_name").agg(
         F.expr("count_if(outcome <> 'inserted') AS rows_before"),

@@ -1,4 +1,4 @@
-"""The step that batch and streaming loads share: one set of typed records into many tables."""
+"""The step that batch and streaming loads share: one set of records into many tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.offers import FAULT_SCHEMA, faults, winning_offers
+from starloom.operators.offers import FAULT_SCHEMA, routed_faults, routed_offers, winners
 from starloom.plans.model import Table
 from starloom.plans.sales import FACT_SALES, STAR
 from starloom.runtime import run_together
@@ -22,23 +22,23 @@ def open_quarantine(state: Folder) -> BatchLog:
 
 
 def load_records(
-    typed: DataFrame,
+    routed: DataFrame,
     warehouse: Warehouse,
     quarantine: BatchLog | None,
     tables: Sequence[Table] = STAR,
     batch_id: int | None = None,
 ) -> None:
-    """Upsert typed records into the tables, and note in the quarantine what could not be stored.
+    """Upsert routed records into the tables, and note in the quarantine what could not be stored.
 
     The records are read once per table, so cache them if they are costly to compute. Facts are
     written after the dimensions, so a reader never finds a fact whose dimensions are still to come.
     """
 
     def upsert(table: Table) -> None:
-        warehouse.upsert(table, winning_offers(typed, table))
+        warehouse.upsert(table, winners(routed_offers(routed, table), table))
 
     def record_faults() -> None:
-        quarantine.append(faults(typed, tables), batch_id)
+        quarantine.append(routed_faults(routed), batch_id)
 
     writes = [partial(upsert, table) for table in tables if table is not FACT_SALES]
     run_together(warehouse.spark, [record_faults, *writes] if quarantine else writes)

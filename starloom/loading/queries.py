@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.loading import exports, upkeep
 from starloom.loading.backfill import backfill
 from starloom.loading.fan_out import load_records, open_quarantine
+from starloom.operators.offers import route
 from starloom.operators.typed import type_feed, type_messages
 from starloom.plans import sales
 from starloom.plans.model import Table
 from starloom.reports.star import row_counts, rows_as_text
 from starloom.runtime import work_folder
-from starloom.sources.datasets import read_spread, read_star, read_table, read_tables
+from starloom.sources.datasets import read_messages, read_star, read_table, read_tables
 from starloom.storage.database import embedded_warehouse
 from starloom.storage.warehouse import ParquetWarehouse
 
@@ -26,7 +27,7 @@ def _stored_copy(spark: SparkSession, data_dir: str, *tables: Table) -> ParquetW
 def _upsert_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     warehouse = _stored_copy(spark, data_dir, table)
     typed = type_feed(read_table(spark, data_dir, "raw_records"), table.fields)
-    load_records(typed, warehouse, open_quarantine(work_folder(spark, "load")), [table])
+    load_records(route(typed, [table]), warehouse, open_quarantine(work_folder(spark, "load")), [table])
     return warehouse.read(table)
 
 
@@ -63,7 +64,7 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole topic into the stored star in one run, and report on each table."""
     warehouse = _stored_copy(spark, data_dir, *sales.STAR)
-    typed = type_messages(read_spread(spark, data_dir, "topic_messages"))
+    typed = type_messages(read_messages(spark, data_dir))
     return backfill(typed, warehouse, open_quarantine(work_folder(spark, "load")))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rendering import key_texts_sql
-from starloom.operators.offers import has_key_sql, is_overlong_sql, offered_keys
+from starloom.operators.offers import is_accepted_sql, offered_keys
 from starloom.operators.rows import union_all, without_copies
 from starloom.operators.typed import POSITION, type_feed, without_position
 from starloom.plans.model import Table
@@ -69,9 +69,7 @@ def add_missing_members(warehouse: Warehouse) -> DataFrame:
 
 def deciding_records(feed: DataFrame) -> DataFrame:
     """The ``arrival_no`` of each record that wins in some table, with a flag for each table."""
-    accepted = offered_keys(
-        type_feed(feed), STAR, lambda table: f"{has_key_sql(table)} AND NOT {is_overlong_sql(table)}"
-    )
+    accepted = offered_keys(type_feed(feed), STAR, is_accepted_sql)
     winners = accepted.groupBy("table_name", "key_1", "key_2").agg(F.max(POSITION).alias("arrival_no"))
     entities = {t.name: "fact" if t is FACT_SALES else t.name.removeprefix("dim_") for t in STAR}
     flags = (f"bool_or(table_name = '{name}') AS wins_{entity}" for name, entity in entities.items())

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +18,16 @@ SEGMENTS = 5
 HORIZON_DAYS = 90
 
 
-def _log_features(*values: str) -> Column:
-    logs = ", ".join(f"log1p(greatest({value}, 0))" for value in values)
-    return array_to_vector(F.expr(f"array({logs})"))
+def _logarithms(*values: str) -> Column:
+    """An array of ln(1 + x) for each value, with negative values as 0."""
+    return F.array(*(F.expr(f"log1p(greatest({value}, 0))") for value in values))
 
 
 def segments(fact_sales: DataFrame, as_of: date, count: int = SEGMENTS) -> DataFrame:
     """K-means segments by how recently, how often and how much each customer bought before a day.
 
-    Segments are numbered by rising revenue, so a number keeps its meaning from run to run.
+    Segments are numbered by rising revenue, so a number keeps its meaning from run to run. There
+    are fewer than ``count`` only if there are fewer different customers.
     """
     purchases = fact_sales.where(f"customer_id IS NOT NULL AND sale_date < DATE '{as_of}'")
     customers = checkpointed(
@@ -36,9 +37,11 @@ def segments(fact_sales: DataFrame, as_of: date, count: int = SEGMENTS) -> DataF
             money_sum("sale_total_price").alias("revenue"),
         )
     )
-    if customers.isEmpty():
+    logs = _logarithms("recency_days", "sales", "revenue")
+    count = customers.select(logs).distinct().limit(count).count()
+    if count < 2:
         return customers.withColumn("segment", F.lit(0))
-    points = customers.withColumn("logs", _log_features("recency_days", "sales", "revenue"))
+    points = customers.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
     model = KMeans(k=count, seed=1, maxIter=40, tol=0.01).fit(points)
@@ -61,7 +64,7 @@ def _histories(fact_sales: DataFrame, cutoff: date, horizon_days: int) -> DataFr
         F.expr(f"count_if(age <= {horizon_days}) {past} AS recent_visits"),
         F.expr(f"bool_or(age <= 0 AND age > -{horizon_days}) AS bought_again"),
     )
-    features = _log_features(
+    logs = _logarithms(
         "recency_days",
         "tenure_days",
         "visits",
@@ -69,7 +72,17 @@ def _histories(fact_sales: DataFrame, cutoff: date, horizon_days: int) -> DataFr
         # The visits a customer has missed, going by their own pace.
         f"recency_days * visits / (tenure_days - recency_days + {horizon_days})",
     )
-    return customers.where("visits > 0").withColumn("features", features)
+    return customers.where("visits > 0").withColumn("logs", logs)
+
+
+def _learned_log_odds(training: DataFrame) -> Column:
+    """A logistic regression of ``label`` on ``logs``, as a plain expression over ``logs``."""
+    if training.isEmpty():
+        return F.lit(0.0)
+    examples = training.withColumn("features", array_to_vector(F.col("logs")))
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
+    terms = (F.col("logs")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def repeat_purchase_scores(
@@ -81,11 +94,7 @@ def repeat_purchase_scores(
     on or after that day. Without any history to learn from, every customer gets even odds.
     """
     rehearsal = _histories(fact_sales, cutoff - timedelta(horizon_days), horizon_days)
-    training = checkpointed(rehearsal.selectExpr("features", "double(bought_again) AS label"))
-    customers, probability = _histories(fact_sales, cutoff, horizon_days), F.lit(0.5)
-    if not training.isEmpty():
-        model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
-        customers, probability = model.transform(customers), vector_to_array(F.col("probability"))[1]
-    return customers.select(
-        "customer_id", "prior_sales", "recency_days", "bought_again", probability.alias("probability")
-    )
+    log_odds = _learned_log_odds(checkpointed(rehearsal.selectExpr("logs", "double(bought_again) AS label")))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    customers = _histories(fact_sales, cutoff, horizon_days)
+    return customers.select("customer_id", "prior_sales", "recency_days", "bought_again", probability)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import join_summary, union_all
 from starloom.runtime import checkpointed
 
-SMALL_GROUP = 32
+SMALL_GROUP = 100
 _TILE_ITEMS = 256
 
 
@@ -62,10 +62,9 @@ def candidate_pairs(
 
     found = _pairs_of_small(sized.where("group_size IS NULL"), group)
     found = found.unionByName(_pairs_in_tiles(paired, group))
-    candidates = found.select(*scope, "item", "partner").distinct()
 
     def probed(holder: str, other: str, others: DataFrame) -> DataFrame:
-        baskets = candidates.join(held_back.withColumnRenamed("item", holder), [*scope, holder])
-        return baskets.join(others.withColumnRenamed("item", other), [*group, other], "semi")
+        baskets = found.drop("basket").join(held_back.withColumnRenamed("item", holder), [*scope, holder])
+        return baskets.distinct().join(others.withColumnRenamed("item", other), [*group, other], "semi")
 
     return union_all([found, probed("item", "partner", large), probed("partner", "item", paired)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Below this size a table is left to the planner; counting first would cost more than it saves.
-LARGE_TABLE_BYTES = 64 << 20
+LARGE_TABLE_BYTES = 10 << 20
 MAX_BROADCAST_KEYS = 1_000_000
 
 

@@ -47,6 +47,16 @@ def previous(value: str) -> Measure:
     )
 
 
+def earliest(value: str) -> Measure:
+    """The first non-null ``value`` among the earlier rows of the group."""
+    return Measure(
+        value,
+        window=f"first({{value}}, true) OVER ({{rows}} {_EARLIER})",
+        summary="min_by({value}, {order}) FILTER (WHERE ({value}) IS NOT NULL)",
+        combine="coalesce({far}, {near})",
+    )
+
+
 def following(value: str) -> Measure:
     """The first non-null ``value`` among the later rows of the group."""
     return Measure(

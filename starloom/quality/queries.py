@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.quality import feed_checks, star_checks, topic_checks
-from starloom.sources.datasets import read_spread, read_star, read_table, read_tables
+from starloom.sources.datasets import read_messages, read_star, read_table, read_tables
 
 
 def conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys that the topic really carries, against the declared fields."""
-    return topic_checks.schema_drift(read_spread(spark, data_dir, "topic_messages"))
+    return topic_checks.schema_drift(read_messages(spark, data_dir))
 
 
 def reconcile_topic_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of the topic that the stored fact table lacks or holds with other values."""
-    messages = read_spread(spark, data_dir, "topic_messages")
+    messages = read_messages(spark, data_dir)
     return topic_checks.reconcile_facts(messages, read_table(spark, data_dir, "fact_sales"))
 
 

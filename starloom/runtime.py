@@ -26,8 +26,9 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # One batch of the star load uses about as many generated classes as Spark keeps by default.
+    # Plans are built for every micro-batch: keep their generated code and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -68,9 +69,10 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while several actions read them."""
+    """Compute rows once and keep them cached while several actions, even concurrent ones, read them."""
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

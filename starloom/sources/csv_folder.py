@@ -15,17 +15,18 @@ from functools import cached_property
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.csv_text import cells_sql, is_unfinished_sql, records_sql
-from starloom.operators.ordered import SortedRows, previous, sum_before
-from starloom.runtime import staged
+from starloom.operators.ordered import SortedRows, earliest, previous, sum_before
+from starloom.runtime import checkpointed, staged
 from starloom.storage.folder import Folder
 
 FILE_PATTERN = "MOCK_DATA*.csv"
 CHUNK_LINES = 1024
 
+_MAX_BROADCAST_BYTES = 32 << 20
 _CHUNK = ("file_name", "split_start", "first_line")
 
 
@@ -118,7 +119,7 @@ class CsvFiles:
             "file_name",
             lines_before=sum_before("lines"),
             starts_before=sum_before("starts"),
-            earlier_header=previous("first_record"),
+            earlier_header=earliest("first_record"),
         )
         own_header = (
             "IF(starts = 1 AND ends_inside, "
@@ -133,14 +134,29 @@ class CsvFiles:
             "IF(starts_before = 0, greatest(starts - 1, 0), starts) AS records",
         )
         chunks = chunks.settled().scan(records_before=sum_before("records"))
-        return chunks.rows.selectExpr(
+        index = chunks.rows.selectExpr(
             "* EXCEPT (header_text, records_before)",
             f"{cells_sql('header_text')} AS header",
             "records_before - greatest(starts_before - 1, 0) AS records_before_file",
         )
+        return checkpointed(index)
+
+    @cached_property
+    def _overview(self) -> Row:
+        return self._index.selectExpr(
+            "coalesce(sum(records), 0) AS records",
+            "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS index_bytes",
+            "bool_or(ends_inside) AS has_split_records",
+        ).first()
 
     def _indexed_chunks(self) -> DataFrame:
-        return self._chunks.select(*_CHUNK, "file_size", "lines", "text").join(self._index, list(_CHUNK))
+        # The strategy is named, because text compresses so well that Spark might broadcast that side.
+        strategy = "broadcast" if self._overview.index_bytes <= _MAX_BROADCAST_BYTES else "merge"
+        chunks = self._chunks.select(*_CHUNK, "file_size", "lines", "text")
+        return chunks.join(self._index.hint(strategy), list(_CHUNK))
+
+    def record_count(self) -> int:
+        return self._overview.records
 
     def totals(self) -> DataFrame:
         """``file_name``, ``header`` and the number of ``records`` of each file that has any text."""
@@ -175,27 +191,33 @@ class CsvFiles:
         if the record is too short; of repeated names the last counts. ``surplus_cells`` is how
         many more cells the record has than its header, negative for a short record.
         """
-        chunks = self._indexed_chunks().selectExpr(
-            "*",
-            "array_distinct(header) AS names",
-            "transform(names, name -> size(header) - int(array_position(reverse(header), name))) AS slots",
-            "struct(names, slots, size(header) AS width, records_before_file) AS layout",
-        )
-        whole = self._pieces(chunks).where("is_whole")
-        parts = self._pieces(chunks.where("inside OR ends_inside")).where("NOT is_whole")
-        in_order = "sort_array(collect_list(struct(split_start, first_line, record))).record"
-        rejoined = parts.groupBy("file_name", "record_no").agg(
-            F.expr("first(layout) AS layout"), F.expr(f"array_join({in_order}, '') AS record")
+        last_slot = "size(header) - int(array_position(reverse(header), name))"
+        slots = f"IF(names = header, sequence(0, size(header) - 1), transform(names, name -> {last_slot}))"
+        chunks = self._indexed_chunks().withColumn("names", F.array_distinct("header"))
+        chunks = chunks.selectExpr(
+            "*", f"struct(names, {slots} AS slots, size(header) AS width, records_before_file) AS layout"
         )
-        records = whole.select(rejoined.columns).unionByName(rejoined).where("record_no > 0")
-        return records.withColumn("cells", F.expr(cells_sql("record"))).selectExpr(
+        records = self._pieces(chunks).where("is_whole").select("file_name", "record_no", "layout", "record")
+        if self._overview.has_split_records:
+            records = records.unionByName(self._rejoined(chunks))
+        is_regular = "size(cells) = layout.width AND size(cells) = size(layout.names)"
+        values = f"IF({is_regular}, cells, transform(layout.slots, slot -> get(cells, slot)))"
+        return records.where("record_no > 0").withColumn("cells", F.expr(cells_sql("record"))).selectExpr(
             "file_name",
             "record_no",
             "layout.records_before_file + record_no AS number",
-            "map_from_arrays(layout.names, transform(layout.slots, slot -> get(cells, slot))) AS fields",
+            f"map_from_arrays(layout.names, {values}) AS fields",
             "size(cells) - layout.width AS surplus_cells",
         )
 
+    def _rejoined(self, chunks: DataFrame) -> DataFrame:
+        """The few records that a chunk boundary cuts, put together again."""
+        parts = self._pieces(chunks.where("inside OR ends_inside")).where("NOT is_whole")
+        in_order = "sort_array(collect_list(struct(split_start, first_line, record))).record"
+        return parts.groupBy("file_name", "record_no").agg(
+            F.expr("first(layout) AS layout"), F.expr(f"array_join({in_order}, '') AS record")
+        )
+
     @staticmethod
     def _pieces(chunks: DataFrame) -> DataFrame:
         """The records of each chunk, of which the first and the last may be only a part."""

@@ -40,15 +40,16 @@ def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, data_dir, table.name) for table in STAR}
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows are costly to process, spread over the cores by its first column.
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retained messages, spread over the cores because they are costly to parse.
 
     Parquet splits only between row groups, so a small table would keep most cores idle. A table
     large enough to give each core a row group is returned without a shuffle.
     """
-    rows = read_table(spark, data_dir, name)
-    size, cores = _location(spark, data_dir, name).size(), spark.sparkContext.defaultParallelism
+    messages = read_table(spark, data_dir, "topic_messages")
+    size = _location(spark, data_dir, "topic_messages").size()
+    cores = spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(tasks, rows.columns[0])
+        return messages
+    return messages.repartition(tasks, "msg_offset")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans.model import Field
+from starloom.plans.sales import TYPED_FIELDS
 from starloom.runtime import work_folder
-from starloom.sources.datasets import read_spread, read_table
+from starloom.sources.datasets import read_messages, read_table
 
 DELIVERIES = 3
 
@@ -33,12 +35,20 @@ class Replay:
             yield number
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, deliveries: int = DELIVERIES
-) -> Replay:
-    """Replay a whole table of a data folder in equal shares, in the order of its first column."""
-    rows = read_table(spark, data_dir, name)
-    order = rows.columns[0]
-    cuts = rows.approxQuantile(order, [share / deliveries for share in range(1, deliveries)], 0.001)
-    delivery_no = " + ".join(["1", *(f"int({order} > {cut!r}D)" for cut in cuts)])
-    return Replay(read_spread(spark, data_dir, name), delivery_no)
+def _in_equal_shares_sql(rows: DataFrame, order: str) -> str:
+    """A delivery number that cuts rows into ``DELIVERIES`` consecutive ranges of a column."""
+    cuts = rows.approxQuantile(order, [share / DELIVERIES for share in range(1, DELIVERIES)], 0.001)
+    return " + ".join(["1", *(f"int({order} > {cut!r}D)" for cut in cuts)])
+
+
+def replay_topic(spark: SparkSession, data_dir: str) -> Replay:
+    """Replay all retained messages of a data folder in offset order."""
+    delivery_no = _in_equal_shares_sql(read_table(spark, data_dir, "topic_messages"), "msg_offset")
+    return Replay(read_messages(spark, data_dir), delivery_no)
+
+
+def replay_feed(spark: SparkSession, data_dir: str, fields: Iterable[Field] = TYPED_FIELDS) -> Replay:
+    """Replay all rows of a data folder's decoded feed in arrival order, with the fields a job reads."""
+    feed = read_table(spark, data_dir, "raw_records")
+    records = feed.selectExpr("arrival_no", "sent_at", *(field.name for field in fields))
+    return Replay(records, _in_equal_shares_sql(feed, "arrival_no"))

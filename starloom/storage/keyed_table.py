@@ -21,6 +21,8 @@ from starloom.storage.versions import Version, VersionedFolder
 
 MAX_VERSIONS = 24
 
+_EMPTY = "empty"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -29,36 +31,37 @@ class Snapshot:
     table: KeyedTable
     versions: Sequence[Version]
 
+    @property
+    def _filled(self) -> list[Version]:
+        return [version for version in self.versions if version.label != _EMPTY]
+
     def scan(self) -> DataFrame:
         """Every stored row, including those that a later row has replaced."""
-        reader = self.table.folder.spark.read.schema(self.table.stored_schema)
-        rows = reader.parquet(*(version.folder.path for version in self.versions))
-        return rows if self.versions else rows.limit(0)
+        return self.table.scan(self._filled)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        """Keep the newest row per key. A key has at most one row in each version."""
-        if len(self.versions) < 2:
+        """Keep the newest row per key. No key is hot here: it has at most one row per version."""
+        if len(self._filled) < 2:
             return rows
         by_key = f"PARTITION BY {', '.join(self.table.keys)} ORDER BY {POSITION} DESC NULLS LAST"
         numbered = rows.selectExpr("*", f"row_number() OVER ({by_key}) AS _age")
         return numbered.where("_age = 1").drop("_age")
 
-    def _resolved(self) -> DataFrame:
-        """The newest row per key. The unchanged bulk of a large table passes without a shuffle."""
-        if len(self.versions) > 1:
-            keys = list(self.table.keys)
-            bulk = replace(self, versions=self.versions[:1]).scan()
-            if is_large(bulk):
-                changed = replace(self, versions=self.versions[1:]).scan().select(keys)
-                if are_few(changed):
-                    contested = self.scan().join(F.broadcast(changed), keys, "semi")
-                    untouched = bulk.join(F.broadcast(changed), keys, "anti")
-                    return untouched.unionByName(self._newest(contested))
-        return self._newest(self.scan())
+    def resolved(self) -> DataFrame:
+        """The newest row per key, live or not. The unchanged bulk of a large table is not shuffled."""
+        stored, keys = self.scan(), list(self.table.keys)
+        if len(self._filled) > 1 and is_large(stored):
+            *smaller, largest = sorted(self._filled, key=lambda version: version.folder.size())
+            changed = self.table.scan(smaller).select(keys)
+            if are_few(changed):
+                untouched = self.table.scan([largest]).join(F.broadcast(changed), keys, "anti")
+                contested = stored.join(F.broadcast(changed), keys, "semi")
+                return untouched.unionByName(self._newest(contested))
+        return self._newest(stored)
 
     def rows(self) -> DataFrame:
         """The current rows with their positions."""
-        return self._resolved().where(self.table.is_live)
+        return self.resolved().where(self.table.is_live)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -106,13 +109,26 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
+    def scan(self, versions: Sequence[Version]) -> DataFrame:
+        """All rows of the given versions."""
+        reader = self.folder.spark.read.schema(self.stored_schema)
+        rows = reader.parquet(*(version.folder.path for version in versions))
+        return rows if versions else rows.limit(0)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They have no position, so any upsert beats them."""
+        self._start_afresh(without_position(rows), "base")
+
+    def clear(self) -> None:
+        """Make the table empty. Its files still record the schema."""
+        self._start_afresh(self.scan([]), _EMPTY)
+
+    def _start_afresh(self, rows: DataFrame, label: str) -> None:
         columns = (
             F.expr(f"CAST({f.name} AS {f.dataType.simpleString()})").alias(f.name, metadata=f.metadata)
             for f in self.stored_schema
         )
-        self.versions.add(without_position(rows).select(*columns), "base", 0)
+        self.versions.add(rows.select(*columns), label, supersedes_from=0)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Upsert:
         """Store rows with unique keys and a position; each wins unless its key has a later row.
@@ -135,8 +151,7 @@ class KeyedTable:
 
     def _fold(self, versions: list[Version], start: int) -> list[Version]:
         """Merge the versions from index ``start`` on, sorted by key so lookups can skip files."""
-        folded = Snapshot(self, versions[start:])
-        rows = folded._newest(folded.scan())
+        rows = Snapshot(self, versions[start:]).resolved()
         if start == 0:
             rows = rows.where(self.is_live)
         merged = self.versions.add(rows.sort(*self.keys), "folded", versions[start].first)

@@ -81,7 +81,9 @@ class ParquetWarehouse(Warehouse):
         self._recreate(STAR)
 
     def _recreate(self, tables: Sequence[Table]) -> None:
-        self.restore({t.name: self.spark.read.schema(t.schema()).parquet() for t in tables})
+        # The generation changes first: after a crash in between, a load rereads too much, not too little.
+        self._generation.renew()
+        run_together(self.spark, [self.tables[table.name].clear for table in tables])
 
     def restore(self, contents: Mapping[str, DataFrame]) -> None:
         self._generation.renew()

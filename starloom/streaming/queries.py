@@ -19,7 +19,7 @@ from starloom.runtime import checkpointed, work_folder
 from starloom.sources.archive import unpack, unpack_csv_files
 from starloom.sources.csv_folder import NoMatchingFiles
 from starloom.sources.datasets import read_star, read_table, read_tables
-from starloom.sources.replay import replay_table
+from starloom.sources.replay import replay_feed, replay_topic
 from starloom.sources.topics import DEFAULT_TOPIC, FolderTopic
 from starloom.storage.database import embedded_warehouse
 from starloom.storage.warehouse import ParquetWarehouse
@@ -32,16 +32,11 @@ from starloom.streaming.star_load import StarLoad, StrictStarLoad
 REPUBLISHED_SINCE = "2024-01-15"
 
 
-def _result(job: relays.AppendingJob | views.ViewJob, data_dir: str, table: str) -> DataFrame:
-    job.consume(replay_table(job.state.spark, data_dir, table))
-    return job.read()
-
-
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic into an empty star, in which the last arrival wins per key; list its rows."""
     work = work_folder(spark, "star-load")
     warehouse = ParquetWarehouse(work / "star")
-    StarLoad(warehouse, work / "load").consume(replay_table(spark, data_dir, "topic_messages"))
+    StarLoad(warehouse, work / "load").consume(replay_topic(spark, data_dir))
     return rows_as_text(warehouse.read_star())
 
 
@@ -49,7 +44,7 @@ def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the stored star current across clean stops and a crash; list its rows."""
     work = work_folder(spark, "star-restart")
     ParquetWarehouse(work / "star").restore(read_star(spark, data_dir))
-    replay = replay_table(spark, data_dir, "topic_messages")
+    replay = replay_topic(spark, data_dir)
     return rows_as_text(drills.load_through_crash(replay, work / "star", work / "load").read_star())
 
 
@@ -57,7 +52,7 @@ def stream_replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame
     """Load part of the topic, then all of it again without saved progress; return the products."""
     work = work_folder(spark, "star-replay")
     warehouse = ParquetWarehouse(work / "star")
-    replay = replay_table(spark, data_dir, "topic_messages")
+    replay = replay_topic(spark, data_dir)
     next(replay.deliveries(), None)
     StarLoad(warehouse, work / "first-load").catch_up(replay.stream)
     StarLoad(warehouse, work / "second-load").consume(replay)
@@ -71,7 +66,7 @@ def stream_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with embedded_warehouse(spark) as warehouse:
         load = StarLoad(warehouse, work_folder(spark, "database-load"), type_feed)
-        load.consume(replay_table(spark, data_dir, "raw_records"))
+        load.consume(replay_feed(spark, data_dir))
         return checkpointed(rows_as_text(warehouse.read_star()))
 
 
@@ -80,7 +75,7 @@ def stream_strict_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "strict-load")
     load = StrictStarLoad(ParquetWarehouse(work / "star"), work / "load")
     try:
-        load.consume(replay_table(spark, data_dir, "topic_messages"))
+        load.consume(replay_topic(spark, data_dir))
     except StreamingQueryException:
         if load.stopped_by is None:
             raise
@@ -91,7 +86,7 @@ def live_star_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the six tables and of the sales join, taken while the load keeps writing."""
     work = work_folder(spark, "live-reads")
     load = StarLoad(ParquetWarehouse(work / "star"), work / "load")
-    return drills.read_while_loading(load, replay_table(spark, data_dir, "topic_messages"))
+    return drills.read_while_loading(load, replay_topic(spark, data_dir))
 
 
 def csv_to_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,20 +123,23 @@ def republish_changed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and type messages as they arrive, keeping every delivery."""
     job = relays.TypedRecordLog(work_folder(spark, "typed-records"))
-    return _result(job, data_dir, "topic_messages")
+    job.consume(replay_topic(spark, data_dir))
+    return job.read()
 
 
 def stream_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each arriving sale from the stored customer, product and store dimensions."""
     dimensions = read_tables(spark, data_dir, "dim_customer", "dim_product", "dim_store")
     job = relays.EnrichedSales(work_folder(spark, "enriched-sales"), *dimensions)
-    return _result(job, data_dir, "topic_messages")
+    job.consume(replay_topic(spark, data_dir))
+    return job.read()
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every price change, which the product dimension would overwrite unseen."""
     job = relays.PriceChanges(work_folder(spark, "price-changes"))
-    return _result(job, data_dir, "topic_messages")
+    job.consume(replay_topic(spark, data_dir))
+    return job.read()
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,28 +147,33 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "resends")
     target = FolderTopic(work / "sales_once")
     job = relays.ResendFilter(work / "filter", target)
-    job.consume(replay_table(spark, data_dir, "topic_messages"))
+    job.consume(replay_topic(spark, data_dir))
     return target.read().drop("headers")
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's hourly volume, and how many of its messages will not become a fact."""
     job = views.TopicHealth(work_folder(spark, "topic-health"))
-    return _result(job, data_dir, "topic_messages")
+    job.consume(replay_topic(spark, data_dir))
+    return job.read()
 
 
 def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per store, with corrected and overwritten sales taken back."""
     job = views.StoreDailyRevenue(work_folder(spark, "daily-revenue"))
-    return _result(job, data_dir, "topic_messages")
+    job.consume(replay_topic(spark, data_dir))
+    return job.read()
 
 
 def stream_sales_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined sales report, kept current while facts, customers and products all change."""
     job = views.SalesDetailView(work_folder(spark, "sales-view"))
-    return _result(job, data_dir, "raw_records")
+    job.consume(replay_feed(spark, data_dir, job.source_fields))
+    return job.read()
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping sessions, built as records arrive, late ones included."""
-    return _result(CustomerSessions(work_folder(spark, "sessions")), data_dir, "raw_records")
+    job = CustomerSessions(work_folder(spark, "sessions"))
+    job.consume(replay_feed(spark, data_dir, job.source_fields))
+    return job.read()

@@ -27,6 +27,7 @@ class CustomerSessions(ViewJob):
         "records bigint, first_arrival_no bigint"
     )
     is_live = "records > 0"
+    source_fields = fields("sale_customer_id")
 
     def __init__(self, state: Folder, gap_minutes: int = GAP_MINUTES):
         super().__init__(state)
@@ -36,7 +37,7 @@ class CustomerSessions(ViewJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        typed = type_feed(source, fields("sale_customer_id"), keep=("arrival_no", "sent_at"))
+        typed = type_feed(source, self.source_fields, keep=("arrival_no", "sent_at"))
         return typed.select("arrival_no", "customer_id", "sent_at", POSITION).dropna()
 
     def _spans(self, records: DataFrame) -> DataFrame:

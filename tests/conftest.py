@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from starloom.operators import lookup
 from starloom.runtime import open_session
 from starloom.storage.folder import Folder
-from tests.support import settings
+from tests.dirty_data import dirty_tables
+from tests.support import SENT_AT, settings, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -35,17 +37,29 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def dirty_dir(spark, tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Tables without rows, and one CSV file of zero bytes."""
+    return write_data_dir(tmp_path_factory.mktemp("empty"), csv_files=[("MOCK_DATA.csv", SENT_AT, "")])
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, tmp_path)
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Run as on large data: nothing is broadcast by size, and small partitions stay apart."""
-    as_if_large = {
+def as_if_large(spark, monkeypatch):
+    """Take the paths meant for large data: no table counts as small, and partitions stay apart."""
+    monkeypatch.setattr(lookup, "LARGE_TABLE_BYTES", 0)
+    changed = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, as_if_large):
+    with settings(spark, changed):
         yield

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from starloom.sources.datasets import SCHEMAS
 from starloom.sql_library import statement
+from starloom.storage.folder import Folder
 
 SENT_AT = datetime(2024, 1, 2, 3, 4, 5)
 
@@ -63,6 +64,13 @@ def feed_rows(records: Iterable[Mapping]) -> list[dict]:
     return [{"arrival_no": no, "sent_at": SENT_AT, **record} for no, record in enumerate(records, start=1)]
 
 
+def write_files(folder: Folder, texts: Mapping[str, str]) -> None:
+    for name, text in texts.items():
+        path = Path(folder.path, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+
+
 def write_data_dir(path: Path, **tables: Iterable[Mapping | tuple]) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     path.mkdir(exist_ok=True)

@@ -6,10 +6,27 @@ from starloom.catalog import jobs
 from starloom.sql_library import has_statement
 from tests.support import assert_matches_sql
 
-EXACT_JOBS = {name: job for name, job in jobs().items() if has_statement(name)}
+JOBS = jobs()
+EXACT_JOBS = [name for name in JOBS if has_statement(name)]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_statement(spark, data_root, name):
+def test_on_the_sample_tables(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(EXACT_JOBS[name](spark, data_dir), name, data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_dirty_rows_with_the_plans_for_large_data(spark, dirty_dir, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, dirty_dir), name, dirty_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    if has_statement(name):
+        assert_matches_sql(result, name, empty_dir)
+    else:
+        assert all(row[-1] == 0 for row in result.collect())
