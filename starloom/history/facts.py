@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.measures import MONEY, money_sum, whole_sum
 from starloom.operators.offers import accepted_offers, feed_offers
 from starloom.operators.ordered import SortedRows, previous
-from starloom.operators.rows import join_summary, latest_per_key
+from starloom.operators.rows import balanced_join, latest_per_key
 from starloom.operators.typed import POSITION, type_feed, without_position
 from starloom.plans.sales import DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, fields
 
@@ -54,7 +54,7 @@ def supplier_attribution(feed: DataFrame) -> DataFrame:
         whole_sum("1").alias("sales"), money_sum("sale_total_price").alias("revenue")
     )
     kinds = ("recorded", "credited")
-    claims = join_summary(sold, products, ["product_id"], "left").unpivot(
+    claims = balanced_join(sold, products, ["product_id"], "left").unpivot(
         ["sales", "revenue"], list(kinds), "kind", "supplier"
     )
     totals = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import SortedRows, sum_before
-from starloom.operators.rows import join_summary
+from starloom.operators.rows import balanced_join
 from starloom.plans.sales import CSV_FIELDS
 from starloom.runtime import checkpointed
 from starloom.sources.csv_folder import CsvFolder
@@ -39,7 +39,7 @@ def layout_audit(folder: CsvFolder, expected: Sequence[str] = CSV_FIELDS) -> Dat
         folder.files().join(folder.fingerprints(), "file_name", "left").join(ragged, "file_name", "left")
     )
     originals = files.groupBy("fingerprint").agg(F.min("file_name").alias("original"))
-    compared = join_summary(files, originals, ["fingerprint"]).withColumns(
+    compared = balanced_join(files, originals, ["fingerprint"]).withColumns(
         {"header": F.expr("coalesce(header, array())"), "expected": F.lit(list(expected))}
     )
     places = "array_remove(transform(header, name -> array_position(expected, name)), 0L)"

@@ -57,6 +57,12 @@ def csv_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_reports.layout_audit(CsvFolder(unpack_csv_files(spark, data_dir)))
 
 
+def csv_record_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file and record behind each sale id, to trace a suspect fact back to its line."""
+    records = CsvFolder(unpack_csv_files(spark, data_dir)).records()
+    return records.selectExpr("number AS sale_id", "file_name", "record_no", "surplus_cells")
+
+
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a topic from the decoded feed, one JSON message per arrival, for a replay."""
     records = without_copies(read_table(spark, data_dir, "raw_records"), "arrival_no")

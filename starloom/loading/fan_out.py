@@ -37,10 +37,13 @@ def load_records(
     def upsert(table: Table) -> None:
         warehouse.upsert(table, winners(routed_offers(routed, table), table))
 
+    def write_tables() -> None:
+        run_together(warehouse.spark, [partial(upsert, table) for table in tables if table is not FACT_SALES])
+        if FACT_SALES in tables:
+            upsert(FACT_SALES)
+
     def record_faults() -> None:
-        quarantine.append(routed_faults(routed), batch_id)
+        if quarantine is not None:
+            quarantine.append(routed_faults(routed), batch_id)
 
-    writes = [partial(upsert, table) for table in tables if table is not FACT_SALES]
-    run_together(warehouse.spark, [record_faults, *writes] if quarantine else writes)
-    if FACT_SALES in tables:
-        upsert(FACT_SALES)
+    run_together(warehouse.spark, [write_tables, record_faults])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cooccurrence import candidate_pairs
-from starloom.operators.rows import join_summary, union_all
+from starloom.operators.rows import balanced_join, union_all
 from starloom.runtime import checkpointed
 
 MIN_PAIR_BASKETS = 3
@@ -30,7 +30,7 @@ def product_pairs(fact_sales: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) ->
     pairs = pairs.where(f"baskets >= {min_baskets}")
     singles = items.groupBy("item").count()
     for side in ("a", "b"):
-        pairs = join_summary(pairs, singles.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
+        pairs = balanced_join(pairs, singles.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
     all_baskets = items.selectExpr("count(DISTINCT basket)").scalar()
     lift = F.expr("double(baskets)") * all_baskets / F.expr("double(baskets_a) * baskets_b")
     return pairs.withColumn("lift", lift)
@@ -53,7 +53,7 @@ def frequent_sets(
         )
         counted = grown.groupBy("prefix", "item").agg(F.expr("count(*) AS baskets"))
         frequent = counted.where(f"baskets >= {min_baskets}")
-        level = checkpointed(join_summary(grown, frequent, ["prefix", "item"]))
+        level = checkpointed(balanced_join(grown, frequent, ["prefix", "item"]))
         levels.append(level)
     sets = union_all(levels).selectExpr("concat(prefix, array(item)) AS ids", "baskets")
     return sets.where(f"size(ids) >= {min_size}").distinct().selectExpr(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.ordered import SortedRows, sum_before
-from starloom.operators.rows import join_summary, union_all
+from starloom.operators.rows import balanced_join, union_all
 from starloom.runtime import checkpointed
 
 PLACES = 10
@@ -44,12 +44,12 @@ def _rules(owned: DataFrame, sizes: DataFrame) -> DataFrame:
     strand = f"pmod(xxhash64(rank), ceil(products / {_STRAND}))"
     in_time = f"PARTITION BY customer_id, {strand} ORDER BY last_bought, xxhash64(customer_id, rank)"
     context = ", ".join(f"lag(rank, {step + 1}) OVER ({in_time})" for step in range(CONTEXT_STEPS))
-    near = join_summary(owned, sizes, ["customer_id"]).selectExpr("rank AS a", f"array({context}) AS near")
+    near = balanced_join(owned, sizes, ["customer_id"]).selectExpr("rank AS a", f"array({context}) AS near")
     pairs = near.selectExpr("a", "explode(near) AS b").where("b IS NOT NULL")
     both_ways = "inline(array(struct(a AS rank, b AS target), struct(b AS rank, a AS target)))"
     support = pairs.selectExpr(both_ways).groupBy("rank", "target").agg(F.expr("count(*) AS support"))
     totals = support.groupBy("rank").agg(F.expr("sum(support) AS total"))
-    rules = join_summary(support.where(f"support >= {MIN_RULE_SUPPORT}"), totals, ["rank"])
+    rules = balanced_join(support.where(f"support >= {MIN_RULE_SUPPORT}"), totals, ["rank"])
     confident = rules.where(f"support >= total * {MIN_RULE_CONFIDENCE}")
     # A few imagined contexts in the divisor keep rules about rare products modest.
     points = f"support * {_MILLION} DIV (total + {4 * CONTEXT_STEPS}) AS points"
@@ -72,12 +72,12 @@ def recommend(fact_sales: DataFrame, before: date, places: int = PLACES) -> Data
         training.groupBy("customer_id", "product_id").agg(F.expr("max(sale_date) AS last_bought"))
     )
     popularity = _popularity(purchases)
-    owned = purchases.join(popularity, "product_id")
+    owned = balanced_join(purchases, popularity, ["product_id"])
     sizes = purchases.groupBy("customer_id").agg(F.expr("count(*) AS products"))
 
     votes = union_all(
         [
-            join_summary(owned, _rules(owned, sizes), ["rank"]).select("customer_id", "target", "points"),
+            balanced_join(owned, _rules(owned, sizes), ["rank"]).select("customer_id", "target", "points"),
             _popular_targets(sizes, places).selectExpr("*", "0L AS points"),
             owned.selectExpr("customer_id", "rank AS target", "bigint(NULL) AS points"),
         ]
@@ -88,5 +88,5 @@ def recommend(fact_sales: DataFrame, before: date, places: int = PLACES) -> Data
     )
     place = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, target) AS place"
     best = scored.where("NOT is_owned").selectExpr("customer_id", "target AS rank", "score", place)
-    listed = best.where(f"place <= {places}").join(popularity, "rank")
+    listed = balanced_join(best.where(f"place <= {places}"), popularity, ["rank"])
     return listed.select("customer_id", "place", "product_id", "score")

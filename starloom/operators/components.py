@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.rows import join_summary
+from starloom.operators.rows import balanced_join
 from starloom.runtime import checkpointed
 
 
@@ -51,7 +51,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    labelled = rows.join(leaders.selectExpr(f"node AS {column}", "leader AS _label"), column, "left")
+    labelled = balanced_join(rows, leaders.selectExpr(f"node AS {column}", "leader AS _label"), [column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
@@ -77,10 +77,11 @@ def linked_groups(rows: DataFrame, tokens: DataFrame, name: str) -> DataFrame:
     one edge per holder.
     """
     shared = tokens.groupBy("token").agg(F.expr("min(node) AS b"), F.expr("max(node) AS last"))
-    edges = join_summary(tokens, shared.where("b < last"), ["token"]).selectExpr("node AS a", "b")
+    # Spark underestimates exploded rows, and without the hint might broadcast all the tokens.
+    edges = balanced_join(tokens, shared.where("b < last").hint("merge"), ["token"]).selectExpr("node AS a", "b")
     members = rows.join(connected_components(edges), "node", "left")
     members = checkpointed(members.withColumn("leader", F.coalesce("leader", "node")))
     groups = members.groupBy("leader").agg(
         F.expr(f"min({name}) AS group_name"), F.expr("count(*) AS group_size")
     )
-    return join_summary(members, groups, ["leader"]).drop("leader")
+    return balanced_join(members, groups, ["leader"]).drop("leader")

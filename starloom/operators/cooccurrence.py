@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.rows import join_summary, union_all
+from starloom.operators.rows import balanced_join, union_all
 from starloom.runtime import checkpointed
 
 SMALL_GROUP = 100
@@ -53,7 +53,7 @@ def candidate_pairs(
     if large_groups.isEmpty():
         return _pairs_of_small(members, group)
 
-    sized = checkpointed(join_summary(members, large_groups, group, "left"))
+    sized = checkpointed(balanced_join(members, large_groups, group, "left"))
     large = sized.where("group_size IS NOT NULL")
     largest_first = f"PARTITION BY {', '.join([*scope, 'item'])} ORDER BY group_size DESC, basket"
     placed = large.selectExpr(*group, "item", f"row_number() OVER ({largest_first}) AS place")
@@ -64,7 +64,7 @@ def candidate_pairs(
     found = found.unionByName(_pairs_in_tiles(paired, group))
 
     def probed(holder: str, other: str, others: DataFrame) -> DataFrame:
-        baskets = found.drop("basket").join(held_back.withColumnRenamed("item", holder), [*scope, holder])
+        baskets = balanced_join(found.drop("basket"), held_back.withColumnRenamed("item", holder), [*scope, holder])
         return baskets.distinct().join(others.withColumnRenamed("item", other), [*group, other], "semi")
 
     return union_all([found, probed("item", "partner", large), probed("partner", "item", paired)])

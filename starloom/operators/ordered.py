@@ -37,6 +37,16 @@ def sum_before(value: str) -> Measure:
     )
 
 
+def max_before(value: str) -> Measure:
+    """The greatest ``value`` among the earlier rows of the group."""
+    return Measure(
+        value,
+        window=f"max({{value}}) OVER ({{rows}} {_EARLIER})",
+        summary="max({value})",
+        combine="greatest({near}, {far})",
+    )
+
+
 def previous(value: str) -> Measure:
     """The last non-null ``value`` among the earlier rows of the group."""
     return Measure(

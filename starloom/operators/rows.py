@@ -32,15 +32,14 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
     return _one_per_key(rows, [key], "first(_row)")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a result that was grouped by the same keys. Null keys match each other.
-
-    Adaptive execution splits a hot key over several tasks only if both sides of a join come
-    straight from a shuffle. A plain join would reuse the grouping's partitions and lose that;
-    null-safe keys hash differently, so both sides get a shuffle of their own.
+def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a lookup side that has none. Null keys match each other.
+
+    Adaptive execution splits a hot key over several tasks, but only if both sides come straight
+    from a shuffle and nothing after the join relies on its partitions. A plain join loses that as
+    soon as a side or the next step is grouped by the same keys. Null-safe keys hash differently
+    from plain ones, so this join always has shuffles of its own. Small sides are still broadcast.
     """
-    renamed = {key: f"_summary_{key}" for key in keys}
+    renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

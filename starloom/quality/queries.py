@@ -49,6 +49,16 @@ def reconcile_topic_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_checks.reconcile_facts(messages, read_table(spark, data_dir, "fact_sales"))
 
 
+def load_overwrite_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored values of each column a load of the topic would fill, erase or change."""
+    return topic_checks.overwrite_preview(read_messages(spark, data_dir), read_star(spark, data_dir))
+
+
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each of several watermark delays could drop, to choose one for a consumer."""
+    return topic_checks.lateness(read_table(spark, data_dir, "topic_messages"))
+
+
 def star_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken references and unused rows of each dimension."""
     return star_checks.reference_audit(read_star(spark, data_dir))

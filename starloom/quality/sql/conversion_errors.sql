@@ -1,13 +1,2 @@
 WITH {{feed_records}}, {{typed}}, {{invalid_values}}
-SELECT pos AS arrival_no, field_name, raw_value,
-    CASE WHEN field_name LIKE '%id' THEN 'bigint'
-         WHEN field_name LIKE '%date' THEN 'date'
-         WHEN field_name IN ('product_price', 'product_weight') THEN 'decimal(10,2)'
-         WHEN field_name = 'product_rating' THEN 'decimal(3,1)'
-         WHEN field_name = 'sale_total_price' THEN 'decimal(12,2)'
-         ELSE 'int' END AS target_type,
-    CASE WHEN target_type LIKE '%int' AND regexp_full_match(raw_value, ' *[+-]?\d+ *')
-           OR target_type LIKE 'decimal%'
-              AND regexp_full_match(raw_value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-         THEN 'out_of_range' ELSE 'malformed' END AS reason
-FROM invalid_values
+SELECT pos AS arrival_no, field_name, raw_value, target_type, reason FROM invalid_values

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import MONEY
 from starloom.operators.ordered import SortedRows, previous
-from starloom.operators.rows import join_summary, union_all
+from starloom.operators.rows import balanced_join, union_all
 from starloom.plans.model import Table
 from starloom.plans.sales import DIMENSIONS, FACT_SALES, referrer
 
@@ -63,7 +63,7 @@ def duplicate_facts(fact_sales: DataFrame) -> DataFrame:
     groups = fact_sales.groupBy(FACT_SALES.attributes).agg(
         F.expr("min(sale_id) AS original_id"), F.expr("count(*) AS group_size")
     )
-    members = join_summary(fact_sales, groups.where("group_size > 1"), FACT_SALES.attributes)
+    members = balanced_join(fact_sales, groups.where("group_size > 1"), FACT_SALES.attributes)
     copies = members.where("sale_id <> original_id")
     return copies.select("sale_id", "original_id", "group_size", "sale_total_price")
 
@@ -72,7 +72,7 @@ def sale_product_checks(fact_sales: DataFrame, dim_product: DataFrame) -> DataFr
     """Sales whose total is far from price times quantity, or that fall outside the product's life."""
     expected = "price * sale_quantity"
     far_off = f"abs(sale_total_price - {expected}) * 100 > abs({expected}) * {TOTAL_TOLERANCE_PERCENT}"
-    checked = join_summary(fact_sales, dim_product, ["product_id"]).selectExpr(
+    checked = balanced_join(fact_sales, dim_product, ["product_id"]).selectExpr(
         "sale_id",
         "product_id",
         "sale_total_price",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import combined_totals, label, money, money_sum, sale_totals
 from starloom.operators.ordered import with_rank
-from starloom.operators.rows import join_summary
+from starloom.operators.rows import balanced_join
 
 
 def customer_value(fact_sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def pet_category_cube(
     fact_sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
     """Totals for every combination of pet type, category and year; a null label means all."""
-    sales = join_summary(fact_sales, dim_customer, ["customer_id"], "left")
-    sales = join_summary(sales, dim_product, ["product_id"], "left")
+    sales = balanced_join(fact_sales, dim_customer, ["customer_id"], "left")
+    sales = balanced_join(sales, dim_product, ["product_id"], "left")
     cells = sales.groupBy(
         label("pet_type").alias("pet_type"),
         label("category").alias("category"),

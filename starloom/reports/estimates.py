@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import label
-from starloom.operators.rows import join_summary
+from starloom.operators.rows import balanced_join
 from starloom.plans.sales import DIM_STORE
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
@@ -19,7 +19,7 @@ GRAINS = ("month", "quarter", "year")
 def daily_buyer_sketches(fact_sales: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Per store country and day: the number of ``sales`` and a sketch of the distinct ``buyers``."""
     known = fact_sales.where("customer_id IS NOT NULL AND sale_date IS NOT NULL")
-    located = join_summary(known, dim_store, DIM_STORE.keys, "left")
+    located = balanced_join(known, dim_store, DIM_STORE.keys, "left")
     return located.groupBy(label("store_country").alias("store_country"), "sale_date").agg(
         F.expr("count(*) AS sales"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers")
     )
@@ -39,7 +39,7 @@ def buyers_by_period(daily_sketches: DataFrame) -> DataFrame:
 def sale_quantiles(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the sale totals in each category."""
     priced = fact_sales.where("sale_total_price IS NOT NULL")
-    labelled = join_summary(priced, dim_product, ["product_id"], "left")
+    labelled = balanced_join(priced, dim_product, ["product_id"], "left")
     quantiles = labelled.groupBy(label("category").alias("category")).agg(
         F.expr("count(*) AS sales"),
         F.percentile_approx("sale_total_price", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("found"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import combined_totals, sale_totals
 from starloom.operators.ordered import with_rank
-from starloom.operators.rows import join_summary
+from starloom.operators.rows import balanced_join
 from starloom.plans.sales import DIM_STORE
 
 _PLACE = ("store_country", "store_city", "store_name")
@@ -17,7 +17,7 @@ def store_geo_rollup(fact_sales: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Sales, revenue and distinct customers by store (depth 3), city, country and overall (0)."""
     keys = list(DIM_STORE.keys)
     visits = fact_sales.groupBy(*keys, "customer_id").agg(*sale_totals())
-    located = join_summary(visits, dim_store.select(*_PLACE), keys)
+    located = balanced_join(visits, dim_store.select(*_PLACE), keys)
     rolled = located.rollup(*_PLACE).agg(
         F.expr(f"{len(_PLACE)} - bit_count(grouping_id()) AS depth"),
         *combined_totals(),
@@ -36,4 +36,4 @@ def seller_monthly_ranking(fact_sales: DataFrame, dim_seller: DataFrame) -> Data
     ranked = with_rank(sellers, "country_rank", "revenue", "seller_id", *market)
     markets = ranked.groupBy(market).agg(F.expr("sum(revenue) AS market_revenue"))
     share = "try_divide(double(revenue), double(market_revenue)) AS country_share"
-    return join_summary(ranked, markets, market).selectExpr(*ranked.columns, share)
+    return balanced_join(ranked, markets, market).selectExpr(*ranked.columns, share)

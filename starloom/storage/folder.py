@@ -43,17 +43,21 @@ class Folder:
         self._files.mkdirs(self._location)
         return self
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder is missing."""
-        if not self.exists():
-            return []
-        entries = self._files.listStatus(self._location)
+    def _relative_paths(self, entries) -> list[str]:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Printed as "{path,path}" in the JVM, so a long listing is one call, not three per entry.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         parent = self._files.makeQualified(self._location).toString()
         return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if the folder is missing."""
+        return self._relative_paths(self._files.listStatus(self._location)) if self.exists() else []
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted relative paths that match a glob pattern."""
+        return self._relative_paths(self._files.globStatus((self / pattern)._location))
+
     def size(self) -> int:
         """The bytes stored below the folder."""
         return self._files.getContentSummary(self._location).getLength()

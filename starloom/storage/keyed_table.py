@@ -128,7 +128,7 @@ class KeyedTable:
             F.expr(f"CAST({f.name} AS {f.dataType.simpleString()})").alias(f.name, metadata=f.metadata)
             for f in self.stored_schema
         )
-        self.versions.add(rows.select(*columns), label, supersedes_from=0)
+        self.versions.replace(rows.select(*columns), label)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Upsert:
         """Store rows with unique keys and a position; each wins unless its key has a later row.
@@ -140,11 +140,11 @@ class KeyedTable:
         if batch_id is None or not versions or versions[-1].label != label:
             if len(versions) >= MAX_VERSIONS:
                 versions = self._fold(versions, _fold_start([v.folder.size() for v in versions]))
-            versions.append(self.versions.add(rows, label))
+            versions.append(self.versions.append(rows, label))
         return Upsert(Snapshot(self, versions))
 
     def compact(self) -> None:
-        """Rewrite the whole table as one version, after which reading it is a plain scan."""
+        """Rewrite the whole table as one version, which reads as a plain scan. A load may go on meanwhile."""
         versions = self.versions.current()
         if len(versions) > 1:
             self._fold(versions, 0)
@@ -154,8 +154,7 @@ class KeyedTable:
         rows = Snapshot(self, versions[start:]).resolved()
         if start == 0:
             rows = rows.where(self.is_live)
-        merged = self.versions.add(rows.sort(*self.keys), "folded", versions[start].first)
-        return [*versions[:start], merged]
+        return [*versions[:start], self.versions.merge(rows.sort(*self.keys), versions[start:])]
 
 
 def _fold_start(sizes: Sequence[int]) -> int:

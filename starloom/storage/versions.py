@@ -1,8 +1,8 @@
 """Parquet outputs that change by adding subfolders, never by overwriting them.
 
 A subfolder counts once Spark has put its ``_SUCCESS`` marker there. A write that dies half way is
-therefore invisible, and a reader keeps a consistent view while later writes go on. Each output
-has one writer at a time.
+therefore invisible, and a reader keeps a consistent view while later writes go on. Only one job
+at a time may add new rows to an output.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from starloom.storage.folder import Folder, OwnFolder
 # How long superseded versions stay in place for readers that started on them.
 RETENTION_SECONDS = 6 * 3600
 
-_VERSION_NAME = re.compile(r"v(\d+)-(\d+)-(.+)")
+_MARKER = "_SUCCESS"
+_VERSION_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-(?P<label>\w+)-\w+")
 _BATCH_NAME = re.compile(r"batch-(\d+)")
 
 
@@ -29,75 +30,84 @@ def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
     writer.parquet(folder.path, partitionBy=list(partition_by) or None)
 
 
-def _is_complete(folder: Folder) -> bool:
-    return (folder / "_SUCCESS").exists()
-
-
 @dataclass(frozen=True)
 class Version:
-    """A subfolder that stands for all writes from number ``first`` to its own ``number``."""
+    """A subfolder that stands for the writes numbered ``first`` to ``last``."""
 
-    number: int
     first: int
+    last: int
     label: str
     folder: Folder
 
+    def covers(self, other: Version) -> bool:
+        return self.first <= other.first and other.last <= self.last and self.folder.path != other.folder.path
+
 
 class VersionedFolder:
-    """A sequence of numbered writes, in which a later write may supersede earlier ones."""
+    """A sequence of numbered writes, in which one version may supersede a run of earlier ones."""
 
     def __init__(self, folder: Folder, retention_seconds: float = RETENTION_SECONDS):
         self.folder = folder
         self._retention_seconds = retention_seconds
-        self._written: dict[int, OwnFolder] = {}
+        self._written: list[Version] = []
         self._expiring: list[tuple[float, OwnFolder]] = []
 
     def _listed(self) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        return [Version(int(m[1]), int(m[2]), m[3], self.folder / m[0]) for m in matches]
+        return [Version(int(m["first"]), int(m["last"]), m["label"], self.folder / m[0]) for m in matches]
 
     def current(self) -> list[Version]:
         """The complete versions that nothing supersedes, oldest first."""
         found: list[Version] = []
-        for version in reversed(self._listed()):
-            if (not found or version.number < found[-1].first) and _is_complete(version.folder):
+        for version in sorted(self._listed(), key=lambda version: (-version.last, version.first)):
+            if (not found or version.first < found[-1].first) and (version.folder / _MARKER).exists():
                 found.append(version)
         return found[::-1]
 
     def unused(self) -> list[Folder]:
-        """Superseded and abandoned subfolders, which an operator may clear away."""
-        numbers = {version.number for version in self.current()}
-        older = (version for version in self._listed() if version.number < max(numbers, default=0))
-        return [version.folder for version in older if version.number not in numbers]
-
-    def add(
-        self,
-        rows: DataFrame,
-        label: str,
-        supersedes_from: int | None = None,
-        partition_by: Sequence[str] = (),
-    ) -> Version:
-        """Write the next version, in place of those numbered ``supersedes_from`` and higher."""
-        number = max((version.number for version in self._listed()), default=0) + 1
-        first = number if supersedes_from is None else supersedes_from
-        target = OwnFolder(self.folder, f"v{number:010d}-{first}-{label}")
+        """The superseded subfolders, which an operator may clear away once no reader needs them."""
+        current = self.current()
+        return [version.folder for version in self._listed() if any(c.covers(version) for c in current)]
+
+    def append(self, rows: DataFrame, label: str) -> Version:
+        """Write the next version. Fails, instead of losing rows, if another writer got in between."""
+        number = self._next_number()
+        version = self._add(rows, number, number, label)
+        if any(other.covers(version) for other in self._listed()):
+            self._written.pop().folder.remove()
+            raise RuntimeError(f"another job is writing to {self.folder.path}")
+        return version
+
+    def replace(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
+        """Write the next version, in place of all earlier ones."""
+        return self._add(rows, 0, self._next_number(), label, partition_by)
+
+    def merge(self, rows: DataFrame, versions: Sequence[Version]) -> Version:
+        """Write one version in place of a run of current ones. Safe while another job appends."""
+        return self._add(rows, versions[0].first, versions[-1].last, "merged")
+
+    def _next_number(self) -> int:
+        return max((version.last for version in self._listed()), default=0) + 1
+
+    def _add(self, rows: DataFrame, first: int, last: int, label: str, partition_by: Sequence[str] = ()) -> Version:
+        target = OwnFolder(self.folder, f"v{first:09d}-{last:09d}-{label}-{uuid.uuid4().hex[:8]}")
         _write(rows, target, partition_by)
-        self._retire(first)
-        self._written[number] = target
-        return Version(number, first, label, target)
+        version = Version(first, last, label, target)
+        self._retire_behind(version)
+        return version
 
-    def _retire(self, first: int) -> None:
+    def _retire_behind(self, newest: Version) -> None:
         """Remove the versions this object wrote, once they have been superseded long enough."""
         now = time.monotonic()
-        for number in [number for number in self._written if number >= first]:
-            self._expiring.append((now + self._retention_seconds, self._written.pop(number)))
+        self._expiring += [(now + self._retention_seconds, v.folder) for v in self._written if newest.covers(v)]
+        self._written = [*(version for version in self._written if not newest.covers(version)), newest]
         while self._expiring and self._expiring[0][0] <= now:
             self._expiring.pop(0)[1].remove()
 
 
 def export(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of an output in one step, and return them as written."""
-    version = VersionedFolder(folder).add(rows, "export", 0, partition_by)
+    version = VersionedFolder(folder).replace(rows, "export", partition_by)
     return folder.spark.read.schema(rows.schema).parquet(version.folder.path)
 
 
@@ -116,26 +126,23 @@ class BatchLog:
         self._folder = folder
         self._schema = schema
 
-    def _attempts(self, batch_id: int) -> Folder:
-        return self._folder / f"batch-{batch_id:010d}"
-
-    def _stored(self, batch_id: int) -> Folder | None:
-        attempts = self._attempts(batch_id)
-        return next(filter(_is_complete, (attempts / name for name in attempts.names())), None)
+    def _stored(self, batch_id: int | None) -> list[str]:
+        """The folder of one complete attempt for the given batch, or for each batch."""
+        batch = "*" if batch_id is None else f"{batch_id:010d}"
+        attempts = dict(path.split("/")[:2] for path in self._folder.find(f"batch-{batch}/*/{_MARKER}"))
+        return [(self._folder / name / attempt).path for name, attempt in attempts.items()]
 
-    def batch_ids(self) -> list[int]:
-        """The batches that have begun to write, in rising order."""
-        return [int(m[1]) for m in filter(None, map(_BATCH_NAME.fullmatch, self._folder.names()))]
+    def holds(self, batch_id: int) -> bool:
+        return bool(self._stored(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch unless it is stored already. Without an id it is taken as a new batch."""
         if batch_id is None:
-            batch_id = max(self.batch_ids(), default=-1) + 1
-        if self._stored(batch_id) is None:
-            _write(rows, self._attempts(batch_id) / f"attempt-{uuid.uuid4().hex}")
+            begun = filter(None, map(_BATCH_NAME.fullmatch, self._folder.names()))
+            batch_id = max((int(match[1]) for match in begun), default=-1) + 1
+        if not self.holds(batch_id):
+            _write(rows, self._folder / f"batch-{batch_id:010d}" / f"attempt-{uuid.uuid4().hex}")
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        wanted = self.batch_ids() if batch_id is None else [batch_id]
-        paths = [folder.path for folder in filter(None, map(self._stored, wanted))]
-        return self._folder.spark.read.schema(self._schema).parquet(*paths)
+        return self._folder.spark.read.schema(self._schema).parquet(*self._stored(batch_id))

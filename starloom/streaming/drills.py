@@ -1,8 +1,9 @@
-"""Rehearsals of what a load meets in production: a crash, and readers that do not wait for it."""
+"""Rehearsals of what a load meets in production: a crash, a bad value, and readers that do not wait."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from starloom.runtime import checkpointed
 from starloom.sources.replay import Replay
 from starloom.storage.folder import Folder
 from starloom.storage.warehouse import ParquetWarehouse
-from starloom.streaming.star_load import StarLoad
+from starloom.streaming.star_load import StarLoad, StrictStarLoad
 
 
 class _WarehouseWithOutage(ParquetWarehouse):
@@ -47,6 +48,17 @@ def load_through_crash(replay: Replay, tables: Folder, state: Folder) -> Parquet
     return ParquetWarehouse(tables)
 
 
+def load_until_stopped(load: StrictStarLoad, replay: Replay) -> None:
+    """Load a replay strictly. If a value stops the load, restart it, as a supervisor would."""
+    for run in (partial(load.consume, replay), partial(load.catch_up, replay.stream)):
+        load.stopped_by = None
+        try:
+            return run()
+        except StreamingQueryException:
+            if load.stopped_by is None:
+                raise
+
+
 def _reading(number: int, star: Mapping[str, DataFrame]) -> DataFrame:
     detail = sales_detail(star["fact_sales"], star["dim_customer"], star["dim_product"])
     counts = row_counts({**star, "sales_detail": detail})

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from contextlib import suppress
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.ingest.publisher import publish_folder
@@ -40,6 +39,15 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_as_text(warehouse.read_star())
 
 
+def stream_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic, and list the values it stored as null and the offers it left out."""
+    work = work_folder(spark, "quarantine")
+    load = StarLoad(ParquetWarehouse(work / "star"), work / "load")
+    load.consume(replay_topic(spark, data_dir))
+    set_aside = load.quarantine.read()
+    return set_aside.selectExpr(f"{POSITION} AS msg_offset", "field_name", "raw_value", "reason", "table_name")
+
+
 def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the stored star current across clean stops and a crash; list its rows."""
     work = work_folder(spark, "star-restart")
@@ -74,11 +82,7 @@ def stream_strict_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic strictly, and say at which value the load stopped and what it had stored."""
     work = work_folder(spark, "strict-load")
     load = StrictStarLoad(ParquetWarehouse(work / "star"), work / "load")
-    try:
-        load.consume(replay_topic(spark, data_dir))
-    except StreamingQueryException:
-        if load.stopped_by is None:
-            raise
+    drills.load_until_stopped(load, replay_topic(spark, data_dir))
     return load.report()
 
 

@@ -88,14 +88,30 @@ def test_an_export_replaces_the_earlier_one_whole_and_removes_nothing(spark, fol
 
 def test_a_writer_clears_only_its_own_superseded_versions(spark, folder):
     rows = spark.range(1).coalesce(1)
-    foreign = VersionedFolder(folder).add(rows, "foreign")
+    foreign = VersionedFolder(folder).append(rows, "foreign")
     writer = VersionedFolder(folder, retention_seconds=0)
-    own = writer.add(rows, "own")
-    writer.add(rows, "merged", supersedes_from=0)
+    own = writer.append(rows, "own")
+    writer.merge(rows, [foreign, own])
     assert not own.folder.exists()
     assert [unused.path for unused in writer.unused()] == [foreign.folder.path]
 
 
+def test_a_merge_leaves_alone_what_was_appended_meanwhile(spark, folder):
+    rows, loader = spark.range(1).coalesce(1), VersionedFolder(folder)
+    seen = [loader.append(rows, "first"), loader.append(rows, "second")]
+    loader.append(rows, "meanwhile")
+    VersionedFolder(folder).merge(rows, seen)
+    assert [version.label for version in loader.current()] == ["merged", "meanwhile"]
+
+
+def test_a_second_appending_job_is_noticed(spark, folder, monkeypatch):
+    monkeypatch.setattr(VersionedFolder, "_next_number", lambda _: 1)
+    VersionedFolder(folder).append(spark.range(1), "ours")
+    with pytest.raises(RuntimeError, match="another job"):
+        VersionedFolder(folder).append(spark.range(1), "alien")
+    assert [version.label for version in VersionedFolder(folder).current()] == ["ours"]
+
+
 def test_a_log_holds_each_batch_once(spark, folder):
     log = BatchLog(folder, ROW)
     assert log.read().isEmpty()
