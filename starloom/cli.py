@@ -15,6 +15,7 @@ from starloom.catalog import jobs
 from starloom.ingest.publisher import NewFilePublisher, publish_folder
 from starloom.loading.backfill import backfill
 from starloom.loading.exports import export_tables
+from starloom.operators.messages import as_feed
 from starloom.operators.typed import type_messages
 from starloom.reports.star import register_views, row_counts, sales_detail_sample
 from starloom.runtime import open_session
@@ -25,12 +26,24 @@ from starloom.storage.folder import Folder
 from starloom.storage.versions import export, exported_path
 from starloom.storage.warehouse import ParquetWarehouse, Warehouse
 from starloom.streaming.chain import publish_and_load
-from starloom.streaming.job import FLUSH_SECONDS
+from starloom.streaming.job import FLUSH_SECONDS, StreamJob
+from starloom.streaming.relays import PriceChanges, TypedRecordLog
+from starloom.streaming.sessions import CustomerSessions
 from starloom.streaming.star_load import StarLoad, StrictStarLoad
+from starloom.streaming.views import SalesDetailView, StoreDailyRevenue, TopicHealth
 
 # Taken from the environment, because a command line is visible to other users of the machine.
 PASSWORD_VARIABLE = "STARLOOM_DB_PASSWORD"
 
+_FEED_RESULTS = {"sales-detail": SalesDetailView, "sessions": CustomerSessions}
+_LIVE_RESULTS = {
+    "typed-records": TypedRecordLog,
+    "price-changes": PriceChanges,
+    "topic-health": TopicHealth,
+    "daily-revenue": StoreDailyRevenue,
+    **_FEED_RESULTS,
+}
+
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.servers:
@@ -73,14 +86,34 @@ def _publish_new(spark: SparkSession, args: Namespace) -> None:
     publisher.publish(Folder(spark, args.csv_dir), args.pattern)
 
 
+def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
+    if args.until_caught_up:
+        job.catch_up(source)
+    else:
+        job.start(source, args.flush_seconds).awaitTermination()
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a topic into the star, until stopped."""
     load = (StrictStarLoad if args.strict else StarLoad)(_warehouse(spark, args), Folder(spark, args.state))
+    _run(load, _topic(spark, args).stream(), args)
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live result current from a topic, until stopped."""
     messages = _topic(spark, args).stream()
-    if args.until_caught_up:
-        load.catch_up(messages)
-    else:
-        load.start(messages, args.flush_seconds).awaitTermination()
+    source = as_feed(messages) if args.name in _FEED_RESULTS else messages
+    _run(_LIVE_RESULTS[args.name](Folder(spark, args.state) / args.name), source, args)
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show a live result as it stands."""
+    _deliver(_LIVE_RESULTS[args.name](Folder(spark, args.state) / args.name).read(), args)
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Show the invalid values and overlong offers that a load has met."""
+    _deliver(StarLoad(_warehouse(spark, args), Folder(spark, args.state)).quarantine.read(), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +143,11 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
     _warehouse(spark, args).reset()
 
 
+def _rebase(spark: SparkSession, args: Namespace) -> None:
+    """Keep the star's rows but forget their positions, before loading from another topic."""
+    _warehouse(spark, args).forget_positions()
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table as one version, and list the folders that are no longer used."""
     for table in _parquet_warehouse(spark, args).tables.values():
@@ -137,7 +175,7 @@ def _job(spark: SparkSession, args: Namespace) -> None:
 
 
 def _option_groups() -> Namespace:
-    names = ("files", "topic", "warehouse", "state", "result")
+    names = ("files", "topic", "warehouse", "state", "stream", "result")
     groups = Namespace(**{name: argparse.ArgumentParser(add_help=False) for name in names})
 
     groups.files.add_argument("--csv-dir", required=True, help="folder of CSV files")
@@ -156,6 +194,9 @@ def _option_groups() -> Namespace:
 
     groups.state.add_argument("--state", required=True, help="shared folder for progress and quarantine")
 
+    groups.stream.add_argument("--until-caught-up", action="store_true", help="end once all messages are read")
+    groups.stream.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS, help="time between batches")
+
     groups.result.add_argument("--output", help="folder to export the whole result to")
     groups.result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     return groups
@@ -173,14 +214,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, use.files, use.topic)
     command("publish-new", _publish_new, use.files, use.topic, use.state)
-    load = command("load", _load, use.topic, use.warehouse, use.state)
+    load = command("load", _load, use.topic, use.warehouse, use.state, use.stream)
     load.add_argument("--strict", action="store_true", help="stop at the first value that cannot be stored")
-    load.add_argument("--until-caught-up", action="store_true", help="end once all messages are loaded")
-    load.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS, help="time between batches")
+    command("follow", _follow, use.topic, use.state, use.stream).add_argument("name", choices=_LIVE_RESULTS)
+    command("show", _show, use.state, use.result).add_argument("name", choices=_LIVE_RESULTS)
+    command("quarantine", _quarantine, use.warehouse, use.state, use.result)
     command("backfill", _backfill, use.topic, use.warehouse, use.state)
     command("chain", _chain, use.files, use.topic, use.warehouse, use.state)
     command("check", _check, use.warehouse)
     command("reset", _reset, use.warehouse)
+    command("rebase", _rebase, use.warehouse)
     command("compact", _compact, use.warehouse)
     command("export", _export, use.warehouse).add_argument("target", help="folder to export to")
     command("sql", _sql, use.warehouse, use.result).add_argument("statement")

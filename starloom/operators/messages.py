@@ -35,6 +35,11 @@ def decode(messages: DataFrame, names: Sequence[str] = RECORD_FIELDS) -> DataFra
     return parse(messages.select("msg_offset", "payload"), names).where("is_object").drop("payload", "is_object")
 
 
+def as_feed(messages: DataFrame) -> DataFrame:
+    """The decoded messages in the form of a feed: ``arrival_no``, ``sent_at`` and the text fields."""
+    return parse(messages).where("is_object").selectExpr("msg_offset AS arrival_no", "sent_at", *RECORD_FIELDS)
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that ``decode`` skips, with a ``reason``: empty, not_object or malformed."""
     reason = (

@@ -1,4 +1,7 @@
-"""A data folder: the raw inputs and the stored star, each as ``<name>.parquet``."""
+"""A data folder: the raw inputs and the stored star, each as ``<name>.parquet``.
+
+The folder of a Parquet warehouse also serves as one, for jobs that read only the star.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.sales import RECORD_FIELDS, STAR
 from starloom.storage.folder import Folder
+from starloom.storage.warehouse import ParquetWarehouse
 
 MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp_ntz, payload string"
 FEED_SCHEMA = "arrival_no bigint, sent_at timestamp_ntz, " + ", ".join(
@@ -18,6 +22,7 @@ SCHEMAS = {
     **{table.name: table.schema() for table in STAR},
 }
 
+_STAR_TABLES = {table.name: table for table in STAR}
 _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 512 << 10
 
@@ -28,7 +33,10 @@ def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name).path)
+    location = _location(spark, data_dir, name)
+    if name in _STAR_TABLES and not location.exists():
+        return ParquetWarehouse(Folder(spark, data_dir)).read(_STAR_TABLES[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(location.path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from starloom.operators.lookup import are_few, is_large, matching
 from starloom.operators.typed import POSITION, without_position
 from starloom.storage.folder import Folder
-from starloom.storage.versions import Version, VersionedFolder
+from starloom.storage.versions import Version, VersionedFolder, read_folders
 
 MAX_VERSIONS = 24
 
@@ -111,9 +111,7 @@ class KeyedTable:
 
     def scan(self, versions: Sequence[Version]) -> DataFrame:
         """All rows of the given versions."""
-        reader = self.folder.spark.read.schema(self.stored_schema)
-        rows = reader.parquet(*(version.folder.path for version in versions))
-        return rows if versions else rows.limit(0)
+        return read_folders(self.folder.spark, self.stored_schema, [version.folder.path for version in versions])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They have no position, so any upsert beats them."""

@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starloom.storage.folder import Folder, OwnFolder
 
@@ -30,6 +31,14 @@ def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
     writer.parquet(folder.path, partitionBy=list(partition_by) or None)
 
 
+def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet folders. With none, Spark knows that the result is empty."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) LIMIT 0")
+
+
 @dataclass(frozen=True)
 class Version:
     """A subfolder that stands for the writes numbered ``first`` to ``last``."""
@@ -145,4 +154,4 @@ class BatchLog:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        return self._folder.spark.read.schema(self._schema).parquet(*self._stored(batch_id))
+        return read_folders(self._folder.spark, self._schema, self._stored(batch_id))

@@ -34,9 +34,16 @@ class Warehouse(ABC):
     def restore(self, contents: Mapping[str, DataFrame]) -> None:
         """Recreate the named tables with the given rows, which any later offer replaces."""
 
+    @abstractmethod
+    def forget_positions(self) -> None:
+        """Keep all rows, but let any later offer replace them. Stop running loads first.
+
+        Positions compare only within one topic, so this is the step to take before changing topics.
+        """
+
     @abstractmethod
     def generation(self) -> str:
-        """A name that changes whenever a table is created.
+        """A name that changes whenever a table is created or loses its positions.
 
         Loads keep their progress under it, so after a reset they start from the earliest message.
         """
@@ -90,6 +97,9 @@ class ParquetWarehouse(Warehouse):
         fills = [partial(self.tables[name].replace, rows) for name, rows in contents.items()]
         run_together(self.spark, fills)
 
+    def forget_positions(self) -> None:
+        self.restore(self.read_star())
+
     def generation(self) -> str:
         return self._generation.current()
 

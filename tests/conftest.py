@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from starloom.operators import lookup
 from starloom.runtime import open_session
 from starloom.storage.folder import Folder
 from tests.dirty_data import dirty_tables
-from tests.support import SENT_AT, settings, write_data_dir
+from tests.support import SENT_AT, plans_for_large_data, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +19,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            # On tiny inputs the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                f"-Dderby.stream.error.file={scratch / 'derby.log'}"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -54,12 +57,6 @@ def folder(spark, tmp_path) -> Folder:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large data: no table counts as small, and partitions stay apart."""
-    monkeypatch.setattr(lookup, "LARGE_TABLE_BYTES", 0)
-    changed = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, changed):
+def as_if_large(spark):
+    with plans_for_large_data(spark):
         yield

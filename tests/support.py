@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.operators import lookup
 from starloom.sources.datasets import SCHEMAS
 from starloom.sql_library import statement
 from starloom.storage.folder import Folder
@@ -40,6 +42,17 @@ def settings(spark: SparkSession, changed: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_for_large_data(spark: SparkSession):
+    """Take the paths meant for large data: no table counts as small, and partitions stay apart."""
+    changed = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, changed), patch.object(lookup, "LARGE_TABLE_BYTES", 0):
+        yield
+
+
 def _arrow(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     named = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]

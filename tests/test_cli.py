@@ -1,19 +1,21 @@
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starloom.cli import main
 from tests.support import assert_same_rows, write_files
 
 # Sales made up for the test.
 SALES = (
-    "sale_customer_id,customer_first_name,customer_last_name,sale_product_id,product_name\n"
-    "7,Ann,Lee,5,Bowl\n7,Ann,Kim,6,Leash\n"
+    "sale_customer_id,customer_first_name,customer_last_name,sale_product_id,product_name,customer_age\n"
+    "7,Ann,Lee,5,Bowl,n/a\n7,Ann,Kim,6,Leash\n"
 )
 
 
 def test_from_files_to_sql_and_back_to_empty_tables(spark, folder, capsys):
     write_files(folder / "csv", {"MOCK_DATA.csv": SALES})
     warehouse = ["--warehouse", f"{folder.path}/star"]
-    load = [*warehouse, "--topic-dir", f"{folder.path}/topics", "--state", f"{folder.path}/state"]
+    state = ["--state", f"{folder.path}/state"]
+    load = [*warehouse, *state, "--topic-dir", f"{folder.path}/topics"]
 
     def printed(*arguments: str) -> str:
         main(arguments)
@@ -25,16 +27,33 @@ def test_from_files_to_sql_and_back_to_empty_tables(spark, folder, capsys):
         )
 
     assert "Ann Kim" in printed("chain", "--csv-dir", f"{folder.path}/csv", *load)
+    assert "Leash" in printed("job", "top_products_per_category", f"{folder.path}/star")
+    assert "n/a" in printed("quarantine", *warehouse, *state)
     assert "fact_sales" in printed("compact", *warehouse)
     assert_same_rows(stored_sales(), [(1, 5), (2, 6)])
     assert len(printed("export", *warehouse, f"{folder.path}/export").splitlines()) == 6
 
     printed("reset", *warehouse)
     assert stored_sales().isEmpty()
-    printed("load", *load, "--strict", "--until-caught-up")
+    with pytest.raises(StreamingQueryException, match="customer_age is malformed at offset 1"):
+        printed("load", *load, "--strict")
+    printed("load", *load, "--until-caught-up")
     assert_same_rows(stored_sales(), [(1, 5), (2, 6)])
 
 
+def test_published_files_feed_a_live_result_and_a_backfill(folder, capsys):
+    write_files(folder / "csv", {"MOCK_DATA.csv": SALES})
+    topic, state = ["--topic-dir", f"{folder.path}/topics"], ["--state", f"{folder.path}/state"]
+    main(["publish", "--csv-dir", f"{folder.path}/csv", *topic])
+    main(["follow", "sales-detail", *topic, *state, "--until-caught-up"])
+    main(["show", "sales-detail", *state])
+    main(["backfill", *topic, *state, "--warehouse", f"{folder.path}/star"])
+    printed = capsys.readouterr().out
+    assert "published 2 messages from 1 files" in printed
+    assert printed.count("Ann Kim") == 2
+    assert "|fact_sales|0|0|0|2|0|0|2|" in printed.replace(" ", "")
+
+
 def test_jobs_run_by_name_and_leave_their_views(spark, data_root, capsys):
     for name in ("star_counts", "typed_records"):
         main(["job", name, str(data_root / "sf0.001")])

@@ -1,32 +1,63 @@
 """Every job whose result can be stated exactly returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom.catalog import jobs
 from starloom.sql_library import has_statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plans_for_large_data
 
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+class JobsAgainstSql:
+    """Compares all exact jobs on the ``data_dir`` that a subclass supplies."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, data_dir):
+        """The selected comparisons, run a few at a time because small jobs mostly wait."""
+
+        def compare(name: str) -> None:
+            assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+
+        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnTheSampleTables(JobsAgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, data_root):
+        return str(data_root / "sf0.01")
+
+
+@pytest.mark.exhaustive
+class TestOnDirtyRowsWithThePlansForLargeData(JobsAgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, dirty_dir):
+        with plans_for_large_data(spark):
+            yield dirty_dir
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_dirty_rows_with_the_plans_for_large_data(spark, dirty_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, dirty_dir), name, dirty_dir)
+class TestOnEmptyTables(JobsAgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, empty_dir):
+        return empty_dir
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if has_statement(name):
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert all(row[-1] == 0 for row in result.collect())
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - EXACT_JOBS))
+def test_other_jobs_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert all(row[-1] == 0 for row in JOBS[name](spark, empty_dir).collect())

@@ -59,7 +59,7 @@ def test_repeat_purchases_count_from_the_cutoff_for_ninety_days(spark):
     facts = [{"customer_id": no, "sale_date": day} for no, last in days.items() for day in (date(2023, 9, 1), last)]
     assert_same_rows(
         customers.repeat_purchase_scores(frame(spark, "fact_sales", facts), CUTOFF),
-        [(1, 1, 30, True, 0.5), (2, 1, 30, True, 0.5), (3, 1, 30, False, 0.5), (4, 1, 30, False, 0.5), (5, 2, 1, False, 0.5)],
+        [*((no, 1, 30, no <= 2, 0.5) for no in (1, 2, 3, 4)), (5, 2, 1, False, 0.5)],
     )
 
 

@@ -96,6 +96,14 @@ def test_a_load_resumes_unless_the_tables_were_reset(folder, warehouse):
     assert warehouse.read(FACT_SALES).count() == 1
 
 
+def test_another_topic_can_take_over_once_positions_are_forgotten(folder, warehouse):
+    load = StarLoad(warehouse, folder / "load")
+    load.catch_up(_topic(folder / "old", [_sale("1", "8", "Cy"), _sale("2", "7", "Ann")]).stream())
+    warehouse.forget_positions()
+    load.catch_up(_topic(folder / "new", [_sale("3", "7", "Bo")]).stream())
+    assert_same_rows(warehouse.read(DIM_CUSTOMER).select("first_name"), [("Bo",), ("Cy",)])
+
+
 def test_a_crash_repeats_only_the_unfinished_batch(spark, folder):
     replay = Replay(_messages(spark, [_sale(no, "7", f"name {no}") for no in "123"]), "msg_offset")
     warehouse = load_through_crash(replay, folder / "star", folder / "load")
