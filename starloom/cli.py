@@ -96,7 +96,7 @@ def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a topic into the star, until stopped."""
     load = (StrictStarLoad if args.strict else StarLoad)(_warehouse(spark, args), Folder(spark, args.state))
-    _run(load, _topic(spark, args).stream(), args)
+    _run(load, _topic(spark, args).stream(any_order=not args.strict), args)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:

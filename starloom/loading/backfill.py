@@ -12,7 +12,7 @@ from starloom.operators.typed import POSITION
 from starloom.plans.model import Table
 from starloom.plans.sales import STAR
 from starloom.reports.star import row_counts
-from starloom.runtime import cached, checkpointed
+from starloom.runtime import staged
 from starloom.storage.keyed_table import Upsert
 from starloom.storage.versions import BatchLog
 from starloom.storage.warehouse import ParquetWarehouse
@@ -50,15 +50,15 @@ def backfill(typed: DataFrame, warehouse: ParquetWarehouse, quarantine: BatchLog
     left out count as ``null_key`` or ``overlong``. ``rows_after`` is counted from the written table.
     """
     warehouse.create()
-    with cached(route(typed, STAR)) as routed:
-        left_out = checkpointed(_left_out(routed))
-        load_records(routed, warehouse, quarantine)
+    # A whole topic is too much to cache. From Parquet, each table reads only its own column.
+    routed = staged(route(typed, STAR), "backfill")
+    load_records(routed, warehouse, quarantine)
     outcomes = union_all(_outcomes(t, Upsert(warehouse.tables[t.name].snapshot())) for t in STAR)
     changes = outcomes.groupBy("table_name").agg(
         F.expr("count_if(outcome <> 'inserted') AS rows_before"),
         *(F.expr(f"count_if(outcome = '{o}') AS {o}") for o in ("inserted", "updated", "unchanged")),
     )
     written = row_counts(warehouse.read_star()).withColumnRenamed("row_count", "rows_after")
-    figures = left_out.unionByName(changes, True).unionByName(written, True)
+    figures = _left_out(routed).unionByName(changes, True).unionByName(written, True)
     totals = (F.expr(f"coalesce(sum({name}), 0L) AS {name}") for name in _FIGURES)
     return figures.groupBy("table_name").agg(*totals)

@@ -17,40 +17,49 @@ _YEAR_DAYS = 364
 # With this many units in a year, a category's own rhythm counts as much as that of all sales.
 _POOLING_UNITS = 20_000
 
+_IN_LAST_YEAR = f"day BETWEEN -{_YEAR_DAYS} AND -1"
+_IS_RECENT = f"day BETWEEN -{_RECENT_DAYS} AND -1"
 
-def _category_histories(fact_sales: DataFrame, dim_product: DataFrame, start: date, days: int) -> DataFrame:
-    """One row per category sold before ``start``. Only ``actuals`` looks at later days."""
+
+def _daily_units(fact_sales: DataFrame, dim_product: DataFrame, start: date, days: int) -> DataFrame:
+    """``units`` per category and ``day``, counted from ``start``, and ``usual_units`` to learn from.
+
+    One freak day, such as a bulk import, would otherwise come back every week. So the model counts
+    a day as at most twice what the category sells on its busy days.
+    """
     dated = fact_sales.selectExpr("*", f"datediff(sale_date, DATE '{start}') AS day").where(f"day < {days}")
     sold = dated.groupBy("product_id", "day").agg(whole_sum("sale_quantity").alias("units"))
     labelled = sold.join(dim_product.where("category <> ''"), "product_id")
     daily = labelled.groupBy("category", "day").agg(F.expr("sum(units) AS units"))
+    # The window sees one row per calendar day.
+    busy_day = f"percentile(IF({_IN_LAST_YEAR}, abs(units), NULL), 0.95) OVER (PARTITION BY category)"
+    return daily.selectExpr("*", f"sign(units) * least(abs(units), ceil(2 * {busy_day})) AS usual_units")
 
-    def units_sql(condition: str) -> str:
-        return f"sum(IF({condition}, units, 0))"
 
+def _category_histories(daily: DataFrame) -> DataFrame:
+    """One row per category sold before day 0. Only ``actuals`` looks at the days from then on."""
     weekdays = ", ".join(
-        f"greatest({units_sql(f'day BETWEEN -{_YEAR_DAYS} AND -1 AND pmod(day, 7) = {weekday}')}, 0)"
+        f"greatest(sum(IF({_IN_LAST_YEAR} AND pmod(day, 7) = {weekday}, usual_units, 0)), 0)"
         for weekday in range(7)
     )
     histories = daily.groupBy("category").agg(
         F.expr("min(day) AS first_day"),
-        F.expr(f"{units_sql(f'day BETWEEN -{_RECENT_DAYS} AND -1')} AS recent_units"),
+        F.expr(f"sum(IF({_IS_RECENT}, units, 0)) / {_RECENT_DAYS} AS baseline_units"),
+        F.expr(f"sum(IF({_IS_RECENT}, usual_units, 0)) AS recent_units"),
         F.expr(f"array({weekdays}) AS weekday_units"),
         F.expr("map_from_entries(collect_list(IF(day >= 0, struct(day, units), NULL))) AS actuals"),
     )
-    year_units = "aggregate(weekday_units, 0L, (total, units) -> total + units) AS year_units"
+    year_units = "aggregate(weekday_units, 0D, (total, units) -> total + units) AS year_units"
     return histories.where("first_day < 0").selectExpr("*", year_units)
 
 
-def forecast(
-    fact_sales: DataFrame, dim_product: DataFrame, start: date, days: int = FORECAST_DAYS
-) -> DataFrame:
+def forecast(fact_sales: DataFrame, dim_product: DataFrame, start: date, days: int = FORECAST_DAYS) -> DataFrame:
     """Forecast units per category and day from ``start`` on, beside real units and a flat baseline.
 
     The level is half the category's recent mean and half its share of the year applied to the
     recent mean of all categories. That, and pooling the rhythm, steadies small categories.
     """
-    histories = checkpointed(_category_histories(fact_sales, dim_product, start, days))
+    histories = checkpointed(_category_histories(_daily_units(fact_sales, dim_product, start, days)))
     weekdays = ", ".join(f"sum(weekday_units[{weekday}])" for weekday in range(7))
     overall = histories.selectExpr(
         "struct(sum(recent_units) AS recent_units, sum(year_units) AS year_units, "
@@ -67,6 +76,6 @@ def forecast(
         "category",
         f"date_add(DATE '{start}', day) AS sale_date",
         "coalesce(actuals[day], 0) AS actual_units",
-        f"recent_units / {_RECENT_DAYS} AS baseline_units",
+        "baseline_units",
         f"greatest({level} * 7 * {share}, 0) AS forecast_units",
     )

@@ -53,19 +53,23 @@ class Topic(ABC):
         """All retained messages."""
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """All messages from the earliest on, without end."""
+    def stream(self, any_order: bool = False) -> DataFrame:
+        """All messages from the earliest on, without end.
+
+        A consumer that accepts ``any_order`` lets the topic cut a backlog wherever it likes.
+        """
 
 
 class FolderTopic(Topic):
     """A topic in a folder of Parquet segments, for file systems that rename folders atomically.
 
-    A delivery appears all at once and a micro-batch takes whole deliveries, so consumers see
-    deliveries in the order in which they were made, each exactly once.
+    A delivery appears all at once and by default a micro-batch takes whole deliveries, so consumers
+    see deliveries in the order in which they were made, each exactly once.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, max_batch_bytes: int = 32 << 30):
         self.folder = folder.make()
+        self._max_batch_bytes = max_batch_bytes
 
     def last_offset(self) -> int:
         if not self.folder.names():
@@ -85,8 +89,9 @@ class FolderTopic(Topic):
     def read(self) -> DataFrame:
         return self._open(self.folder.spark.read)
 
-    def stream(self) -> DataFrame:
-        return self._open(self.folder.spark.readStream)
+    def stream(self, any_order: bool = False) -> DataFrame:
+        limit = {"maxBytesPerTrigger": self._max_batch_bytes} if any_order else {}
+        return self._open(self.folder.spark.readStream.options(**limit))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -154,6 +159,6 @@ class KafkaTopic(Topic):
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options()))
 
-    def stream(self) -> DataFrame:
+    def stream(self, any_order: bool = False) -> DataFrame:
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.max_batch_messages)
         return from_kafka_records(reader.load(format="kafka", **self.reader_options()))

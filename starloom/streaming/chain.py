@@ -24,7 +24,7 @@ def publish_and_load(
     """
     warehouse.create()
     publish_folder(folder, topic, pattern)
-    StarLoad(warehouse, state).catch_up(topic.stream())
+    StarLoad(warehouse, state).catch_up(topic.stream(any_order=True))
     counts = dict(row_counts(warehouse.read_star()).collect())
     log.info("the star now holds %s", counts)
     return counts

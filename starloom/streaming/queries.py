@@ -113,7 +113,7 @@ def republish_changed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(files: DataFrame) -> None:
         with suppress(NoMatchingFiles):
             publish_folder(unpack(files, work_folder(spark, "csv")), topic)
-        load.catch_up(topic.stream())
+        load.catch_up(topic.stream(any_order=True))
 
     archive = read_table(spark, data_dir, "csv_files")
     run(archive)

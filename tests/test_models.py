@@ -1,6 +1,6 @@
 """Each model is judged on data it has not seen, and must be blind to that data."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -117,6 +117,14 @@ def test_the_forecast_beats_a_flat_baseline(spark, large_dir):
     assert forecast <= 0.9 * baseline
 
 
+def test_one_freak_day_does_not_become_a_weekly_rhythm(spark):
+    products = frame(spark, "dim_product", [{"product_id": 1, "category": "Toy"}])
+    sales = [(1, CUTOFF - timedelta(age), 50_000 if age == 100 else 10) for age in range(1, 365)]
+    facts = frame(spark, "product_id bigint, sale_date date, sale_quantity int", sales)
+    forecasts = [row.forecast_units for row in demand.forecast(facts, products, CUTOFF).collect()]
+    assert forecasts == pytest.approx([10] * 28, rel=0.02)
+
+
 def test_the_forecast_is_zero_for_categories_with_only_returns_or_old_sales(spark):
     products = frame(spark, "dim_product", [{"product_id": no, "category": str(no)} for no in (1, 2, 3)])
     sales = [(1, date(2023, 9, 30), -5), (2, date(2000, 1, 1), 1), (3, CUTOFF, 1)]

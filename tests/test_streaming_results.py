@@ -62,6 +62,16 @@ def test_shuffled_batches_and_crashes_change_nothing(
     assert_matches_sql(job(folder).read(), name, dirty_dir)
 
 
+@pytest.mark.parametrize("any_order, batches", [(False, 1), (True, 3)])
+def test_a_delivery_is_cut_only_for_consumers_that_accept_any_order(spark, folder, any_order, batches):
+    topic = FolderTopic(folder / "topic", max_batch_bytes=1)
+    topic.append(spark.range(3, numPartitions=3).selectExpr("id AS msg_offset", "'{}' AS payload"))
+    job = TypedRecordLog(folder / "job")
+    job.catch_up(topic.stream(any_order))
+    assert len((job.state / "output").names()) == batches
+    assert job.read().count() == 3
+
+
 def test_price_changes_survive_crashes(spark, folder, dirty_dir, crash_after_second_write):
     replay = replay_topic(spark, dirty_dir)
     assert _consume_through_crashes(lambda: PriceChanges(folder), replay) == 2
