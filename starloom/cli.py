@@ -21,10 +21,10 @@ from starloom.reports.star import register_views, row_counts, sales_detail_sampl
 from starloom.runtime import open_session
 from starloom.sources.csv_folder import FILE_PATTERN
 from starloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from starloom.storage.database import FLUSH_ROWS, Database, DatabaseWarehouse
+from starloom.storage.database import Database, DatabaseWarehouse
 from starloom.storage.folder import Folder
 from starloom.storage.versions import export, exported_path
-from starloom.storage.warehouse import ParquetWarehouse, Warehouse
+from starloom.storage.warehouse import FLUSH_ROWS, ParquetWarehouse, Warehouse
 from starloom.streaming.chain import publish_and_load
 from starloom.streaming.job import FLUSH_SECONDS, StreamJob
 from starloom.streaming.relays import PriceChanges, TypedRecordLog
@@ -95,7 +95,8 @@ def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a topic into the star, until stopped."""
-    load = (StrictStarLoad if args.strict else StarLoad)(_warehouse(spark, args), Folder(spark, args.state))
+    kind = StrictStarLoad if args.strict else StarLoad
+    load = kind(_warehouse(spark, args), Folder(spark, args.state), flush_rows=args.flush_rows)
     _run(load, _topic(spark, args).stream(any_order=not args.strict), args)
 
 
@@ -188,14 +189,12 @@ def _option_groups() -> Namespace:
 
     groups.warehouse.add_argument("--warehouse", required=True, help="folder or JDBC address of the star")
     groups.warehouse.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
-    groups.warehouse.add_argument(
-        "--flush-rows", type=int, default=FLUSH_ROWS, help="rows sent to a database at a time"
-    )
+    groups.warehouse.add_argument("--flush-rows", type=int, default=FLUSH_ROWS, help="rows worth writing at once")
 
     groups.state.add_argument("--state", required=True, help="shared folder for progress and quarantine")
 
     groups.stream.add_argument("--until-caught-up", action="store_true", help="end once all messages are read")
-    groups.stream.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS, help="time between batches")
+    groups.stream.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS, help="longest wait for more")
 
     groups.result.add_argument("--output", help="folder to export the whole result to")
     groups.result.add_argument("--rows", type=int, default=20, help="rows to show without --output")

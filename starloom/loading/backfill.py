@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.loading.fan_out import load_records
-from starloom.operators.offers import route
+from starloom.operators.routing import route
 from starloom.operators.rows import union_all
 from starloom.operators.typed import POSITION
 from starloom.plans.model import Table
@@ -52,8 +52,8 @@ def backfill(typed: DataFrame, warehouse: ParquetWarehouse, quarantine: BatchLog
     warehouse.create()
     # A whole topic is too much to cache. From Parquet, each table reads only its own column.
     routed = staged(route(typed, STAR), "backfill")
-    load_records(routed, warehouse, quarantine)
-    outcomes = union_all(_outcomes(t, Upsert(warehouse.tables[t.name].snapshot())) for t in STAR)
+    upserts = load_records(routed, warehouse, quarantine)
+    outcomes = union_all(_outcomes(table, upserts[table.name]) for table in STAR)
     changes = outcomes.groupBy("table_name").agg(
         F.expr("count_if(outcome <> 'inserted') AS rows_before"),
         *(F.expr(f"count_if(outcome = '{o}') AS {o}") for o in ("inserted", "updated", "unchanged")),

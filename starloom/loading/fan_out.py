@@ -7,13 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.offers import FAULT_SCHEMA, routed_faults, routed_offers, winners
+from starloom.operators.offers import winners
+from starloom.operators.routing import FAULT_SCHEMA, routed_faults, routed_offers
 from starloom.plans.model import Table
 from starloom.plans.sales import FACT_SALES, STAR
 from starloom.runtime import run_together
 from starloom.storage.folder import Folder
 from starloom.storage.versions import BatchLog
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Receipt, Warehouse
 
 
 def open_quarantine(state: Folder) -> BatchLog:
@@ -23,19 +24,21 @@ def open_quarantine(state: Folder) -> BatchLog:
 
 def load_records(
     routed: DataFrame,
-    warehouse: Warehouse,
+    warehouse: Warehouse[Receipt],
     quarantine: BatchLog | None,
     tables: Sequence[Table] = STAR,
     batch_id: int | None = None,
-) -> None:
+) -> dict[str, Receipt]:
     """Upsert routed records into the tables, and note in the quarantine what could not be stored.
 
     The records are read once per table, so cache them if they are costly to compute. Facts are
     written after the dimensions, so a reader never finds a fact whose dimensions are still to come.
+    Returns what the warehouse says about each upsert, by table name.
     """
+    receipts = {}
 
     def upsert(table: Table) -> None:
-        warehouse.upsert(table, winners(routed_offers(routed, table), table))
+        receipts[table.name] = warehouse.upsert(table, winners(routed_offers(routed, table), table))
 
     def write_tables() -> None:
         run_together(warehouse.spark, [partial(upsert, table) for table in tables if table is not FACT_SALES])
@@ -47,3 +50,4 @@ def load_records(
             quarantine.append(routed_faults(routed), batch_id)
 
     run_together(warehouse.spark, [write_tables, record_faults])
+    return receipts

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.loading import exports, upkeep
 from starloom.loading.backfill import backfill
 from starloom.loading.fan_out import load_records, open_quarantine
-from starloom.operators.offers import route
+from starloom.operators.routing import route
 from starloom.operators.typed import type_feed, type_messages
 from starloom.plans import sales
 from starloom.plans.model import Table

@@ -53,17 +53,17 @@ def candidate_pairs(
     if large_groups.isEmpty():
         return _pairs_of_small(members, group)
 
-    sized = checkpointed(balanced_join(members, large_groups, group, "left"))
-    large = sized.where("group_size IS NOT NULL")
+    small = balanced_join(members, large_groups, group, "anti")
+    large = checkpointed(balanced_join(members, large_groups, group))
     largest_first = f"PARTITION BY {', '.join([*scope, 'item'])} ORDER BY group_size DESC, basket"
     placed = large.selectExpr(*group, "item", f"row_number() OVER ({largest_first}) AS place")
     held_back = checkpointed(placed.where(f"place < {min_groups}").drop("place"))
     paired = large.join(held_back, [*group, "item"], "anti")
 
-    found = _pairs_of_small(sized.where("group_size IS NULL"), group)
-    found = found.unionByName(_pairs_in_tiles(paired, group))
+    found = _pairs_of_small(small, group).unionByName(_pairs_in_tiles(paired, group))
 
     def probed(holder: str, other: str, others: DataFrame) -> DataFrame:
+        """The baskets that one side of a found pair held back, and in which the other side lies."""
         baskets = balanced_join(found.drop("basket"), held_back.withColumnRenamed("item", holder), [*scope, holder])
         return baskets.distinct().join(others.withColumnRenamed("item", other), [*group, other], "semi")
 

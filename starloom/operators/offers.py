@@ -7,21 +7,14 @@ the last to arrive wins whole, nulls included.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import zip_longest
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.conversions import failure_reason_sql
 from starloom.functions.rendering import key_texts_sql
 from starloom.operators.rows import latest_per_key
-from starloom.operators.typed import POSITION, is_invalid_sql, original, type_feed
-from starloom.plans.model import Field, Table, TableColumn
-from starloom.plans.sales import RECORD_FIELDS
-
-_FAULT_COLUMNS = ("field_name", "raw_value", "target_type", "reason", "table_name", "offer")
-FAULT_SCHEMA = ", ".join([f"{POSITION} bigint", *(f"{name} string" for name in _FAULT_COLUMNS)])
+from starloom.operators.typed import POSITION, type_feed
+from starloom.plans.model import Table, TableColumn
 
 
 def has_key_sql(table: Table) -> str:
@@ -46,19 +39,15 @@ def is_accepted_sql(table: Table) -> str:
     return f"({has_key_sql(table)} AND NOT {is_overlong_sql(table)})"
 
 
-def _offer_columns(table: Table, names: Sequence[str] = ()) -> list[str]:
+def offer_columns_sql(table: Table, names: Sequence[str] = ()) -> list[str]:
+    """All or some of the table's columns, taken from a typed record."""
     sources = {column.name: column.field.typed_name for column in table.columns}
     return [f"{sources[name]} AS {name}" for name in names or sources]
 
 
-def packed_offer_sql(table: Table, names: Sequence[str] = ()) -> str:
-    """A column named after the table: a struct of all or some columns of an accepted offer, or null."""
-    return f"IF({is_accepted_sql(table)}, struct({', '.join(_offer_columns(table, names))}), NULL) AS {table.name}"
-
-
 def accepted_offers(typed: DataFrame, table: Table, *carry: str) -> DataFrame:
     """The accepted offers in the table's columns, with their position and the ``carry`` columns."""
-    return typed.where(is_accepted_sql(table)).selectExpr(*_offer_columns(table), POSITION, *carry)
+    return typed.where(is_accepted_sql(table)).selectExpr(*offer_columns_sql(table), POSITION, *carry)
 
 
 def feed_offers(feed: DataFrame, table: Table) -> DataFrame:
@@ -84,70 +73,3 @@ def offered_keys(
         keys.append(f"IF({counts(table)}, struct('{table.name}' AS table_name, {texts}), NULL)")
     listed = typed.selectExpr(POSITION, f"inline(array({', '.join(keys)}))")
     return listed.where("table_name IS NOT NULL")
-
-
-class _Check(NamedTuple):
-    """A SQL condition, and the fault to report where it holds, in the order of ``_FAULT_COLUMNS``."""
-
-    condition: str
-    fault: Sequence[str]
-
-
-def _invalid_value_check(field: Field) -> _Check:
-    reason = failure_reason_sql(original(field), field.data_type)
-    return _Check(is_invalid_sql(field), [f"'{field.name}'", original(field), f"'{field.data_type}'", reason])
-
-
-def _overlong_offer_check(table: Table) -> _Check:
-    limited = [column for column in table.columns if column.max_length]
-    limited.sort(key=lambda column: RECORD_FIELDS.index(column.field.name))
-    names = " ".join(f"WHEN {exceeds_limit_sql(c)} THEN '{c.field.name}'" for c in limited)
-    texts = " ".join(f"WHEN {exceeds_limit_sql(c)} THEN {c.field.name}" for c in limited)
-    offer = f"to_json(struct({', '.join(_offer_columns(table))}))"
-    return _Check(
-        f"({has_key_sql(table)} AND {is_overlong_sql(table)})",
-        [f"CASE {names} END", f"CASE {texts} END", "'string'", "'overlong'", f"'{table.name}'", offer],
-    )
-
-
-def _faults_sql(checks: Sequence[_Check]) -> str:
-    """The array of a typed record's faults, or null for the many records that have none."""
-    faults = []
-    for condition, fault in checks:
-        columns = zip_longest(fault, _FAULT_COLUMNS, fillvalue="string(NULL)")
-        faults.append(f"IF({condition}, struct({', '.join(map(' AS '.join, columns))}), NULL)")
-    any_fault = " OR ".join(check.condition for check in checks)
-    return f"IF({any_fault}, array_compact(array({', '.join(faults)})), NULL)"
-
-
-def invalid_values(typed: DataFrame, fields: Iterable[Field]) -> DataFrame:
-    """One ``FAULT_SCHEMA`` row per record and field whose text did not convert."""
-    checks = [_invalid_value_check(field) for field in fields if not field.is_text]
-    return routed_faults(typed.selectExpr(POSITION, f"{_faults_sql(checks)} AS faults"))
-
-
-def route(typed: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Decide in one pass all that a load does with each typed record.
-
-    The result has the position, a struct per table that is its accepted offer or null, and an
-    array of ``faults``. These few packed columns are several times cheaper to cache than the
-    record's many, and leave only small plans to be built per table and batch.
-    """
-    converted = dict.fromkeys(field for table in tables for field in table.fields if not field.is_text)
-    checks = [*map(_invalid_value_check, converted), *map(_overlong_offer_check, tables)]
-    return typed.selectExpr(POSITION, *map(packed_offer_sql, tables), f"{_faults_sql(checks)} AS faults")
-
-
-def routed_offers(routed: DataFrame, table: Table) -> DataFrame:
-    """The offers of routed records that one table accepts, with their position."""
-    return routed.where(f"{table.name} IS NOT NULL").selectExpr(f"{table.name}.*", POSITION)
-
-
-def routed_faults(routed: DataFrame) -> DataFrame:
-    """Everything in routed records that cannot be stored, as ``FAULT_SCHEMA`` rows.
-
-    Each invalid value gives a row. So does each keyed offer with overlong text: it names the first
-    such field in record order, and keeps the whole offer as JSON so that it can be repaired.
-    """
-    # Before a plain `inline` Spark would add a filter that computes the faults twice more.
-    return routed.selectExpr(POSITION, "inline_outer(faults)").where("reason IS NOT NULL")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rendering import key_texts_sql
-from starloom.operators.offers import exceeds_limit_sql, has_key_sql, invalid_values, offered_keys
+from starloom.operators.offers import exceeds_limit_sql, has_key_sql, offered_keys
+from starloom.operators.routing import invalid_values
 from starloom.operators.rows import union_all, without_copies
 from starloom.operators.typed import POSITION, type_feed
 from starloom.plans.model import Table

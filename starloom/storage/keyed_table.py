@@ -8,7 +8,7 @@ changes nothing. Small versions are folded together as they pile up.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,11 +80,11 @@ class Upsert:
 
     @property
     def before(self) -> Snapshot:
-        return replace(self.after, versions=self.after.versions[:-1])
+        return Snapshot(self.after.table, self.after.versions[:-1])
 
     @property
     def rows(self) -> DataFrame:
-        return replace(self.after, versions=self.after.versions[-1:]).scan()
+        return self.after.table.scan(self.after.versions[-1:])
 
 
 class KeyedTable:
@@ -93,9 +93,7 @@ class KeyedTable:
     Rows for which the SQL condition ``is_live`` is false are hidden, so writing one deletes a key.
     """
 
-    def __init__(
-        self, folder: Folder, schema: StructType | str, keys: Sequence[str], is_live: str = "true"
-    ):
+    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], is_live: str = "true"):
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.folder = folder
         self.stored_schema = StructType([*columns, StructField(POSITION, LongType())])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,10 +15,16 @@ from starloom.plans.model import Table
 from starloom.plans.sales import STAR
 from starloom.runtime import run_together
 from starloom.storage.folder import Folder, Token
-from starloom.storage.keyed_table import KeyedTable, Snapshot
+from starloom.storage.keyed_table import KeyedTable, Snapshot, Upsert
 
+# A load writes as soon as it has this many rows, and does not wait for more.
+FLUSH_ROWS = 500
 
-class Warehouse(ABC):
+# What a kind of warehouse can tell about a finished upsert.
+Receipt = TypeVar("Receipt")
+
+
+class Warehouse(ABC, Generic[Receipt]):
     """Six keyed tables that accept last-write-wins upserts."""
 
     spark: SparkSession
@@ -49,7 +56,7 @@ class Warehouse(ABC):
         """
 
     @abstractmethod
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> Receipt:
         """Store rows with unique keys and a position; each wins unless its key has a later row."""
 
     @abstractmethod
@@ -71,7 +78,7 @@ def _annotated(table: Table) -> StructType:
     return schema
 
 
-class ParquetWarehouse(Warehouse):
+class ParquetWarehouse(Warehouse[Upsert]):
     """A warehouse in a folder, with one subfolder per table."""
 
     def __init__(self, folder: Folder):
@@ -103,8 +110,8 @@ class ParquetWarehouse(Warehouse):
     def generation(self) -> str:
         return self._generation.current()
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        self.tables[table.name].upsert(rows)
+    def upsert(self, table: Table, rows: DataFrame) -> Upsert:
+        return self.tables[table.name].upsert(rows)
 
     def _snapshot(self, table: Table) -> Snapshot:
         snapshot = self.tables[table.name].snapshot()

@@ -15,6 +15,7 @@ from starloom.reports.star import row_counts, sales_detail
 from starloom.runtime import checkpointed
 from starloom.sources.replay import Replay
 from starloom.storage.folder import Folder
+from starloom.storage.keyed_table import Upsert
 from starloom.storage.warehouse import ParquetWarehouse
 from starloom.streaming.star_load import StarLoad, StrictStarLoad
 
@@ -24,11 +25,11 @@ class _WarehouseWithOutage(ParquetWarehouse):
 
     has_failed = False
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame) -> Upsert:
         if table is FACT_SALES:
             self.has_failed = True
             raise ConnectionError("rehearsed outage between the dimensions and the facts")
-        super().upsert(table, rows)
+        return super().upsert(table, rows)
 
 
 def load_through_crash(replay: Replay, tables: Folder, state: Folder) -> ParquetWarehouse:

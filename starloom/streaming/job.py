@@ -13,6 +13,10 @@ from starloom.storage.folder import Folder, Token
 FLUSH_SECONDS = 2.0
 
 
+def start_every(seconds: float, writer: DataStreamWriter) -> StreamingQuery:
+    return writer.trigger(processingTime=f"{round(seconds * 1000)} milliseconds").start()
+
+
 class StreamJob(ABC):
     """A job that keeps its progress in ``state`` and resumes from there whenever it is started.
 
@@ -48,8 +52,7 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, flush_seconds: float = FLUSH_SECONDS) -> StreamingQuery:
         """Run in the background until stopped, storing what has arrived every ``flush_seconds``."""
-        every = f"{round(flush_seconds * 1000)} milliseconds"
-        return self._writer(source).trigger(processingTime=every).start()
+        return start_every(flush_seconds, self._writer(source))
 
     def catch_up(self, source: DataFrame) -> None:
         """Store everything that has arrived so far, then stop."""

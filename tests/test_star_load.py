@@ -1,9 +1,11 @@
 import json
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.loading.upkeep import describe
 from starloom.plans.sales import DIM_CUSTOMER, FACT_SALES
 from starloom.reports.star import row_counts, sales_detail
 from starloom.sources.replay import Replay
@@ -11,6 +13,7 @@ from starloom.sources.topics import FolderTopic
 from starloom.sql_library import statement
 from starloom.storage.database import embedded_warehouse
 from starloom.storage.warehouse import ParquetWarehouse
+from starloom.streaming import star_load
 from starloom.streaming.drills import load_through_crash
 from starloom.streaming.queries import live_star_reads
 from starloom.streaming.star_load import StarLoad, StrictStarLoad
@@ -128,6 +131,31 @@ def test_a_strict_load_stops_at_the_same_message_every_time(folder):
         assert_same_rows(load.warehouse.read(DIM_CUSTOMER).select("customer_id"), [(7,)])
 
 
+def test_a_running_load_pauses_only_after_a_small_batch(spark, folder, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(star_load, "time", SimpleNamespace(monotonic=lambda: 0.0, sleep=pauses.append))
+    replay = Replay(_messages(spark, [_sale(str(no)) for no in range(999)]), "int(msg_offset > 500)")
+    load = StarLoad(ParquetWarehouse(folder / "star"), folder / "load")
+    query = load.start(replay.stream)
+    try:
+        for _, expected_pauses, facts in zip(replay.deliveries(), ([], [2.0]), (500, 999)):
+            query.processAllAvailable()
+            assert pauses == expected_pauses
+            assert load.warehouse.read(FACT_SALES).count() == facts
+    finally:
+        query.stop()
+
+
+def test_keys_and_limits_stay_on_record_through_a_compaction(folder):
+    warehouse = ParquetWarehouse(folder / "star")
+    warehouse.create()
+    described = describe(warehouse).collect()
+    StarLoad(warehouse, folder / "load").catch_up(_topic(folder, MESSAGES).stream())
+    for table in warehouse.tables.values():
+        table.compact()
+    assert_same_rows(describe(warehouse), described)
+
+
 def test_readings_during_a_load_grow_up_to_the_final_counts(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     readings = sorted(live_star_reads(spark, data_dir).collect())
