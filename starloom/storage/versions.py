@@ -120,6 +120,11 @@ def export(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) ->
     return folder.spark.read.schema(rows.schema).parquet(version.folder.path)
 
 
+def read_export(folder: Folder, schema: StructType | str) -> DataFrame:
+    """The rows of the latest complete ``export``; none if there has been none."""
+    return read_folders(folder.spark, schema, [version.folder.path for version in VersionedFolder(folder).current()])
+
+
 def exported_path(folder: Folder) -> str:
     """The plain Parquet folder that holds the latest complete ``export``."""
     versions = VersionedFolder(folder).current()

@@ -1,4 +1,4 @@
-"""The jobs beside the star load, under batches out of order and under failures at every write."""
+"""The jobs beside the star load, under batches out of order and under crashes."""
 
 from datetime import datetime, timedelta
 
@@ -8,13 +8,20 @@ from pyspark.errors import StreamingQueryException
 from starloom.sources.datasets import read_table
 from starloom.sources.replay import Replay, replay_topic
 from starloom.sources.topics import FolderTopic
-from starloom.storage import versions
+from starloom.storage import keyed_table, versions
 from starloom.streaming.relays import PriceChanges, ResendFilter, TypedRecordLog
 from starloom.streaming.sessions import CustomerSessions
 from starloom.streaming.views import SalesDetailView, StoreDailyRevenue, TopicHealth
 from tests.support import assert_matches_sql, assert_same_rows, feed_rows, frame, message_rows
 
 CRASH = "made-up crash"
+JOBS_FOR_ANY_ORDER = [
+    (TypedRecordLog, "topic_messages", "stream_typed_records"),
+    (TopicHealth, "topic_messages", "stream_topic_health"),
+    (StoreDailyRevenue, "topic_messages", "stream_store_daily_revenue"),
+    (SalesDetailView, "raw_records", "stream_sales_detail_view"),
+    (CustomerSessions, "raw_records", "stream_customer_sessions"),
+]
 
 
 def _consume_through_crashes(new_job, replay) -> int:
@@ -30,30 +37,25 @@ def _consume_through_crashes(new_job, replay) -> int:
     return crashes
 
 
-@pytest.fixture
-def crash_after_second_write(monkeypatch, folder):
-    """Fail once for each table of the job in ``folder``, just after its second write is stored."""
+def _crash_after_writes(monkeypatch, folder, numbers) -> None:
+    """Fail just after the writes with these numbers are stored, counted per table of a job."""
     write, tables = versions._write, []
 
     def write_then_crash(rows, target, *partition_by):
         write(rows, target, *partition_by)
         tables.append(table := target.path.removeprefix(folder.path).split("/")[1])
-        if tables.count(table) == 2:
+        if tables.count(table) in numbers:
             raise OSError(CRASH)
 
     monkeypatch.setattr(versions, "_write", write_then_crash)
 
 
-@pytest.mark.parametrize(
-    "job, table, name",
-    [
-        (TypedRecordLog, "topic_messages", "stream_typed_records"),
-        (TopicHealth, "topic_messages", "stream_topic_health"),
-        (StoreDailyRevenue, "topic_messages", "stream_store_daily_revenue"),
-        (SalesDetailView, "raw_records", "stream_sales_detail_view"),
-        (CustomerSessions, "raw_records", "stream_customer_sessions"),
-    ],
-)
+@pytest.fixture
+def crash_after_second_write(monkeypatch, folder):
+    _crash_after_writes(monkeypatch, folder, {2})
+
+
+@pytest.mark.parametrize("job, table, name", JOBS_FOR_ANY_ORDER)
 def test_shuffled_batches_and_crashes_change_nothing(
     spark, folder, dirty_dir, crash_after_second_write, job, table, name
 ):
@@ -62,6 +64,16 @@ def test_shuffled_batches_and_crashes_change_nothing(
     assert_matches_sql(job(folder).read(), name, dirty_dir)
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("job, table, name", JOBS_FOR_ANY_ORDER)
+def test_a_crash_after_every_write_and_merge_changes_nothing(spark, folder, dirty_dir, monkeypatch, job, table, name):
+    monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 3)
+    _crash_after_writes(monkeypatch, folder, range(100))
+    replay = Replay(read_table(spark, dirty_dir, table), "int(rand(8) * 7)")
+    assert _consume_through_crashes(lambda: job(folder), replay) >= 7
+    assert_matches_sql(job(folder).read(), name, dirty_dir)
+
+
 @pytest.mark.parametrize("any_order, batches", [(False, 1), (True, 3)])
 def test_a_delivery_is_cut_only_for_consumers_that_accept_any_order(spark, folder, any_order, batches):
     topic = FolderTopic(folder / "topic", max_batch_bytes=1)
