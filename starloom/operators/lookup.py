@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below this size a table is left to the planner; counting first would cost more than it saves.
+# Below this size a table is left to the planner; measuring first would cost more than it saves.
 LARGE_TABLE_BYTES = 10 << 20
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+_ROW_OVERHEAD_BYTES = 32
 
 
 def is_large(table: DataFrame) -> bool:
@@ -15,20 +17,25 @@ def is_large(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= LARGE_TABLE_BYTES
 
 
-def are_few(keys: DataFrame) -> bool:
-    """Whether keys, by an actual count, are few enough to broadcast."""
-    return keys.count() <= MAX_BROADCAST_KEYS
+def _total_bytes(keys: DataFrame) -> Column:
+    texts = ", ".join(f"string({name})" for name in keys.columns)
+    return F.expr(f"coalesce(sum({_ROW_OVERHEAD_BYTES} + octet_length(concat_ws('', {texts}))), 0)")
+
+
+def fit_in_broadcast(keys: DataFrame) -> bool:
+    """Whether keys are small enough to broadcast. They are measured, not estimated."""
+    return keys.select(_total_bytes(keys)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``table`` that equal some row of ``wanted`` in all of its columns.
 
-    For a large table the wanted keys are counted first. Files outside their range are skipped,
-    and if they are few they are broadcast; otherwise both sides are shuffled.
+    For a large table the wanted keys are measured first. Files outside their range are skipped,
+    and if they fit they are broadcast; otherwise both sides are shuffled.
     """
     if is_large(table):
         leading = wanted.columns[0]
-        count, low, high = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        size, low, high = wanted.agg(_total_bytes(wanted), F.min(leading), F.max(leading)).first()
         table = table.where(F.col(leading).between(low, high))
-        wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted.distinct()
+        wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted.distinct()
     return table.join(wanted, wanted.columns, "semi")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.csv_text import cells_sql, is_unfinished_sql, records_sql
+from starloom.operators.lookup import MAX_BROADCAST_BYTES
 from starloom.operators.ordered import SortedRows, earliest, previous, sum_before
 from starloom.runtime import checkpointed, staged
 from starloom.storage.folder import Folder
@@ -26,8 +27,9 @@ from starloom.storage.folder import Folder
 FILE_PATTERN = "MOCK_DATA*.csv"
 CHUNK_LINES = 1024
 
-_MAX_BROADCAST_BYTES = 32 << 20
 _CHUNK = ("file_name", "split_start", "first_line")
+# A chunk that begins inside quotes parses like any other once they are opened again.
+_REOPENED = """'"' || text"""
 
 
 class NoMatchingFiles(FileNotFoundError):
@@ -82,7 +84,7 @@ class CsvFiles:
         parsed = chunks.selectExpr(
             *kept,
             f"{records_sql('text')} AS outside",
-            f"""{records_sql("concat(chr(34), text)")} AS inside""",
+            f"{records_sql(_REOPENED)} AS inside",
         )
         summarised = parsed.selectExpr(
             *kept,
@@ -151,7 +153,7 @@ class CsvFiles:
 
     def _indexed_chunks(self) -> DataFrame:
         # The strategy is named, because text compresses so well that Spark might broadcast that side.
-        strategy = "broadcast" if self._overview.index_bytes <= _MAX_BROADCAST_BYTES else "merge"
+        strategy = "broadcast" if self._overview.index_bytes <= MAX_BROADCAST_BYTES else "merge"
         chunks = self._chunks.select(*_CHUNK, "file_size", "lines", "text")
         return chunks.join(self._index.hint(strategy), list(_CHUNK))
 
@@ -221,7 +223,7 @@ class CsvFiles:
     @staticmethod
     def _pieces(chunks: DataFrame) -> DataFrame:
         """The records of each chunk, of which the first and the last may be only a part."""
-        pieces = records_sql("IF(inside, concat(chr(34), text), text)")
+        pieces = records_sql(f"IF(inside, {_REOPENED}, text)")
         return chunks.selectExpr("*", f"posexplode({pieces}) AS (offset, piece)").selectExpr(
             *_CHUNK,
             "layout",

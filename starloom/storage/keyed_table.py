@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starloom.operators.lookup import are_few, is_large, matching
+from starloom.operators.lookup import fit_in_broadcast, is_large, matching
 from starloom.operators.typed import POSITION, without_position
 from starloom.storage.folder import Folder
 from starloom.storage.versions import Version, VersionedFolder, read_folders
@@ -53,7 +53,7 @@ class Snapshot:
         if len(self._filled) > 1 and is_large(stored):
             *smaller, largest = sorted(self._filled, key=lambda version: version.folder.size())
             changed = self.table.scan(smaller).select(keys)
-            if are_few(changed):
+            if fit_in_broadcast(changed):
                 untouched = self.table.scan([largest]).join(F.broadcast(changed), keys, "anti")
                 contested = stored.join(F.broadcast(changed), keys, "semi")
                 return untouched.unionByName(self._newest(contested))

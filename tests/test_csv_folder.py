@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from starloom.ingest.file_reports import layout_audit, load_totals
+from starloom.sources import csv_folder
 from starloom.sources.archive import unpack
 from starloom.sources.csv_folder import CsvFolder, NoMatchingFiles
 from tests.support import assert_same_rows, frame, settings, write_files
@@ -42,7 +43,8 @@ def test_records_equal_those_of_a_sequential_reader(folder):
     assert _read_in_parallel(folder) == _read_in_sequence(AWKWARD_FILES)
 
 
-def test_files_can_be_split_anywhere(spark, folder, as_if_large):
+def test_files_can_be_split_anywhere(spark, folder, as_if_large, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_BROADCAST_BYTES", 0)
     random = Random(3)
     noise = {
         f"MOCK_DATA_{number}.csv": "a,b,c\n" + "".join(random.choices('xé,,""\n', k=400)) + "\n"

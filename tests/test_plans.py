@@ -67,11 +67,11 @@ def lightly_changed_table(spark, folder):
     return table.upsert(spark.range(98, 102).selectExpr("id", "'new' AS value", "id AS load_position")).after
 
 
-@pytest.mark.parametrize("broadcast_keys, shuffles_all", [(10, False), (3, True)])
+@pytest.mark.parametrize("broadcast_bytes, shuffles_all", [(1000, False), (100, True)])
 def test_changed_keys_are_broadcast_only_while_they_are_few(
-    lightly_changed_table, as_if_large, monkeypatch, broadcast_keys, shuffles_all
+    lightly_changed_table, as_if_large, monkeypatch, broadcast_bytes, shuffles_all
 ):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = lightly_changed_table.read()
     assert ("Broadcast" not in executed_plan(rows)) == shuffles_all
     assert_same_rows(rows, [(key, "old" if key < 98 else "new") for key in range(102)])
