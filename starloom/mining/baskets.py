@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cooccurrence import candidate_pairs
 from starloom.operators.rows import balanced_join, union_all
-from starloom.runtime import checkpointed
+from starloom.runtime import checkpointed, staged
 
 MIN_PAIR_BASKETS = 3
 MIN_SET_BASKETS = 4
@@ -53,7 +53,7 @@ def frequent_sets(
         )
         counted = grown.groupBy("prefix", "item").agg(F.expr("count(*) AS baskets"))
         frequent = counted.where(f"baskets >= {min_baskets}")
-        level = checkpointed(balanced_join(grown, frequent, ["prefix", "item"]))
+        level = staged(balanced_join(grown, frequent, ["prefix", "item"]), "product-sets")
         levels.append(level)
     sets = union_all(levels).selectExpr("concat(prefix, array(item)) AS ids", "baskets")
     return sets.where(f"size(ids) >= {min_size}").distinct().selectExpr(

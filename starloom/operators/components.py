@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import balanced_join
-from starloom.runtime import checkpointed
+from starloom.runtime import checkpointed, staged
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -58,7 +58,7 @@ def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For bigint edges ``a``-``b``: each linked ``node``, and a ``leader`` that names its component."""
     merges: list[DataFrame] = []
-    while not (edges := checkpointed(edges.where("a <> b"))).isEmpty():
+    while not (edges := staged(edges.where("a <> b"), "edges")).isEmpty():
         merges.append(checkpointed(_leaders(edges, len(merges))))
         edges = _relabelled(_relabelled(edges, "a", merges[-1]), "b", merges[-1])
         edges = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

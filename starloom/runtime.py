@@ -60,10 +60,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, for rows that are reread column by column."""
+def staged(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, which is read by column and has a true size.
+
+    Loops need this. A checkpoint keeps the size estimate of its plan, and joins multiply those
+    estimates pass after pass until planning itself grinds to a halt.
+    """
     folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder.path)
+    rows.write.options(**(options or {})).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

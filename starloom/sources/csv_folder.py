@@ -27,6 +27,7 @@ from starloom.storage.folder import Folder
 FILE_PATTERN = "MOCK_DATA*.csv"
 CHUNK_LINES = 1024
 
+_CHUNKS_PER_ROW_GROUP = 64
 _CHUNK = ("file_name", "split_start", "first_line")
 # A chunk that begins inside quotes parses like any other once they are opened again.
 _REOPENED = """'"' || text"""
@@ -57,7 +58,10 @@ def _top_level_lines(text: DataFrame, folder: Folder) -> DataFrame:
 
 
 def stream_lines(folder: Folder, pattern: str = FILE_PATTERN) -> DataFrame:
-    """The lines of files as they appear in a folder. Each batch can be given to ``CsvFiles``."""
+    """The lines of files as they appear in a folder. Each batch can be given to ``CsvFiles``.
+
+    A file is read once, so it must be complete when it appears: write it elsewhere and move it in.
+    """
     # By default a file would be ignored if it were a week older than the newest one seen.
     reader = folder.spark.readStream.option("maxFileAge", "36500d")
     return _top_level_lines(_open_text(reader, folder, pattern), folder)
@@ -94,7 +98,8 @@ class CsvFiles:
             f"{is_unfinished_sql('try_element_at(outside, -1)')} AS open_if_outside",
             f"{is_unfinished_sql('try_element_at(inside, -1)')} AS open_if_inside",
         )
-        return staged(summarised, "csv-chunks")
+        # A reader decodes up to 4,096 rows of a row group at once, which of chunks would be gigabytes.
+        return staged(summarised, "csv-chunks", {"parquet.block.row.count.limit": str(_CHUNKS_PER_ROW_GROUP)})
 
     def _with_quote_state(self, chunks: SortedRows) -> SortedRows:
         """Add ``inside``, whether a chunk begins within quotes, and ``starts``, its own records.

@@ -2,7 +2,9 @@ import csv
 import io
 from itertools import zip_longest
 from random import Random
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.ingest.file_reports import layout_audit, load_totals
@@ -56,6 +58,13 @@ def test_files_can_be_split_anywhere(spark, folder, as_if_large, monkeypatch):
         assert _read_in_parallel(folder, chunk_lines=2) == _read_in_sequence(files)
 
 
+def test_a_task_never_has_to_decode_many_chunks_at_once(folder):
+    write_files(folder, {"MOCK_DATA.csv": "a\n" * 2000})
+    stored = CsvFolder(folder, chunk_lines=1)._chunks.inputFiles()
+    footers = [pq.read_metadata(urlsplit(uri).path) for uri in stored]
+    assert max(footer.row_group(n).num_rows for footer in footers for n in range(footer.num_row_groups)) == 64
+
+
 def test_totals_follow_code_point_order_and_skip_other_files(folder):
     wanted = {"MOCK_DATA.csv": 1, "MOCK_DATA (2).csv": 3, "MOCK_DATA (10).csv": 2, "MOCK_DATA (1).csv": 0}
     ignored = ["mock_data.csv", "MOCK_DATA.csv.bak", "year=2023/MOCK_DATA.csv", "MOCK_DATA_.csv/MOCK_DATA.csv"]

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.mining.baskets import frequent_sets
 from starloom.mining.identities import customer_groups, place_groups
-from starloom.operators import cooccurrence
+from starloom.operators import components, cooccurrence
 from starloom.operators.components import connected_components
 from starloom.operators.cooccurrence import candidate_pairs
 from tests.support import assert_same_rows, frame
@@ -23,6 +23,20 @@ def test_components_follow_long_chains_and_hubs(spark, as_if_large):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, (chain, star, ring)))
 
 
+@pytest.mark.exhaustive
+def test_a_very_long_chain_takes_few_passes_that_stay_cheap_to_plan(spark, as_if_large, monkeypatch):
+    leaders, estimates = components._leaders, []
+
+    def watched(edges, seed):
+        estimates.append(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        assert len(estimates) < 20 and estimates[-1] < 2**30
+        return leaders(edges, seed)
+
+    monkeypatch.setattr(components, "_leaders", watched)
+    labels = connected_components(spark.range(100_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert_same_rows(labels.groupBy("leader").count().drop("leader"), [(100_001,)])
+
+
 def test_accounts_link_by_email_or_by_whole_name_and_postal_code(spark):
     # Accounts made up for the test.
     accounts = [
