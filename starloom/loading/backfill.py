@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.loading.fan_out import load_records
 from starloom.operators.routing import route
@@ -17,8 +18,6 @@ from starloom.storage.keyed_table import Upsert
 from starloom.storage.versions import BatchLog
 from starloom.storage.warehouse import ParquetWarehouse
 
-_FIGURES = ("rows_before", "null_key", "overlong", "inserted", "updated", "unchanged", "rows_after")
-
 
 def _left_out(routed: DataFrame) -> DataFrame:
     """Per table, the overlong offers and the others it refuses, which lack a complete key."""
@@ -32,14 +31,16 @@ def _left_out(routed: DataFrame) -> DataFrame:
 
 
 def _outcomes(table: Table, upsert: Upsert) -> DataFrame:
-    """One row per key that was stored or offered, saying what the upsert did with it."""
-    attributes = f"struct({', '.join(table.attributes)})"
-    offered = upsert.rows.selectExpr(*table.keys, f"{attributes} AS new", f"{POSITION} AS new_at")
-    stored = upsert.before.rows().selectExpr(*table.keys, f"{attributes} AS old", f"{POSITION} AS old_at")
-    return offered.join(stored, list(table.keys), "full").selectExpr(
+    """How many winning offers were new to the table, changed a row, or made no difference."""
+    keys, row = list(table.keys), f"struct({', '.join(table.attributes)})"
+    offered = upsert.rows.selectExpr(*keys, f"{row} AS new", f"{POSITION} AS new_at")
+    stored = upsert.before.lookup(offered.select(keys)).selectExpr(*keys, f"{row} AS old", f"{POSITION} AS old_at")
+    has_no_effect = "(new = old OR old_at > new_at) IS TRUE"
+    return offered.join(stored, keys, "left").selectExpr(
         f"'{table.name}' AS table_name",
-        "CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted' "
-        "WHEN new = old OR old_at > new_at THEN 'unchanged' ELSE 'updated' END AS outcome",
+        "count_if(old IS NULL) AS inserted",
+        f"count_if(old IS NOT NULL AND NOT {has_no_effect}) AS updated",
+        f"count_if({has_no_effect}) AS unchanged",
     )
 
 
@@ -53,12 +54,11 @@ def backfill(typed: DataFrame, warehouse: ParquetWarehouse, quarantine: BatchLog
     # A whole topic is too much to cache. From Parquet, each table reads only its own column.
     routed = staged(route(typed, STAR), "backfill")
     upserts = load_records(routed, warehouse, quarantine)
-    outcomes = union_all(_outcomes(table, upserts[table.name]) for table in STAR)
-    changes = outcomes.groupBy("table_name").agg(
-        F.expr("count_if(outcome <> 'inserted') AS rows_before"),
-        *(F.expr(f"count_if(outcome = '{o}') AS {o}") for o in ("inserted", "updated", "unchanged")),
-    )
-    written = row_counts(warehouse.read_star()).withColumnRenamed("row_count", "rows_after")
-    figures = _left_out(routed).unionByName(changes, True).unionByName(written, True)
-    totals = (F.expr(f"coalesce(sum({name}), 0L) AS {name}") for name in _FIGURES)
-    return figures.groupBy("table_name").agg(*totals)
+    before = {name: upsert.before.read() for name, upsert in upserts.items()}
+    figures = [
+        row_counts(before).withColumnRenamed("row_count", "rows_before"),
+        _left_out(routed),
+        union_all(_outcomes(table, upserts[table.name]) for table in STAR),
+        row_counts(warehouse.read_star()).withColumnRenamed("row_count", "rows_after"),
+    ]
+    return reduce(lambda report, more: report.join(more, "table_name"), figures)

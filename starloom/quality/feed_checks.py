@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.rendering import key_texts_sql
 from starloom.operators.offers import exceeds_limit_sql, has_key_sql, offered_keys
 from starloom.operators.routing import invalid_values
-from starloom.operators.rows import union_all, without_copies
+from starloom.operators.rows import without_copies
 from starloom.operators.typed import POSITION, type_feed
 from starloom.plans.model import Table
 from starloom.plans.sales import DIMENSIONS, FACT_SALES, RECORD_FIELDS, STAR, TYPED_FIELDS
@@ -37,31 +37,40 @@ def conversion_errors(feed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def constraint_violations(feed: DataFrame) -> DataFrame:
-    """How many offers break each non-null key, text limit and unique key of the star, 0 included."""
-    checks = {}
+def _row_rules() -> dict[tuple[str, str, str], str]:
+    """The rules that one offer can break, as (table, rule, column), each with its SQL condition."""
+    rules = {}
     for table in STAR:
         for column in table.columns:
             if column.name in table.keys:
-                checks[table.name, "null_key", column.name] = f"{column.field.typed_name} IS NULL"
+                rules[table.name, "null_key", column.name] = f"{column.field.typed_name} IS NULL"
             if column.max_length:
-                checks[table.name, "overlong", column.name] = exceeds_limit_sql(column)
-    rule = "named_struct('table_name', '{}', 'rule_name', '{}', 'column_name', '{}')".format
-
-    typed = type_feed(feed)
-    broken = ", ".join(f"IF({check}, {rule(*name)}, NULL)" for name, check in checks.items())
-    # Few offers break a rule, so copies are cheapest to remove from the breaches.
-    breaches = typed.selectExpr(POSITION, f"inline(array_compact(array({broken})))").distinct()
-    offers = offered_keys(typed, STAR).groupBy("table_name", "key_1", "key_2")
-    repeats = offers.agg(F.expr(f"count(DISTINCT {POSITION}) - 1 AS violations"))
-    rules = ", ".join(rule(*name) for name in [*checks, *((t.name, "repeated_key", "*") for t in STAR)])
-    counts = [
-        breaches.selectExpr("table_name", "rule_name", "column_name", "1L AS violations"),
-        repeats.selectExpr("table_name", "'repeated_key' AS rule_name", "'*' AS column_name", "violations"),
-        feed.sparkSession.sql(f"SELECT inline(array({rules})), 0L AS violations"),
-    ]
-    by_rule = union_all(counts).groupBy("table_name", "rule_name", "column_name")
-    return by_rule.agg(F.expr("sum(violations) AS violations"))
+                rules[table.name, "overlong", column.name] = exceeds_limit_sql(column)
+    return rules
+
+
+def constraint_violations(feed: DataFrame) -> DataFrame:
+    """How many offers break each non-null key, text limit and unique key of the star, 0 included.
+
+    Records shrink to their keys and one flag per rule before their copies are removed.
+    """
+    rules = _row_rules()
+    keys = (field.typed_name for field in _KEY_FIELDS)
+    flagged = type_feed(feed).selectExpr(POSITION, *keys, f"array({', '.join(rules.values())}) AS breaks")
+    records = without_copies(flagged, POSITION)
+    offers_per_key = offered_keys(records, STAR).groupBy("table_name", "key_1", "key_2").count()
+
+    def report(rows: DataFrame, counts: dict[tuple[str, str, str], str]) -> DataFrame:
+        lines = ", ".join(
+            f"struct('{table}' AS table_name, '{rule}' AS rule_name, '{column}' AS column_name, "
+            f"coalesce({count}, 0) AS violations)"
+            for (table, rule, column), count in counts.items()
+        )
+        return rows.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
+
+    breaches = {rule: f"sum(int(breaks[{index}]))" for index, rule in enumerate(rules)}
+    repeats = {(t.name, "repeated_key", "*"): f"sum(count - 1) FILTER (WHERE table_name = '{t.name}')" for t in STAR}
+    return report(records, breaches).unionByName(report(offers_per_key, repeats))
 
 
 def field_profile(feed: DataFrame) -> DataFrame:

@@ -20,9 +20,17 @@ from starloom.storage.folder import Folder
 DEFAULT_TOPIC = "sales_raw"
 ENVELOPE = f"{MESSAGE_SCHEMA}, headers map<string,string>"
 
+# A backlog is cut into batches that the cluster can hold in memory.
+BATCH_BYTES_PER_CORE = 32 << 20
+BATCH_MESSAGES_PER_CORE = 200_000
+
 _POSITION_HEADER = "position"
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _utc_sql(instant: str) -> str:
     return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
@@ -37,6 +45,8 @@ def _in_envelope(messages: DataFrame) -> DataFrame:
 
 
 class Topic(ABC):
+    """An ordered log of messages that can be appended to, read whole and streamed."""
+
     @abstractmethod
     def last_offset(self) -> int:
         """An offset that no message on the topic exceeds."""
@@ -67,9 +77,9 @@ class FolderTopic(Topic):
     see deliveries in the order in which they were made, each exactly once.
     """
 
-    def __init__(self, folder: Folder, max_batch_bytes: int = 32 << 30):
+    def __init__(self, folder: Folder, max_batch_bytes: int | None = None):
         self.folder = folder.make()
-        self._max_batch_bytes = max_batch_bytes
+        self._max_batch_bytes = max_batch_bytes or BATCH_BYTES_PER_CORE * _cores(folder.spark)
 
     def last_offset(self) -> int:
         if not self.folder.names():
@@ -133,7 +143,7 @@ class KafkaTopic(Topic):
     servers: str
     name: str = DEFAULT_TOPIC
     group: str = "starloom"
-    max_batch_messages: int = 50_000_000
+    max_batch_messages: int | None = None
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
@@ -146,7 +156,7 @@ class KafkaTopic(Topic):
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             # Lets all cores share the reading even if the topic has few partitions.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(_cores(self.spark)),
         }
 
     def last_offset(self) -> int:
@@ -160,5 +170,6 @@ class KafkaTopic(Topic):
         return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options()))
 
     def stream(self, any_order: bool = False) -> DataFrame:
-        reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.max_batch_messages)
+        limit = self.max_batch_messages or BATCH_MESSAGES_PER_CORE * _cores(self.spark)
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", limit)
         return from_kafka_records(reader.load(format="kafka", **self.reader_options()))
