@@ -203,7 +203,7 @@ def _option_groups() -> Namespace:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom")
-    commands, use = parser.add_subparsers(dest="command", required=True), _option_groups()
+    commands, use = parser.add_subparsers(dest="command", metavar="COMMAND", required=True), _option_groups()
 
     def command(name: str, run, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(run)
@@ -236,4 +236,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or open_session(f"starloom {args.command}"), args)
+    try:
+        args.run(SparkSession.getActiveSession() or open_session(f"starloom {args.command}"), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"starloom: {missing}") from missing

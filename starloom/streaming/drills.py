@@ -17,6 +17,7 @@ from starloom.sources.replay import Replay
 from starloom.storage.folder import Folder
 from starloom.storage.keyed_table import Upsert
 from starloom.storage.warehouse import ParquetWarehouse
+from starloom.streaming.job import wait_until_stored
 from starloom.streaming.star_load import StarLoad, StrictStarLoad
 
 
@@ -78,7 +79,7 @@ def read_while_loading(load: StarLoad, replay: Replay) -> DataFrame:
         for _ in replay.deliveries():
             if opened:
                 readings.append(_reading(len(readings) + 1, opened))
-            query.processAllAvailable()
+            wait_until_stored(query)
             opened = load.warehouse.read_star()
         readings.append(_reading(len(readings) + 1, opened or load.warehouse.read_star()))
         return union_all(readings)

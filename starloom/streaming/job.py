@@ -17,6 +17,13 @@ def start_every(seconds: float, writer: DataStreamWriter) -> StreamingQuery:
     return writer.trigger(processingTime=f"{round(seconds * 1000)} milliseconds").start()
 
 
+def wait_until_stored(query: StreamingQuery) -> None:
+    """Block until a running job has stored everything that arrived before this call."""
+    # The first wait can be ended by a look at the source that was already under way.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class StreamJob(ABC):
     """A job that keeps its progress in ``state`` and resumes from there whenever it is started.
 

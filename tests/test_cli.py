@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.catalog import jobs
 from starloom.cli import main
 from tests.support import assert_same_rows, write_files
 
@@ -61,6 +64,17 @@ def test_jobs_run_by_name_and_leave_their_views(spark, data_root, capsys):
     assert spark.sql("SELECT * FROM typed_records JOIN dim_customer USING (customer_id)").count() > 0
 
 
+def test_the_list_of_jobs_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listed
+
+
+def test_a_missing_warehouse_is_reported_plainly(folder):
+    with pytest.raises(SystemExit, match="there is no table at"):
+        main(["check", "--warehouse", folder.path])
+
+
 def test_a_topic_must_be_named_one_way(capsys):
     with pytest.raises(SystemExit):
         main(["publish", "--csv-dir", "files", "--servers", "broker.example:9092", "--topic-dir", "topics"])

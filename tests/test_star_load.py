@@ -15,6 +15,7 @@ from starloom.storage.database import embedded_warehouse
 from starloom.storage.warehouse import ParquetWarehouse
 from starloom.streaming import star_load
 from starloom.streaming.drills import load_through_crash
+from starloom.streaming.job import wait_until_stored
 from starloom.streaming.queries import live_star_reads
 from starloom.streaming.star_load import StarLoad, StrictStarLoad
 from tests.support import assert_same_rows, frame, message_rows, open_duckdb
@@ -139,7 +140,7 @@ def test_a_running_load_pauses_only_after_a_small_batch(spark, folder, monkeypat
     query = load.start(replay.stream)
     try:
         for _, expected_pauses, facts in zip(replay.deliveries(), ([], [2.0]), (500, 999)):
-            query.processAllAvailable()
+            wait_until_stored(query)
             assert pauses == expected_pauses
             assert load.warehouse.read(FACT_SALES).count() == facts
     finally:
