@@ -19,7 +19,7 @@ def snapshots(feed: DataFrame, dim_product: DataFrame, cutoffs: Sequence[date])
     All cutoffs share one shuffle. ``arrival_no`` is null where the stored row still stands.
     """
     typed = type_feed(feed, DIM_PRODUCT.fields, keep=["sent_at"])
-    versions = accepted_offers(typed, DIM_PRODUCT, "sent_at").unionByName(dim_product, True)
+    versions = accepted_offers(typed, DIM_PRODUCT, "sent_at").unionByName(dim_product, allowMissingColumns=True)
     version = f"struct({POSITION} AS arrival_no, price, quantity, supplier_name, supplier_city)"
     states = ", ".join(
         f"struct(DATE '{cutoff}' AS cutoff, max({version}) "

@@ -32,7 +32,7 @@ def _pairs_in_tiles(members: DataFrame, group: list[str]) -> DataFrame:
     tiles = f"ceil(group_size / {_TILE_ITEMS})"
     items = members.selectExpr(*group, "item", f"explode(sequence(0, {tiles} - 1)) AS tile")
     partners = members.selectExpr(*group, "item AS partner", f"pmod(xxhash64(item), {tiles}) AS tile")
-    # A fixed number of partitions, because adaptive execution would judge by the small input.
+    # A fixed number of partitions, because adaptive execution would size them by the small input.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     items, partners = (side.repartition(tasks, *group, "tile") for side in (items, partners))
     return items.join(partners, [*group, "tile"]).where("item < partner").drop("tile")

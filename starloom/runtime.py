@@ -38,12 +38,17 @@ def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkS
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own JVM, and so see its memory and its disk."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starloom-"))
     return configured or context.getCheckpointDir()

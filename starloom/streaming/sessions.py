@@ -55,27 +55,33 @@ class CustomerSessions(ViewJob):
         )
         return spans.drop("slot")
 
-    def _merged(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sessions that new spans create or extend, and empty rows for those they absorb."""
-        in_time = Window.partitionBy("customer_id").orderBy("session_start", POSITION)
+    def _assigned(self, parts: DataFrame) -> DataFrame:
+        """Add ``opens``, whether a part begins a session, and ``opened_at``, when its session began."""
+        in_time = Window.partitionBy("customer_id").orderBy("session_start", "is_stored")
         reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = F.col("session_start") <= reach + F.expr(self._gap)
-        parts = stored.unionByName(spans, allowMissingColumns=True)
-        parts = parts.withColumn("opening", F.when(continues, None).otherwise(F.col("session_start")))
-        parts = parts.withColumn("opened_at", F.max("opening").over(in_time))
+        after_pause = F.col("session_start") > reach + F.expr(self._gap)
+        parts = parts.withColumn("opens", F.coalesce(after_pause, F.lit(True)))
+        return parts.withColumn("opened_at", F.expr("max(IF(opens, session_start, NULL))").over(in_time))
+
+    def _merged(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
+        """The sessions that new spans create or extend, and empty rows for those they absorb.
 
+        The part that opens a session takes over the figures of all its parts. A stored session
+        that now lies inside an earlier one is written with no records, which deletes it.
+        """
+        parts = stored.unionByName(spans, allowMissingColumns=True)
+        parts = self._assigned(parts.selectExpr("*", f"{POSITION} IS NOT NULL AS is_stored"))
         session = "OVER (PARTITION BY customer_id, opened_at)"
         merged = parts.selectExpr(
             "customer_id",
             "session_start",
             f"max(session_end) {session} AS session_end",
-            f"IF(opening IS NULL, 0, sum(records) {session}) AS records",
+            f"IF(opens, sum(records) {session}, 0) AS records",
             f"min(first_arrival_no) {session} AS first_arrival_no",
-            f"bool_or({POSITION} IS NULL) {session} AS is_changed",
-            f"{POSITION} IS NOT NULL AND session_start > opened_at AS is_absorbed",
+            f"opens AND bool_or(NOT is_stored) {session} AS has_grown",
+            "is_stored AND session_start > opened_at AS is_absorbed",
         )
-        changed = merged.where("is_changed AND (records > 0 OR is_absorbed)")
-        return changed.drop("is_changed", "is_absorbed")
+        return merged.where("has_grown OR is_absorbed").drop("has_grown", "is_absorbed")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         seen = self._seen.upsert(batch.distinct(), batch_id)
