@@ -46,8 +46,10 @@ def load_records(
             upsert(FACT_SALES)
 
     def record_faults() -> None:
-        if quarantine is not None:
-            quarantine.append(routed_faults(routed), batch_id)
+        faults = routed_faults(routed)
+        # A stream of clean records would otherwise leave an empty folder every few seconds.
+        if batch_id is None or not faults.isEmpty():
+            quarantine.append(faults, batch_id)
 
-    run_together(warehouse.spark, [write_tables, record_faults])
+    run_together(warehouse.spark, [write_tables] if quarantine is None else [write_tables, record_faults])
     return receipts

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from starloom.operators.ordered import SortedRows, earliest, following, previous, sum_before, with_rank
+from starloom.operators.ordered import SortedRows, earliest, following, max_before, previous, sum_before, with_rank
 from tests.support import assert_same_rows, frame
 
 
@@ -18,7 +18,7 @@ def rows(spark):
 
 @pytest.mark.parametrize("group", [(), ("team",)])
 def test_scans_over_many_slices_equal_plain_windows(rows, as_if_large, group):
-    measures = {measure.__name__: measure("value") for measure in (sum_before, previous, following, earliest)}
+    measures = {kind.__name__: kind("value") for kind in (sum_before, previous, following, earliest, max_before)}
     scanned = SortedRows.by(rows, "team", "n").scan(*group, **measures)
     window = f"{'PARTITION BY team' if group else ''} ORDER BY team, n"
     expected = rows.selectExpr(
@@ -27,6 +27,7 @@ def test_scans_over_many_slices_equal_plain_windows(rows, as_if_large, group):
         f"lag(value) IGNORE NULLS OVER ({window})",
         f"lead(value) IGNORE NULLS OVER ({window})",
         f"first(value, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        f"max(value) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
     )
     assert_same_rows(scanned.rows, expected)
 

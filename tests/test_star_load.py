@@ -92,6 +92,8 @@ def test_a_load_resumes_unless_the_tables_were_reset(folder, warehouse):
     load.catch_up(topic.stream())
     load.catch_up(topic.stream())
     assert loaded_batches == [0]
+    assert load.state.names() == ["progress"]
+    assert load.quarantine.read().isEmpty()
 
     warehouse.reset()
     warehouse.reset()
