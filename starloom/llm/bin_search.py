@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
 # An item is its size and its place in the input.
 Item = tuple[int, int]
 Bin = list[Item]
-
-_FRUITLESS_SWEEPS = 3
+# Items of one bin that change bins together, after their total size.
+Bundle = tuple[int, tuple[Item, ...]]
 
 
 def fill(items: Sequence[Item]) -> int:
@@ -35,21 +34,22 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def _best_swap(receiver: Bin, room: int, offered: list[Item]) -> tuple[tuple[Item, ...], Item] | None:
-    """Which none, one or two of a bin's items to give for which offered one, to fill the most room."""
-    by_size = defaultdict(list)
-    for item in receiver:
-        by_size[item[0]].append(item)
-    unlike = [item for equals in by_size.values() for item in equals[:2]]
+def _bundles(items: Bin) -> list[Bundle]:
+    """Each item and each pair of items. Of equally large items two are enough to stand for all."""
+    ordered = sorted(items)
+    unlike = [item for place, item in enumerate(ordered) if place < 2 or item[0] != ordered[place - 2][0]]
+    return [(fill(chosen), chosen) for count in (1, 2) for chosen in combinations(unlike, count)]
+
+
+def _best_swap(receiver: Bin, room: int, offered: list[Bundle]) -> tuple[Bundle, Bundle] | None:
+    """What of its own a bin should give, if anything, for which offered bundle, to fill the most room."""
     best, best_gain = None, 0
-    for count in (0, 1, 2):
-        for given in combinations(unlike, count):
-            freed = fill(given)
-            fitting = bisect_left(offered, (freed + room + 1, 0))
-            if fitting and (gain := offered[fitting - 1][0] - freed) > best_gain:
-                best, best_gain = (given, offered[fitting - 1]), gain
-                if gain == room:
-                    return best
+    for given in [(0, ()), *_bundles(receiver)]:
+        fitting = bisect_left(offered, (given[0] + room + 1,))
+        if fitting and (gain := offered[fitting - 1][0] - given[0]) > best_gain:
+            best, best_gain = (given, offered[fitting - 1]), gain
+            if gain == room:
+                break
     return best
 
 
@@ -60,34 +60,34 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
     """
     underfull = sorted((items for items in bins if fill(items) < capacity), key=fill, reverse=True)
     home = {item: items for items in underfull for item in items}
-    offered = sorted(home)
+    offered = sorted(bundle for items in underfull for bundle in _bundles(items))
+
+    def withdraw(items: Bin) -> None:
+        for bundle in _bundles(items):
+            del offered[bisect_left(offered, bundle)]
+
     swapped = False
     for receiver in underfull:
-        for item in receiver:
-            del offered[bisect_left(offered, item)]
+        withdraw(receiver)
         while receiver and (room := capacity - fill(receiver)) and (swap := _best_swap(receiver, room, offered)):
-            given, taken = swap
-            donor = home[taken]
-            if fill(receiver) + taken[0] - fill(given) <= fill(donor):
+            (given_size, given), (taken_size, taken) = swap
+            donor = home[taken[0]]
+            if fill(receiver) + taken_size - given_size <= fill(donor):
                 break
-            del offered[bisect_left(offered, taken)]
-            donor.remove(taken)
-            receiver.append(taken)
-            for item in given:
-                receiver.remove(item)
-                donor.append(item)
-                home[item] = donor
-                insort(offered, item)
+            withdraw(donor)
+            receiver[:] = [*(item for item in receiver if item not in given), *taken]
+            donor[:] = [*(item for item in donor if item not in taken), *given]
+            home.update(dict.fromkeys(given, donor))
+            for bundle in _bundles(donor):
+                insort(offered, bundle)
             swapped = True
     return swapped
 
 
 def improved(bins: list[Bin], capacity: int) -> list[Bin]:
-    """Swap until no bin can be spared, no swap helps, or several sweeps in a row empty no bin."""
+    """Swap until the total size allows no fewer bins, or no swap raises the squared fill."""
     bins = [list(items) for items in bins]
     fewest = -(-sum(map(fill, bins)) // capacity)
-    fruitless = 0
-    while len(bins) > fewest and fruitless < _FRUITLESS_SWEEPS and _sweep(bins, capacity):
-        fruitless = fruitless + 1 if all(bins) else 0
+    while len(bins) > fewest and _sweep(bins, capacity):
         bins = [items for items in bins if items]
     return bins
