@@ -1,8 +1,8 @@
 """Deals documents into shards that are balanced in bytes, tokens and rows at once.
 
 This is vector bin packing by the dot-product rule of Panigrahy et al., "Heuristics for vector bin
-packing", 2011. A group of equal texts goes, largest first, to the shard whose residual capacity has
-the highest dot product with the group's own demand.
+packing", 2011. A group of equal texts goes to the shard whose residual capacity has the
+highest dot product with the group's own demand.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ WEIGHTS = (1.0, 0.25, 0.05)
 # The groups of one tier differ in size by at most this factor.
 _TIER_RATIO = 64
 _PARTS_PER_SHARD = 64
+_SORTED_PER_SHARD = 16
 
 
 def with_demands(documents: DataFrame, text: str = "text", tokens: Column | None = None) -> DataFrame:
@@ -44,12 +45,26 @@ def with_demands(documents: DataFrame, text: str = "text", tokens: Column | None
     )
 
 
+def _placing_order(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The largest groups first and the smallest last, each by falling size, and the others as they come.
+
+    Sorting all would use up the byte-heavy groups before any row-heavy one could offset them.
+    """
+    ranks = np.argsort(np.argsort(-sizes, kind="stable"))
+    ends = min(_SORTED_PER_SHARD * shards, len(sizes) // 2)
+    return np.argsort(np.where((ranks >= ends) & (ranks < len(sizes) - ends), ends, ranks), kind="stable")
+
+
 def place(demands: np.ndarray, residual: np.ndarray, weights: Sequence[float]) -> np.ndarray:
-    """The shard of each demand, given the shards' residual capacities. Ties go to the first shard."""
+    """The shard of each demand, given the shards' residual capacities. Ties go to the first shard.
+
+    Only shards with room for the bytes compete, or else those with the most room.
+    """
     residual, weighted = residual.copy(), demands * weights
     shards = np.empty(len(demands), np.int32)
-    for group in np.argsort(-weighted.sum(axis=1), kind="stable"):
-        shards[group] = shard = (residual @ weighted[group]).argmax()
+    for group in _placing_order(weighted.sum(axis=1), len(residual)):
+        has_room = residual[:, 0] >= min(demands[group, 0], residual[:, 0].max())
+        shards[group] = shard = np.where(has_room, residual @ weighted[group], -np.inf).argmax()
         residual[shard] -= demands[group]
     return shards
 
