@@ -17,6 +17,9 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # In lower-cased text: a run of a to z, digits and characters beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Up to this many digests, each with a few numbers at most, are broadcast to pick out their rows.
+MAX_BROADCAST_KEYS = 100_000
+
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -67,6 +70,22 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def row_digest(key: str, text: str) -> Column:
+    """Sixteen bytes that are equal for rows with equal key and text. A null text counts as empty."""
+    return F.unhex(F.md5(F.concat(F.to_json(F.array(key)), or_empty(text))))
+
+
+def one_row_each(rows: DataFrame, wanted: DataFrame, digest: str) -> DataFrame:
+    """Join each of the narrow, distinct ``wanted`` rows to any one of the wide ``rows`` with its digest.
+
+    Copies are reduced within each task before the one shuffle, so a digest with very many is no hot
+    key. If few rows are wanted, the others are not shuffled at all.
+    """
+    if wanted.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), digest).dropDuplicates([digest])
+    return rows.dropDuplicates([digest]).join(wanted.hint("merge"), digest)
+
+
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Stage]:
     """Gives a function that writes rows to shared storage and reads them back.

@@ -11,8 +11,11 @@ from starloom.llm.frames import or_empty
 from starloom.llm.language import fit_language_model, identify_languages
 from starloom.llm.license_templates import NAMES, NOTICES
 from starloom.llm.licenses import build_license_index, scan_licenses
+from starloom.llm.minhash import Similarity
+from starloom.llm.near_duplicates import near_duplicate_groups
 from starloom.llm.packing import cut_pieces, pack_pieces
 from starloom.llm.quality import fit_importance_model, judge_quality
+from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.sharding import assign_shards, with_demands
 from starloom.llm.token_counts import CountCache, count_tokens
 from starloom.llm.tokenizer import Vocabulary
@@ -70,6 +73,12 @@ def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | N
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 85% alike, and keep the first of each group."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir), Similarity(percent=85))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the longest rule that fits its URL, else by what the rules taught."""
     judged = filter_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
@@ -114,6 +123,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what each document loses, and keeps, when every repeated string of 400 bytes is removed."""
+    n_bytes = F.octet_length(or_empty("text")).cast("bigint")
+    return remove_repeated_passages(read_documents(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of these documents lies in sequences of 4,096 tokens, with a checksum of its ids."""
     vocabulary = Vocabulary.load("word_bpe_49k.json", splits_at_spaces=True)

@@ -11,14 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import slices
-from starloom.llm.frames import or_empty, scratch, unused_name
+from starloom.llm.frames import one_row_each, or_empty, scratch, unused_name
 from starloom.llm.tokenizer import Encoder, Vocabulary
 from starloom.operators.rows import balanced_join
 from starloom.storage.folder import Folder
 
-# Up to this many missing digests, 32 bytes each, are broadcast to pick out their texts.
-MAX_BROADCAST_MISSES = 100_000
-
 
 class CountCache:
     """A Parquet folder of token counts by tokenizer version and content digest. It only grows.
@@ -65,14 +62,8 @@ def _store_misses(contents: DataFrame, vocabulary: Vocabulary, cache: CountCache
     """Look up digests alone first, so that a warm cache moves few texts or none."""
     with scratch(contents.sparkSession, "token-misses") as stage:
         misses = stage(contents.select("digest").distinct().join(cache.counts(vocabulary.version), "digest", "anti"))
-        n_misses = misses.count()
-        if n_misses == 0:
-            return
-        if n_misses <= MAX_BROADCAST_MISSES:
-            missed = contents.join(F.broadcast(misses), "digest").dropDuplicates(["digest"])
-        else:
-            missed = contents.dropDuplicates(["digest"]).join(misses.hint("merge"), "digest")
-        cache.append(vocabulary.version, _encoded_counts(missed, vocabulary))
+        if not misses.isEmpty():
+            cache.append(vocabulary.version, _encoded_counts(one_row_each(contents, misses, "digest"), vocabulary))
 
 
 def count_tokens(
