@@ -69,7 +69,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | N
     """Count each document's byte-level BPE tokens. Without ``cache_dir`` the cache starts empty."""
     cache = CountCache(Folder(spark, cache_dir) if cache_dir else work_folder(spark, "token-counts"))
     documents = read_documents(spark, data_dir).withColumn("n_bytes", F.octet_length(or_empty("text")).cast("bigint"))
-    counted = count_tokens(documents, Vocabulary.load("byte_bpe_50k.json", splits_at_spaces=True), cache)
+    counted = count_tokens(documents, Vocabulary.load("byte_bpe_50k.json", splits_words=True), cache)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -137,7 +137,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of these documents lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    vocabulary = Vocabulary.load("word_bpe_49k.json", splits_at_spaces=True)
+    vocabulary = Vocabulary.load("word_bpe_49k.json", splits_words=True)
     pieces = cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import struct
 from dataclasses import dataclass, field
 from importlib import metadata
 from pathlib import Path
@@ -17,30 +19,32 @@ TOKEN_ID = np.dtype("<u4")
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2_000
+_LONGEST_REMEMBERED = 32
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The content of a tokenizer file. It is sent to the tasks, so only the caller needs the file.
 
-    ``splits_at_spaces`` declares that the tokenizer always starts afresh at a space that follows a
-    visible character, as byte-level and word-level BPE do. A task then encodes a word only once.
+    ``splits_words`` declares that the tokenizer splits text into runs of letters, digits, marks and
+    white space before it merges, as byte-level BPE does. A task then encodes each word only once.
     """
 
     content: bytes = field(repr=False)
     library: str
-    splits_at_spaces: bool = False
+    splits_words: bool = False
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None, splits_at_spaces: bool = False) -> Vocabulary:
+    def load(cls, name: str, folder: str | None = None, splits_words: bool = False) -> Vocabulary:
         """Read a ``.json`` or ``.model`` file from ``folder``, by default from ``TOKENIZER_DIR``."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         if path.suffix not in _LIBRARIES:
             raise ValueError(f"{name} is neither a tokenizers .json nor a sentencepiece .model file")
-        if splits_at_spaces and path.suffix == ".model":
+        if splits_words and path.suffix == ".model":
             raise ValueError("sentencepiece marks the start of a text, so it cannot encode word by word")
-        return cls(path.read_bytes(), _LIBRARIES[path.suffix], splits_at_spaces)
+        return cls(path.read_bytes(), _LIBRARIES[path.suffix], splits_words)
 
     @property
     def version(self) -> str:
@@ -49,62 +53,91 @@ class Vocabulary:
         return hashlib.sha256(release.encode() + self.content).hexdigest()
 
 
+def _json_tokenizer(content: bytes):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _WordIds(dict):
+    """The packed ids of words, encoded on first use. Frequent words turn up early, so none is evicted.
+
+    Normalising and splitting a word costs three times as much as the BPE model. A run of Latin
+    letters needs no splitting and is normalised letter by letter, so it goes to the model directly.
+    """
+
+    def __init__(self, tokenizer):
+        def prepared(text: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+        self._spelling[ord(" ")] = prepared(" a").removesuffix(prepared("a"))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if _LATIN_WORD.fullmatch(text):
+            ids = _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
+        else:
+            ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """A task's tokenizer. It adds no special tokens, and neither truncates nor pads."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._by_word = vocabulary.splits_at_spaces
-        self._known: dict[bytes, bytes] = {}
+        self._word_ids = None
         if vocabulary.library == "sentencepiece":
             from sentencepiece import SentencePieceProcessor
 
             self._ids_of = SentencePieceProcessor(model_proto=vocabulary.content).encode
+        elif vocabulary.splits_words:
+            self._word_ids = _WordIds(_json_tokenizer(vocabulary.content))
         else:
-            from tokenizers import Tokenizer
-
-            tokenizer = self._tokenizer = Tokenizer.from_buffer(vocabulary.content)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+            tokenizer = _json_tokenizer(vocabulary.content)
             self._ids_of = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that bound each text's."""
-        if self._by_word:
-            words, first_words = _cut_at_spaces(texts)
+        if self._word_ids is None:
+            encoded = [_packed(self._ids_of(text)) for text in texts.to_pylist()]
+            ids, bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
+        else:
+            words, first_words = _cut_at_words(texts)
             distinct = words.dictionary_encode()
-            encoded = self._encode_words(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-            ids, bounds = flat_bytes(encoded.take(distinct.indices))
+            encoded = list(map(self._word_ids.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
+            ids, bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(distinct.indices))
             bounds = bounds[first_words]
-        else:
-            encoded = [np.array(self._ids_of(text), TOKEN_ID).tobytes() for text in texts.to_pylist()]
-            ids, bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
         return ids.view(TOKEN_ID), bounds // TOKEN_ID.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = [words[place].decode() for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * TOKEN_ID.itemsize).tolist()
-            for place, start, end in zip(places, bounds, bounds[1:]):
-                encoded[place] = ids[start:end]
-            # Frequent words turn up early, so a full memory is simply left as it is.
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update((words[place], encoded[place]) for place in places if len(words[place]) <= 32)
-        return pa.array(encoded, pa.large_binary())
-
-
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible character; also gives each text's first part."""
+
+def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where no token can span the cut; also gives the number of each text's first part.
+
+    That is before a space or line feed that follows a visible character, between such a line feed
+    and an ASCII letter, and between an ASCII letter and a point or comma.
+    """
     data, bounds = flat_bytes(texts)
+    is_letter = (data | 0x20) - ord("a") < 26
+    # Printable ASCII, or the end of U+00C0 to U+07FF, among which there is no white space.
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_line_feed = data == ord("\n")
     starts = np.zeros(len(data) + 1, bool)
-    last, before_last = data[1:-1], data[:-2]
-    # Printable ASCII, or U+00C0 to U+07FF, among which there is no white space.
-    visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
-    starts[2:-1] = (data[2:] == 0x20) & visible
+    starts[1:-1] = is_visible[:-1] & ((data == ord(" ")) | is_line_feed)[1:]
+    starts[2:-1] |= is_visible[:-2] & is_line_feed[1:-1] & is_letter[2:]
+    starts[1:-1] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
     starts[bounds] = True
     cuts = np.flatnonzero(starts)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)

@@ -51,7 +51,7 @@ def test_the_search_spares_bins_that_best_fit_needs():
 def test_sequences_give_back_every_document(spark):
     rng = random.Random(2)
     rows = [*((no, prose(rng, rng.randint(0, 40))) for no in range(300)), *ODD_ROWS, (500, "a " * 63), (501, "a " * 64)]
-    pieces = cut_pieces(documents(spark, rows, ["length"]), Vocabulary.load(VOCABULARY, splits_at_spaces=True), 64, 1)
+    pieces = cut_pieces(documents(spark, rows, ["length"]), Vocabulary.load(VOCABULARY, splits_words=True), 64, 1)
     packed = pack_pieces(pieces, 64, lane_pieces=200)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
     encode = library(VOCABULARY)

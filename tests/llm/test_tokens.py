@@ -17,7 +17,7 @@ from starloom.llm.tokenizer import Encoder, Vocabulary
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" \t\n\r\x00\x1c\x85\xa0 　aZ9'.éΣİ́😀日", " ", " ", "'s", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*" \t\n\r\x00\x1c\x85\xa0 　aZ9'.,×µßÉéΣİ́😀日", " ", " ", "'s", "<|endoftext|>", "<|startoftext|>"]
 
 
 def library(name):
@@ -30,7 +30,7 @@ def library(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
-    encoder, encode = Encoder(Vocabulary.load(name, splits_at_spaces=True)), library(name)
+    encoder, encode = Encoder(Vocabulary.load(name, splits_words=True)), library(name)
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(), min_size=1, max_size=5))
