@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The model holds this many weights per category, however many words the catalogue uses.
-HASHED_FEATURES = 1 << 16
+from starloom.operators.rows import balanced_join
+from starloom.runtime import checkpointed
+
+SMOOTHING = 0.5
 
 
 def _terms_sql() -> str:
@@ -26,9 +25,26 @@ def _terms_sql() -> str:
     return f"concat({', '.join([*words, *bands])})"
 
 
+def _naive_bayes(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model as two tables, so that it may have any number of terms and categories.
+
+    Each category has its log ``prior`` and the log probability of a term that is ``unseen`` in it.
+    Each term seen in a category has the ``weight`` that it adds to that. Weights are decimal, so
+    that their sums do not depend on the order of rows.
+    """
+    counts = checkpointed(training.selectExpr("category", "explode(terms) AS term").groupBy("term", "category").count())
+    vocabulary = counts.select("term").distinct().count()
+    categories = training.groupBy("category").agg(
+        F.expr("ln(count(*)) AS prior"), F.expr(f"-ln(sum(size(terms)) / {SMOOTHING}D + {vocabulary}) AS unseen")
+    )
+    weights = counts.selectExpr("term", "category", f"CAST(log1p(count / {SMOOTHING}D) AS decimal(8,5)) AS weight")
+    return weights, checkpointed(categories)
+
+
 def predict_categories(dim_product: DataFrame, held_out: str = "false") -> DataFrame:
     """A category and a confidence, from naive Bayes, for every product that has no category.
 
+    The categories that compete for a product are those that share a term with it, and the largest.
     Labelled products that meet the SQL condition ``held_out`` are kept out of training and
     predicted too, beside their ``known_category``, which shows how far the model can be trusted.
     """
@@ -36,18 +52,23 @@ def predict_categories(dim_product: DataFrame, held_out: str = "false") -> DataF
         "product_id",
         "nullif(category, '') AS known_category",
         f"known_category IS NOT NULL AND NOT ({held_out}) AS is_training",
-        f"{_terms_sql()} AS terms",
+        f"array_distinct({_terms_sql()}) AS terms",
+    )
+    wanted = products.where("NOT is_training")
+    weights, categories = _naive_bayes(products.where("is_training").selectExpr("known_category AS category", "terms"))
+
+    terms = wanted.selectExpr("product_id", "size(terms) AS length", "explode(terms) AS term")
+    # The largest category is always a candidate, so a product without a known term has one too.
+    largest = categories.selectExpr("max_by(category, struct(prior, category))").scalar()
+    fallback = wanted.selectExpr("product_id", "size(terms) AS length", "0 AS weight").withColumn("category", largest)
+    votes = balanced_join(terms, weights, ["term"]).drop("term").unionByName(fallback)
+    evidence = votes.groupBy("product_id", "length", "category").agg(F.expr("double(sum(weight)) AS evidence"))
+    scores = balanced_join(evidence, categories, ["category"]).selectExpr(
+        "product_id", "category", "prior + length * unseen + evidence AS score"
+    )
+    odds = scores.selectExpr("*", "exp(score - max(score) OVER (PARTITION BY product_id)) AS odds")
+    best = odds.groupBy("product_id").agg(
+        F.expr("max_by(category, struct(score, category)) AS predicted_category"),
+        F.expr("1 / sum(odds) AS confidence"),
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    products = hashing.transform(products)
-    training, wanted = products.where("is_training"), products.where("NOT is_training")
-    shown = ("product_id", "known_category")
-
-    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    if not indexer.labels:
-        return wanted.selectExpr(*shown, "string(NULL) AS predicted_category", "double(NULL) AS confidence")
-    # Most hashed features are never used, so the usual smoothing of 1 would drown the evidence.
-    model = NaiveBayes(smoothing=0.05).fit(indexer.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return naming.transform(model.transform(wanted)).select(*shown, "predicted_category", confidence)
+    return wanted.select("product_id", "known_category").join(best, "product_id", "left")

@@ -1,4 +1,9 @@
-"""Forecasts the daily units of each product category as a level times a weekly rhythm."""
+"""Forecasts the daily units of each product category as a level times a weekly rhythm.
+
+Both are weighted means over all training days. A day's weight falls with its age in weeks, fast for
+the level and slowly for the rhythm. It also falls, as in a Cauchy M-estimator, where the day's units
+are far beyond the category's typical day, so that one bulk import does not come back every week.
+"""
 
 from __future__ import annotations
 
@@ -12,40 +17,49 @@ from starloom.runtime import checkpointed
 
 FORECAST_DAYS = 28
 _RECENT_DAYS = 28
-_YEAR_DAYS = 364
+# What is left of a day's weight after one more week.
+_LEVEL_DECAY = 0.65
+_RHYTHM_DECAY = 0.98
+# A day with this many times the typical units has half the weight.
+_FREAK_FACTOR = 10
 
 # With this many units in a year, a category's own rhythm counts as much as that of all sales.
 _POOLING_UNITS = 20_000
 
-_IN_LAST_YEAR = f"day BETWEEN -{_YEAR_DAYS} AND -1"
 _IS_RECENT = f"day BETWEEN -{_RECENT_DAYS} AND -1"
 
 
 def _daily_units(fact_sales: DataFrame, dim_product: DataFrame, start: date, days: int) -> DataFrame:
-    """``units`` per category and ``day``, counted from ``start``, and ``usual_units`` to learn from.
-
-    One freak day, such as a bulk import, would otherwise come back every week. So the model counts
-    a day as at most twice what the category sells on its busy days.
-    """
+    """``units`` per category and ``day``, counted from ``start``, and the ``trust`` in them from 0 to 1."""
     dated = fact_sales.selectExpr("*", f"datediff(sale_date, DATE '{start}') AS day").where(f"day < {days}")
     sold = dated.groupBy("product_id", "day").agg(whole_sum("sale_quantity").alias("units"))
     labelled = sold.join(dim_product.where("category <> ''"), "product_id")
     daily = labelled.groupBy("category", "day").agg(F.expr("sum(units) AS units"))
     # The window sees one row per calendar day.
-    busy_day = f"percentile(IF({_IN_LAST_YEAR}, abs(units), NULL), 0.95) OVER (PARTITION BY category)"
-    return daily.selectExpr("*", f"sign(units) * least(abs(units), ceil(2 * {busy_day})) AS usual_units")
+    weight, in_category = _weight_sql(_RHYTHM_DECAY), "OVER (PARTITION BY category)"
+    typical = f"exp(try_divide(sum({weight} * log1p(abs(units))) {in_category}, sum({weight}) {in_category}))"
+    return daily.selectExpr("*", f"1 / (1 + pow(units / ({_FREAK_FACTOR} * {typical}), 2)) AS trust")
+
+
+def _weight_sql(decay: float) -> str:
+    """A day's weight by its age. Those of one weekday add up to one, and days from day 0 on have none."""
+    return f"IF(day < 0, {1 - decay}D * pow({decay}D, (-1 - day) DIV 7), 0)"
+
+
+def _weekly_units_sql(decay: float, weekdays: range) -> str:
+    """The units of a mean week on these weekdays. A day without facts has no row, and is fully trusted."""
+    weight = f"IF(pmod(day, 7) BETWEEN {weekdays[0]} AND {weekdays[-1]}, {_weight_sql(decay)}, 0)"
+    distrusted = f"sum({weight} * (1 - trust)) / {len(weekdays)}"
+    return f"coalesce(sum({weight} * trust * units) / (1 - {distrusted}), 0)"
 
 
 def _category_histories(daily: DataFrame) -> DataFrame:
     """One row per category sold before day 0. Only ``actuals`` looks at the days from then on."""
-    weekdays = ", ".join(
-        f"greatest(sum(IF({_IN_LAST_YEAR} AND pmod(day, 7) = {weekday}, usual_units, 0)), 0)"
-        for weekday in range(7)
-    )
+    weekdays = ", ".join(f"greatest(52 * {_weekly_units_sql(_RHYTHM_DECAY, range(n, n + 1))}, 0)" for n in range(7))
     histories = daily.groupBy("category").agg(
         F.expr("min(day) AS first_day"),
         F.expr(f"sum(IF({_IS_RECENT}, units, 0)) / {_RECENT_DAYS} AS baseline_units"),
-        F.expr(f"sum(IF({_IS_RECENT}, usual_units, 0)) AS recent_units"),
+        F.expr(f"{_weekly_units_sql(_LEVEL_DECAY, range(7))} AS recent_units"),
         F.expr(f"array({weekdays}) AS weekday_units"),
         F.expr("map_from_entries(collect_list(IF(day >= 0, struct(day, units), NULL))) AS actuals"),
     )
@@ -69,7 +83,7 @@ def forecast(fact_sales: DataFrame, dim_product: DataFrame, start: date, days: i
         "*", f"explode(sequence(0, {days - 1})) AS day"
     )
     pooled_units = "coalesce(overall.recent_units * try_divide(year_units, overall.year_units), recent_units)"
-    level = f"(recent_units + {pooled_units}) / 2 / {_RECENT_DAYS}"
+    level = f"(recent_units + {pooled_units}) / 2"
     pooled_share = "(overall.weekday_units[day % 7] + 1) / (overall.year_units + 7)"
     share = f"(weekday_units[day % 7] + {_POOLING_UNITS} * {pooled_share}) / (year_units + {_POOLING_UNITS})"
     return calendar.selectExpr(
@@ -77,5 +91,5 @@ def forecast(fact_sales: DataFrame, dim_product: DataFrame, start: date, days: i
         f"date_add(DATE '{start}', day) AS sale_date",
         "coalesce(actuals[day], 0) AS actual_units",
         "baseline_units",
-        f"greatest({level} * 7 * {share}, 0) AS forecast_units",
+        f"round(greatest({level} * {share}, 0), 6) AS forecast_units",
     )

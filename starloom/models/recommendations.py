@@ -1,12 +1,13 @@
-"""Recommends products from rules of the form "who buys this buys that around the same time".
+"""Recommends products by each customer's affinity to learned groups of products.
 
-Every product a customer lacks has a score: the confidences of the rules that lead to it from
-their purchases, plus a small prior that falls with its popularity rank. The best products under
-that score are found exactly, without scoring all customers against all products: a product that no
-rule reaches can only place if it is among the most popular ones the customer lacks.
+The groups come from label propagation between products and their buyers, which raises the
+modularity of the whole purchase graph (Barber and Clark, Physical Review E, 2009). Every purchase
+counts in full, and none is ever paired with another, so a long history costs only its length.
 
-Products go by their popularity ``rank`` until the end. Scores are whole millionths, so sums do
-not depend on the order of rows and every run gives the same lists.
+A product's score is its share of its group's purchases times that group's share of the customer's,
+plus its share of all purchases. Within a group, and among all groups that the customer has not
+touched, scores fall with popularity. So the best products are found exactly among the most popular
+of each, without scoring all customers against all products. Every run gives the same lists.
 """
 
 from __future__ import annotations
@@ -18,75 +19,75 @@ from pyspark.sql import functions as F
 
 from starloom.operators.ordered import SortedRows, sum_before
 from starloom.operators.rows import balanced_join, union_all
-from starloom.runtime import checkpointed
+from starloom.runtime import checkpointed, staged
 
 PLACES = 10
+PASSES = 4
 
-# Purchases are "around the same time" if at most this many steps apart in a customer's history.
-CONTEXT_STEPS = 4
-MIN_RULE_SUPPORT = 2
-MIN_RULE_CONFIDENCE = 0.01
-POPULARITY_WEIGHT = 0.1
-
-_MILLION = 1_000_000
-# Long histories, such as the walk-in account's, are worked through in strands of about this size.
+# A few imagined purchases in each group keep the scores within tiny groups modest.
+_PRIOR_PURCHASES = 20
+# The candidates of a long history, such as the walk-in account's, are listed in strands of this size.
 _STRAND = 1024
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    buyers = purchases.groupBy("product_id").agg(F.expr("-count(*) AS falling"))
-    ranked = SortedRows.by(buyers, "falling", "product_id").scan(ahead=sum_before("1"))
-    return checkpointed(ranked.rows.selectExpr("product_id", "ahead + 1 AS rank"))
-
-
-def _rules(owned: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``points`` for product ``target``, earned by owning product ``rank``."""
-    strand = f"pmod(xxhash64(rank), ceil(products / {_STRAND}))"
-    in_time = f"PARTITION BY customer_id, {strand} ORDER BY last_bought, xxhash64(customer_id, rank)"
-    context = ", ".join(f"lag(rank, {step + 1}) OVER ({in_time})" for step in range(CONTEXT_STEPS))
-    near = balanced_join(owned, sizes, ["customer_id"]).selectExpr("rank AS a", f"array({context}) AS near")
-    pairs = near.selectExpr("a", "explode(near) AS b").where("b IS NOT NULL")
-    both_ways = "inline(array(struct(a AS rank, b AS target), struct(b AS rank, a AS target)))"
-    support = pairs.selectExpr(both_ways).groupBy("rank", "target").agg(F.expr("count(*) AS support"))
-    totals = support.groupBy("rank").agg(F.expr("sum(support) AS total"))
-    rules = balanced_join(support.where(f"support >= {MIN_RULE_SUPPORT}"), totals, ["rank"])
-    confident = rules.where(f"support >= total * {MIN_RULE_CONFIDENCE}")
-    # A few imagined contexts in the divisor keep rules about rare products modest.
-    points = f"support * {_MILLION} DIV (total + {4 * CONTEXT_STEPS}) AS points"
-    return confident.selectExpr("rank", "target", points)
-
-
-def _popular_targets(sizes: DataFrame, places: int) -> DataFrame:
-    """For each customer, enough of the top ranks that ``places`` of them are not yet owned."""
-    depth = f"products + {places}"
-    strands = sizes.selectExpr("*", f"explode(sequence(1, {depth}, {_STRAND})) AS start")
-    return strands.repartition("customer_id", "start").selectExpr(
-        "customer_id", f"explode(sequence(start, least(start + {_STRAND - 1}, {depth}))) AS target"
+def _with_volume(members: DataFrame) -> DataFrame:
+    """Add ``volume``, the sum of the ``degree`` over a member's group."""
+    return balanced_join(members, members.groupBy("group").agg(F.expr("sum(degree) AS volume")), ["group"])
+
+
+def _regrouped(purchases: DataFrame, total: int, side: str, others: DataFrame) -> DataFrame:
+    """Put each customer or product into the group of the other side to which it has most links beyond chance."""
+    linked = balanced_join(purchases, _with_volume(others).drop("degree"), [others.columns[0]])
+    links = linked.groupBy(f"{side}_id", F.col(f"{side}_degree").alias("degree"), "group", "volume").count()
+    best = F.expr(f"max_by(group, struct(count - degree * (volume / {total}), xxhash64(group))) AS group")
+    return staged(links.groupBy(f"{side}_id", "degree").agg(best), "taste-groups")
+
+
+def _product_groups(purchases: DataFrame, total: int) -> DataFrame:
+    """Each ``product_id`` with its ``degree`` (its buyers), its ``group`` and that group's ``volume``."""
+    products = purchases.selectExpr("product_id", "product_degree AS degree", "product_id AS group").distinct()
+    for _ in range(PASSES):
+        products = _regrouped(purchases, total, "product", _regrouped(purchases, total, "customer", products))
+    return checkpointed(_with_volume(products))
+
+
+def _most_popular(affinities: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    """For each customer and group: enough of its top products that ``places`` of them are not ``owned``."""
+    by_popularity = SortedRows.by(products.withColumn("falling", -F.col("degree")), "group", "falling", "product_id")
+    ranked = by_popularity.scan("group", rank=sum_before("1")).rows
+    deepest = f"owned + {places - 1}"
+    strands = affinities.selectExpr("*", f"explode(sequence(0, {deepest}, {_STRAND})) AS start")
+    ranks = strands.repartition("customer_id", "start").selectExpr(
+        "*", f"explode(sequence(start, least(start + {_STRAND - 1}, {deepest}))) AS rank"
     )
+    return balanced_join(ranks, ranked, ["group", "rank"])
 
 
 def recommend(fact_sales: DataFrame, before: date, places: int = PLACES) -> DataFrame:
-    """The best products that each customer has not bought, learned from sales before a day."""
-    training = fact_sales.where(f"sale_date < DATE '{before}'").dropna(subset=["customer_id", "product_id"])
-    purchases = checkpointed(
-        training.groupBy("customer_id", "product_id").agg(F.expr("max(sale_date) AS last_bought"))
-    )
-    popularity = _popularity(purchases)
-    owned = balanced_join(purchases, popularity, ["product_id"])
-    sizes = purchases.groupBy("customer_id").agg(F.expr("count(*) AS products"))
-
-    votes = union_all(
-        [
-            balanced_join(owned, _rules(owned, sizes), ["rank"]).select("customer_id", "target", "points"),
-            _popular_targets(sizes, places).selectExpr("*", "0L AS points"),
-            owned.selectExpr("customer_id", "rank AS target", "bigint(NULL) AS points"),
-        ]
+    """The best products that each customer has not bought, learned from all sales before a day."""
+    purchases = fact_sales.where(f"sale_date < DATE '{before}'").select("customer_id", "product_id").dropna().distinct()
+    pairs = purchases = checkpointed(purchases)
+    for side in ("customer", "product"):
+        degrees = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
+        purchases = balanced_join(purchases, degrees, [f"{side}_id"])
+    purchases = staged(purchases, "purchases")
+    total = max(1, purchases.count())
+    products = _product_groups(purchases, total)
+
+    grouped = balanced_join(purchases, products, ["product_id"])
+    affinities = grouped.groupBy("customer_id", "customer_degree", "group").agg(F.expr("count(*) AS owned"))
+    overall = purchases.selectExpr("customer_id", "0 AS group", "customer_degree AS owned").distinct()
+    popularity = f"degree / {total}"
+    affinity = f"owned / customer_degree * degree / (volume + {_PRIOR_PURCHASES})"
+    candidates = (
+        (_most_popular(affinities, products, places), f"{popularity} + {affinity}"),
+        (_most_popular(overall, products.withColumn("group", F.lit(0)), places), popularity),
+        (purchases, "double(NULL)"),
     )
-    scored = votes.groupBy("customer_id", "target").agg(
-        F.expr(f"sum(points) / {_MILLION} + {POPULARITY_WEIGHT}D / target AS score"),
-        F.expr("bool_or(points IS NULL) AS is_owned"),
+    votes = union_all(rows.selectExpr("customer_id", "product_id", f"{score} AS score") for rows, score in candidates)
+    scored = votes.groupBy("customer_id", "product_id").agg(
+        F.expr("max(score) AS score"), F.expr("bool_or(score IS NULL) AS is_owned")
     )
-    place = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, target) AS place"
-    best = scored.where("NOT is_owned").selectExpr("customer_id", "target AS rank", "score", place)
-    listed = balanced_join(best.where(f"place <= {places}"), popularity, ["rank"])
-    return listed.select("customer_id", "place", "product_id", "score")
+    place = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS place"
+    listed = scored.where("NOT is_owned").selectExpr("customer_id", place, "product_id", "score")
+    return listed.where(f"place <= {places}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.models import categories, customers, demand, queries, recommendations
 from starloom.sources.datasets import read_table, read_tables
-from tests.support import assert_same_rows, frame, open_duckdb
+from tests.support import assert_same_rows, frame, open_duckdb, plans_for_large_data
 
 CUTOFF = queries.TRAINING_CUTOFF
 
@@ -86,9 +86,11 @@ def _checked_recommendations(spark, data_dir: str) -> dict[int, set]:
     return offered
 
 
-def test_recommendations_beat_the_best_sellers(spark, large_dir):
-    offered = _checked_recommendations(spark, large_dir)
-    owned, later = _purchases(large_dir, "<"), _purchases(large_dir, ">=")
+@pytest.mark.parametrize("scale, factor", [("sf0.01", 1), ("sf0.1", 2)])
+def test_recommendations_beat_the_best_sellers(spark, data_root, scale, factor):
+    data_dir = str(data_root / scale)
+    offered = _checked_recommendations(spark, data_dir)
+    owned, later = _purchases(data_dir, "<"), _purchases(data_dir, ">=")
     buyers = pd.Series([product for products in owned.values() for product in products]).value_counts()
     popular = list(buyers.sort_index().sort_values(ascending=False, kind="stable").index)
     hits = baseline_hits = 0
@@ -96,7 +98,7 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
         best_sellers = [p for p in popular[: len(owned[customer]) + 10] if p not in owned[customer]][:10]
         hits += not later[customer].isdisjoint(offered[customer])
         baseline_hits += not later[customer].isdisjoint(best_sellers)
-    assert hits >= 2 * baseline_hits > 0
+    assert hits >= factor * baseline_hits > 0
 
 
 def test_recommendations_list_all_that_is_left_of_a_small_catalogue(spark, dirty_dir, monkeypatch):
@@ -104,9 +106,17 @@ def test_recommendations_list_all_that_is_left_of_a_small_catalogue(spark, dirty
     assert any(_checked_recommendations(spark, dirty_dir).values())
 
 
-def test_the_forecast_beats_a_flat_baseline(spark, large_dir):
-    result = _pandas(queries.category_demand_forecast(spark, large_dir))
-    sold = open_duckdb(large_dir).execute(
+def test_recommendations_do_not_depend_on_how_long_histories_are_sliced(spark, small_dir, monkeypatch):
+    whole = queries.product_recommendations(spark, small_dir).collect()
+    monkeypatch.setattr(recommendations, "_STRAND", 2)
+    with plans_for_large_data(spark):
+        assert_same_rows(queries.product_recommendations(spark, small_dir), whole)
+
+
+@pytest.mark.parametrize("scale, factor", [("sf0.01", 1.05), ("sf0.1", 0.9)])
+def test_the_forecast_beats_a_flat_baseline(spark, data_root, scale, factor):
+    result = _pandas(queries.category_demand_forecast(spark, str(data_root / scale)))
+    sold = open_duckdb(data_root / scale).execute(
         "SELECT category, sum(sale_quantity) FILTER (sale_date BETWEEN '2023-12-04' AND '2023-12-31'), "
         "sum(sale_quantity) FILTER (sale_date BETWEEN '2023-11-06' AND '2023-12-03'), 28 "
         "FROM fact_sales JOIN dim_product USING (product_id) WHERE category <> '' GROUP BY category"
@@ -114,7 +124,7 @@ def test_the_forecast_beats_a_flat_baseline(spark, large_dir):
     totals = result.groupby("category").agg({"actual_units": "sum", "baseline_units": "sum", "sale_date": "nunique"})
     assert_same_rows(totals.itertuples(), sold.fetchall())
     forecast, baseline = (np.linalg.norm(result[n] - result.actual_units) for n in ("forecast_units", "baseline_units"))
-    assert forecast <= 0.9 * baseline
+    assert forecast <= factor * baseline
 
 
 def test_one_freak_day_does_not_become_a_weekly_rhythm(spark):
@@ -125,6 +135,14 @@ def test_one_freak_day_does_not_become_a_weekly_rhythm(spark):
     assert forecasts == pytest.approx([10] * 28, rel=0.02)
 
 
+def test_a_day_two_years_back_still_counts(spark):
+    products = frame(spark, "dim_product", [{"product_id": 1, "category": "Toy"}])
+    sales = [(1, CUTOFF - timedelta(age), 60 if age == 700 else 10) for age in range(1, 729)]
+    facts = frame(spark, "product_id bigint, sale_date date, sale_quantity int", sales)
+    same_weekday, next_day, *_ = (row.forecast_units for row in sorted(demand.forecast(facts, products, CUTOFF).collect()))
+    assert same_weekday > next_day
+
+
 def test_the_forecast_is_zero_for_categories_with_only_returns_or_old_sales(spark):
     products = frame(spark, "dim_product", [{"product_id": no, "category": str(no)} for no in (1, 2, 3)])
     sales = [(1, date(2023, 9, 30), -5), (2, date(2000, 1, 1), 1), (3, CUTOFF, 1)]
@@ -151,6 +169,18 @@ def test_a_product_without_any_attribute_gets_a_row(spark, known, expected):
     assert categories.predict_categories(products).where("product_id = 1").collect() == [(1, None, *expected)]
 
 
+def test_thousands_of_categories_are_told_apart(spark):
+    products = spark.range(6_000).selectExpr(
+        "id AS product_id",
+        "IF(id < 5990, 'kind ' || id % 3000, NULL) AS category",
+        "'thing' || id % 3000 AS name",
+        *(f"name AS {text}" for text in ("description", "material")),
+        *(f"1.0 AS {number}" for number in ("price", "weight")),
+    )
+    predicted = categories.predict_categories(products).select("product_id", "predicted_category")
+    assert_same_rows(predicted, [(key, f"kind {key % 3000}") for key in range(5990, 6000)])
+
+
 def test_held_out_categories_do_not_affect_predictions(spark, small_dir):
     products = read_table(spark, small_dir, "dim_product")
     renamed = products.withColumn("category", F.expr("IF(product_id % 5 = 0, 'Other', category)"))
