@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cooccurrence import candidate_pairs
+from starloom.operators.cooccurrence import Baskets
 from starloom.operators.rows import balanced_join, union_all
 from starloom.runtime import checkpointed, staged
 
@@ -17,17 +17,16 @@ _BASKET = ("customer_id", "store_name", "store_city", "sale_date")
 
 
 def _basket_items(fact_sales: DataFrame) -> DataFrame:
-    complete = fact_sales.dropna(subset=[*_BASKET, "product_id"]).select(*_BASKET, "product_id")
-    items = complete.distinct().selectExpr(f"struct({', '.join(_BASKET)}) AS basket", "product_id AS item")
-    return checkpointed(items)
+    """Distinct rows of ``basket`` and ``item``. A digest of sixteen bytes stands for the basket's texts."""
+    basket = f"unhex(md5(to_json(struct({', '.join(_BASKET)})))) AS basket"
+    complete = fact_sales.dropna(subset=[*_BASKET, "product_id"])
+    return checkpointed(complete.selectExpr(basket, "product_id AS item").distinct())
 
 
 def product_pairs(fact_sales: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Pairs found in at least ``min_baskets`` baskets, with their lift over chance."""
     items = _basket_items(fact_sales)
-    shared = candidate_pairs(items, min_baskets).selectExpr("item AS product_a", "partner AS product_b")
-    pairs = shared.groupBy("product_a", "product_b").agg(F.expr("count(*) AS baskets"))
-    pairs = pairs.where(f"baskets >= {min_baskets}")
+    pairs = Baskets(items, min_baskets).frequent_pairs().toDF("product_a", "product_b", "baskets")
     singles = items.groupBy("item").count()
     for side in ("a", "b"):
         pairs = balanced_join(pairs, singles.toDF(f"product_{side}", f"baskets_{side}"), [f"product_{side}"])
@@ -47,15 +46,14 @@ def frequent_sets(
     """
     level = _basket_items(fact_sales).withColumn("prefix", F.expr("CAST(array() AS array<bigint>)"))
     levels: list[DataFrame] = []
-    while not levels or not level.isEmpty():
-        grown = candidate_pairs(level, min_baskets, ["prefix"]).selectExpr(
-            "basket", "concat(prefix, array(item)) AS prefix", "partner AS item"
-        )
-        counted = grown.groupBy("prefix", "item").agg(F.expr("count(*) AS baskets"))
-        frequent = counted.where(f"baskets >= {min_baskets}")
-        level = staged(balanced_join(grown, frequent, ["prefix", "item"]), "product-sets")
-        levels.append(level)
-    sets = union_all(levels).selectExpr("concat(prefix, array(item)) AS ids", "baskets")
-    return sets.where(f"size(ids) >= {min_size}").distinct().selectExpr(
+    while True:
+        baskets = Baskets(level, min_baskets, ["prefix"])
+        levels.append(staged(baskets.frequent_pairs(), "product-sets"))
+        if levels[-1].isEmpty():
+            break
+        grown = baskets.holding(levels[-1])
+        level = staged(grown.selectExpr("basket", "concat(prefix, array(item)) AS prefix", "partner AS item"), "holders")
+    sets = union_all(levels).selectExpr("concat(prefix, array(item, partner)) AS ids", "baskets")
+    return sets.where(f"size(ids) >= {min_size}").selectExpr(
         "array_join(CAST(ids AS array<string>), ',') AS products", "size(ids) AS set_size", "baskets"
     )

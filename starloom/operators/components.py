@@ -13,33 +13,37 @@ from pyspark.sql import functions as F
 from starloom.operators.rows import balanced_join
 from starloom.runtime import checkpointed, staged
 
+# A task holds this many Arrow batches, of 10,000 nodes by default, however large its partition is.
+_BATCHES_AT_ONCE = 25
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` with an edge, the ``leader`` in its component that it merges into.
 
     A node is first reduced to two of its neighbours, so even a hub is a single row. Each task then
-    follows those links as far as its own rows reach, which saves most of the late passes.
+    follows those links within a bounded run of its rows, which saves most of the late passes.
     """
 
     # Self-contained, so that executors need not have this package installed.
     def follow_links(batches):
+        from itertools import islice
+
         import numpy as np
         import pyarrow as pa
 
-        blocks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not blocks:
-            return
-        links, priorities = np.split(np.hstack(blocks), 2)
-        ids, first_seen, index = np.unique(links.ravel(), return_index=True, return_inverse=True)
-        by_priority = np.argsort(priorities.ravel()[first_seen], kind="stable")
-        own, *neighbours = np.argsort(by_priority)[index].reshape(links.shape)
-        sources, targets = np.tile(own, len(neighbours)), np.concatenate(neighbours)
-        root = np.arange(len(ids))
-        while not np.array_equal(here := root[sources], there := root[targets]):
-            np.minimum.at(root, np.maximum(here, there), np.minimum(here, there))
-            while not np.array_equal(root, higher := root[root]):
-                root = higher
-        yield pa.record_batch({"node": links[0], "leader": ids[by_priority[root[own]]]})
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(some)
+            links, priorities = np.split(np.stack([column.to_numpy() for column in table.columns]), 2)
+            ids, first_seen, index = np.unique(links.ravel(), return_index=True, return_inverse=True)
+            by_priority = np.argsort(priorities.ravel()[first_seen], kind="stable")
+            own, *neighbours = np.argsort(by_priority)[index].reshape(links.shape)
+            sources, targets = np.tile(own, len(neighbours)), np.concatenate(neighbours)
+            root = np.arange(len(ids))
+            while not np.array_equal(here := root[sources], there := root[targets]):
+                np.minimum.at(root, np.maximum(here, there), np.minimum(here, there))
+                while not np.array_equal(root, higher := root[root]):
+                    root = higher
+            yield pa.record_batch({"node": links[0], "leader": ids[by_priority[root[own]]]})
 
     ends = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
     links = ends.groupBy("node").agg(

@@ -1,70 +1,73 @@
-"""Exact search for the pairs of items that share at least a given number of groups.
+"""Exact counts of the pairs of items that share at least a given number of baskets.
 
-Listing every pair of every group would be quadratic in the largest group. Only small groups are
-paired directly, which costs a bounded number of rows per member. For large groups a prefix filter
-applies (Chaudhuri, Ganti and Kaushik, ICDE 2006): each item holds back its ``min_groups - 1``
-largest groups. A pair that shares ``min_groups`` groups still meets in the smallest of them, so
-the held-back groups are only probed for pairs that were found elsewhere, and never paired.
+Rare items are dropped first, and the others are hashed into a few blocks. A tile is a pair of
+blocks. Each basket sends a tile only its two lists of items, and the tile lists, counts and
+filters their pairs inside one task. So no pair is shuffled unless it is part of the result.
+
+The largest baskets are not even paired there. A pair in ``min_baskets`` baskets also meets outside
+any ``min_baskets - 1`` of them, so those are set aside and kept as a bit mask on each item.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.rows import balanced_join, union_all
+from starloom.operators.rows import balanced_join
 from starloom.runtime import checkpointed
 
-SMALL_GROUP = 100
-_TILE_ITEMS = 256
-
-
-def _pairs_of_small(members: DataFrame, group: list[str]) -> DataFrame:
-    lists = members.groupBy(group).agg(F.expr("sort_array(collect_list(item)) AS items"))
-    firsts = lists.selectExpr("*", "posexplode(items) AS (at, item)")
-    return firsts.selectExpr(*group, "item", "explode(slice(items, at + 2, size(items))) AS partner")
-
-
-def _pairs_in_tiles(members: DataFrame, group: list[str]) -> DataFrame:
-    """Pair what the prefix filter leaves of large groups, each spread over many tasks."""
-    tiles = f"ceil(group_size / {_TILE_ITEMS})"
-    items = members.selectExpr(*group, "item", f"explode(sequence(0, {tiles} - 1)) AS tile")
-    partners = members.selectExpr(*group, "item AS partner", f"pmod(xxhash64(item), {tiles}) AS tile")
-    # A fixed number of partitions, because adaptive execution would size them by the small input.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    items, partners = (side.repartition(tasks, *group, "tile") for side in (items, partners))
-    return items.join(partners, [*group, "tile"]).where("item < partner").drop("tile")
-
-
-def candidate_pairs(
-    members: DataFrame, min_groups: int, scope: Sequence[str] = (), small_group: int = SMALL_GROUP
-) -> DataFrame:
-    """One row for each ``basket`` that an ``item`` shares with a higher ``partner``.
-
-    ``members`` has distinct rows of ``basket``, ``item`` and the ``scope`` columns; items pair
-    only within a scope. Every pair that shares ``min_groups`` baskets is listed with all of them.
-    Rarer pairs may be missing. ``members`` is read several times.
-    """
-    group = [*scope, "basket"]
-    sizes = members.groupBy(group).agg(F.expr("count(*) AS group_size"))
-    large_groups = checkpointed(sizes.where(f"group_size > {small_group}"))
-    if large_groups.isEmpty():
-        return _pairs_of_small(members, group)
-
-    small = balanced_join(members, large_groups, group, "anti")
-    large = checkpointed(balanced_join(members, large_groups, group))
-    largest_first = f"PARTITION BY {', '.join([*scope, 'item'])} ORDER BY group_size DESC, basket"
-    placed = large.selectExpr(*group, "item", f"row_number() OVER ({largest_first}) AS place")
-    held_back = checkpointed(placed.where(f"place < {min_groups}").drop("place"))
-    paired = large.join(held_back, [*group, "item"], "anti")
-
-    found = _pairs_of_small(small, group).unionByName(_pairs_in_tiles(paired, group))
-
-    def probed(holder: str, other: str, others: DataFrame) -> DataFrame:
-        """The baskets that one side of a found pair held back, and in which the other side lies."""
-        baskets = balanced_join(found.drop("basket"), held_back.withColumnRenamed("item", holder), [*scope, holder])
-        return baskets.distinct().join(others.withColumnRenamed("item", other), [*group, other], "semi")
-
-    return union_all([found, probed("item", "partner", large), probed("partner", "item", paired)])
+SMALL_BASKET = 100
+
+_MASK_BITS = 63
+
+
+class Baskets:
+    """Distinct rows of ``basket``, ``item`` and ``scope`` columns. Items pair only within a scope."""
+
+    def __init__(
+        self, members: DataFrame, min_baskets: int, scope: Sequence[str] = (), small_basket: int = SMALL_BASKET
+    ):
+        self._min_baskets, self._scope = min_baskets, list(scope)
+        self._tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        marked = balanced_join(members, self._set_aside(members, small_basket), [*scope, "basket"], "left")
+        items = marked.groupBy(*scope, "item").agg(F.expr("count(*) AS baskets"), F.expr("bit_or(bit) AS mask"))
+        paired = balanced_join(marked.where("bit IS NULL"), items.where(f"baskets >= {min_baskets}"), [*scope, "item"])
+        block = F.expr(f"pmod(xxhash64(item), {2 * math.isqrt(self._tasks)}) AS block")
+        listed = F.expr("sort_array(collect_list(struct(item, coalesce(mask, 0) AS mask))) AS items")
+        self._lists = checkpointed(paired.groupBy(*scope, "basket", block).agg(listed))
+        self._members, self._block = members, block
+
+    def _set_aside(self, members: DataFrame, small_basket: int) -> DataFrame:
+        """The largest baskets of each scope, each with a ``bit`` of its own."""
+        sizes = members.groupBy(*self._scope, "basket").count().where(f"count > {small_basket}")
+        largest_first = f"PARTITION BY {', '.join(['0', *self._scope])} ORDER BY count DESC, basket"
+        placed = sizes.selectExpr("*", f"row_number() OVER ({largest_first}) AS place")
+        largest = placed.where(f"place < {min(self._min_baskets, _MASK_BITS)}")
+        return largest.selectExpr(*self._scope, "basket", "shiftleft(1L, place) AS bit")
+
+    def frequent_pairs(self) -> DataFrame:
+        """Each ``item`` with each higher ``partner`` that it shares enough ``baskets`` with."""
+        x, y = (self._lists.withColumnsRenamed({"block": f"block_{side}", "items": f"{side}s"}) for side in "xy")
+        crossed = x.join(y, [*self._scope, "basket"]).where("block_x < block_y OR block_x = block_y AND size(xs) > 1")
+        tile = (*self._scope, "block_x", "block_y")
+        # Equal lists merge into one with a count, so a pair that is in very many baskets is no hot key.
+        merged = crossed.groupBy(*tile, "xs", "ys").count()
+        # A fixed number of partitions, because adaptive execution would size them by the small input.
+        firsts = merged.repartition(self._tasks, *tile).selectExpr(*tile, "count", "ys", "explode(xs) AS x")
+        pairs = firsts.selectExpr(*tile, "count", "x", "explode(ys) AS y").where("block_x < block_y OR x.item < y.item")
+        ends = F.expr("least(x.item, y.item) AS item"), F.expr("greatest(x.item, y.item) AS partner")
+        counted = pairs.groupBy(*tile, *ends).agg(F.expr("sum(count) + first(bit_count(x.mask & y.mask)) AS baskets"))
+        return counted.where(f"baskets >= {self._min_baskets}").drop("block_x", "block_y")
+
+    def holding(self, pairs: DataFrame) -> DataFrame:
+        """One row for each of the given pairs and each ``basket`` that holds it. No other pair is listed."""
+        in_blocks = pairs.withColumnsRenamed({"item": "owner"}).withColumnRenamed("partner", "item")
+        partners = in_blocks.groupBy(*self._scope, "owner", self._block).agg(F.expr("collect_list(item) AS partners"))
+        contents = self._members.groupBy(*self._scope, "basket", self._block).agg(F.expr("collect_list(item) AS items"))
+        wanted = balanced_join(self._members, partners.withColumnRenamed("owner", "item"), [*self._scope, "item"])
+        return balanced_join(wanted, contents, [*self._scope, "basket", "block"]).selectExpr(
+            *self._scope, "basket", "item", "explode(array_intersect(partners, items)) AS partner"
+        )

@@ -116,8 +116,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows of the DuckDB statement of that name."""
+    assert_matches_query(result, statement(name), data_dir)
+
+
+def assert_matches_query(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     with open_duckdb(data_dir) as connection:
-        expected = connection.sql(statement(name))
+        expected = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types)), result.dtypes
         assert_same_rows(result, expected.fetchall())
@@ -127,3 +131,17 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stood once adaptive execution had finished."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def plan_metric(collected: DataFrame, node_name: str, metric: str) -> int:
+    """The sum of a metric over the plan nodes of that name, for a DataFrame that has been collected."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == node_name else 0
+        return own + sum(total(node.children().apply(no)) for no in range(node.children().size()))
+
+    return total(collected._jdf.queryExecution().executedPlan())

@@ -7,19 +7,21 @@ import pytest
 
 from starloom.mining.baskets import frequent_sets
 from starloom.mining.identities import customer_groups, place_groups
-from starloom.operators import components, cooccurrence
+from starloom.operators import components
 from starloom.operators.components import connected_components
-from starloom.operators.cooccurrence import candidate_pairs
-from tests.support import assert_same_rows, frame
+from starloom.operators.cooccurrence import Baskets
+from tests.support import assert_same_rows, frame, plan_metric, settings
 
 
-def test_components_follow_long_chains_and_hubs(spark, as_if_large):
+def test_components_follow_long_chains_and_hubs_a_few_rows_at_a_time(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 2)
     ids = Random(2).sample(range(-(2**40), 2**40), 130)
     chain, star, ring = ids[:60], ids[60:120], ids[120:]
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(ring + ring)]
     members: dict[int, set] = {}
-    for row in connected_components(frame(spark, "a bigint, b bigint", edges)).collect():
-        members.setdefault(row.leader, set()).add(row.node)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        for row in connected_components(frame(spark, "a bigint, b bigint", edges)).collect():
+            members.setdefault(row.leader, set()).add(row.node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, (chain, star, ring)))
 
 
@@ -73,22 +75,31 @@ def _members(spark, baskets):
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
-def test_pairs_are_exact_with_small_and_large_baskets_mixed(spark, monkeypatch, min_baskets):
-    monkeypatch.setattr(cooccurrence, "_TILE_ITEMS", 4)
+def test_pairs_are_exact_with_small_and_large_baskets_mixed(spark, min_baskets):
     random = Random(4)
-    baskets = [sorted(random.sample(range(30), size)) for size in [2, 3, 4] * 15 + [9, 9, 12, 20, 30]]
-    shared = [(no, *pair) for no, items in enumerate(baskets) for pair in combinations(items, 2)]
-    found = candidate_pairs(_members(spark, baskets), min_baskets, small_group=4)
-    found = [tuple(row) for row in found.select("basket", "item", "partner").collect()]
-
+    contents = [sorted(random.sample(range(30), size)) for size in [2, 3, 4] * 15 + [9, 9, 12, 20, 30]]
+    contents += [contents[0]] * 20
+    shared = [(no, *pair) for no, items in enumerate(contents) for pair in combinations(items, 2)]
     support = Counter(row[1:] for row in shared)
-    assert len(set(found)) == len(found)
-    assert {row for row in shared if support[row[1:]] >= min_baskets} <= set(found) <= set(shared)
+    baskets = Baskets(_members(spark, contents), min_baskets, small_basket=4)
+    pairs = baskets.frequent_pairs()
+    assert_same_rows(pairs, [(*pair, count) for pair, count in support.items() if count >= min_baskets])
+    assert_same_rows(baskets.holding(pairs), [row for row in shared if support[row[1:]] >= min_baskets])
+
+
+def test_giant_baskets_are_not_paired(spark):
+    pairs = Baskets(_members(spark, [range(5000), range(5000), [1, 2], *([no] for no in range(5000))]), 3).frequent_pairs()
+    assert_same_rows(pairs, [(1, 2, 3)])
+    assert plan_metric(pairs, "Generate", "numOutputRows") < 10
 
 
-def test_giant_baskets_are_probed_and_not_paired(spark):
-    found = candidate_pairs(_members(spark, [range(5000), range(5000), [1, 2]]), 3)
-    assert_same_rows(found.select("basket", "item", "partner"), [(0, 1, 2), (1, 1, 2), (2, 1, 2)])
+def test_the_pairs_of_many_large_baskets_are_counted_without_being_shuffled(spark, as_if_large):
+    random = Random(5)
+    contents = [sorted(random.sample(range(4_000), 300)) for _ in range(60)]
+    support = Counter(pair for items in contents for pair in combinations(items, 2))
+    pairs = Baskets(_members(spark, contents), 4).frequent_pairs()
+    assert_same_rows(pairs, [(*pair, count) for pair, count in support.items() if count >= 4])
+    assert 0 < plan_metric(pairs, "Exchange", "shuffleRecordsWritten") < sum(map(len, contents)) < support.total() / 100
 
 
 def test_frequent_sets_equal_a_full_enumeration(spark):
