@@ -12,8 +12,8 @@ _RECORD = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
 
 def records_sql(text: str) -> str:
-    """The records in a run of whole lines, without blank lines and with CRLF read as LF."""
-    return rf"regexp_extract_all(replace({text}, '\r\n', '\n'), r'{_RECORD}', 0)"
+    """The records in a run of whole lines, each ended by LF, without the blank ones."""
+    return rf"regexp_extract_all({text}, r'{_RECORD}', 0)"
 
 
 def is_unfinished_sql(record: str) -> str:

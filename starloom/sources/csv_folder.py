@@ -19,27 +19,34 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.csv_text import cells_sql, is_unfinished_sql, records_sql
-from starloom.operators.lookup import MAX_BROADCAST_BYTES
+from starloom.operators.lookup import MAX_BROADCAST_BYTES, fit_in_broadcast
 from starloom.operators.ordered import SortedRows, earliest, previous, sum_before
+from starloom.operators.rows import balanced_join
 from starloom.runtime import checkpointed, staged
 from starloom.storage.folder import Folder
 
 FILE_PATTERN = "MOCK_DATA*.csv"
 CHUNK_LINES = 1024
+# A record is put together in one task. One beyond this size is refused as a quote that was never closed.
+MAX_RECORD_BYTES = 64 << 20
 
 _CHUNKS_PER_ROW_GROUP = 64
 _CHUNK = ("file_name", "split_start", "first_line")
 # A chunk that begins inside quotes parses like any other once they are opened again.
 _REOPENED = """'"' || text"""
+_CONTINUES_HEADER = "inside AND starts_before = 1"
 
 
 class NoMatchingFiles(FileNotFoundError):
     """The folder is missing, or none of its files has a wanted name."""
 
 
-def _open_text(reader, folder: Folder, pattern: str) -> DataFrame:
+def _open_text(reader, folder: Folder, pattern: str, line_end: str | None = None) -> DataFrame:
+    """Lines end with LF, CRLF or a lone CR, unless ``line_end`` names one."""
+    # Hadoop's local checksums cannot deal with a colon in a file's name, and CSV files have none anyway.
+    reader = reader.options(**{"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True})
     # The recursive lookup keeps a subfolder named like `year=2023` from being read as a partition.
-    return reader.text(folder.path, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.text(folder.path, lineSep=line_end, pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def _depth(uri: str) -> int:
@@ -67,6 +74,26 @@ def stream_lines(folder: Folder, pattern: str = FILE_PATTERN) -> DataFrame:
     return _top_level_lines(_open_text(reader, folder, pattern), folder)
 
 
+def _in_chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Runs of consecutive ``lines`` of one file, as one ``text`` in which each ends with LF."""
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    return numbered.groupBy("file_name", "file_size", "split_start", F.expr(f"line_no DIV {chunk_lines} AS run")).agg(
+        F.expr("min(line_no) AS first_line"),
+        F.expr("count(*) AS lines"),
+        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') || '\n' AS text"),
+    )
+
+
+def _stored(chunks: DataFrame) -> DataFrame:
+    # A reader decodes up to 4,096 rows of a row group at once, which of chunks would be gigabytes.
+    return staged(chunks, "csv-chunks", {"parquet.block.row.count.limit": str(_CHUNKS_PER_ROW_GROUP)})
+
+
+def _joined_sql(part: str) -> str:
+    """The parts that a group's chunks hold, in file order."""
+    return f"array_join(sort_array(collect_list(struct(split_start, first_line, {part} AS part))).part, '')"
+
+
 class CsvFiles:
     """Whole CSV files, given as the lines of a text scan that has not been shuffled."""
 
@@ -77,29 +104,22 @@ class CsvFiles:
     @cached_property
     def _chunks(self) -> DataFrame:
         """Runs of lines, with what each would hold if it began outside and inside quotes."""
-        numbered = self._lines.withColumn("line_no", F.monotonically_increasing_id())
-        run = F.expr(f"line_no DIV {self._chunk_lines}")
-        chunks = numbered.groupBy("file_name", "file_size", "split_start", run).agg(
-            F.expr("min(line_no) AS first_line"),
-            F.expr("count(*) AS lines"),
-            F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') || '\n' AS text"),
-        )
-        kept = (*_CHUNK, "file_size", "lines", "text")
-        parsed = chunks.selectExpr(
+        kept = (*_CHUNK, "text")
+        parsed = _in_chunks(self._lines, self._chunk_lines).selectExpr(
             *kept,
             f"{records_sql('text')} AS outside",
             f"{records_sql(_REOPENED)} AS inside",
         )
         summarised = parsed.selectExpr(
             *kept,
+            "octet_length(text) AS bytes",
             "get(outside, 0) AS first_record",
             "size(outside) AS starts_if_outside",
             "size(inside) - 1 AS starts_if_inside",
             f"{is_unfinished_sql('try_element_at(outside, -1)')} AS open_if_outside",
             f"{is_unfinished_sql('try_element_at(inside, -1)')} AS open_if_inside",
         )
-        # A reader decodes up to 4,096 rows of a row group at once, which of chunks would be gigabytes.
-        return staged(summarised, "csv-chunks", {"parquet.block.row.count.limit": str(_CHUNKS_PER_ROW_GROUP)})
+        return _stored(summarised)
 
     def _with_quote_state(self, chunks: SortedRows) -> SortedRows:
         """Add ``inside``, whether a chunk begins within quotes, and ``starts``, its own records.
@@ -111,7 +131,7 @@ class CsvFiles:
         settled = previous("IF(open_if_outside = open_if_inside, int(open_if_outside) - flips, NULL)")
         chunks = chunks.scan("file_name", flips=flips).settled().scan("file_name", settled=settled)
         return chunks.select(
-            "lines",
+            "bytes",
             "first_record",
             "(coalesce(settled, 0) + flips) % 2 = 1 AS inside",
             "IF(inside, starts_if_inside, starts_if_outside) AS starts",
@@ -119,48 +139,53 @@ class CsvFiles:
         ).settled()
 
     @cached_property
-    def _index(self) -> DataFrame:
-        """Per chunk: its quote state, its file's header, and the lines and records before it."""
+    def _places(self) -> DataFrame:
+        """Per chunk: its quote state, the records before it, and its file's header as far as one chunk has it."""
         chunks = self._with_quote_state(SortedRows.by(self._chunks.drop("text"), *_CHUNK))
-        chunks = chunks.scan(
-            "file_name",
-            lines_before=sum_before("lines"),
-            starts_before=sum_before("starts"),
-            earlier_header=earliest("first_record"),
-        )
-        own_header = (
-            "IF(starts = 1 AND ends_inside, "
-            "raise_error('unclosed quote in the header of ' || file_name), first_record)"
-        )
+        chunks = chunks.scan("file_name", starts_before=sum_before("starts"), earlier_header=earliest("first_record"))
         chunks = chunks.select(
             "inside",
             "ends_inside",
-            "lines_before",
             "starts_before",
-            f"coalesce(earlier_header, {own_header}) AS header_text",
+            "IF(inside AND starts = 0, bytes, 0) AS quoted_bytes",
+            "coalesce(earlier_header, first_record) AS header_text",
             "IF(starts_before = 0, greatest(starts - 1, 0), starts) AS records",
         )
         chunks = chunks.settled().scan(records_before=sum_before("records"))
-        index = chunks.rows.selectExpr(
-            "* EXCEPT (header_text, records_before)",
-            f"{cells_sql('header_text')} AS header",
-            "records_before - greatest(starts_before - 1, 0) AS records_before_file",
-        )
-        return checkpointed(index)
+        before_file = "records_before - greatest(starts_before - 1, 0) AS records_before_file"
+        return checkpointed(chunks.rows.selectExpr("* EXCEPT (records_before)", before_file))
 
     @cached_property
     def _overview(self) -> Row:
-        return self._index.selectExpr(
+        overview = self._places.selectExpr(
             "coalesce(sum(records), 0) AS records",
             "coalesce(sum(octet_length(to_json(struct(*)))), 0) AS index_bytes",
+            "coalesce(sum(quoted_bytes), 0) AS quoted_bytes",
             "bool_or(ends_inside) AS has_split_records",
+            f"bool_or({_CONTINUES_HEADER}) AS has_split_headers",
         ).first()
+        if overview.quoted_bytes > MAX_RECORD_BYTES:
+            records = self._places.groupBy("file_name", "starts_before").agg(F.sum("quoted_bytes").alias("bytes"))
+            if runaway := records.where(f"bytes > {MAX_RECORD_BYTES}").first():
+                raise ValueError(f"unclosed quote in record {runaway.starts_before - 1} of {runaway.file_name}")
+        return overview
+
+    @cached_property
+    def _index(self) -> DataFrame:
+        """The places of the chunks, with each file's whole ``header`` as an array of names."""
+        index = self._places
+        if self._overview.has_split_headers:
+            continued = self._chunks.join(index.where(_CONTINUES_HEADER), list(_CHUNK), "semi")
+            rest = F.expr(f"{_joined_sql(f'substr({records_sql(_REOPENED)}[0], 2)')} AS rest")
+            index = balanced_join(index, continued.groupBy("file_name").agg(rest), ["file_name"], "left")
+            index = checkpointed(index.withColumn("header_text", F.concat_ws("", "header_text", "rest")).drop("rest"))
+        return index.selectExpr("* EXCEPT (header_text)", f"{cells_sql('header_text')} AS header")
 
     def _indexed_chunks(self) -> DataFrame:
         # The strategy is named, because text compresses so well that Spark might broadcast that side.
-        strategy = "broadcast" if self._overview.index_bytes <= MAX_BROADCAST_BYTES else "merge"
-        chunks = self._chunks.select(*_CHUNK, "file_size", "lines", "text")
-        return chunks.join(self._index.hint(strategy), list(_CHUNK))
+        is_small = self._overview.index_bytes <= MAX_BROADCAST_BYTES and not self._overview.has_split_headers
+        index = self._index.hint("broadcast" if is_small else "merge")
+        return self._chunks.select(*_CHUNK, "text").join(index, list(_CHUNK))
 
     def record_count(self) -> int:
         return self._overview.records
@@ -171,25 +196,6 @@ class CsvFiles:
             F.expr("first(header, true) AS header"), F.expr("sum(records) AS records")
         )
 
-    def fingerprints(self) -> DataFrame:
-        """``file_name`` and a ``fingerprint`` that is equal for files with the same text.
-
-        It is the file's size and two 64-bit sums over hashes of numbered lines, and so does not
-        depend on where the file was split.
-        """
-        lines = self._indexed_chunks().selectExpr(
-            "file_name",
-            "file_size",
-            "lines_before",
-            r"posexplode(slice(split(text, '\n'), 1, int(lines))) AS (offset, line)",
-        )
-        sums = (
-            f"sum(CAST(xxhash64({seed}, lines_before + offset, line) AS decimal(28,0)))"
-            for seed in (1, 2)
-        )
-        fingerprint = F.expr(f"concat_ws(':', max(file_size), {', '.join(sums)}) AS fingerprint")
-        return lines.groupBy("file_name").agg(fingerprint)
-
     def records(self) -> DataFrame:
         """One row per record.
 
@@ -220,9 +226,8 @@ class CsvFiles:
     def _rejoined(self, chunks: DataFrame) -> DataFrame:
         """The few records that a chunk boundary cuts, put together again."""
         parts = self._pieces(chunks.where("inside OR ends_inside")).where("NOT is_whole")
-        in_order = "sort_array(collect_list(struct(split_start, first_line, record))).record"
         return parts.groupBy("file_name", "record_no").agg(
-            F.expr("first(layout) AS layout"), F.expr(f"array_join({in_order}, '') AS record")
+            F.expr("first(layout) AS layout"), F.expr(f"{_joined_sql('record')} AS record")
         )
 
     @staticmethod
@@ -250,7 +255,7 @@ class CsvFolder(CsvFiles):
         self._names = [unquote(uri.rpartition("/")[2]) for uri in top_level]
         if not self._names:
             raise NoMatchingFiles(f"no file in {folder.path} matches {pattern}")
-        self._spark = folder.spark
+        self._folder, self._pattern = folder, pattern
         super().__init__(_top_level_lines(text, folder), chunk_lines)
 
     @property
@@ -259,5 +264,22 @@ class CsvFolder(CsvFiles):
 
     def files(self) -> DataFrame:
         """``totals`` for every matching file, including those of zero bytes."""
-        names = self._spark.createDataFrame(pa.table({"file_name": self._names}))
+        names = self._folder.spark.createDataFrame(pa.table({"file_name": self._names}))
         return names.join(self.totals(), "file_name", "left").fillna(0, "records")
+
+    def fingerprints(self) -> DataFrame:
+        """``file_name`` and a ``fingerprint`` that is equal for files with the same text, line ends included.
+
+        It is the file's size and two 64-bit sums over hashes of numbered lines, and so does not
+        depend on where the file was split.
+        """
+        text = _open_text(self._folder.spark.read, self._folder, self._pattern, line_end="\n")
+        chunks = _stored(_in_chunks(_top_level_lines(text, self._folder), self._chunk_lines))
+        counted = SortedRows.by(chunks.select(*_CHUNK, "lines"), *_CHUNK).scan("file_name", before=sum_before("lines"))
+        before = checkpointed(counted.rows.drop("lines"))
+        lines = chunks.join(before.hint("broadcast" if fit_in_broadcast(before) else "merge"), list(_CHUNK)).selectExpr(
+            "file_name", "file_size", "before", r"posexplode(slice(split(text, '\n'), 1, int(lines))) AS (offset, line)"
+        )
+        sums = (f"sum(CAST(xxhash64({seed}, before + offset, line) AS decimal(28,0)))" for seed in (1, 2))
+        fingerprint = F.expr(f"concat_ws(':', max(file_size), {', '.join(sums)}) AS fingerprint")
+        return lines.groupBy("file_name").agg(fingerprint)

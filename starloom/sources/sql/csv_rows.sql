@@ -5,7 +5,7 @@ files AS (
             [if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell)
              FOR cell IN regexp_extract_all(',' || line, ',((?:"[^"]*"|[^",])*)', 1)]
             FOR line IN regexp_extract_all(
-                replace(file_text, chr(13) || chr(10), chr(10)), '(?:"[^"]*"|[^"\n])+')
+                regexp_replace(file_text, '\r\n?', chr(10), 'g'), '(?:"[^"]*"|[^"\n])+')
         ] AS lines
     FROM csv_files
     WHERE regexp_full_match(file_path, 'MOCK_DATA[^/]*\.csv')

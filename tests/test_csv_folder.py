@@ -13,16 +13,20 @@ from starloom.sources.archive import unpack
 from starloom.sources.csv_folder import CsvFolder, NoMatchingFiles
 from tests.support import assert_same_rows, frame, settings, write_files
 
-# Files made up for the test; the last two have broken quoting on purpose.
+# Files made up for the test; the last three have broken quoting on purpose.
 AWKWARD_FILES = {
     "MOCK_DATA.csv": 'a,b\r\n1,"x\r\ny"\r\n\r\n"q""r",c:\\d\r\n 2 ,',
     "MOCK_DATA (10).csv": '\n"b","a",b\n1,2,3\n4,5\n6,7,8,9\n""\n \n',
     "MOCK_DATA (2).csv": 'a\n"' + 'line,""still quoted""\n\n' * 20 + '"\nlast\n',
     "MOCK_DATA (3).csv": "a,b\n",
     "MOCK_DATA (4).csv": "",
+    "MOCK_DATA (5).csv": 'id,b\r1,"x\ry"\r\r3,4\r\r\n5\n\r6',
+    "MOCK_DATA (6).csv": '\nid,"a\n\n""b""\r\nc","d\ne"\n1,2,3\n"4\n",5\n',
+    "MOCK_DATA 10:30.csv": "a\n1\n",
     "MOCK_DATA+%41😀.csv": "a\n😀\n😀\n",
     "MOCK_DATA_stray.csv": 'a,b\n12",x\n"y"z,"w\nv"\n3,4\n',
     "MOCK_DATA_unclosed.csv": 'a,b\n1,"never\nclosed\n',
+    "MOCK_DATA_unclosed_header.csv": 'a,"b\n1,2\n3,4\n',
 }
 
 
@@ -40,16 +44,26 @@ def _read_in_parallel(folder, **options) -> list[tuple]:
     return [tuple(row) for row in sorted(CsvFolder(folder, **options).records().collect())]
 
 
-def test_records_equal_those_of_a_sequential_reader(folder):
-    write_files(folder, AWKWARD_FILES)
-    assert _read_in_parallel(folder) == _read_in_sequence(AWKWARD_FILES)
+@pytest.mark.parametrize("chunk_lines", [1, 2, 1024])
+def test_records_equal_those_of_a_sequential_reader(folder, chunk_lines):
+    # In some of these files a chunk of 1,024 lines ends inside the header.
+    files = AWKWARD_FILES | {f"MOCK_DATA_{no}.csv": 'id,"a\nb"\n' + "1,2\n" * (chunk_lines - 3) for no in range(24)}
+    write_files(folder, files)
+    assert _read_in_parallel(folder, chunk_lines=chunk_lines) == _read_in_sequence(files)
+
+
+def test_a_runaway_quote_is_reported_before_one_task_has_to_hold_the_rest_of_the_file(folder, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_RECORD_BYTES", 100)
+    write_files(folder, {"MOCK_DATA.csv": 'a\n1\n"' + "2\n" * 200})
+    with pytest.raises(ValueError, match="unclosed quote in record 2 of MOCK_DATA.csv"):
+        CsvFolder(folder, chunk_lines=10).records()
 
 
 def test_files_can_be_split_anywhere(spark, folder, as_if_large, monkeypatch):
     monkeypatch.setattr(csv_folder, "MAX_BROADCAST_BYTES", 0)
     random = Random(3)
     noise = {
-        f"MOCK_DATA_{number}.csv": "a,b,c\n" + "".join(random.choices('xé,,""\n', k=400)) + "\n"
+        f"MOCK_DATA_{number}.csv": "a,b,c\n" + "".join(random.choices('xé,,""\n\r', k=400)) + "\n"
         for number in range(6)
     }
     files = AWKWARD_FILES | noise
@@ -84,11 +98,12 @@ def test_totals_follow_code_point_order_and_skip_other_files(folder):
 def test_only_files_with_the_very_same_text_are_copies(folder):
     text = "a,b\n1,2\n3\n4,5,6\n"
     variants = [text, text.replace("\n", "\r\n"), text[:-1], "a,b\n3\n1,2\n4,5,6\n", text, "z,b,a,Y\n"]
+    variants.append(text.replace("\n", "\r"))
     write_files(folder, {f"{number}.csv": variant for number, variant in enumerate(variants)})
     assert_same_rows(
         layout_audit(CsvFolder(folder, "*.csv", chunk_lines=3), expected=("a", "b", "c")),
         [
-            *((f"{number}.csv", "c", "", False, 1, 1, None) for number in range(4)),
+            *((f"{number}.csv", "c", "", False, 1, 1, None) for number in (0, 1, 2, 3, 6)),
             ("4.csv", "c", "", False, 1, 1, "0.csv"),
             ("5.csv", "c", "Y,z", True, 0, 0, None),
         ],
