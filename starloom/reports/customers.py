@@ -63,11 +63,10 @@ def pet_category_cube(
 ) -> DataFrame:
     """Totals for every combination of pet type, category and year; a null label means all."""
     sales = balanced_join(fact_sales, dim_customer, ["customer_id"], "left")
-    sales = balanced_join(sales, dim_product, ["product_id"], "left")
-    cells = sales.groupBy(
-        label("pet_type").alias("pet_type"),
-        label("category").alias("category"),
-        label("string(year(sale_date))").alias("sale_year"),
+    by_product = sales.groupBy(
+        "product_id", label("pet_type").alias("pet_type"), label("string(year(sale_date))").alias("sale_year")
     ).agg(*sale_totals())
+    labelled = balanced_join(by_product, dim_product, ["product_id"], "left")
+    cells = labelled.groupBy("pet_type", label("category").alias("category"), "sale_year").agg(*combined_totals())
     # The cube multiplies its input by eight, so it is given the finest cells and not the facts.
     return cells.cube("pet_type", "category", "sale_year").agg(*combined_totals())
