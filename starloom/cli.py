@@ -8,20 +8,24 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import jobs
 from starloom.ingest.publisher import NewFilePublisher, publish_folder
 from starloom.loading.backfill import backfill
+from starloom.loading.corrections import repair, withdraw
 from starloom.loading.exports import export_tables
 from starloom.operators.messages import as_feed
-from starloom.operators.typed import type_messages
-from starloom.reports.star import register_views, row_counts, sales_detail_sample
+from starloom.operators.typed import type_messages, type_partitioned
+from starloom.reports.star import register_views, sales_detail_sample
 from starloom.runtime import open_session
 from starloom.sources.csv_folder import FILE_PATTERN
-from starloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
-from starloom.storage.database import Database, DatabaseWarehouse
+from starloom.sources.datasets import read_star, read_table
+from starloom.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic, stream_partitioned_folder
+from starloom.storage.database import Database, DatabaseWarehouse, ExistingTables
 from starloom.storage.folder import Folder
 from starloom.storage.versions import export, exported_path
 from starloom.storage.warehouse import FLUSH_ROWS, ParquetWarehouse, Warehouse
@@ -47,15 +51,23 @@ _LIVE_RESULTS = {
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
     if args.servers:
-        return KafkaTopic(spark, args.servers, args.topic)
+        ledger = Folder(spark, args.ledger) if args.ledger else None
+        return KafkaTopic(spark, args.servers, args.topic, by_offset=args.by_offset, ledger=ledger)
     return FolderTopic(Folder(spark, args.topic_dir) / args.topic)
 
 
+def _partitions(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.servers:
+        return KafkaTopic(spark, args.servers, args.topic).stream_partitions()
+    return stream_partitioned_folder(Folder(spark, args.topic_dir) / args.topic)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if not args.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(Folder(spark, args.warehouse))
     password = os.environ.get(PASSWORD_VARIABLE)
-    return DatabaseWarehouse(spark, Database(args.warehouse, args.user, password, args.flush_rows))
+    kind = ExistingTables if args.existing_tables else DatabaseWarehouse
+    return kind(spark, Database(args.warehouse, args.user, password, args.flush_rows))
 
 
 def _parquet_warehouse(spark: SparkSession, args: Namespace) -> ParquetWarehouse:
@@ -96,15 +108,18 @@ def _run(job: StreamJob, source: DataFrame, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a topic into the star, until stopped."""
     kind = StrictStarLoad if args.strict else StarLoad
-    load = kind(_warehouse(spark, args), Folder(spark, args.state), flush_rows=args.flush_rows)
-    _run(load, _topic(spark, args).stream(any_order=not args.strict), args)
+    to_typed = partial(type_partitioned, order=args.order) if args.order else type_messages
+    load = kind(_warehouse(spark, args), Folder(spark, args.state), to_typed, args.flush_rows)
+    if args.order and load.needs_order:
+        raise SystemExit("starloom: a topic of several partitions cannot deliver its batches in order")
+    _run(load, _partitions(spark, args) if args.order else _topic(spark, args).stream(not load.needs_order), args)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live result current from a topic, until stopped."""
-    messages = _topic(spark, args).stream()
-    source = as_feed(messages) if args.name in _FEED_RESULTS else messages
-    _run(_LIVE_RESULTS[args.name](Folder(spark, args.state) / args.name), source, args)
+    job = _LIVE_RESULTS[args.name](Folder(spark, args.state) / args.name)
+    messages = _topic(spark, args).stream(any_order=not job.needs_order)
+    _run(job, as_feed(messages) if args.name in _FEED_RESULTS else messages, args)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -117,6 +132,19 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     _deliver(StarLoad(_warehouse(spark, args), Folder(spark, args.state)).quarantine.read(), args)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Repair what a stopped load's quarantine holds, load it again, and show what changes."""
+    warehouse = _parquet_warehouse(spark, args)
+    quarantine = StarLoad(warehouse, Folder(spark, args.state)).quarantine
+    _deliver(repair(_topic(spark, args).read(), warehouse, quarantine), args)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the records sent in some spans of time out of a loaded star, and show what changes."""
+    feed, originals = read_table(spark, args.data_dir, "raw_records"), read_star(spark, args.data_dir)
+    _deliver(withdraw(feed, originals, _parquet_warehouse(spark, args), args.span), args)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge all retained messages into the star in one batch, and report on each table."""
     warehouse = _parquet_warehouse(spark, args)
@@ -127,8 +155,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Show the six row counts and a sample of joined sales."""
-    star = _warehouse(spark, args).read_star()
-    row_counts(star).show()
+    warehouse = _warehouse(spark, args)
+    for name, count in warehouse.count_rows().items():
+        print(f"{name:<14}{count:>16,}")
+    star = warehouse.read_star()
     sales_detail_sample(star["fact_sales"], star["dim_customer"], star["dim_product"]).show(truncate=40)
 
 
@@ -140,8 +170,24 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
-    """Drop the six tables if present and create them empty."""
-    _warehouse(spark, args).reset()
+    """Drop the six tables if present and create them empty; in a folder, list what is no longer used."""
+    warehouse = _warehouse(spark, args)
+    warehouse.reset(args.cascade)
+    if isinstance(warehouse, ParquetWarehouse):
+        _list_unused(warehouse)
+
+
+def _list_unused(warehouse: ParquetWarehouse) -> None:
+    for folder in warehouse.unused_folders():
+        print(folder.path)
+
+
+def _create_staging(spark: SparkSession, args: Namespace) -> None:
+    """Create the staging tables that a load into existing database tables needs."""
+    warehouse = _warehouse(spark, args)
+    if not isinstance(warehouse, DatabaseWarehouse):
+        raise SystemExit(f"{args.command} needs a database, not a warehouse folder")
+    warehouse.create_staging()
 
 
 def _rebase(spark: SparkSession, args: Namespace) -> None:
@@ -151,10 +197,10 @@ def _rebase(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each table as one version, and list the folders that are no longer used."""
-    for table in _parquet_warehouse(spark, args).tables.values():
+    warehouse = _parquet_warehouse(spark, args)
+    for table in warehouse.tables.values():
         table.compact()
-        for folder in table.versions.unused():
-            print(folder.path)
+    _list_unused(warehouse)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -186,10 +232,13 @@ def _option_groups() -> Namespace:
     transport.add_argument("--servers", help="Kafka bootstrap servers")
     transport.add_argument("--topic-dir", help="folder that stands in for Kafka")
     groups.topic.add_argument("--topic", default=DEFAULT_TOPIC, help="topic name (default: %(default)s)")
+    groups.topic.add_argument("--ledger", help="shared folder in which publishers to Kafka book their positions")
+    groups.topic.add_argument("--by-offset", action="store_true", help="order one Kafka partition by its own offsets")
 
     groups.warehouse.add_argument("--warehouse", required=True, help="folder or JDBC address of the star")
     groups.warehouse.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
     groups.warehouse.add_argument("--flush-rows", type=int, default=FLUSH_ROWS, help="rows worth writing at once")
+    groups.warehouse.add_argument("--existing-tables", action="store_true", help="take database tables as they are")
 
     groups.state.add_argument("--state", required=True, help="shared folder for progress and quarantine")
 
@@ -215,13 +264,22 @@ def _parser() -> argparse.ArgumentParser:
     command("publish-new", _publish_new, use.files, use.topic, use.state)
     load = command("load", _load, use.topic, use.warehouse, use.state, use.stream)
     load.add_argument("--strict", action="store_true", help="stop at the first value that cannot be stored")
+    load.add_argument("--order", nargs="+", metavar="SQL", help="what orders several partitions, such as stamped_at")
     command("follow", _follow, use.topic, use.state, use.stream).add_argument("name", choices=_LIVE_RESULTS)
     command("show", _show, use.state, use.result).add_argument("name", choices=_LIVE_RESULTS)
     command("quarantine", _quarantine, use.warehouse, use.state, use.result)
+    command("repair", _repair, use.topic, use.warehouse, use.state, use.result)
+    undo = command("withdraw", _withdraw, use.warehouse, use.result)
+    undo.add_argument("data_dir", help="folder with the feed, and the star as it was before the load")
+    undo.add_argument(
+        "--span", nargs=2, metavar=("FROM", "UNTIL"), type=datetime.fromisoformat, action="append", required=True
+    )
     command("backfill", _backfill, use.topic, use.warehouse, use.state)
     command("chain", _chain, use.files, use.topic, use.warehouse, use.state)
     command("check", _check, use.warehouse)
-    command("reset", _reset, use.warehouse)
+    reset = command("reset", _reset, use.warehouse)
+    reset.add_argument("--cascade", action="store_true", help="also drop the views that depend on the tables")
+    command("create-staging", _create_staging, use.warehouse)
     command("rebase", _rebase, use.warehouse)
     command("compact", _compact, use.warehouse)
     command("export", _export, use.warehouse).add_argument("target", help="folder to export to")

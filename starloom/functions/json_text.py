@@ -13,6 +13,8 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": UNPARSED,
+    # The parser's own limits would make it reject well-formed messages.
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 _BLANK = r"^[ \t\r\n]*+\z"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starloom.operators.offers import winners
-from starloom.operators.routing import FAULT_SCHEMA, routed_faults, routed_offers
+from starloom.operators.routing import FAULT_COLUMNS, routed_faults, routed_offers
+from starloom.operators.typed import POSITION
 from starloom.plans.model import Table
 from starloom.plans.sales import FACT_SALES, STAR
 from starloom.runtime import run_together
@@ -17,9 +18,25 @@ from starloom.storage.versions import BatchLog
 from starloom.storage.warehouse import Receipt, Warehouse
 
 
-def open_quarantine(state: Folder) -> BatchLog:
-    """The invalid values and overlong offers that the loads with this state folder have met."""
-    return BatchLog(state / "quarantine", FAULT_SCHEMA)
+class Quarantine(BatchLog):
+    """The invalid values and overlong offers that loads have met, and that no repair has released."""
+
+    def __init__(self, state: Folder, position_type: str):
+        position = f"{POSITION} {position_type}"
+        super().__init__(state / "quarantine", ", ".join([position, *(f"{name} string" for name in FAULT_COLUMNS)]))
+        self._released = BatchLog(state / "repaired", f"{position}, field_name string")
+
+    def release(self, faults: DataFrame) -> None:
+        self._released.append(faults.select(POSITION, "field_name"))
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """Each fault once, however many copies of its record arrived."""
+        return super().read(batch_id).distinct().join(self._released.read(), [POSITION, "field_name"], "anti")
+
+
+def open_quarantine(state: Folder, position_type: str = "bigint") -> Quarantine:
+    """The quarantine of the loads with this state folder."""
+    return Quarantine(state, position_type)
 
 
 def load_records(
@@ -49,7 +66,7 @@ def load_records(
         faults = routed_faults(routed)
         # A stream of clean records would otherwise leave an empty folder every few seconds.
         if batch_id is None or not faults.isEmpty():
-            quarantine.append(faults, batch_id)
+            quarantine.append(faults.distinct(), batch_id)
 
     run_together(warehouse.spark, [write_tables] if quarantine is None else [write_tables, record_faults])
     return receipts

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.loading import exports, upkeep
+from starloom.loading import corrections, exports, upkeep
 from starloom.loading.backfill import backfill
 from starloom.loading.fan_out import load_records, open_quarantine
 from starloom.operators.routing import route
@@ -12,11 +14,14 @@ from starloom.operators.typed import type_feed, type_messages
 from starloom.plans import sales
 from starloom.plans.model import Table
 from starloom.reports.star import row_counts, rows_as_text
-from starloom.runtime import work_folder
+from starloom.runtime import cached, work_folder
 from starloom.sources.datasets import read_messages, read_star, read_table, read_tables
 from starloom.storage.database import embedded_warehouse
 from starloom.storage.warehouse import ParquetWarehouse
 
+# When the delivery that is taken back began and ended.
+BAD_DELIVERY = (datetime(2024, 1, 23), datetime(2024, 1, 24))
+
 
 def _stored_copy(spark: SparkSession, data_dir: str, *tables: Table) -> ParquetWarehouse:
     warehouse = ParquetWarehouse(work_folder(spark, "warehouse"))
@@ -24,11 +29,16 @@ def _stored_copy(spark: SparkSession, data_dir: str, *tables: Table) -> ParquetW
     return warehouse
 
 
+def _loaded_copy(spark: SparkSession, data_dir: str, *tables: Table) -> ParquetWarehouse:
+    warehouse = _stored_copy(spark, data_dir, *tables)
+    fields = list(dict.fromkeys(field for table in tables for field in table.fields))
+    with cached(route(type_feed(read_table(spark, data_dir, "raw_records"), fields), tables)) as routed:
+        load_records(routed, warehouse, open_quarantine(work_folder(spark, "load")), tables)
+    return warehouse
+
+
 def _upsert_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    warehouse = _stored_copy(spark, data_dir, table)
-    typed = type_feed(read_table(spark, data_dir, "raw_records"), table.fields)
-    load_records(route(typed, [table]), warehouse, open_quarantine(work_folder(spark, "load")), [table])
-    return warehouse.read(table)
+    return _loaded_copy(spark, data_dir, table).read(table)
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +78,13 @@ def batch_star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(typed, warehouse, open_quarantine(work_folder(spark, "load")))
 
 
+def undo_bad_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, take one day's records out again, and list the rows that this removes or restores."""
+    warehouse = _loaded_copy(spark, data_dir, *sales.STAR)
+    feed = read_table(spark, data_dir, "raw_records")
+    return corrections.withdraw(feed, read_star(spark, data_dir), warehouse, [BAD_DELIVERY])
+
+
 def star_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a filled warehouse, and describe its columns with the row counts before and after."""
     warehouse = _stored_copy(spark, data_dir, *sales.STAR)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.rendering import key_texts_sql
+from starloom.operators.lookup import matching
 from starloom.operators.offers import is_accepted_sql, offered_keys
 from starloom.operators.rows import union_all, without_copies
 from starloom.operators.typed import POSITION, type_feed, without_position
@@ -79,5 +80,5 @@ def deciding_records(feed: DataFrame) -> DataFrame:
 def compact_feed(feed: DataFrame, target: Folder) -> DataFrame:
     """Export the records that still decide a star row, once each, and return their flags."""
     kept = checkpointed(deciding_records(feed))
-    export(without_copies(feed, "arrival_no").join(kept, "arrival_no", "semi"), target)
+    export(without_copies(matching(feed, kept.select("arrival_no")), "arrival_no"), target)
     return kept

@@ -1,15 +1,23 @@
-"""Finds a micro-batch's keys in a much larger table without shuffling that table."""
+"""Finds a micro-batch's keys in a much larger table without shuffling that table, or reading all of it."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Below this size a table is left to the planner; measuring first would cost more than it saves.
 LARGE_TABLE_BYTES = 10 << 20
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_RANGES = 32
 
 _ROW_OVERHEAD_BYTES = 32
+_MAX_NEIGHBOURHOODS = 10_000
 
 
 def is_large(table: DataFrame) -> bool:
@@ -27,15 +35,57 @@ def fit_in_broadcast(keys: DataFrame) -> bool:
     return keys.select(_total_bytes(keys)).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def neighbourhood(rows: DataFrame, key: str) -> Column:
+    """A value that nearby keys share: a thousand whole numbers, or texts with the same beginning."""
+    data_type = dict(rows.dtypes)[key]
+    if data_type in ("int", "bigint"):
+        return F.shiftright(key, 10)
+    return F.substring(key, 1, 4) if data_type == "string" else F.col(key)
+
+
+@dataclass(frozen=True)
+class KeySpread:
+    """The measured size of some keys, and a few ranges that hold all values of their first column."""
+
+    size: int
+    ranges: list[tuple]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeySpread:
+        """The ranges leave out the widest gaps, so a few stray keys do not stretch them over a whole table."""
+        leading = keys.columns[0]
+        keys, figures = keys.dropna(subset=leading), (F.min(leading), F.max(leading), _total_bytes(keys))
+        found = keys.groupBy(neighbourhood(keys, leading)).agg(*figures).limit(_MAX_NEIGHBOURHOODS + 1).collect()
+        if len(found) > _MAX_NEIGHBOURHOODS:
+            found = keys.agg(*figures).collect()
+        if not found:
+            return cls(0, [])
+        lows, highs, sizes = zip(*sorted(row[-3:] for row in found))
+
+        def gap_before(index: int):
+            # Texts have no distance, so their ranges are cut at even steps.
+            return lows[index] - highs[index - 1] if isinstance(lows[0], (int, date)) else index & -index
+
+        cuts = sorted(sorted(range(1, len(lows)), key=gap_before)[1 - MAX_RANGES :])
+        return cls(sum(sizes), [(lows[first], highs[end - 1]) for first, end in pairwise([0, *cuts, len(lows)])])
+
+    def overlaps(self, first: str, last: str) -> Column:
+        """Whether the span between two columns meets a range. Parquet skips what this rules out."""
+        meetings = ((F.col(last) >= low) & (F.col(first) <= high) for low, high in self.ranges)
+        return reduce(or_, meetings, F.lit(False))
+
+    def holds(self, key: str) -> Column:
+        return self.overlaps(key, key)
+
+
 def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``table`` that equal some row of ``wanted`` in all of its columns.
 
-    For a large table the wanted keys are measured first. Files outside their range are skipped,
-    and if they fit they are broadcast; otherwise both sides are shuffled.
+    For a large table the wanted keys are measured first. Files and pages outside their ranges are
+    skipped, and if they fit they are broadcast; otherwise both sides are shuffled.
     """
     if is_large(table):
-        leading = wanted.columns[0]
-        size, low, high = wanted.agg(_total_bytes(wanted), F.min(leading), F.max(leading)).first()
-        table = table.where(F.col(leading).between(low, high))
-        wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted.distinct()
+        spread = KeySpread.of(wanted)
+        table = table.where(spread.holds(wanted.columns[0]))
+        wanted = F.broadcast(wanted) if spread.size <= MAX_BROADCAST_BYTES else wanted.distinct()
     return table.join(wanted, wanted.columns, "semi")

@@ -20,12 +20,12 @@ from starloom.operators.typed import POSITION, is_invalid_sql, original
 from starloom.plans.model import Field, Table
 from starloom.plans.sales import RECORD_FIELDS
 
-_FAULT_COLUMNS = ("field_name", "raw_value", "target_type", "reason", "table_name", "offer")
-FAULT_SCHEMA = ", ".join([f"{POSITION} bigint", *(f"{name} string" for name in _FAULT_COLUMNS)])
+# A fault is the position of its record and these texts.
+FAULT_COLUMNS = ("field_name", "raw_value", "target_type", "reason", "table_name", "offer")
 
 
 class _Check(NamedTuple):
-    """A SQL condition, and the fault to report where it holds, in the order of ``_FAULT_COLUMNS``."""
+    """A SQL condition, and the fault to report where it holds, in the order of ``FAULT_COLUMNS``."""
 
     condition: str
     fault: Sequence[str]
@@ -52,14 +52,14 @@ def _faults_sql(checks: Sequence[_Check]) -> str:
     """The array of a typed record's faults, or null for the many records that have none."""
     faults = []
     for condition, fault in checks:
-        columns = zip_longest(fault, _FAULT_COLUMNS, fillvalue="string(NULL)")
+        columns = zip_longest(fault, FAULT_COLUMNS, fillvalue="string(NULL)")
         faults.append(f"IF({condition}, struct({', '.join(map(' AS '.join, columns))}), NULL)")
     any_fault = " OR ".join(check.condition for check in checks)
     return f"IF({any_fault}, array_compact(array({', '.join(faults)})), NULL)"
 
 
 def invalid_values(typed: DataFrame, fields: Iterable[Field]) -> DataFrame:
-    """One ``FAULT_SCHEMA`` row per record and field whose text did not convert."""
+    """One fault per record and field whose text did not convert."""
     checks = [_invalid_value_check(field) for field in fields if not field.is_text]
     return routed_faults(typed.selectExpr(POSITION, f"{_faults_sql(checks)} AS faults"))
 
@@ -88,7 +88,7 @@ def routed_offers(routed: DataFrame, table: Table) -> DataFrame:
 
 
 def routed_faults(routed: DataFrame) -> DataFrame:
-    """Everything in routed records that cannot be stored, as ``FAULT_SCHEMA`` rows.
+    """Everything in routed records that cannot be stored, as one row per fault.
 
     Each invalid value gives a row. So does each keyed offer with overlong text: it names the first
     such field in record order, and keeps the whole offer as JSON so that it can be repaired.

@@ -13,23 +13,22 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    packed = rows.selectExpr(*keys, f"struct({others}) AS _row")
-    return packed.groupBy(*keys).agg(F.expr(f"{pick} AS _row")).select(*keys, "_row.*")
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The whole row with the highest ``order`` for each key, key columns first.
 
     Every task reduces its own rows before the shuffle, so a hot key sends one row per task.
     """
-    return _one_per_key(rows, keys, f"max_by(_row, _row.{order})")
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    packed = rows.selectExpr(*keys, f"struct({others}) AS _row")
+    return packed.groupBy(*keys).agg(F.expr(f"max_by(_row, _row.{order}) AS _row")).select(*keys, "_row.*")
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, key column first, where rows with the same key are known to be equal."""
-    return _one_per_key(rows, [key], "first(_row)")
+    """One row per ``key``, where rows with the same key are known to be equal.
+
+    Each column is reduced on its own, so those that nobody selects are not even read.
+    """
+    return rows.dropDuplicates([key])
 
 
 def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

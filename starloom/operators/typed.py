@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions.conversions import convert_sql
-from starloom.operators.messages import decode
+from starloom.operators.messages import decode, parse
 from starloom.plans.model import Field
 from starloom.plans.sales import TYPED_FIELDS
 
@@ -55,6 +55,17 @@ def type_messages(messages: DataFrame, fields: Sequence[Field] = TYPED_FIELDS) -
     return type_records(decode(messages, [field.name for field in fields]), "msg_offset", fields)
 
 
+def type_partitioned(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Typed records of a topic with several partitions, ordered by these SQL expressions, all rising.
+
+    They may use the columns of the messages and the text fields of their payloads. Ties fall to
+    ``partition_no`` and then ``partition_offset``, with which every position ends.
+    """
+    parts = [f"{expression} AS order_{number}" for number, expression in enumerate(order, start=1)]
+    position = f"struct({', '.join([*parts, 'partition_no', 'partition_offset'])})"
+    return type_records(parse(messages).where("is_object"), position, TYPED_FIELDS)
+
+
 def typed_view(typed: DataFrame, order: str, strict: bool = False) -> DataFrame:
     """Fully typed records as users see them: ``order`` and the 49 typed columns.
 

@@ -1,9 +1,3 @@
 -- loaded_cells: the winning offers of all six tables as lists of text.
-loaded_cells(table_name, key_width, cells) AS (
-    SELECT 'dim_customer', 1, [UNPACK(COLUMNS(* EXCLUDE pos)::TEXT)] FROM last_customers
-    UNION ALL SELECT 'dim_seller', 1, [UNPACK(COLUMNS(* EXCLUDE pos)::TEXT)] FROM last_sellers
-    UNION ALL SELECT 'dim_product', 1, [UNPACK(COLUMNS(* EXCLUDE pos)::TEXT)] FROM last_products
-    UNION ALL SELECT 'dim_store', 2, [UNPACK(COLUMNS(* EXCLUDE pos)::TEXT)] FROM last_stores
-    UNION ALL SELECT 'dim_supplier', 2, [UNPACK(COLUMNS(* EXCLUDE pos)::TEXT)] FROM last_suppliers
-    UNION ALL SELECT 'fact_sales', 1, [UNPACK(COLUMNS(* EXCLUDE pos)::TEXT)] FROM last_facts
-)
+{{winning_cells}},
+loaded_cells AS (SELECT * EXCLUDE pos FROM winning_cells)

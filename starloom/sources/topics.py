@@ -1,12 +1,13 @@
 """Topics of JSON messages: Kafka, and a folder that stands in for it.
 
 Both deliver ``ENVELOPE`` rows. ``msg_offset`` is a message's place in the order of the whole
-topic. The publisher assigns it, so the order survives parallel writing and reading.
+topic. The publisher assigns it, so the order survives parallel writing and reading. Another
+producer's Kafka topic is ordered by its offsets if it has one partition; with several it has no
+single order, and is read as ``PARTITIONED`` rows for a load that is given one.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from starloom.storage.folder import Folder
 
 DEFAULT_TOPIC = "sales_raw"
 ENVELOPE = f"{MESSAGE_SCHEMA}, headers map<string,string>"
+PARTITIONED = "partition_no int, partition_offset bigint, stamped_at timestamp_ntz, payload string"
 
 # A backlog is cut into batches that the cluster can hold in memory.
 BATCH_BYTES_PER_CORE = 32 << 20
@@ -44,12 +46,16 @@ def _in_envelope(messages: DataFrame) -> DataFrame:
     return messages.withColumns(absent).select("msg_offset", "sent_at", "payload", "headers")
 
 
+def _highest_offset(messages: DataFrame) -> int:
+    return messages.selectExpr("coalesce(max(msg_offset), 0)").first()[0]
+
+
 class Topic(ABC):
     """An ordered log of messages that can be appended to, read whole and streamed."""
 
     @abstractmethod
     def last_offset(self) -> int:
-        """An offset that no message on the topic exceeds."""
+        """An offset that no message on the topic exceeds. Only one job at a time may go on from it."""
 
     @abstractmethod
     def append(self, messages: DataFrame, delivery_id: str | None = None) -> None:
@@ -66,15 +72,15 @@ class Topic(ABC):
     def stream(self, any_order: bool = False) -> DataFrame:
         """All messages from the earliest on, without end.
 
-        A consumer that accepts ``any_order`` lets the topic cut a backlog wherever it likes.
+        Unless the consumer accepts ``any_order``, a topic that cannot keep its batches in order refuses.
         """
 
 
 class FolderTopic(Topic):
     """A topic in a folder of Parquet segments, for file systems that rename folders atomically.
 
-    A delivery appears all at once and by default a micro-batch takes whole deliveries, so consumers
-    see deliveries in the order in which they were made, each exactly once.
+    A delivery appears all at once, as files of consecutive offsets whose times rise with them. A
+    stream takes files by time, so it can cut a backlog into bounded batches that are in order.
     """
 
     def __init__(self, folder: Folder, max_batch_bytes: int | None = None):
@@ -82,15 +88,14 @@ class FolderTopic(Topic):
         self._max_batch_bytes = max_batch_bytes or BATCH_BYTES_PER_CORE * _cores(folder.spark)
 
     def last_offset(self) -> int:
-        if not self.folder.names():
-            return 0
-        return self.read().selectExpr("coalesce(max(msg_offset), 0)").first()[0]
+        return _highest_offset(self.read()) if self.folder.names() else 0
 
     def append(self, messages: DataFrame, delivery_id: str | None = None) -> None:
         segment = self.folder / f"segment-{delivery_id or uuid.uuid4().hex}"
         if not segment.exists():
             draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-            _in_envelope(messages).write.parquet(draft.path)
+            _in_envelope(messages).repartitionByRange("msg_offset").write.parquet(draft.path)
+            draft.date_in_order(sorted(draft.find("part-*"), key=lambda name: int(name.split("-")[1])))
             draft.move_to(segment)
 
     def _open(self, reader) -> DataFrame:
@@ -100,8 +105,13 @@ class FolderTopic(Topic):
         return self._open(self.folder.spark.read)
 
     def stream(self, any_order: bool = False) -> DataFrame:
-        limit = {"maxBytesPerTrigger": self._max_batch_bytes} if any_order else {}
-        return self._open(self.folder.spark.readStream.options(**limit))
+        return self._open(self.folder.spark.readStream.option("maxBytesPerTrigger", self._max_batch_bytes))
+
+
+def stream_partitioned_folder(folder: Folder) -> DataFrame:
+    """A stream of the ``PARTITIONED`` rows in a folder of Parquet files, such as a topic's archive."""
+    reader = folder.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * _cores(folder.spark))
+    return reader.schema(PARTITIONED).parquet(folder.path, recursiveFileLookup=True)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -113,37 +123,56 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """``ENVELOPE`` rows for Kafka records.
+def from_kafka_records(records: DataFrame, by_offset: bool = False) -> DataFrame:
+    """``ENVELOPE`` rows for Kafka records, all ordered on one scale.
 
-    Records of other producers have no position header. Their Kafka offset takes its place, which
-    orders them only if the topic has a single partition; any other partition fails the read.
+    That is the position header, or else ``by_offset`` Kafka's own offset within a single partition.
+    The two cannot be compared, so a record that has no place on the chosen scale fails the read.
     """
-    marked = f"filter(headers, header -> header.key = '{_POSITION_HEADER}')"
-    position = f"CAST(CAST(get({marked}, 0).value AS string) AS bigint)"
-    unordered = "raise_error('messages without a position header need a topic of one partition')"
+    if by_offset:
+        position = "IF(`partition` = 0, `offset`, raise_error('offsets order only a topic of one partition'))"
+    else:
+        marked = f"filter(headers, header -> header.key = '{_POSITION_HEADER}')"
+        unmarked = "raise_error('a message has no position header; read this topic by offset or give an order')"
+        position = f"coalesce(CAST(CAST(get({marked}, 0).value AS string) AS bigint), {unmarked})"
     # Kafka allows a header to repeat; the first of each name is kept.
     others = (
         "filter(headers, (header, index) -> array_position(headers.key, header.key) = index + 1 "
         f"AND header.key <> '{_POSITION_HEADER}')"
     )
     return records.selectExpr(
-        f"coalesce({position}, IF(`partition` = 0, `offset`, {unordered})) AS msg_offset",
+        f"{position} AS msg_offset",
         f"{_utc_sql('`timestamp`')} AS sent_at",
         "CAST(value AS string) AS payload",
         f"coalesce(CAST(map_from_entries({others}) AS map<string,string>), map()) AS headers",
     )
 
 
+def partitioned_records(records: DataFrame) -> DataFrame:
+    """``PARTITIONED`` rows for Kafka records, which need neither key nor header."""
+    return records.selectExpr(
+        "`partition` AS partition_no",
+        "`offset` AS partition_offset",
+        f"{_utc_sql('`timestamp`')} AS stamped_at",
+        "CAST(value AS string) AS payload",
+    )
+
+
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package. Delivery is at least once."""
+    """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package. Delivery is at least once.
+
+    ``by_offset`` is for reading one partition that other producers write to. Publishers need a
+    ``ledger``, a shared folder that remembers the positions given out after the topic has let them go.
+    """
 
     spark: SparkSession
     servers: str
     name: str = DEFAULT_TOPIC
     group: str = "starloom"
     max_batch_messages: int | None = None
+    by_offset: bool = False
+    ledger: Folder | None = None
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
@@ -159,17 +188,36 @@ class KafkaTopic(Topic):
             "minPartitions": str(_cores(self.spark)),
         }
 
+    def _given_out(self) -> Folder:
+        if self.ledger is None:
+            raise ValueError("publishing to Kafka needs a ledger folder")
+        return self.ledger / self.name
+
     def last_offset(self) -> int:
-        """The clock in nanoseconds, which no earlier run can have outpaced."""
-        return time.time_ns()
+        """The ledger's highest position; for a new ledger, the highest that the topic retains."""
+        given_out = self._given_out().names()
+        return max(map(int, given_out)) if given_out else _highest_offset(self.read())
 
     def append(self, messages: DataFrame, delivery_id: str | None = None) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
+        # Positions are booked before they are sent, so a run that fails half way cannot outrank the next.
+        (self._given_out() / str(_highest_offset(messages))).make()
+        self._send(to_kafka_records(messages))
+
+    def _send(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(**self.writer_options()).save()
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options()))
+        return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options()), self.by_offset)
 
-    def stream(self, any_order: bool = False) -> DataFrame:
+    def _records(self) -> DataFrame:
         limit = self.max_batch_messages or BATCH_MESSAGES_PER_CORE * _cores(self.spark)
-        reader = self.spark.readStream.option("maxOffsetsPerTrigger", limit)
-        return from_kafka_records(reader.load(format="kafka", **self.reader_options()))
+        return self.spark.readStream.option("maxOffsetsPerTrigger", limit).load(format="kafka", **self.reader_options())
+
+    def stream(self, any_order: bool = False) -> DataFrame:
+        if not (any_order or self.by_offset):
+            raise ValueError("this job needs its batches in order: use a folder topic, or one partition read by offset")
+        return from_kafka_records(self._records(), self.by_offset)
+
+    def stream_partitions(self) -> DataFrame:
+        """All partitions from their earliest messages on, as ``PARTITIONED`` rows."""
+        return partitioned_records(self._records())

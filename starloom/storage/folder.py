@@ -62,6 +62,12 @@ class Folder:
         """The bytes stored below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def date_in_order(self, names: list[str]) -> None:
+        """Give these files rising times, a millisecond apart and from the folder's own time on."""
+        start = self._files.getFileStatus(self._location).getModificationTime()
+        for step, name in enumerate(names):
+            self._files.setTimes((self / name)._location, start + step, -1)
+
     def move_to(self, target: Folder) -> None:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")

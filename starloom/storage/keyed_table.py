@@ -9,19 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from starloom.operators.lookup import fit_in_broadcast, is_large, matching
-from starloom.operators.typed import POSITION, without_position
+from starloom.operators.lookup import fit_in_broadcast, is_large, matching, neighbourhood
+from starloom.operators.typed import POSITION
+from starloom.runtime import checkpointed
 from starloom.storage.folder import Folder
 from starloom.storage.versions import Version, VersionedFolder, read_folders
 
 MAX_VERSIONS = 24
+# A batch folds only versions below this size, and no more than three times as much at once.
+SEALED_BYTES = 128 << 20
+IS_REMOVED = "is_removed"
 
 _EMPTY = "empty"
+_CORRECTION = "load_correction"
 
 
 @dataclass(frozen=True)
@@ -35,41 +41,68 @@ class Snapshot:
     def _filled(self) -> list[Version]:
         return [version for version in self.versions if version.label != _EMPTY]
 
+    def _stored(self) -> DataFrame:
+        paths = [version.folder.path for version in self._filled]
+        return read_folders(self.table.folder.spark, self.table.stored_schema, paths)
+
     def scan(self) -> DataFrame:
         """Every stored row, including those that a later row has replaced."""
-        return self.table.scan(self._filled)
+        return self._stored().drop(_CORRECTION)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """Keep the newest row per key. No key is hot here: it has at most one row per version."""
         if len(self._filled) < 2:
             return rows
-        by_key = f"PARTITION BY {', '.join(self.table.keys)} ORDER BY {POSITION} DESC NULLS LAST"
+        by_key = f"PARTITION BY {', '.join(self.table.keys)} ORDER BY {POSITION} DESC, {_CORRECTION} DESC"
         numbered = rows.selectExpr("*", f"row_number() OVER ({by_key}) AS _age")
         return numbered.where("_age = 1").drop("_age")
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"({self.table.is_live}) AND {_CORRECTION}.{IS_REMOVED} IS NOT TRUE").drop(_CORRECTION)
+
+    def _contested(self, stored: DataFrame) -> DataFrame | None:
+        """The keys that several versions hold, or else their neighbourhoods, if either can be broadcast.
+
+        Only key columns are read, and only the keys of neighbourhoods that versions share are shuffled.
+        """
+        files = stored.selectExpr("_near", "_metadata.file_path").distinct()
+        version = "xxhash64(regexp_extract(file_path, '^.*/', 0))"
+        spanning = files.groupBy("_near").agg(F.expr(f"min({version}) < max({version}) AS is_shared"))
+        shared = checkpointed(spanning.where("is_shared").select("_near"))
+        if not fit_in_broadcast(shared):
+            return None
+        counted = stored.join(F.broadcast(shared), "_near", "semi").groupBy(*self.table.keys).count()
+        keys = checkpointed(counted.where("count > 1").drop("count"))
+        return keys if fit_in_broadcast(keys) else shared
+
     def resolved(self) -> DataFrame:
-        """The newest row per key, live or not. The unchanged bulk of a large table is not shuffled."""
-        stored, keys = self.scan(), list(self.table.keys)
-        if len(self._filled) > 1 and is_large(stored):
-            *smaller, largest = sorted(self._filled, key=lambda version: version.folder.size())
-            changed = self.table.scan(smaller).select(keys)
-            if fit_in_broadcast(changed):
-                untouched = self.table.scan([largest]).join(F.broadcast(changed), keys, "anti")
-                contested = stored.join(F.broadcast(changed), keys, "semi")
-                return untouched.unionByName(self._newest(contested))
-        return self._newest(stored)
+        """The newest row per key, live or not. A large table is shuffled only where its versions overlap."""
+        stored = self._stored()
+        if len(self._filled) < 2 or not is_large(stored):
+            return self._newest(stored)
+        placed = stored.withColumn("_near", neighbourhood(stored, self.table.keys[0]))
+        contested = self._contested(placed)
+        if contested is None:
+            return self._newest(stored)
+        if contested.isEmpty():
+            return stored
+        plain, rivals = (placed.join(F.broadcast(contested), contested.columns, how) for how in ("anti", "semi"))
+        return plain.unionByName(self._newest(rivals)).select(stored.columns)
 
     def rows(self) -> DataFrame:
         """The current rows with their positions."""
-        return self.resolved().where(self.table.is_live)
+        return self._live(self.resolved())
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.rows().drop(POSITION)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows, with positions, for the given values of some or all key columns."""
-        return self._newest(matching(self.scan(), keys)).where(self.table.is_live)
+    def lookup(self, keys: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The current rows, with positions, for the given values of some or all key columns.
+
+        ``within`` narrows the scan. If it holds for a row, it must hold for that key's later rows too.
+        """
+        return self._live(self._newest(matching(self._stored().where(within), keys)))
 
 
 @dataclass(frozen=True)
@@ -84,22 +117,33 @@ class Upsert:
 
     @property
     def rows(self) -> DataFrame:
-        return self.after.table.scan(self.after.versions[-1:])
+        return Snapshot(self.after.table, self.after.versions[-1:]).scan()
 
 
 class KeyedTable:
     """A table with one row per key, in a folder of its own.
 
     Rows for which the SQL condition ``is_live`` is false are hidden, so writing one deletes a key.
+    Folded versions are sorted by ``sorted_by``, or else by key, so that lookups can skip most of them.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], is_live: str = "true"):
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        is_live: str = "true",
+        position_type: str = "bigint",
+        sorted_by: Sequence[str] = (),
+    ):
+        own = f"{POSITION} {position_type}, {_CORRECTION} struct<number bigint, {IS_REMOVED} boolean>"
         self.folder = folder
-        self.stored_schema = StructType([*columns, StructField(POSITION, LongType())])
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.stored_schema = StructType([*self.schema, *StructType.fromDDL(own)])
         self.keys = tuple(keys)
         self.is_live = is_live
         self.versions = VersionedFolder(folder)
+        self._sorted_by = tuple(sorted_by) or self.keys
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self, self.versions.current())
@@ -107,22 +151,21 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
-    def scan(self, versions: Sequence[Version]) -> DataFrame:
-        """All rows of the given versions."""
-        return read_folders(self.folder.spark, self.stored_schema, [version.folder.path for version in versions])
-
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They have no position, so any upsert beats them."""
-        self._start_afresh(without_position(rows), "base")
+        self._start_afresh(rows, "base")
 
     def clear(self) -> None:
         """Make the table empty. Its files still record the schema."""
-        self._start_afresh(self.scan([]), _EMPTY)
+        self._start_afresh(Snapshot(self, []).scan(), _EMPTY)
+
+    def has_positions(self) -> bool:
+        return any(version.label not in ("base", _EMPTY) for version in self.versions.current())
 
     def _start_afresh(self, rows: DataFrame, label: str) -> None:
         columns = (
             F.expr(f"CAST({f.name} AS {f.dataType.simpleString()})").alias(f.name, metadata=f.metadata)
-            for f in self.stored_schema
+            for f in self.schema
         )
         self.versions.replace(rows.select(*columns), label)
 
@@ -134,23 +177,42 @@ class KeyedTable:
         label = "upsert" if batch_id is None else f"batch{batch_id}"
         versions = self.versions.current()
         if batch_id is None or not versions or versions[-1].label != label:
-            if len(versions) >= MAX_VERSIONS:
-                versions = self._fold(versions, _fold_start([v.folder.size() for v in versions]))
+            versions = self._tidied(versions) if len(versions) >= MAX_VERSIONS else versions
             versions.append(self.versions.append(rows, label))
         return Upsert(Snapshot(self, versions))
 
+    def correct(self, rows: DataFrame) -> None:
+        """Like ``upsert``, but rows also beat those of the same position, even if these are loaded again.
+
+        A row whose ``IS_REMOVED`` is true deletes its key.
+        """
+        correction = f"struct({self.versions.current()[-1].last}L AS number, {IS_REMOVED}) AS {_CORRECTION}"
+        self.upsert(rows.selectExpr(*self.schema.names, POSITION, correction))
+
     def compact(self) -> None:
         """Rewrite the whole table as one version, which reads as a plain scan. A load may go on meanwhile."""
         versions = self.versions.current()
         if len(versions) > 1:
             self._fold(versions, 0)
 
+    def _tidied(self, versions: list[Version]) -> list[Version]:
+        """Fold the newest versions that are not yet sealed, once they are many or could seal a new one."""
+        newest_first = (version.folder.size() for version in reversed(versions))
+        sizes = []
+        for size in takewhile(lambda size: size < SEALED_BYTES, newest_first):
+            sizes.insert(0, size)
+            if sum(sizes) >= 2 * SEALED_BYTES:
+                return self._fold(versions, len(versions) - len(sizes))
+        if len(sizes) < MAX_VERSIONS:
+            return versions
+        return self._fold(versions, len(versions) - len(sizes) + _fold_start(sizes))
+
     def _fold(self, versions: list[Version], start: int) -> list[Version]:
-        """Merge the versions from index ``start`` on, sorted by key so lookups can skip files."""
+        """Merge the versions from index ``start`` on."""
         rows = Snapshot(self, versions[start:]).resolved()
         if start == 0:
             rows = rows.where(self.is_live)
-        return [*versions[:start], self.versions.merge(rows.sort(*self.keys), versions[start:])]
+        return [*versions[:start], self.versions.merge(rows.sort(*self._sorted_by), versions[start:])]
 
 
 def _fold_start(sizes: Sequence[int]) -> int:

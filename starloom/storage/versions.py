@@ -21,7 +21,11 @@ from starloom.storage.folder import Folder, OwnFolder
 # How long superseded versions stay in place for readers that started on them.
 RETENTION_SECONDS = 6 * 3600
 
+# Later appends lie in subfolders of this many, which need no listing once they are all superseded.
+SHELF_VERSIONS = 256
+
 _MARKER = "_SUCCESS"
+_SHELF_NAME = re.compile(r"from-(\d+)")
 _VERSION_NAME = re.compile(r"v(?P<first>\d+)-(?P<last>\d+)-(?P<label>\w+)-\w+")
 _BATCH_NAME = re.compile(r"batch-(\d+)")
 
@@ -52,6 +56,27 @@ class Version:
         return self.first <= other.first and other.last <= self.last and self.folder.path != other.folder.path
 
 
+def _versions_among(names: Sequence[str], folder: Folder) -> list[Version]:
+    matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+    return [Version(int(m["first"]), int(m["last"]), m["label"], folder / m[0]) for m in matches]
+
+
+def _current(versions: Sequence[Version]) -> list[Version]:
+    found: list[Version] = []
+    for version in sorted(versions, key=lambda version: (-version.last, version.first)):
+        if (not found or version.first < found[-1].first) and (version.folder / _MARKER).exists():
+            found.append(version)
+    return found[::-1]
+
+
+def _first_uncovered(number: int, oldest_first: Sequence[Version]) -> int:
+    """The first write from ``number`` on that none of these versions stands for."""
+    for version in oldest_first:
+        if version.first <= number <= version.last:
+            number = version.last + 1
+    return number
+
+
 class VersionedFolder:
     """A sequence of numbered writes, in which one version may supersede a run of earlier ones."""
 
@@ -61,22 +86,25 @@ class VersionedFolder:
         self._written: list[Version] = []
         self._expiring: list[tuple[float, OwnFolder]] = []
 
-    def _listed(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        return [Version(int(m["first"]), int(m["last"]), m["label"], self.folder / m[0]) for m in matches]
+    def _listed(self, with_superseded: bool = False) -> list[Version]:
+        """All versions, complete or not, but by default none from shelves that merges wholly supersede."""
+        names = self.folder.names()
+        versions = _versions_among(names, self.folder)
+        shelves = [match for match in map(_SHELF_NAME.fullmatch, names) if match]
+        merges = _current(versions) if shelves and not with_superseded else []
+        for shelf in shelves:
+            if _first_uncovered(int(shelf[1]), merges) < int(shelf[1]) + SHELF_VERSIONS:
+                versions += _versions_among((self.folder / shelf[0]).names(), self.folder / shelf[0])
+        return versions
 
     def current(self) -> list[Version]:
         """The complete versions that nothing supersedes, oldest first."""
-        found: list[Version] = []
-        for version in sorted(self._listed(), key=lambda version: (-version.last, version.first)):
-            if (not found or version.first < found[-1].first) and (version.folder / _MARKER).exists():
-                found.append(version)
-        return found[::-1]
+        return _current(self._listed())
 
     def unused(self) -> list[Folder]:
         """The superseded subfolders, which an operator may clear away once no reader needs them."""
         current = self.current()
-        return [version.folder for version in self._listed() if any(c.covers(version) for c in current)]
+        return [v.folder for v in self._listed(with_superseded=True) if any(c.covers(v) for c in current)]
 
     def append(self, rows: DataFrame, label: str) -> Version:
         """Write the next version. Fails, instead of losing rows, if another writer got in between."""
@@ -99,7 +127,9 @@ class VersionedFolder:
         return max((version.last for version in self._listed()), default=0) + 1
 
     def _add(self, rows: DataFrame, first: int, last: int, label: str, partition_by: Sequence[str] = ()) -> Version:
-        target = OwnFolder(self.folder, f"v{first:09d}-{last:09d}-{label}-{uuid.uuid4().hex[:8]}")
+        shelf = last - last % SHELF_VERSIONS if first == last else 0
+        parent = self.folder / f"from-{shelf:09d}" if shelf else self.folder
+        target = OwnFolder(parent, f"v{first:09d}-{last:09d}-{label}-{uuid.uuid4().hex[:8]}")
         _write(rows, target, partition_by)
         version = Version(first, last, label, target)
         self._retire_behind(version)

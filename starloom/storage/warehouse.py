@@ -6,11 +6,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Generic, TypeVar
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.operators.typed import POSITION
 from starloom.plans.model import Table
 from starloom.plans.sales import STAR
 from starloom.runtime import run_together
@@ -28,14 +28,25 @@ class Warehouse(ABC, Generic[Receipt]):
     """Six keyed tables that accept last-write-wins upserts."""
 
     spark: SparkSession
+    # Whether upserts must come in arrival order, because the tables do not record positions.
+    needs_order = False
+    position_type = "bigint"
 
     @abstractmethod
     def create(self) -> None:
         """Create the tables that are absent, and leave the others as they are."""
 
     @abstractmethod
-    def reset(self) -> None:
-        """Drop the six tables if present and create them empty. Stop running loads first."""
+    def reset(self, cascade: bool = False) -> None:
+        """Drop the six tables if present and create them empty. Stop running loads first.
+
+        Views that depend on the tables stop a database from doing so, unless ``cascade`` drops them too.
+        """
+
+    def expect_positions(self, data_type: str) -> None:
+        """Get ready for upserts whose positions have this type, or refuse it."""
+        if data_type != "bigint":
+            raise ValueError(f"this warehouse orders rows by one whole number, not by {data_type}")
 
     @abstractmethod
     def restore(self, contents: Mapping[str, DataFrame]) -> None:
@@ -63,6 +74,11 @@ class Warehouse(ABC, Generic[Receipt]):
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""
 
+    def count_rows(self) -> dict[str, int]:
+        """The number of rows in each table."""
+        star = self.read_star()
+        return dict(zip(star, run_together(self.spark, [rows.count for rows in star.values()])))
+
     def read_star(self) -> dict[str, DataFrame]:
         """All six tables by name. Facts are written last and opened first, so none is ahead."""
         opened = {table.name: self.read(table) for table in reversed(STAR)}
@@ -83,17 +99,39 @@ class ParquetWarehouse(Warehouse[Upsert]):
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
-        self.tables = {t.name: KeyedTable(folder / t.name, _annotated(t), t.keys) for t in STAR}
+        self._folder = folder
         self._generation = Token(folder / "_generation")
+        self._position_types = folder / "_position_type"
+        self._open_tables()
+
+    def _open_tables(self) -> None:
+        declared = self._position_types.names()
+        self.position_type = unquote(declared[-1].partition("-")[2]) if declared else "bigint"
+        self.tables = {
+            t.name: KeyedTable(self._folder / t.name, _annotated(t), t.keys, position_type=self.position_type)
+            for t in STAR
+        }
+
+    def expect_positions(self, data_type: str) -> None:
+        """Any type with an order will do. It is kept as a name in the folder, where readers find it."""
+        if data_type != self.position_type:
+            if any(table.has_positions() for table in self.tables.values()):
+                raise ValueError(f"the rows are ordered by {self.position_type}, not by {data_type}; rebase them first")
+            (self._position_types / f"{len(self._position_types.names()):06d}-{quote(data_type)}").make()
+            self._open_tables()
 
     def create(self) -> None:
         absent = [table for table in STAR if not self.tables[table.name].versions.current()]
         if absent:
             self._recreate(absent)
 
-    def reset(self) -> None:
+    def reset(self, cascade: bool = False) -> None:
         self._recreate(STAR)
 
+    def unused_folders(self) -> list[Folder]:
+        """What resets and compactions have superseded. It may be cleared away once no reader needs it."""
+        return [folder for table in self.tables.values() for folder in table.versions.unused()]
+
     def _recreate(self, tables: Sequence[Table]) -> None:
         # The generation changes first: after a crash in between, a load rereads too much, not too little.
         self._generation.renew()
@@ -125,4 +163,4 @@ class ParquetWarehouse(Warehouse[Upsert]):
     def stored_schema(self, table: Table) -> StructType:
         """The columns, keys and limits of a table as its files record them."""
         oldest = self._snapshot(table).versions[0]
-        return self.spark.read.parquet(oldest.folder.path).drop(POSITION).schema
+        return self.spark.read.parquet(oldest.folder.path).select(table.column_names).schema

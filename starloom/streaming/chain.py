@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from starloom.ingest.publisher import publish_folder
-from starloom.reports.star import row_counts
 from starloom.sources.csv_folder import FILE_PATTERN
 from starloom.sources.topics import Topic
 from starloom.storage.folder import Folder
@@ -25,6 +24,6 @@ def publish_and_load(
     warehouse.create()
     publish_folder(folder, topic, pattern)
     StarLoad(warehouse, state).catch_up(topic.stream(any_order=True))
-    counts = dict(row_counts(warehouse.read_star()).collect())
+    counts = warehouse.count_rows()
     log.info("the star now holds %s", counts)
     return counts

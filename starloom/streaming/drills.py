@@ -67,21 +67,34 @@ def _reading(number: int, star: Mapping[str, DataFrame]) -> DataFrame:
     return checkpointed(counts.selectExpr(f"{number} AS reading_no", "*"))
 
 
-def read_while_loading(load: StarLoad, replay: Replay) -> DataFrame:
+class _WarehouseWithReader(ParquetWarehouse):
+    """Lets a reader open the star at the worst moment: between a batch's dimensions and its facts."""
+
+    opened: Mapping[str, DataFrame] | None = None
+
+    def upsert(self, table: Table, rows: DataFrame) -> Upsert:
+        if table is FACT_SALES and self.tables[table.name].has_positions():
+            self.opened = self.read_star()
+        return super().upsert(table, rows)
+
+
+def read_while_loading(replay: Replay, tables: Folder, state: Folder) -> DataFrame:
     """Count the six tables and the sales join, time after time, while one load keeps running.
 
-    Each reading opens the tables after a flush and is computed while the load writes the next
-    delivery, which must not show in it. The last reading is of the finished load.
+    From the second batch on, a reading opens the tables half way through the batch. It is computed
+    while the load writes on, which must not show in it. The last reading is of the finished load.
     """
-    query = load.start(replay.stream)
+    warehouse = _WarehouseWithReader(tables)
+    query = StarLoad(warehouse, state).start(replay.stream)
     try:
         readings, opened = [], None
         for _ in replay.deliveries():
             if opened:
                 readings.append(_reading(len(readings) + 1, opened))
             wait_until_stored(query)
-            opened = load.warehouse.read_star()
-        readings.append(_reading(len(readings) + 1, opened or load.warehouse.read_star()))
+            opened = warehouse.opened
+        for star in filter(None, (opened, warehouse.read_star())):
+            readings.append(_reading(len(readings) + 1, star))
         return union_all(readings)
     finally:
         query.stop()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.sources.replay import Replay
-from starloom.storage.folder import Folder, Token
+from starloom.storage.folder import Folder, OwnFolder, Token
 
 FLUSH_SECONDS = 2.0
 
@@ -32,9 +33,12 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether batches must come in offset order. Such a job checks each with ``require_order``.
+    needs_order = False
 
     def __init__(self, state: Folder):
         self._state = state
+        self._own_marks: list[OwnFolder] = []
 
     @property
     def state(self) -> Folder:
@@ -48,6 +52,21 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
 
+    def require_order(self, batch: DataFrame, offset: str, batch_id: int) -> None:
+        """Fail if a batch reaches back to an earlier one. Each batch's last offset is kept as a name."""
+        first, last = batch.agg(F.min(offset), F.max(offset)).first()
+        if first is None:
+            return
+        marks = self.state / "reached"
+        reached = dict(map(int, name.split("_")) for name in marks.names())
+        earlier = [end for number, end in reached.items() if number < batch_id]
+        if earlier and first <= max(earlier):
+            raise RuntimeError(f"messages are out of order: offset {first} came after {max(earlier)}")
+        if batch_id not in reached:
+            self._own_marks.append(OwnFolder(marks, f"{batch_id}_{last}").make())
+            if len(self._own_marks) > 1:
+                self._own_marks.pop(0).remove()
+
     def delivery_id(self, batch_id: int) -> str:
         """A name for a batch that is the same when it is repeated, and unique among all jobs."""
         return f"{Token(self.state / 'identity').current()}-{batch_id:010d}"

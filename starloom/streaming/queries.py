@@ -11,6 +11,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.ingest.publisher import publish_folder
+from starloom.loading.corrections import repair
 from starloom.operators.typed import POSITION, type_feed
 from starloom.plans.sales import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES
 from starloom.reports.star import rows_as_text, sales_detail
@@ -20,7 +21,7 @@ from starloom.sources.csv_folder import NoMatchingFiles
 from starloom.sources.datasets import read_star, read_table, read_tables
 from starloom.sources.replay import replay_feed, replay_topic
 from starloom.sources.topics import DEFAULT_TOPIC, FolderTopic
-from starloom.storage.database import embedded_warehouse
+from starloom.storage.database import ExistingTables, embedded_warehouse
 from starloom.storage.warehouse import ParquetWarehouse
 from starloom.streaming import drills, relays, views
 from starloom.streaming.chain import publish_and_load
@@ -48,6 +49,15 @@ def stream_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_aside.selectExpr(f"{POSITION} AS msg_offset", "field_name", "raw_value", "reason", "table_name")
 
 
+def quarantine_repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic, repair what the quarantine holds, and list the rows that this adds or changes."""
+    work = work_folder(spark, "repair")
+    warehouse = ParquetWarehouse(work / "star")
+    load = StarLoad(warehouse, work / "load")
+    load.consume(replay_topic(spark, data_dir))
+    return repair(read_table(spark, data_dir, "topic_messages"), warehouse, load.quarantine)
+
+
 def stream_star_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a copy of the stored star current across clean stops and a crash; list its rows."""
     work = work_folder(spark, "star-restart")
@@ -78,6 +88,18 @@ def stream_database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpointed(rows_as_text(warehouse.read_star()))
 
 
+def stream_existing_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic in order into filled database tables, changing no definition; list their rows.
+
+    The database is embedded in this process, so this job needs a local session.
+    """
+    with embedded_warehouse(spark) as embedded:
+        warehouse = ExistingTables(spark, embedded.database)
+        warehouse.restore(read_star(spark, data_dir))
+        StarLoad(warehouse, work_folder(spark, "existing-tables")).consume(replay_topic(spark, data_dir))
+        return checkpointed(rows_as_text(warehouse.read_star()))
+
+
 def stream_strict_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic strictly, and say at which value the load stopped and what it had stored."""
     work = work_folder(spark, "strict-load")
@@ -89,8 +111,7 @@ def stream_strict_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_star_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the six tables and of the sales join, taken while the load keeps writing."""
     work = work_folder(spark, "live-reads")
-    load = StarLoad(ParquetWarehouse(work / "star"), work / "load")
-    return drills.read_while_loading(load, replay_topic(spark, data_dir))
+    return drills.read_while_loading(replay_topic(spark, data_dir), work / "star", work / "load")
 
 
 def csv_to_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Shopping sessions that stay right however late a record comes.
 
 Spark's session windows need a watermark, which drops late records, or else emit every session
-again in every batch. Here a batch merges its records into the stored sessions of its customers.
+again in every batch. Here a batch merges its records into those stored sessions of its customers
+that touch the same days.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.lookup import KeySpread
 from starloom.operators.typed import POSITION, type_feed
 from starloom.plans.sales import fields
 from starloom.storage.folder import Folder
@@ -24,9 +26,10 @@ class CustomerSessions(ViewJob):
     keys = ("customer_id", "session_start")
     schema = (
         "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "records bigint, first_arrival_no bigint"
+        "records bigint, first_arrival_no bigint, first_day date, last_day date"
     )
     is_live = "records > 0"
+    sorted_by = ("first_day", "customer_id")
     source_fields = fields("sale_customer_id")
 
     def __init__(self, state: Folder, gap_minutes: int = GAP_MINUTES):
@@ -35,6 +38,7 @@ class CustomerSessions(ViewJob):
         self._seen = KeyedTable(
             state / "seen", "arrival_no bigint, customer_id bigint, sent_at timestamp_ntz", ["arrival_no"]
         )
+        self.tables.append(self._seen)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         typed = type_feed(source, self.source_fields, keep=("arrival_no", "sent_at"))
@@ -87,5 +91,14 @@ class CustomerSessions(ViewJob):
         seen = self._seen.upsert(batch.distinct(), batch_id)
         repeats = seen.before.lookup(seen.rows.select("arrival_no"))
         spans = self._spans(seen.rows.join(repeats, "arrival_no", "anti"))
-        stored = self._view.snapshot().lookup(seen.rows.select("customer_id").distinct())
-        self._update(self._merged(spans, stored), batch_id)
+        merged = self._merged(spans, self._sessions_near(seen.rows))
+        self._update(merged.selectExpr("*", "date(session_start) AS first_day", "date(session_end) AS last_day"), batch_id)
+
+    def _sessions_near(self, records: DataFrame) -> DataFrame:
+        """The stored sessions that these records could extend. A session's days only ever grow."""
+        reach = f"explode(sequence(date(sent_at - {self._gap}), date(sent_at + {self._gap}))) AS day"
+        is_near = KeySpread.of(records.selectExpr(reach)).overlaps("first_day", "last_day")
+        return self._view.snapshot().lookup(records.select("customer_id"), is_near)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("first_day", "last_day")

@@ -36,7 +36,8 @@ def test_from_files_to_sql_and_back_to_empty_tables(spark, folder, capsys):
     assert_same_rows(stored_sales(), [(1, 5), (2, 6)])
     assert len(printed("export", *warehouse, f"{folder.path}/export").splitlines()) == 6
 
-    printed("reset", *warehouse)
+    assert "change_type" in printed("repair", *load)
+    assert "-merged-" in printed("reset", *warehouse)
     assert stored_sales().isEmpty()
     with pytest.raises(StreamingQueryException, match="customer_age is malformed at offset 1"):
         printed("load", *load, "--strict")

@@ -10,6 +10,17 @@ from tests.support import assert_matches_sql, plans_for_large_data
 
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if has_statement(name)]
+# These always run on the dirty rows too; the others do so among the exhaustive tests.
+CORE_JOBS = (
+    "publish_csv_to_topic",
+    "decode_messages",
+    "typed_records",
+    "stream_star_load",
+    "upsert_dim_store",
+    "upsert_fact_sales",
+    "star_counts",
+    "sales_detail",
+)
 
 
 class JobsAgainstSql:
@@ -40,7 +51,6 @@ class TestOnTheSampleTables(JobsAgainstSql):
         return str(data_root / "sf0.01")
 
 
-@pytest.mark.exhaustive
 class TestOnDirtyRowsWithThePlansForLargeData(JobsAgainstSql):
     @pytest.fixture(scope="class")
     @classmethod
@@ -48,6 +58,12 @@ class TestOnDirtyRowsWithThePlansForLargeData(JobsAgainstSql):
         with plans_for_large_data(spark):
             yield dirty_dir
 
+    @pytest.mark.parametrize(
+        "name", [pytest.param(name, marks=() if name in CORE_JOBS else pytest.mark.exhaustive) for name in EXACT_JOBS]
+    )
+    def test_job(self, comparisons, name):
+        comparisons[name].result()
+
 
 @pytest.mark.exhaustive
 class TestOnEmptyTables(JobsAgainstSql):

@@ -1,7 +1,9 @@
 """What the batch jobs leave behind, and what happens when they run again."""
 
 from datetime import date
+from pathlib import Path
 
+from starloom.loading import queries
 from starloom.loading.backfill import backfill
 from starloom.loading.exports import export_keyed_by_store, export_wide_sales
 from starloom.loading.fan_out import load_records, open_quarantine
@@ -13,7 +15,7 @@ from starloom.sources.datasets import FEED_SCHEMA, read_table
 from starloom.storage.folder import Folder
 from starloom.storage.versions import exported_path, read_export
 from starloom.storage.warehouse import ParquetWarehouse
-from tests.support import assert_same_rows, feed_rows, frame, message_rows
+from tests.support import assert_same_rows, feed_rows, frame, message_rows, write_data_dir
 
 
 def _star(spark, **rows):
@@ -36,6 +38,14 @@ def test_a_second_backfill_changes_nothing(spark, folder):
     assert_same_rows(quarantine.read(0).select("load_position", "reason"), [(4, "overlong"), (5, "malformed")])
 
 
+def test_an_upsert_quarantines_a_fault_once_however_many_copies_its_record_has(spark, folder, monkeypatch):
+    monkeypatch.setattr(queries, "open_quarantine", lambda _: open_quarantine(folder))
+    records = feed_rows([{"sale_customer_id": "1", "customer_age": "n/a"}] * 2) * 3
+    queries.upsert_dim_customer(spark, write_data_dir(Path(folder.path, "data"), raw_records=records))
+    written = spark.read.parquet(f"{folder.path}/quarantine", recursiveFileLookup=True)
+    assert_same_rows(written.select("load_position", "raw_value"), [(1, "n/a"), (2, "n/a")])
+
+
 def test_placeholders_are_added_once_and_give_way_to_real_members(spark, folder):
     facts = [{"sale_id": no, "customer_id": key, "store_name": "A"} for no, key in enumerate([1, 2, 2, None])]
     warehouse = ParquetWarehouse(folder)

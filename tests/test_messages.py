@@ -48,6 +48,13 @@ def test_only_objects_are_decoded(messages):
     assert_same_rows(decode(messages, ["id"]), enumerate(OBJECTS.values(), start=1))
 
 
+def test_deep_nesting_and_long_numbers_are_well_formed(spark):
+    payloads = [f'{{"other": {"[" * 1200}{"]" * 1200}, "id": "deep"}}', f'{{"id": {"7" * 1200}}}']
+    messages = frame(spark, "topic_messages", message_rows(payloads))
+    assert_same_rows(decode(messages, ["id"]), [(1, "deep"), (2, "7" * 1200)])
+    assert dead_letters(messages).isEmpty()
+
+
 def test_every_other_message_is_a_dead_letter(messages):
     expected = [(payload, reason) for reason, payloads in SKIPPED.items() for payload in payloads]
     assert_same_rows(dead_letters(messages).select("payload", "reason"), expected)
@@ -99,9 +106,38 @@ def test_order_survives_kafka_partitions(spark):
 def test_records_of_other_producers_are_ordered_by_the_offset_of_a_single_partition(spark):
     repeated = [{"key": "hop", "value": b"a"}, {"key": "hop", "value": b"b"}]
     records = frame(spark, KAFKA_RECORD, [(b"{}", 0, 5, NOON, None), (b"{}", 0, 6, NOON, repeated)])
-    assert dict(from_kafka_records(records).select("msg_offset", "headers").collect()) == {5: {}, 6: {"hop": "a"}}
+    messages = from_kafka_records(records, by_offset=True)
+    assert dict(messages.select("msg_offset", "headers").collect()) == {5: {}, 6: {"hop": "a"}}
     with pytest.raises(Exception, match="one partition"):
-        from_kafka_records(frame(spark, KAFKA_RECORD, [(b"{}", 1, 5, NOON, None)])).collect()
+        from_kafka_records(frame(spark, KAFKA_RECORD, [(b"{}", 1, 5, NOON, None)]), by_offset=True).collect()
+
+
+def test_a_later_message_without_a_position_wins_or_is_refused(spark):
+    position = [{"key": "position", "value": b"1800000000000000000"}]
+    records = frame(spark, KAFKA_RECORD, [(b"old", 0, 0, NOON, position), (b"new", 0, 1, NOON, None)])
+    assert max(from_kafka_records(records, by_offset=True).collect()).payload == "new"
+    with pytest.raises(Exception, match="no position header"):
+        from_kafka_records(records).collect()
+
+
+def test_publishers_go_on_from_the_booked_positions_even_after_a_failed_run(spark, folder):
+    class Unreachable(KafkaTopic):
+        def read(self):
+            return frame(spark, "topic_messages", message_rows("ab"))
+
+        def _send(self, records):
+            raise ConnectionError("made-up outage")
+
+    topic = Unreachable(spark, "broker.example:9092", ledger=folder)
+    assert topic.last_offset() == 2
+    with pytest.raises(ConnectionError):
+        topic.append(spark.range(3, 11).selectExpr("id AS msg_offset", "'{}' AS payload"))
+    assert KafkaTopic(spark, "broker.example:9092", ledger=folder).last_offset() == 10
+
+
+def test_kafka_refuses_a_job_that_needs_order_unless_it_is_read_by_offset(spark):
+    with pytest.raises(ValueError, match="in order"):
+        KafkaTopic(spark, "broker.example:9092").stream()
 
 
 def test_kafka_is_written_durably_and_read_from_the_earliest_message(spark):

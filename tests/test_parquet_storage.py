@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from starloom.storage import keyed_table
+from starloom.storage import keyed_table, versions
 from starloom.storage.keyed_table import KeyedTable
 from starloom.storage.versions import BatchLog, VersionedFolder, export, exported_path
 from tests.support import assert_same_rows, executed_plan, frame
@@ -43,6 +43,29 @@ def test_upserts_in_any_order_equal_a_dictionary_and_versions_stay_few(spark, fo
     assert "Exchange" not in executed_plan(table.read())
 
 
+def test_a_batch_never_rewrites_a_sealed_version(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_VERSIONS", 2)
+    table = _table(folder)
+    batches = [_offers(spark, *((key, "a", 1) for key in range(first, first + 500))) for first in range(0, 4_000, 500)]
+    sealed_bytes = 1.2 * table.upsert(batches[0]).after.versions[0].folder.size()
+    monkeypatch.setattr(keyed_table, "SEALED_BYTES", sealed_bytes)
+    for batch in batches[1:]:
+        table.upsert(batch)
+    assert 0 < max(unused.size() for unused in table.versions.unused()) < sealed_bytes
+    assert table.read().count() == 4_000
+
+
+def test_superseded_appends_are_not_listed_again(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "SHELF_VERSIONS", 3)
+    rows, writer = spark.range(1).coalesce(1), VersionedFolder(folder)
+    appended = [writer.append(rows, "own") for _ in range(10)]
+    writer.merge(rows, appended[:4])
+    writer.merge(rows, appended[4:9])
+    assert [(version.first, version.last) for version in VersionedFolder(folder).current()] == [(1, 4), (5, 9), (10, 10)]
+    assert sorted(version.last for version in writer._listed() if version.label == "own") == [1, 2, 9, 10]
+    assert len(writer.unused()) == 9
+
+
 def test_a_snapshot_is_unaffected_by_later_writes(spark, folder):
     table = _table(folder)
     earlier = table.upsert(_offers(spark, (1, "old", 1))).after

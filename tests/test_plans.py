@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starloom.catalog import jobs
+from starloom.loading import upkeep
 from starloom.operators import lookup
 from starloom.operators.offers import feed_offers, winners
 from starloom.operators.rows import balanced_join
@@ -12,7 +13,7 @@ from starloom.operators.typed import type_messages
 from starloom.plans.sales import DIM_SELLER
 from starloom.sources.datasets import read_table
 from starloom.storage.keyed_table import KeyedTable
-from tests.support import assert_same_rows, executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, frame, settings
 
 
 @pytest.fixture
@@ -67,8 +68,8 @@ def lightly_changed_table(spark, folder):
     return table.upsert(spark.range(98, 102).selectExpr("id", "'new' AS value", "id AS load_position")).after
 
 
-@pytest.mark.parametrize("broadcast_bytes, shuffles_all", [(1000, False), (100, True)])
-def test_changed_keys_are_broadcast_only_while_they_are_few(
+@pytest.mark.parametrize("broadcast_bytes, shuffles_all", [(1000, False), (50, False), (10, True)])
+def test_contested_keys_or_their_neighbourhoods_are_broadcast_only_while_they_are_few(
     lightly_changed_table, as_if_large, monkeypatch, broadcast_bytes, shuffles_all
 ):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -77,6 +78,35 @@ def test_changed_keys_are_broadcast_only_while_they_are_few(
     assert_same_rows(rows, [(key, "old" if key < 98 else "new") for key in range(102)])
 
 
+def test_versions_without_common_keys_are_read_without_a_shuffle(spark, folder, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 100)
+    table = KeyedTable(folder, "id bigint, value string", ["id"])
+    for first in range(0, 60_000, 20_000):
+        table.upsert(spark.range(first, first + 20_000).selectExpr("id", "'new' AS value", "id AS load_position"))
+    rows = table.read()
+    assert not re.search("Exchange|Sort", executed_plan(rows))
+    assert rows.count() == 60_000
+
+
+def test_key_ranges_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_RANGES", 3)
+    keys = frame(spark, "id bigint", zip([-(2**63), 5, 7, 3_000, 9_000, None, 10**9, 10**9 + 5_000]))
+    assert lookup.KeySpread.of(keys).ranges == [(-(2**63), -(2**63)), (5, 9_000), (10**9, 10**9 + 5_000)]
+
+
+def test_the_typed_view_reads_only_what_is_selected(spark, data_dir):
+    plan = executed_plan(jobs()["typed_records"](spark, data_dir).select("sale_id"))
+    assert _columns_read(plan) == {"arrival_no", "global_sale_id"}
+
+
+def test_a_feed_is_filtered_before_its_copies_are_removed(spark, data_dir, folder, as_if_large, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(upkeep, "export", lambda rows, _: plans.append(executed_plan(rows)))
+    upkeep.compact_feed(read_table(spark, data_dir, "raw_records"), folder)
+    assert plans[0].rindex("first(") < plans[0].index("LeftSemi")
+
+
 def test_a_lookup_pushes_its_key_range_into_the_scan(spark, lightly_changed_table, as_if_large):
     found = lightly_changed_table.lookup(spark.range(97, 99))
     assert "GreaterThanOrEqual(id,97), LessThanOrEqual(id,98)" in executed_plan(found)

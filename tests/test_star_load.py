@@ -1,20 +1,23 @@
 import json
-from datetime import date
+from datetime import date, datetime, timezone
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.loading.upkeep import describe
-from starloom.plans.sales import DIM_CUSTOMER, FACT_SALES
+from starloom.operators.typed import type_partitioned
+from starloom.plans.sales import DIM_CUSTOMER, FACT_SALES, STAR
 from starloom.reports.star import row_counts, sales_detail
 from starloom.sources.replay import Replay
-from starloom.sources.topics import FolderTopic
+from starloom.sources.topics import FolderTopic, partitioned_records
 from starloom.sql_library import statement
-from starloom.storage.database import embedded_warehouse
+from starloom.storage.database import ExistingTables, embedded_warehouse
+from starloom.storage.dialects import Derby
 from starloom.storage.warehouse import ParquetWarehouse
 from starloom.streaming import star_load
-from starloom.streaming.drills import load_through_crash
+from starloom.streaming.drills import load_through_crash, read_while_loading
 from starloom.streaming.job import wait_until_stored
 from starloom.streaming.queries import live_star_reads
 from starloom.streaming.star_load import StarLoad, StrictStarLoad
@@ -134,6 +137,62 @@ def test_a_strict_load_stops_at_the_same_message_every_time(folder):
         assert_same_rows(load.warehouse.read(DIM_CUSTOMER).select("customer_id"), [(7,)])
 
 
+def test_a_strict_load_refuses_a_batch_that_reaches_back(spark, folder):
+    replay = Replay(_messages(spark, [_sale("1"), _sale("x"), _sale("3")]), "int(msg_offset < 3)")
+    load = StrictStarLoad(ParquetWarehouse(folder / "star"), folder / "load")
+    with pytest.raises(StreamingQueryException, match="out of order: offset 1 came after 3"):
+        load.consume(replay)
+    assert load.stopped_by is None
+
+
+def test_several_partitions_load_in_the_order_that_the_caller_gives(spark, folder):
+    sent = [(0, 0, 9, "late by the clock"), (1, 0, 9, "tied, higher partition"), (1, 1, 5, "later offset"), (2, 7, 1, "y" * 101)]
+    records = [
+        (json.dumps(_sale("1", "7", name)).encode(), partition, offset, datetime(2024, 1, day, tzinfo=timezone.utc))
+        for partition, offset, day, name in sent
+    ]
+    messages = partitioned_records(frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", records))
+    load = StarLoad(ParquetWarehouse(folder / "star"), folder / "load", partial(type_partitioned, order=["stamped_at"]))
+    load.consume(Replay(messages, "int(partition_no <> 1)"))
+
+    reopened = ParquetWarehouse(folder / "star")
+    assert_same_rows(reopened.read(DIM_CUSTOMER).select("first_name"), [("tied, higher partition",)])
+    assert_same_rows(load.quarantine.read().select("load_position.partition_no", "load_position.partition_offset"), [(2, 7)])
+    by_offset, topic = StarLoad(reopened, folder / "other"), _topic(folder, [_sale("2", "7", "Bo")])
+    with pytest.raises(ValueError, match="rebase"):
+        by_offset.catch_up(topic.stream())
+    reopened.forget_positions()
+    by_offset.catch_up(topic.stream())
+    assert_same_rows(reopened.read(DIM_CUSTOMER).select("first_name"), [("Bo",)])
+
+
+def test_existing_tables_are_loaded_in_order_without_any_definition_changing(spark, folder, monkeypatch):
+    with embedded_warehouse(spark) as embedded:
+        warehouse, sent = ExistingTables(spark, embedded.database), []
+        warehouse.execute(*map(Derby(with_positions=False).create_table, STAR))
+        with pytest.raises(FileNotFoundError, match="starloom_stage_dim_customer"):
+            warehouse.create()
+        warehouse.create_staging()
+        warehouse.execute("""INSERT INTO dim_customer ("customer_id", "first_name") VALUES (7, 'Old'), (8, 'Kept')""")
+        monkeypatch.setattr(warehouse, "execute", lambda *sql: sent.extend(sql) or embedded.execute(*sql))
+
+        replay = Replay(_messages(spark, [_sale("1", "7", name) for name in ("Ann", "Bo", "Cy")]), "(msg_offset + 1) % 3")
+        with pytest.raises(StreamingQueryException, match="out of order"):
+            StarLoad(warehouse, folder).consume(replay)
+        assert_same_rows(warehouse.read(DIM_CUSTOMER).select("first_name"), [("Cy",), ("Kept",)])
+        assert {sql.split()[0] for sql in sent if not sql.startswith("DELETE FROM starloom_stage_")} == {"MERGE"}
+
+
+def test_a_reading_between_two_table_writes_has_no_fact_ahead_of_its_dimensions(spark, folder):
+    sales = [_sale(no, no, sale_product_id=no) for no in "12"]
+    readings = read_while_loading(Replay(_messages(spark, sales), "msg_offset"), folder / "star", folder / "load")
+    counts = {(row.reading_no, row.table_name): row.row_count for row in readings.collect()}
+    assert [[counts[no, name] for name in ("dim_customer", "fact_sales", "sales_detail")] for no in (1, 2)] == [
+        [2, 1, 1],
+        [2, 2, 2],
+    ]
+
+
 def test_a_running_load_pauses_only_after_a_small_batch(spark, folder, monkeypatch):
     pauses = []
     monkeypatch.setattr(star_load, "time", SimpleNamespace(monotonic=lambda: 0.0, sleep=pauses.append))

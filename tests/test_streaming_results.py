@@ -9,6 +9,7 @@ from starloom.sources.datasets import read_table
 from starloom.sources.replay import Replay, replay_topic
 from starloom.sources.topics import FolderTopic
 from starloom.storage import keyed_table, versions
+from starloom.streaming.job import StreamJob
 from starloom.streaming.relays import PriceChanges, ResendFilter, TypedRecordLog
 from starloom.streaming.sessions import CustomerSessions
 from starloom.streaming.views import SalesDetailView, StoreDailyRevenue, TopicHealth
@@ -74,14 +75,21 @@ def test_a_crash_after_every_write_and_merge_changes_nothing(spark, folder, dirt
     assert_matches_sql(job(folder).read(), name, dirty_dir)
 
 
-@pytest.mark.parametrize("any_order, batches", [(False, 1), (True, 3)])
-def test_a_delivery_is_cut_only_for_consumers_that_accept_any_order(spark, folder, any_order, batches):
-    topic = FolderTopic(folder / "topic", max_batch_bytes=1)
-    topic.append(spark.range(3, numPartitions=3).selectExpr("id AS msg_offset", "'{}' AS payload"))
-    job = TypedRecordLog(folder / "job")
-    job.catch_up(topic.stream(any_order))
-    assert len((job.state / "output").names()) == batches
-    assert job.read().count() == 3
+def test_a_backlog_is_cut_into_small_batches_that_are_in_order(spark, folder, as_if_large):
+    topic, batches = FolderTopic(folder / "topic", max_batch_bytes=8_000), []
+    for first in range(0, 600, 100):
+        scattered = spark.range(first, first + 100).repartition(4)
+        topic.append(scattered.selectExpr("id AS msg_offset", "'{}' AS payload"))
+
+    class Watcher(StreamJob):
+        def write_batch(self, batch, batch_id):
+            self.require_order(batch, "msg_offset", batch_id)
+            batches.append(sorted(row.msg_offset for row in batch.collect()))
+
+    Watcher(folder / "job").catch_up(topic.stream())
+    assert sum(batches, []) == list(range(600))
+    assert max(map(len, batches)) < 100
+    assert len((folder / "job/reached").names()) == 1
 
 
 def test_price_changes_survive_crashes(spark, folder, dirty_dir, crash_after_second_write):
@@ -96,6 +104,14 @@ def test_price_changes_refuse_batches_out_of_order(spark, folder):
         PriceChanges(folder).consume(Replay(frame(spark, "topic_messages", prices), "2 - msg_offset"))
 
 
+def test_the_resend_filter_refuses_a_batch_that_reaches_back(spark, folder):
+    target = FolderTopic(folder / "target")
+    replay = Replay(frame(spark, "topic_messages", message_rows("aa")), "2 - msg_offset")
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        ResendFilter(folder / "state", target).consume(replay)
+    assert target.read().count() == 1
+
+
 def test_resends_stay_dropped_after_a_crash(spark, folder, dirty_dir):
     deliveries = []
 
