@@ -14,8 +14,9 @@ from starloom.llm.corpus import read_corpus_table, read_documents, read_trusted_
 from starloom.llm.decontamination import benchmark_passages, find_contamination
 from starloom.llm.frames import SPACED_WORD
 from starloom.llm.near_duplicates import drop_near_duplicates
+from starloom.llm.packing import pack_pieces
 from starloom.llm.quality import fit_importance_model, judge_quality
-from starloom.llm.queries import packing_plan
+from starloom.llm.queries import SEQUENCE_TOKENS, training_pieces
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.runtime import staged
 
@@ -57,8 +58,8 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4,096 tokens. A null text counts as empty."""
-    return packing_plan(docs)
+    """The ids of every piece of every document, placed for ``assemble_sequences``. A null text counts as empty."""
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

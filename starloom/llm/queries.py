@@ -135,13 +135,12 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 4,096 tokens, with a checksum of its ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as word-level BPE ids in pieces that fit in a sequence, each with a checksum."""
     vocabulary = Vocabulary.load("word_bpe_49k.json", splits_words=True)
-    pieces = cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few training sequences as the search finds."""
-    return packing_plan(read_documents(spark, data_dir))
+    """Say where each piece of each document lies, in as few sequences of 4,096 tokens as the search finds."""
+    return pack_pieces(training_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
