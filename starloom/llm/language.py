@@ -39,9 +39,10 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(texts)
     lengths = np.diff(bounds)
     counts = -(-lengths // WINDOW_BYTES)
-    padded = np.full(counts.sum() * WINDOW_BYTES, PAD, np.int16)
-    padded[ranges(bounds_of(counts)[:-1] * WINDOW_BYTES, lengths)] = data
-    return padded.reshape(-1, WINDOW_BYTES).T, np.repeat(np.arange(len(texts)), counts)
+    remaining = np.repeat(lengths, counts) - ranges(np.zeros_like(counts), counts) * WINDOW_BYTES
+    padded = np.full((len(remaining), WINDOW_BYTES), PAD, np.int16)
+    padded[np.arange(WINDOW_BYTES) < remaining[:, None]] = data
+    return padded.T, np.repeat(np.arange(len(texts)), counts)
 
 
 def _sampled_windows(labelled: DataFrame, max_windows: int) -> pa.Table:

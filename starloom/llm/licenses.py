@@ -20,11 +20,11 @@ from starloom.llm.frames import PLAIN_WORD, constant_array, find_all, indexes, l
 from starloom.llm.license_templates import NAMES, NOTICES, Template
 
 # The one character beyond ASCII whose lower case is an ASCII letter. It must not pass for a K.
-_KELVIN_SIGN = "K"
+_KELVIN_SIGN = "\N{KELVIN SIGN}"
 
 
 def _words(text: str) -> Column:
-    return find_all(F.lower(F.replace(or_empty(text), F.lit(_KELVIN_SIGN), F.lit("�"))), PLAIN_WORD)
+    return find_all(F.lower(F.replace(or_empty(text), F.lit(_KELVIN_SIGN), F.lit("\ufffd"))), PLAIN_WORD)
 
 
 def _template_words(text: str) -> list[str]:
@@ -104,9 +104,7 @@ def _examined(words: Column, vote: Column, index: LicenseIndex) -> Column:
 
     def coverage(template: Column, nearby: Column) -> Column:
         passage = F.concat(F.lit(" "), F.array_join(nearby, " "), F.lit(" "))
-        found = F.zip_with(
-            template["words"], template["shares"], lambda word, share: F.array_contains(nearby, word).cast("int") * share
-        )
+        found = F.filter(template["shares"], lambda _, at: F.array_contains(nearby, template["words"][at]))
         total = F.round(F.aggregate(found, F.lit(0.0), lambda so_far, share: so_far + share), 6)
         return F.when(F.forall(template["phrases"], lambda phrase: passage.contains(phrase)), total)
 

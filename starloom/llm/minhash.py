@@ -120,10 +120,11 @@ def spanning_links(centres: pa.Table, members: pa.Table, similarity: Similarity)
     links = []
     for centre, (own, bound) in enumerate(zip(centre_sets, centres["n_shared"].to_numpy())):
         label = centre_labels[centre]
-        possible = (member_labels != label) & similarity.holds(np.minimum(bounds, bound), len(own), sizes)
+        first, end = shingles.searchsorted(own, "left"), shingles.searchsorted(own, "right")
+        at_most = np.minimum(bounds, min(bound, np.count_nonzero(end - first)))
+        possible = (member_labels != label) & similarity.holds(at_most, len(own), sizes)
         if not possible.any():
             continue
-        first, end = shingles.searchsorted(own, "left"), shingles.searchsorted(own, "right")
         overlaps = np.bincount(holders[ranges(first, end - first)], minlength=len(sizes))
         reached = np.unique(member_labels[possible & similarity.holds(overlaps, len(own), sizes)])
         links += [(int(label), other) for other in reached.tolist()]

@@ -59,7 +59,8 @@ def _stars(nodes: DataFrame, stage: Stage) -> DataFrame:
     members = stage(balanced_join(members, sizes.hint("merge"), ["bucket"]))
     centrality = members.groupBy("node").agg(F.sum(F.col("count") - 1).alias("centrality"))
     centres = members.join(centrality, "node").groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("top"))
-    return balanced_join(members, centres, ["bucket"]).selectExpr("bucket", "node", "top.node AS centre", "top.centrality")
+    stars = balanced_join(members, centres, ["bucket"])
+    return stars.selectExpr("bucket", "node", "top.node AS centre", "top.centrality")
 
 
 def _confirmed_edges(stars: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,7 +140,9 @@ def _links_of_strays(members: DataFrame, blocks: DataFrame, similarity: Similari
     return side("centres").cogroup(side("members")).applyInArrow(link, "a bigint, b bigint")
 
 
-def _labelled(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, stage: Stage) -> DataFrame:
+def _labelled(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, stage: Stage
+) -> DataFrame:
     """Add to each node a ``label`` that names its component."""
     stars = stage(_stars(nodes, stage))
     wanted = stage(nodes.select("node", "first.row", "n_shingles").join(stars, "node", "semi"))
@@ -173,7 +176,7 @@ def near_duplicate_groups(
     no word has no shingles and no links. Keys play no part in linking, so they may be repeated or
     null; a null key names a component only if it has no other. Other columns are ignored.
     """
-    texts = documents.select(F.col(key).alias("doc_id"), row_digest(key, text).alias("row"), or_empty(text).alias("text"))
+    texts = documents.select(key, row_digest(key, text), or_empty(text)).toDF("doc_id", "row", "text")
     first = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "row")
     with scratch(documents.sparkSession, "near-duplicates") as stage:
         sketches = stage(_sketches(texts, similarity))
@@ -184,8 +187,8 @@ def near_duplicate_groups(
         nodes = stage(_labelled(nodes, texts, similarity, block_shingles, stage).select("set_digest", "first", "label"))
         named = balanced_join(nodes, nodes.groupBy("label").agg(F.min("first").alias("least")), ["label"])
         rows = balanced_join(sketches, named.select("set_digest", "least"), ["set_digest"], "left")
-        least = F.coalesce("least", first)
-        groups = rows.select("doc_id", "n_shingles", least["doc_id"].alias("component_id"), least["row"].alias("keeper"))
+        rows = rows.withColumn("least", F.coalesce("least", first))
+        groups = rows.selectExpr("doc_id", "n_shingles", "least.doc_id AS component_id", "least.row AS keeper")
         return staged(groups, "duplicate-groups")
 
 

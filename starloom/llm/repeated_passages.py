@@ -134,8 +134,8 @@ def _bucket_findings(runs: list[bytes], window: int) -> Iterator[tuple]:
         if is_dealt and (context := lead + suffix) not in reported:
             reported.add(context)
             for offset, first in enumerate(range(place - len(lead), place + len(suffix) - window + 1)):
-                is_known = start <= first <= end - window
-                yield None if is_known else row, first, first + window, xxh3_128_digest(context[offset : offset + window])
+                owner = None if start <= first <= end - window else row
+                yield owner, first, first + window, xxh3_128_digest(context[offset : offset + window])
     for row, own in spans.items():
         for start, end in _maximal(own):
             yield row, start, end, None
@@ -166,8 +166,9 @@ def _repeated_spans(contents: DataFrame, window: int, bucket_suffixes: int) -> D
         buckets = 1 + (shared.select(F.sum("total")).first()[0] or 0) // bucket_suffixes
         parts = shared.select("core", F.ceil(F.col("total") / bucket_suffixes).alias("parts"))
         own = F.collect_set(F.struct("core", "parts"))
-        wanted = balanced_join(cores, parts, ["core"]).groupBy("row")
-        wanted = wanted.agg(F.map_from_entries(own).alias("parts_of"), (F.count("*") > F.size(own)).alias("is_repeated"))
+        wanted = balanced_join(cores, parts, ["core"]).groupBy("row").agg(
+            F.map_from_entries(own).alias("parts_of"), (F.count("*") > F.size(own)).alias("is_repeated")
+        )
         candidates = contents.dropDuplicates(["row"]).join(stage(wanted).hint("merge"), "row")
         spans = _merged_spans(_sorted_runs(candidates, window, buckets, bucket_suffixes), window, stage).groupBy("row")
         return staged(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
@@ -203,8 +204,8 @@ def remove_repeated_passages(
 
     @F.arrow_udf(schema)
     def cut(contents: pa.Array, spans: pa.Array) -> pa.Array:
-        cuts = (without(content.as_py(), own.as_py()) if own.is_valid else None for content, own in zip(contents, spans))
-        return pa.array(cuts, arrow_type)
+        pairs = zip(contents.to_pylist(), spans.to_pylist())
+        return pa.array([without(content, own) if own else None for content, own in pairs], arrow_type)
 
     row, spans = unused_name(documents, "row"), unused_name(documents, "spans")
     content = or_empty(text).cast("binary")

@@ -129,7 +129,8 @@ def assign_shards(
     totals = np.maximum(np.array(sums, float), 1)
 
     # Fewer groups than there are shards can be this large.
-    oversized = rows.groupBy("text_digest").agg((F.sum("size") * shards > totals[0]).alias("is_split")).where("is_split")
+    is_split = (F.sum("size") * shards > totals[0]).alias("is_split")
+    oversized = rows.groupBy("text_digest").agg(is_split).where("is_split")
     part = F.when(F.col("is_split"), F.pmod(F.xxhash64(number), F.lit(shards * _PARTS_PER_SHARD))).otherwise(0)
     with scratch(measured.sparkSession, "shard-groups") as stage:
         rows = rows.join(F.broadcast(stage(oversized)), "text_digest", "left").withColumn("part", part)

@@ -46,7 +46,11 @@ def anchored(contents: pa.Array, window: int) -> Iterator[tuple[bytes, list[Anch
     """Each non-null content with its anchors, in order. One shorter than a window has none."""
     for rows in slices(contents, _CACHED_SLICE_BYTES):
         data, bounds = flat_bytes(contents[rows])
-        chosen = _chosen_places(data, window)
+        chosen = np.zeros(len(data), np.int32)
+        for first in range(0, len(data) - window + 1, 2 * _CACHED_SLICE_BYTES):
+            # A very long text is taken in overlapping parts, so it costs four bytes per byte and no more.
+            part = _chosen_places(data[first : first + 2 * _CACHED_SLICE_BYTES + window], window)
+            chosen[first : first + len(part)] = first + part
         for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
             anchors = []
             if end - start >= window:
@@ -64,8 +68,9 @@ class _LeadOrder:
         order = sorted(range(len(leads)), key=backwards.__getitem__)
         self.rank = np.argsort(order)
         ordered = [backwards[place] for place in order]
+        neighbouring = np.array([*map(common_prefix, ordered, ordered[1:]), 0], np.int32)
         # Row k holds the least of the 2**k neighbouring agreements that start at each rank.
-        self._least = np.tile(np.array([*map(common_prefix, ordered, ordered[1:]), 0], np.int32), (len(leads).bit_length(), 1))
+        self._least = np.tile(neighbouring, (len(leads).bit_length(), 1))
         for level in range(1, len(self._least)):
             step, below = 1 << level - 1, self._least[level - 1]
             self._least[level, :-step] = np.minimum(below[:-step], below[step:])
