@@ -5,18 +5,25 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+Job = Callable[[SparkSession, str], DataFrame]
+
 AREAS = ("ingest", "loading", "streaming", "reports", "quality", "history", "mining", "models")
 
 
-def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """All jobs by name. Each takes a session and a data folder, and returns its result."""
-    modules = (import_module(f"starloom.{area}.queries") for area in AREAS)
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def jobs() -> dict[str, Job]:
+    """All jobs by name. Each takes a session and a data folder, and returns its result."""
+    modules = (import_module(f"starloom.{area}.queries") for area in AREAS)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}

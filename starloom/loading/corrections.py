@@ -19,7 +19,7 @@ from starloom.operators.messages import decode
 from starloom.operators.offers import feed_offers, winners
 from starloom.operators.routing import route, routed_faults, routed_offers
 from starloom.operators.rows import union_all
-from starloom.operators.typed import POSITION, type_records
+from starloom.operators.typed import POSITION, type_records, without_position
 from starloom.plans.model import Field, Table
 from starloom.plans.sales import DIMENSIONS, FACT_SALES, STAR, TYPED_FIELDS
 from starloom.runtime import checkpointed, run_together, staged
@@ -103,8 +103,9 @@ def withdraw(
         wanted = gone.select(keys)
         standing = stored.snapshot().lookup(wanted).join(gone, [*keys, POSITION], "semi")
         next_best = winners(matching(feed_offers(feed.where(f"NOT ({is_withdrawn})"), table), wanted), table)
-        first = matching(originals[table.name], wanted).selectExpr(*keys, f"struct({', '.join(table.attributes)}) AS first")
-        rows = _packed(standing, table, "old").join(_packed(next_best, table, "next"), keys, "left").join(first, keys, "left")
+        first = _packed(without_position(matching(originals[table.name], wanted)), table, "first")
+        rows = _packed(standing, table, "old").join(first, keys, "left")
+        rows = rows.join(_packed(next_best, table, "next"), keys, "left")
         changes = rows.selectExpr("*", "coalesce(next, first) AS new").where("NOT old <=> new").selectExpr(
             *keys, "new.*", f"old_at AS {POSITION}", f"new IS NULL AS {IS_REMOVED}", "next_at AS arrival_no"
         )

@@ -51,8 +51,10 @@ def frequent_sets(
         levels.append(staged(baskets.frequent_pairs(), "product-sets"))
         if levels[-1].isEmpty():
             break
-        grown = baskets.holding(levels[-1])
-        level = staged(grown.selectExpr("basket", "concat(prefix, array(item)) AS prefix", "partner AS item"), "holders")
+        grown = baskets.holding(levels[-1]).selectExpr(
+            "basket", "concat(prefix, array(item)) AS prefix", "partner AS item"
+        )
+        level = staged(grown, "product-set-holders")
     sets = union_all(levels).selectExpr("concat(prefix, array(item, partner)) AS ids", "baskets")
     return sets.where(f"size(ids) >= {min_size}").selectExpr(
         "array_join(CAST(ids AS array<string>), ',') AS products", "size(ids) AS set_size", "baskets"

@@ -35,6 +35,8 @@ _CHUNK = ("file_name", "split_start", "first_line")
 # A chunk that begins inside quotes parses like any other once they are opened again.
 _REOPENED = """'"' || text"""
 _CONTINUES_HEADER = "inside AND starts_before = 1"
+# Hadoop's local checksums cannot deal with a colon in a file's name, and CSV files have none anyway.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class NoMatchingFiles(FileNotFoundError):
@@ -43,8 +45,7 @@ class NoMatchingFiles(FileNotFoundError):
 
 def _open_text(reader, folder: Folder, pattern: str, line_end: str | None = None) -> DataFrame:
     """Lines end with LF, CRLF or a lone CR, unless ``line_end`` names one."""
-    # Hadoop's local checksums cannot deal with a colon in a file's name, and CSV files have none anyway.
-    reader = reader.options(**{"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True})
+    reader = reader.options(**_WITHOUT_CHECKSUMS)
     # The recursive lookup keeps a subfolder named like `year=2023` from being read as a partition.
     return reader.text(folder.path, lineSep=line_end, pathGlobFilter=pattern, recursiveFileLookup=True)
 

@@ -92,7 +92,8 @@ class CustomerSessions(ViewJob):
         repeats = seen.before.lookup(seen.rows.select("arrival_no"))
         spans = self._spans(seen.rows.join(repeats, "arrival_no", "anti"))
         merged = self._merged(spans, self._sessions_near(seen.rows))
-        self._update(merged.selectExpr("*", "date(session_start) AS first_day", "date(session_end) AS last_day"), batch_id)
+        dated = merged.selectExpr("*", "date(session_start) AS first_day", "date(session_end) AS last_day")
+        self._update(dated, batch_id)
 
     def _sessions_near(self, records: DataFrame) -> DataFrame:
         """The stored sessions that these records could extend. A session's days only ever grow."""

@@ -55,6 +55,7 @@ def test_withdrawn_records_give_way_to_what_stood_before_and_stay_withdrawn(spar
     assert_same_rows(changes, [("1", "restored", 1), ("2", "restored", None), ("3", "removed", None)])
     warehouse.tables["dim_seller"].compact()
     load_records(routed, warehouse, None, [DIM_SELLER])
-    assert_same_rows(warehouse.read(DIM_SELLER).select("seller_id", "country"), [(1, "early"), (2, "stored"), (4, "late")])
+    sellers = warehouse.read(DIM_SELLER).select("seller_id", "country")
+    assert_same_rows(sellers, [(1, "early"), (2, "stored"), (4, "late")])
     further = withdraw(feed, originals, warehouse, [(day(2), day(3)), (day(1), day(2))])
     assert_same_rows(further.select("key_1", "change_type", "arrival_no"), [("1", "restored", None)])

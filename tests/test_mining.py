@@ -88,7 +88,8 @@ def test_pairs_are_exact_with_small_and_large_baskets_mixed(spark, min_baskets):
 
 
 def test_giant_baskets_are_not_paired(spark):
-    pairs = Baskets(_members(spark, [range(5000), range(5000), [1, 2], *([no] for no in range(5000))]), 3).frequent_pairs()
+    contents = [range(5000), range(5000), [1, 2], *([no] for no in range(5000))]
+    pairs = Baskets(_members(spark, contents), 3).frequent_pairs()
     assert_same_rows(pairs, [(1, 2, 3)])
     assert plan_metric(pairs, "Generate", "numOutputRows") < 10
 

@@ -139,8 +139,8 @@ def test_a_day_two_years_back_still_counts(spark):
     products = frame(spark, "dim_product", [{"product_id": 1, "category": "Toy"}])
     sales = [(1, CUTOFF - timedelta(age), 60 if age == 700 else 10) for age in range(1, 729)]
     facts = frame(spark, "product_id bigint, sale_date date, sale_quantity int", sales)
-    same_weekday, next_day, *_ = (row.forecast_units for row in sorted(demand.forecast(facts, products, CUTOFF).collect()))
-    assert same_weekday > next_day
+    same_weekday, next_day, *_ = sorted(demand.forecast(facts, products, CUTOFF).collect())
+    assert same_weekday.forecast_units > next_day.forecast_units
 
 
 def test_the_forecast_is_zero_for_categories_with_only_returns_or_old_sales(spark):

@@ -61,7 +61,7 @@ def test_superseded_appends_are_not_listed_again(spark, folder, monkeypatch):
     appended = [writer.append(rows, "own") for _ in range(10)]
     writer.merge(rows, appended[:4])
     writer.merge(rows, appended[4:9])
-    assert [(version.first, version.last) for version in VersionedFolder(folder).current()] == [(1, 4), (5, 9), (10, 10)]
+    assert [(own.first, own.last) for own in VersionedFolder(folder).current()] == [(1, 4), (5, 9), (10, 10)]
     assert sorted(version.last for version in writer._listed() if version.label == "own") == [1, 2, 9, 10]
     assert len(writer.unused()) == 9
 

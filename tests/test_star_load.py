@@ -146,18 +146,20 @@ def test_a_strict_load_refuses_a_batch_that_reaches_back(spark, folder):
 
 
 def test_several_partitions_load_in_the_order_that_the_caller_gives(spark, folder):
-    sent = [(0, 0, 9, "late by the clock"), (1, 0, 9, "tied, higher partition"), (1, 1, 5, "later offset"), (2, 7, 1, "y" * 101)]
+    # Partition, offset, day and name.
+    sent = [(0, 0, 9, "tied"), (1, 0, 9, "tied, higher partition"), (1, 1, 5, "later offset"), (2, 7, 1, "y" * 101)]
     records = [
         (json.dumps(_sale("1", "7", name)).encode(), partition, offset, datetime(2024, 1, day, tzinfo=timezone.utc))
         for partition, offset, day, name in sent
     ]
-    messages = partitioned_records(frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", records))
+    schema = "value binary, partition int, offset bigint, timestamp timestamp"
+    messages = partitioned_records(frame(spark, schema, records))
     load = StarLoad(ParquetWarehouse(folder / "star"), folder / "load", partial(type_partitioned, order=["stamped_at"]))
     load.consume(Replay(messages, "int(partition_no <> 1)"))
 
     reopened = ParquetWarehouse(folder / "star")
     assert_same_rows(reopened.read(DIM_CUSTOMER).select("first_name"), [("tied, higher partition",)])
-    assert_same_rows(load.quarantine.read().select("load_position.partition_no", "load_position.partition_offset"), [(2, 7)])
+    assert_same_rows(load.quarantine.read().select("load_position.*"), [(datetime(2024, 1, 1), 2, 7)])
     by_offset, topic = StarLoad(reopened, folder / "other"), _topic(folder, [_sale("2", "7", "Bo")])
     with pytest.raises(ValueError, match="rebase"):
         by_offset.catch_up(topic.stream())
@@ -176,7 +178,8 @@ def test_existing_tables_are_loaded_in_order_without_any_definition_changing(spa
         warehouse.execute("""INSERT INTO dim_customer ("customer_id", "first_name") VALUES (7, 'Old'), (8, 'Kept')""")
         monkeypatch.setattr(warehouse, "execute", lambda *sql: sent.extend(sql) or embedded.execute(*sql))
 
-        replay = Replay(_messages(spark, [_sale("1", "7", name) for name in ("Ann", "Bo", "Cy")]), "(msg_offset + 1) % 3")
+        messages = _messages(spark, [_sale("1", "7", name) for name in ("Ann", "Bo", "Cy")])
+        replay = Replay(messages, "(msg_offset + 1) % 3")
         with pytest.raises(StreamingQueryException, match="out of order"):
             StarLoad(warehouse, folder).consume(replay)
         assert_same_rows(warehouse.read(DIM_CUSTOMER).select("first_name"), [("Cy",), ("Kept",)])
