@@ -14,9 +14,8 @@ from starloom.llm.corpus import read_corpus_table, read_documents, read_trusted_
 from starloom.llm.decontamination import benchmark_passages, find_contamination
 from starloom.llm.frames import SPACED_WORD
 from starloom.llm.near_duplicates import drop_near_duplicates
-from starloom.llm.packing import pack_pieces
+from starloom.llm.packing import SEQUENCE_TOKENS, pack_pieces, training_pieces
 from starloom.llm.quality import fit_importance_model, judge_quality
-from starloom.llm.queries import SEQUENCE_TOKENS, training_pieces
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.runtime import staged
 

@@ -15,6 +15,9 @@ from starloom.llm.frames import or_empty, unused_name
 from starloom.llm.tokenizer import Encoder, Vocabulary
 from starloom.runtime import staged
 
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
 
 def cut_pieces(
     documents: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int, key: str = "doc_id", text: str = "text"
@@ -52,6 +55,12 @@ def cut_pieces(
     return texts.mapInArrow(cut, f"doc_id {key_type}, piece int, start bigint, length bigint, ids binary")
 
 
+def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``cut_pieces`` with the word-level BPE vocabulary and the usual sequence length, and a checksum of each."""
+    vocabulary = Vocabulary.load("word_bpe_49k.json", tokenizer_dir, splits_words=True)
+    return cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, lane_pieces: int = 50_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, placing the pieces in as few sequences as the search finds.
 

@@ -13,7 +13,7 @@ from starloom.llm.license_templates import NAMES, NOTICES
 from starloom.llm.licenses import build_license_index, scan_licenses
 from starloom.llm.minhash import Similarity
 from starloom.llm.near_duplicates import near_duplicate_groups
-from starloom.llm.packing import cut_pieces, pack_pieces
+from starloom.llm.packing import SEQUENCE_TOKENS, pack_pieces, training_pieces
 from starloom.llm.quality import fit_importance_model, judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.sharding import assign_shards, with_demands
@@ -25,8 +25,6 @@ from starloom.storage.folder import Folder
 
 TOKEN_LIMIT = 512
 SHARDS = 16
-SEQUENCE_TOKENS = 4096
-END_OF_DOCUMENT = 1
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -135,12 +133,6 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_pieces(documents: DataFrame) -> DataFrame:
-    """The documents as word-level BPE ids in pieces that fit in a sequence, each with a checksum."""
-    vocabulary = Vocabulary.load("word_bpe_49k.json", splits_words=True)
-    return cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies, in as few sequences of 4,096 tokens as the search finds."""
     return pack_pieces(training_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)

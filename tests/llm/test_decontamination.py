@@ -31,7 +31,8 @@ def test_hits_are_those_of_a_plain_search(spark, automaton_bytes):
     texts = []
     for _ in range(150):
         quoted = [rng.choice(items[:12])[1].split()[rng.randint(0, 2) :][: rng.randint(8, 25)] for _ in range(3)]
-        texts.append(prose(rng, rng.randint(0, 2)).join(f"{rng.choice('-x ')}{', '.join(own).title()}\n" for own in quoted))
+        filler = prose(rng, rng.randint(0, 2))
+        texts.append(filler.join(f"{rng.choice('-x ')}{', '.join(own).title()}\n" for own in quoted))
     rows = [*enumerate(texts), *ODD_ROWS, (500, f"{prose(rng, 30_000)} {items[1][1]}")]
     passages = benchmark_passages(frame(spark, ITEMS, items))
     found = find_contamination(documents(spark, rows, ["spans", "_found"]), passages, "text", automaton_bytes).collect()
@@ -45,11 +46,13 @@ def test_hits_are_those_of_a_plain_search(spark, automaton_bytes):
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     items = frame(spark, "item_id string, question string, answer string", [("q", "Which café?", "the blue one")])
     text = "😀😀 -- WHICH\n  café?! Surely... The BLUE one."
-    row = find_contamination(documents(spark, [(1, text)]), benchmark_passages(items, fields=("question", "answer"))).first()
+    passages = benchmark_passages(items, fields=("question", "answer"))
+    row = find_contamination(documents(spark, [(1, text)]), passages).first()
     assert [text[span.start : span.end] for span in row.spans] == ["WHICH\n  café", "The BLUE one"]
 
 
 def test_empty_tables_hit_nothing(spark):
     nothing = benchmark_passages(frame(spark, ITEMS, []))
-    assert find_contamination(documents(spark, [(1, "two words")]), nothing).select("n_words", "n_hit").first() == (2, 0)
+    row = find_contamination(documents(spark, [(1, "two words")]), nothing).first()
+    assert (row.n_words, row.n_hit) == (2, 0)
     assert find_contamination(documents(spark, []), nothing).collect() == []

@@ -34,7 +34,8 @@ def test_gradients_agree_with_finite_differences():
         weights += nudge
         higher = network.loss_and_gradients(windows, labels)[0]
         weights -= 2 * nudge
-        assert higher - network.loss_and_gradients(windows, labels)[0] == pytest.approx(2 * (gradient * nudge).sum(), 1e-4)
+        lower = network.loss_and_gradients(windows, labels)[0]
+        assert higher - lower == pytest.approx(2 * (gradient * nudge).sum(), 1e-4)
         weights += nudge
 
 
@@ -73,4 +74,5 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     empty = frame(spark, LABELLED, [])
     untrained = fit_language_model(empty)
     assert identify_languages(empty, untrained).collect() == []
-    assert identify_languages(documents(spark, [(1, "kat")]), untrained).select("lang_pred", "score").first() == ("und", 0)
+    row = identify_languages(documents(spark, [(1, "kat")]), untrained).first()
+    assert (row.lang_pred, row.score) == ("und", 0)

@@ -31,7 +31,8 @@ def test_names_are_found_at_exactly_the_places_where_their_words_stand(spark):
             for start in range(len(words))
             if words[start : start + len(phrase)] == phrase
         ]
-        assert (row.n_words, [(match.first_word, match.label) for match in row.licenses]) == (len(words), sorted(expected))
+        assert row.n_words == len(words)
+        assert [(match.first_word, match.label) for match in row.licenses] == sorted(expected)
 
 
 def test_an_edited_notice_matches_unless_a_key_phrase_is_gone(spark):

@@ -54,7 +54,8 @@ def test_signatures_agree_as_often_as_the_jaccard_index_says(length):
 def test_groups_are_those_of_comparing_all_pairs(spark, as_if_large):
     rng = random.Random(2)
     # Clouds of variants without their original, so that most links run past any bucket's centre.
-    clouds = [edited(rng, original, rng.randint(1, 3)) for original in (words(rng, 110), words(rng, 150)) for _ in range(120)]
+    originals = words(rng, 110), words(rng, 150)
+    clouds = [edited(rng, original, rng.randint(1, 3)) for original in originals for _ in range(120)]
     long_text = words(rng, 600)
     chain = [long_text[first : first + 100] for first in range(0, 500, 6)]
     # With 17 shingles of 20 a pair is right at the threshold, and with 16 below it.

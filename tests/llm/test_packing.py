@@ -53,7 +53,8 @@ def test_sequences_give_back_every_document(spark):
     rows = [*((no, prose(rng, rng.randint(0, 40))) for no in range(300)), *ODD_ROWS, (500, "a " * 63), (501, "a " * 64)]
     pieces = cut_pieces(documents(spark, rows, ["length"]), Vocabulary.load(VOCABULARY, splits_words=True), 64, 1)
     packed = pack_pieces(pieces, 64, lane_pieces=200)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     encode = library(VOCABULARY)
     expected = [
         (key, start // 64, start, tuple(ids[start : start + 64]))

@@ -24,10 +24,12 @@ def test_each_stage_catches_its_own_cases_and_leaves_clean_documents_alone(spark
     item, passage = prose(rng, 20), prose(rng, 51)
     texts = {no: prose(rng, 120) for no in range(60)}
     texts |= {100 + no: " | ".join(words(rng, 100)) for no in range(8)} | {110: None, 111: "", 112: "too short"}
-    texts |= {200: texts[1], 201: f"{texts[2]} and more", 300: f"{prose(rng, 90)}.{passage}", 301: f"{passage}!{prose(rng, 90)}"}
+    texts |= {200: texts[1], 201: f"{texts[2]} and more"}
+    texts |= {300: f"{prose(rng, 90)}.{passage}", 301: f"{passage}!{prose(rng, 90)}"}
     texts |= {302: passage, 400: f"{prose(rng, 90)} {item}", None: prose(rng, 4_000)}
     rows = [(key, text, None, text and len(text) or None, "own", 1, 2, 3) for key, text in texts.items()]
-    folder = write_folder(spark, tmp_path, [*rows, rows[0]], [(no, 1, None) for no in range(30)], [(1, item), (None, None)])
+    labels = [(no, 1, None) for no in range(30)]
+    folder = write_folder(spark, tmp_path, [*rows, rows[0]], labels, [(1, item), (None, None)])
 
     docs, remaining = spark.read.parquet(f"{folder}/documents.parquet"), set(texts)
     caught = [{*range(100, 108), 110, 111, 112}, {200, 201}, {302}, {400}]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import queries
+from starloom.llm.__main__ import main
 from tests.llm import test_decontamination, test_near_duplicates, test_quality, test_repeated_passages
 from tests.llm.samples import plain_words
 from tests.llm.test_tokens import library
@@ -21,7 +22,8 @@ def data_dir(data_root):
 
 
 def table(data_dir, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 @pytest.fixture(scope="module")
@@ -84,13 +86,15 @@ def test_benchmark_contamination(spark, data_dir, rows):
     items, expected = table(data_dir, "benchmark", "item_id", "text"), []
     for key, text in rows:
         n_words, hit, item_ids = test_decontamination.brute_force(text, items)
-        expected.append((key, n_words, len(hit), len(item_ids), hashlib.sha256(",".join(item_ids).encode()).hexdigest(), bool(hit)))
+        digest = hashlib.sha256(",".join(item_ids).encode()).hexdigest()
+        expected.append((key, n_words, len(hit), len(item_ids), digest, bool(hit)))
     assert_same_rows(queries.benchmark_contamination(spark, data_dir), expected)
 
 
 def test_document_shards(spark, data_dir, rows):
     found = queries.document_shards(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in found], [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in rows])
+    expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in rows]
+    assert_same_rows([row[:3] for row in found], expected)
     sizes = np.bincount([row.shard for row in found], [row.size for row in found])
     assert len(sizes) == 16 and sizes.max() <= max(1.05 * sizes.mean(), *(row.size for row in found))
 
@@ -118,3 +122,8 @@ def test_packed_sequences(spark, data_dir, rows):
         assert row.offset == fills[row.sequence_id]
         fills[row.sequence_id] += row.length
     assert max(fills.values()) <= 4096 and len(fills) <= fills.total() / 4096 + 2
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, rows, tmp_path, capsys):
+    main(["benchmark_contamination", data_dir, str(tmp_path)])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(rows)

@@ -67,7 +67,10 @@ def test_the_anchors_alone_find_every_repeat(contents, length):
 def test_removed_bytes_are_those_of_counting_all_windows(spark, as_if_large, length, bucket_suffixes):
     rng = random.Random(2)
     passage = prose(rng, length // 2)
-    texts = [prose(rng, 20) + passage[rng.randrange(length) :][: rng.randrange(3 * length)] + prose(rng, 9) for _ in range(90)]
+    texts = [
+        prose(rng, 20) + passage[rng.randrange(length) :][: rng.randrange(3 * length)] + prose(rng, 9)
+        for _ in range(90)
+    ]
     # The same start, but ends that only two documents share.
     texts += [f"{passage[: length - 5]}{no // 2:03}{'-' * 9}{no}" for no in range(80)]
     for size in (length - 1, length):
@@ -75,7 +78,8 @@ def test_removed_bytes_are_those_of_counting_all_windows(spark, as_if_large, len
         texts += [f"<{exact}>", f"[{exact}]"]
     halves = prose(rng, length // 8), prose(rng, length // 8)
     long_text = prose(rng, 25_000)
-    texts += [*halves, "".join(halves), *[texts[0]] * 60, long_text + long_text[5_000:6_000], "ab" * 150 + "c" + "ab" * 300]
+    texts += [*halves, "".join(halves), *[texts[0]] * 60]
+    texts += [long_text + long_text[5_000:6_000], "ab" * 150 + "c" + "ab" * 300]
     rows = [*enumerate(texts), *ODD_ROWS, *[(None, prose(rng, 150))] * 30]
     corpus = documents(spark, rows, ["removed", "_spans", "content"])
     found = remove_repeated_passages(corpus, length, bucket_suffixes=bucket_suffixes).collect()

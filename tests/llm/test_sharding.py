@@ -29,13 +29,14 @@ def test_the_dot_product_pairs_demands_that_complement_each_other():
 
 def test_shards_are_even_in_all_three_measures_and_keep_copies_together(spark, as_if_large):
     rng = random.Random(1)
-    texts = [prose(rng, int(rng.lognormvariate(3, 0.8)), rng.choice(["a b", "lengthy syllables"])) for _ in range(4_000)]
+    styles = ["a b", "lengthy syllables"]
+    texts = [prose(rng, int(rng.lognormvariate(3, 0.8)), rng.choice(styles)) for _ in range(4_000)]
     rows = [*enumerate(texts + [texts[0]] * 150 + texts[:99]), *ODD_ROWS, (1, prose(rng, 12_000))]
     assigned = assign_shards(with_demands(documents(spark, rows, ["shard", "size", "part"])), 6, lane_groups=700)
     shards = by_shard(assigned)
     assert sorted(shards) == list(range(6))
     expected = [(key, len((text or "").encode()) + 1, len(spaced_words(text)), "extra") for key, text in rows]
-    assert_same_rows([(row.doc_id, row.size, row.n_tokens, row.part) for own in shards.values() for row in own], expected)
+    assert_same_rows(assigned.select("doc_id", "size", "n_tokens", "part"), expected)
     assert spread(shards, lambda row: row.size) < 1.02
     assert spread(shards, lambda row: row.n_tokens) < 1.05
     assert spread(shards, lambda row: 1) < 1.15

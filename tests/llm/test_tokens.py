@@ -17,7 +17,7 @@ from starloom.llm.tokenizer import Encoder, Vocabulary
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*" \t\n\r\x00\x1c\x85\xa0 　aZ9'.,×µßÉéΣİ́😀日", " ", " ", "'s", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*" \t\n\r\x00\x1c\x85\xa0 \u3000aZ9'.,×µßÉéΣİ\u0301😀日", " ", " ", "'s", "<|endoftext|>", "<|startoftext|>"]
 
 
 def library(name):

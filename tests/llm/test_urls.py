@@ -60,14 +60,16 @@ def test_ratios_are_those_of_two_smoothed_markov_models(spark, monkeypatch, broa
     assert_native(scored)
     found = scored.collect()
     assert len(found) == 6
+    by_kind = [[(example[0], example[kind]) for example in training] for kind in (1, 2)]
     for row in found:
-        accepted, rejected = (log_probability(row.address, [(own[0], own[kind]) for own in training], 2) for kind in (1, 2))
+        accepted, rejected = (log_probability(row.address, uses, 2) for uses in by_kind)
         assert row.log_ratio == pytest.approx((rejected - accepted) / (len(row.address) + 1), abs=1e-4)
 
 
 def test_calibration_puts_even_odds_between_equally_common_kinds(spark):
     held_out = [(1.0, 1, 0), (3.0, 1, 0), (5.0, 0, 1), (7.0, 0, 1)]
-    assert Calibration.fit(frame(spark, "log_ratio double, accepted int, rejected int", held_out)) == Calibration(4, -16)
+    fitted = Calibration.fit(frame(spark, "log_ratio double, accepted int, rejected int", held_out))
+    assert fitted == Calibration(4, -16)
 
 
 def test_urls_without_a_rule_are_judged_like_their_kind(spark):
@@ -85,5 +87,6 @@ def test_urls_without_a_rule_are_judged_like_their_kind(spark):
 
 def test_nothing_is_blocked_by_a_model_that_saw_only_one_kind(spark):
     pages = frame(spark, PAGES, [*((f"http://a.net/es/{no}",) for no in range(9)), ("http://a.org/es/1",)])
-    assert filter_urls(pages, URL_RULES).where("rule IS NULL").select("verdict", "block_probability").first() == (ALLOW, 0.5)
+    unruled = filter_urls(pages, URL_RULES).where("rule IS NULL").first()
+    assert (unruled.verdict, unruled.block_probability) == (ALLOW, 0.5)
     assert filter_urls(frame(spark, PAGES, []), URL_RULES).collect() == []
