@@ -59,7 +59,9 @@ def _sampled_windows(labelled: DataFrame, max_windows: int) -> pa.Table:
     )
     windows = contents.select("lang", F.explode(spread).alias("window"))
     turn = F.pmod(F.xxhash64("window"), F.lit(1 << 40)).cast("double") * size_of[F.col("lang")]
-    return windows.withColumn("turn", turn).orderBy("turn", "lang", "window").limit(max_windows).toArrow()
+    drawn = windows.withColumn("turn", turn).orderBy("turn", "lang", "window").limit(max_windows)
+    # A text with very many copies is no more worth learning than any other.
+    return drawn.distinct().toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
 
 
 def fit_language_model(

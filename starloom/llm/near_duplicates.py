@@ -114,7 +114,8 @@ def _blocks(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFr
     nodes = members.groupBy("node", "label").agg(
         F.max(F.struct("centrality", "centre"))["centre"].alias("home"), F.bool_or("is_stray").alias("is_stray")
     )
-    nodes = nodes.join(texts, "node")
+    # Near copies compress so well that Spark would take their texts for small enough to broadcast.
+    nodes = nodes.join(texts.hint("merge"), "node")
     parts = nodes.groupBy("home", "is_stray").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("parts"))
     block = F.xxhash64("home", "is_stray", F.pmod(F.xxhash64("node"), "parts"))
     return balanced_join(nodes, parts, ["home", "is_stray"]).withColumn("block", block)
@@ -129,7 +130,7 @@ def _links_of_strays(members: DataFrame, blocks: DataFrame, similarity: Similari
 
     def side(role: str):
         rows = blocks.selectExpr(f"block AS {role}", "label", "n_shared", "text")
-        tiled = balanced_join(tiles, rows, [role])
+        tiled = balanced_join(tiles, rows.hint("merge"), [role])
         # Naming the columns anew lets Spark tell the two sides apart.
         return tiled.toDF(*tiled.columns).groupBy("centres", "members")
 

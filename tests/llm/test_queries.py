@@ -1,16 +1,18 @@
-"""The ready-made corpus jobs on the sample data, against the plain versions of the other test files."""
+"""The ready-made corpus jobs on the sample data, against SQL or the plain versions of the other test files."""
 
 import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import queries
 from starloom.llm.__main__ import main
-from tests.llm import test_decontamination, test_near_duplicates, test_quality, test_repeated_passages
+from starloom.sql_library import statement
+from tests.llm import test_quality, test_repeated_passages
 from tests.llm.samples import plain_words
 from tests.llm.test_tokens import library
 from tests.support import assert_same_rows
@@ -61,11 +63,6 @@ def test_document_token_counts(spark, data_dir, rows):
     assert_same_rows(queries.document_token_counts(spark, data_dir), expected)
 
 
-def test_near_duplicate_documents(spark, data_dir, rows):
-    expected = [(*row, row[0] == row[2]) for row in test_near_duplicates.brute_force(rows, 85)]
-    assert_same_rows(queries.near_duplicate_documents(spark, data_dir), expected)
-
-
 def test_page_url_verdicts(spark, data_root):
     # The smallest folder has only two dozen labelled pages to learn from.
     data_dir = str(data_root / "sf0.1")
@@ -82,15 +79,6 @@ def test_document_quality(spark, data_dir, rows):
     assert np.mean([row.kept == labels[row.doc_id] for row in found if row.doc_id in labels]) > 0.93
 
 
-def test_benchmark_contamination(spark, data_dir, rows):
-    items, expected = table(data_dir, "benchmark", "item_id", "text"), []
-    for key, text in rows:
-        n_words, hit, item_ids = test_decontamination.brute_force(text, items)
-        digest = hashlib.sha256(",".join(item_ids).encode()).hexdigest()
-        expected.append((key, n_words, len(hit), len(item_ids), digest, bool(hit)))
-    assert_same_rows(queries.benchmark_contamination(spark, data_dir), expected)
-
-
 def test_document_shards(spark, data_dir, rows):
     found = queries.document_shards(spark, data_dir).collect()
     expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in rows]
@@ -124,6 +112,16 @@ def test_packed_sequences(spark, data_dir, rows):
     assert max(fills.values()) <= 4096 and len(fills) <= fills.total() / 4096 + 2
 
 
+@pytest.mark.parametrize("job", [queries.benchmark_contamination, queries.near_duplicate_documents])
+def test_jobs_match_their_sql(spark, data_root, job):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_root}/sf0.01/{name}.parquet").create_view(name)
+        expected, found = connection.sql(statement(job.__name__)), job(spark, f"{data_root}/sf0.01")
+        assert found.columns == expected.columns
+        assert_same_rows(found, expected.fetchall())
+
+
 def test_a_job_runs_from_the_command_line(spark, data_dir, rows, tmp_path, capsys):
     main(["benchmark_contamination", data_dir, str(tmp_path)])
     assert spark.read.parquet(capsys.readouterr().out.strip()).count() == len(rows)
