@@ -12,9 +12,8 @@ for Big Data Analytics", SIGMOD 2019, for the two-pass idea.
 from __future__ import annotations
 
 from functools import cached_property
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -50,15 +49,28 @@ def _open_text(reader, folder: Folder, pattern: str, line_end: str | None = None
     return reader.text(folder.path, lineSep=line_end, pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
-def _depth(uri: str) -> int:
-    return urlsplit(uri).path.count("/")
+def _listing(text: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, empty ones included. Spark's own listing never leaves the JVM."""
+    spark = text.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(text._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def _top_level(rows: DataFrame, folder: Folder, uri: str) -> DataFrame:
+    """The rows whose file lies directly in the folder."""
+    path = f"regexp_replace({uri}, '^[^/]*(//[^/]*)?', '')"
+    return rows.where(f"regexp_count({path}, '/') = {urlsplit(folder.uri()).path.count('/') + 1}")
+
+
+def _name_sql(encoded: str) -> str:
+    return f"url_decode(replace({encoded}, '+', '%2B')) AS file_name"
 
 
 def _top_level_lines(text: DataFrame, folder: Folder) -> DataFrame:
     """The lines of the files directly in the folder. Other files are pruned before the scan."""
-    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    return text.where(f"regexp_count({path}, '/') = {_depth(folder.uri()) + 1}").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    return _top_level(text, folder, "_metadata.file_path").selectExpr(
+        _name_sql("_metadata.file_name"),
         "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS split_start",
         "value AS line",
@@ -251,22 +263,16 @@ class CsvFolder(CsvFiles):
         if not folder.exists():
             raise NoMatchingFiles(f"there is no folder {folder.path}")
         text = _open_text(folder.spark.read, folder, pattern)
-        depth = _depth(folder.uri()) + 1
-        top_level = (uri for uri in text.inputFiles() if _depth(uri) == depth)
-        self._names = [unquote(uri.rpartition("/")[2]) for uri in top_level]
-        if not self._names:
+        self._names = _top_level(_listing(text), folder, "uri").selectExpr(_name_sql("substring_index(uri, '/', -1)"))
+        self.file_count = self._names.count()
+        if not self.file_count:
             raise NoMatchingFiles(f"no file in {folder.path} matches {pattern}")
         self._folder, self._pattern = folder, pattern
         super().__init__(_top_level_lines(text, folder), chunk_lines)
 
-    @property
-    def file_count(self) -> int:
-        return len(self._names)
-
     def files(self) -> DataFrame:
         """``totals`` for every matching file, including those of zero bytes."""
-        names = self._folder.spark.createDataFrame(pa.table({"file_name": self._names}))
-        return names.join(self.totals(), "file_name", "left").fillna(0, "records")
+        return self._names.join(self.totals(), "file_name", "left").fillna(0, "records")
 
     def fingerprints(self) -> DataFrame:
         """``file_name`` and a ``fingerprint`` that is equal for files with the same text, line ends included.

@@ -200,7 +200,8 @@ class KafkaTopic(Topic):
 
     def append(self, messages: DataFrame, delivery_id: str | None = None) -> None:
         # Positions are booked before they are sent, so a run that fails half way cannot outrank the next.
-        (self._given_out() / str(_highest_offset(messages))).make()
+        if highest := _highest_offset(messages):
+            (self._given_out() / str(highest)).make()
         self._send(to_kafka_records(messages))
 
     def _send(self, records: DataFrame) -> None:
