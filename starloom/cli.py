@@ -66,8 +66,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     if not args.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(Folder(spark, args.warehouse))
     password = os.environ.get(PASSWORD_VARIABLE)
-    kind = ExistingTables if args.existing_tables else DatabaseWarehouse
-    return kind(spark, Database(args.warehouse, args.user, password, args.flush_rows))
+    database = Database(args.warehouse, args.user, password, args.flush_rows)
+    if args.existing_tables:
+        return ExistingTables(spark, database, Folder(spark, args.positions) if args.positions else None)
+    return DatabaseWarehouse(spark, database)
 
 
 def _parquet_warehouse(spark: SparkSession, args: Namespace) -> ParquetWarehouse:
@@ -239,6 +241,7 @@ def _option_groups() -> Namespace:
     groups.warehouse.add_argument("--user", help=f"database user; the password is ${PASSWORD_VARIABLE}")
     groups.warehouse.add_argument("--flush-rows", type=int, default=FLUSH_ROWS, help="rows worth writing at once")
     groups.warehouse.add_argument("--existing-tables", action="store_true", help="take database tables as they are")
+    groups.warehouse.add_argument("--positions", help="shared folder that lets existing tables load in any order")
 
     groups.state.add_argument("--state", required=True, help="shared folder for progress and quarantine")
 

@@ -61,14 +61,6 @@ def _versions_among(names: Sequence[str], folder: Folder) -> list[Version]:
     return [Version(int(m["first"]), int(m["last"]), m["label"], folder / m[0]) for m in matches]
 
 
-def _current(versions: Sequence[Version]) -> list[Version]:
-    found: list[Version] = []
-    for version in sorted(versions, key=lambda version: (-version.last, version.first)):
-        if (not found or version.first < found[-1].first) and (version.folder / _MARKER).exists():
-            found.append(version)
-    return found[::-1]
-
-
 def _first_uncovered(number: int, oldest_first: Sequence[Version]) -> int:
     """The first write from ``number`` on that none of these versions stands for."""
     for version in oldest_first:
@@ -83,6 +75,7 @@ class VersionedFolder:
     def __init__(self, folder: Folder, retention_seconds: float = RETENTION_SECONDS):
         self.folder = folder
         self._retention_seconds = retention_seconds
+        self._known_complete: set[str] = set()
         self._written: list[Version] = []
         self._expiring: list[tuple[float, OwnFolder]] = []
 
@@ -91,15 +84,27 @@ class VersionedFolder:
         names = self.folder.names()
         versions = _versions_among(names, self.folder)
         shelves = [match for match in map(_SHELF_NAME.fullmatch, names) if match]
-        merges = _current(versions) if shelves and not with_superseded else []
+        merges = self._current_among(versions) if shelves and not with_superseded else []
         for shelf in shelves:
             if _first_uncovered(int(shelf[1]), merges) < int(shelf[1]) + SHELF_VERSIONS:
                 versions += _versions_among((self.folder / shelf[0]).names(), self.folder / shelf[0])
         return versions
 
+    def _is_complete(self, version: Version) -> bool:
+        return version.folder.path in self._known_complete or (version.folder / _MARKER).exists()
+
+    def _current_among(self, versions: Sequence[Version]) -> list[Version]:
+        found: list[Version] = []
+        for version in sorted(versions, key=lambda version: (-version.last, version.first)):
+            if (not found or version.first < found[-1].first) and self._is_complete(version):
+                found.append(version)
+        return found[::-1]
+
     def current(self) -> list[Version]:
         """The complete versions that nothing supersedes, oldest first."""
-        return _current(self._listed())
+        found = self._current_among(self._listed())
+        self._known_complete = {version.folder.path for version in found}
+        return found
 
     def unused(self) -> list[Folder]:
         """The superseded subfolders, which an operator may clear away once no reader needs them."""

@@ -11,7 +11,7 @@ from starloom.operators.typed import type_partitioned
 from starloom.plans.sales import DIM_CUSTOMER, FACT_SALES, STAR
 from starloom.reports.star import row_counts, sales_detail
 from starloom.sources.replay import Replay
-from starloom.sources.topics import FolderTopic, partitioned_records
+from starloom.sources.topics import PARTITIONED, FolderTopic, partitioned_records
 from starloom.sql_library import statement
 from starloom.storage.database import ExistingTables, embedded_warehouse
 from starloom.storage.dialects import Derby
@@ -186,6 +186,18 @@ def test_existing_tables_are_loaded_in_order_without_any_definition_changing(spa
         assert {sql.split()[0] for sql in sent if not sql.startswith("DELETE FROM starloom_stage_")} == {"MERGE"}
 
 
+def test_existing_tables_take_several_partitions_if_positions_are_kept_beside_them(spark, folder):
+    sent = [(0, "later", 9), (1, "earlier", 1)]
+    rows = [(no, 0, datetime(2024, 1, day), json.dumps(_sale(str(no), "7", name))) for no, name, day in sent]
+    with embedded_warehouse(spark) as embedded:
+        warehouse = ExistingTables(spark, embedded.database, folder / "positions")
+        warehouse.reset()
+        load = StarLoad(warehouse, folder / "load", partial(type_partitioned, order=["stamped_at"]))
+        load.consume(Replay(frame(spark, PARTITIONED, rows), "partition_no"))
+        assert_same_rows(warehouse.read(DIM_CUSTOMER).select("first_name"), [("later",)])
+        assert warehouse.count_rows()["fact_sales"] == 2
+
+
 def test_a_reading_between_two_table_writes_has_no_fact_ahead_of_its_dimensions(spark, folder):
     sales = [_sale(no, no, sale_product_id=no) for no in "12"]
     readings = read_while_loading(Replay(_messages(spark, sales), "msg_offset"), folder / "star", folder / "load")
