@@ -70,6 +70,11 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def hash_fraction(column: str) -> Column:
+    """A number from 0 up to 1 that looks random but depends on the column's value alone."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 52)) / float(1 << 52)
+
+
 def row_digest(key: str, text: str) -> Column:
     """Sixteen bytes that are equal for rows with equal key and text. A null text counts as empty."""
     return F.unhex(F.md5(F.concat(F.to_json(F.array(key)), or_empty(text))))

@@ -13,7 +13,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import SPACED_WORD, constant_array, find_all, indexes, let, or_empty, with_fields
+from starloom.llm.frames import (
+    SPACED_WORD,
+    constant_array,
+    find_all,
+    hash_fraction,
+    indexes,
+    let,
+    or_empty,
+    with_fields,
+)
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -63,7 +72,9 @@ def fit_importance_model(
     evidence weighs about nothing, and all do if no document is trusted. Null keys are not trusted.
     """
     keys = trusted.select(F.col(key).alias("key")).dropna().distinct()
-    sample = keys.orderBy(F.xxhash64("key"), "key").limit(max_trusted).withColumn("is_trusted", F.lit(True))
+    # Tasks pass on only keys that have a chance, so the one that picks among them gets few.
+    hopeful = keys.where(hash_fraction("key") * keys.count() < 2 * max_trusted)
+    sample = hopeful.orderBy(hash_fraction("key"), "key").limit(max_trusted).withColumn("is_trusted", F.lit(True))
     marked = documents.select(F.col(key).alias("key"), or_empty(text).alias("text"))
     marked = marked.join(F.broadcast(sample), "key", "left")
     features = marked.select("is_trusted", F.explode(_features(F.col("text"), buckets)).alias("bucket"))

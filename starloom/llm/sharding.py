@@ -1,8 +1,8 @@
 """Deals documents into shards that are balanced in bytes, tokens and rows at once.
 
 This is vector bin packing by the dot-product rule of Panigrahy et al., "Heuristics for vector bin
-packing", 2011. A group of equal texts goes to the shard whose residual capacity has the
-highest dot product with the group's own demand.
+packing", 2011. A group of equal texts goes to the shard whose residual capacity has the highest dot
+product with the group's own demand.
 """
 
 from __future__ import annotations
