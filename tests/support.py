@@ -141,7 +141,7 @@ def plan_metric(collected: DataFrame, node_name: str, metric: str) -> int:
             return total(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return total(node.plan())
-        own = node.metrics().apply(metric).value() if node.nodeName() == node_name else 0
+        own = node.metrics().apply(metric).value() if node.nodeName().strip() == node_name else 0
         return own + sum(total(node.children().apply(no)) for no in range(node.children().size()))
 
     return total(collected._jdf.queryExecution().executedPlan())
