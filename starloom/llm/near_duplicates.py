@@ -109,6 +109,14 @@ def _with_overlap_bounds(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return bounded.where(similarity.holds(F.col("n_shared"), F.col("n_shingles"), F.col("n_shared")))
 
 
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose shared shingles would do for a link with at least the smallest set of their bucket."""
+    sized = members.join(texts.select("node", "n_shingles", "n_shared"), "node")
+    sized = balanced_join(sized, sized.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), ["bucket"])
+    is_enough = similarity.holds(F.col("n_shared"), F.col("n_shingles"), F.greatest("smallest", "n_shared"))
+    return sized.where(is_enough).select(members.columns)
+
+
 def _blocks(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
     """Add ``label``, ``is_stray`` and ``block`` to the nodes' texts. A block gathers nodes near one centre."""
     nodes = members.groupBy("node", "label").agg(
@@ -156,7 +164,7 @@ def _labelled(
     if members.isEmpty():
         return nodes
     texts = stage(_with_overlap_bounds(texts.join(members, "node", "semi"), similarity))
-    members = stage(_in_divided_buckets(members.join(texts, "node", "semi")))
+    members = stage(_in_divided_buckets(_within_reach(members, texts, similarity)))
     if members.isEmpty():
         return nodes
     links = _links_of_strays(members, stage(_blocks(members, texts, block_shingles)), similarity, stage)
