@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, flat_bytes, ranges, slices
 from starloom.llm.byte_gru import PAD, ByteGru, trained
-from starloom.llm.frames import indexes, with_fields
+from starloom.llm.frames import hash_fraction, indexes, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -46,7 +46,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sampled_windows(labelled: DataFrame, max_windows: int) -> pa.Table:
-    """Windows from all over the texts, chosen by their content and about equally from each language."""
+    """Distinct windows from all over the texts, chosen by their content and about equally from each language."""
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
@@ -58,10 +58,10 @@ def _sampled_windows(labelled: DataFrame, max_windows: int) -> pa.Table:
         lambda index: F.substring("content", index * stride + 1, WINDOW_BYTES),
     )
     windows = contents.select("lang", F.explode(spread).alias("window"))
-    turn = F.pmod(F.xxhash64("window"), F.lit(1 << 40)).cast("double") * size_of[F.col("lang")]
-    drawn = windows.withColumn("turn", turn).orderBy("turn", "lang", "window").limit(max_windows)
-    # A text with very many copies is no more worth learning than any other.
-    return drawn.distinct().toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
+    drawn = windows.withColumn("turn", hash_fraction("window") * size_of[F.col("lang")])
+    # Tasks pass on only windows that have a chance, so the one that picks among them gets few.
+    hopeful = drawn.where(F.col("turn") < max_windows / max(1, len(sizes))).distinct()
+    return hopeful.orderBy("turn", "lang", "window").limit(max_windows).toArrow()
 
 
 def fit_language_model(
