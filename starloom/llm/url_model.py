@@ -16,7 +16,7 @@ from starloom.llm.frames import Stage, indexes, let
 from starloom.operators.rows import balanced_join
 
 KINDS = ("accepted", "rejected")
-# The ratios of this many of the most used grams are broadcast. No other gram can be a hot key.
+# The ratios of at most this many grams, the most used ones, are broadcast. No other gram can be a hot key.
 MAX_BROADCAST_GRAMS = 200_000
 
 _START, _END = "\x02", "\x03"
@@ -86,11 +86,13 @@ def likelihood_ratios(addresses: DataFrame, counts: DataFrame, order: int, stage
     digest = F.sha2("address", 256).alias("digest")
     positions = addresses.select(digest, "address").select("digest", _grams(order))
     ratios = stage(_gram_ratios(positions.groupBy("gram").count(), counts, order))
-    common = ratios.orderBy(F.desc("count"), "gram").limit(MAX_BROADCAST_GRAMS)
-    scored = positions.join(F.broadcast(common), "gram")
-    if ratios.count() > MAX_BROADCAST_GRAMS:
-        rare = positions.join(F.broadcast(common), "gram", "anti")
-        scored = scored.unionByName(rare.join(ratios.hint("merge"), "gram"))
+    n_grams, n_positions = ratios.select(F.count("*"), F.sum("count")).first()
+    if n_grams <= MAX_BROADCAST_GRAMS:
+        scored = positions.join(F.broadcast(ratios), "gram")
+    else:
+        common = F.broadcast(ratios.where(F.col("count") >= n_positions / MAX_BROADCAST_GRAMS))
+        rare = positions.join(common, "gram", "anti")
+        scored = positions.join(common, "gram").unionByName(rare.join(ratios.hint("merge"), "gram"))
     means = scored.groupBy("digest").agg(
         (F.sum(F.col("ratio").cast("decimal(8,5)")).cast("double") / F.count("*")).alias("log_ratio")
     )
