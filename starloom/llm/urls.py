@@ -61,7 +61,9 @@ def _rejection_scores(labelled: DataFrame, order: int) -> DataFrame:
     )
     is_held_out = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0
     with scratch(labelled.sparkSession, "url-model") as stage:
-        addresses = stage(uses)
+        # A fixed number of files, because adaptive execution cannot foresee one row per character.
+        tasks = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        addresses = stage(uses.repartition(tasks, F.xxhash64("address")))
         examples = addresses.where(~is_held_out).where("accepted + rejected > 0")
         has_both_kinds = all(examples.select(F.sum("accepted"), F.sum("rejected")).first())
         counts = stage(smoothed_counts(examples.where(F.lit(has_both_kinds)), order))
