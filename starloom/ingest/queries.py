@@ -65,9 +65,9 @@ def csv_record_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a topic from the decoded feed, one JSON message per arrival, for a replay."""
-    records = without_copies(read_table(spark, data_dir, "raw_records"), "arrival_no")
+    encoded = messages.encode(read_table(spark, data_dir, "raw_records"), "arrival_no")
     topic = FolderTopic(work_folder(spark, DEFAULT_TOPIC))
-    topic.append(messages.encode(records, "arrival_no"))
+    topic.append(without_copies(encoded, "msg_offset"))
     return topic.read().selectExpr("msg_offset AS arrival_no", "payload")
 
 
