@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,96 +11,133 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starloom.llm.arrays import slices
+from starloom.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, slices
 from starloom.llm.frames import PLAIN_WORD, ascii_lower, find_all, indexes, let, or_empty, unused_name, with_fields
+from starloom.llm.word_automaton import STATE_BYTES, UNKNOWN_WORD, WordAutomaton
 from starloom.runtime import staged
 
 _FINDINGS = (
     "n_words bigint, n_hit bigint, item_ids array<string>, "
     "spans array<struct<first_word bigint, end_word bigint, start bigint, end bigint>>"
 )
+_SPACE = 0x20
 # Lower-cases A to Z and turns every other ASCII byte that is no letter or digit into a space.
-_NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
-_ORIGINAL_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+_NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
+# A longer item is cut into overlapping passages, so that no single one can overfill an automaton.
+_PASSAGE_WINDOWS = 256
+
+
+class _Words:
+    """The normalised words of some texts end to end, and where each stands in its original."""
+
+    def __init__(self, contents: pa.Array):
+        data, bounds = flat_bytes(contents)
+        self._original, self._origins = np.insert(data, bounds, _SPACE), bounds + np.arange(1, len(bounds) + 1)
+        normal = np.frombuffer(self._original.tobytes().translate(_NORMAL_BYTES), np.uint8)
+        in_word = normal != _SPACE
+        self._starts, self._ends = (np.flatnonzero(np.diff(in_word)) + 1).reshape(-1, 2).T
+        encoded = binary_array(normal[in_word], bounds_of(self._ends - self._starts)).dictionary_encode()
+        self.distinct, self.numbers = encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
+        self.bounds = self._starts.searchsorted(self._origins)
+
+    def spans(self, text: int, is_hit: np.ndarray) -> list[dict]:
+        """Each run of a text's hit words: its word numbers, then its character offsets in the original."""
+        first, end = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).T
+        origin, before = self._origins[text], self.bounds[text]
+        characters = origin + np.flatnonzero(self._original[origin : self._origins[text + 1]] & 0xC0 != 0x80)
+        offsets = characters.searchsorted([self._starts[before + first], self._ends[before + end - 1]])
+        runs = np.column_stack([first, end, *offsets]).tolist()
+        return [dict(zip(("first_word", "end_word", "start", "end"), run)) for run in runs]
 
 
 class _Scanner:
-    """An automaton over passages. A space on either side of each makes it match whole words only."""
-
-    def __init__(self, passages: Sequence[tuple[str, str | None]]):
-        items_of = defaultdict(set)
-        for passage, item_id in passages:
-            items_of[passage].add(item_id)
-        self._items = [items - {None} for items in items_of.values()]
-        self._widths = np.array([passage.count(" ") + 1 for passage in items_of])
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, passage in enumerate(items_of):
-            self._automaton.add_word(f" {passage} ".encode().decode("latin-1"), number)
-        self._automaton.make_automaton()
-
-    def scan(self, content: bytes, earlier: dict | None) -> dict:
-        """The findings in one text, joined with those of an earlier automaton."""
-        words = content.translate(_NORMAL_BYTES).split()
-        normal = b" %b " % b" ".join(words)
-        earlier = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-        matches = list(self._automaton.iter(normal.decode("latin-1"))) if self._items else []
-        if not matches:
-            return earlier
-        closing_spaces, numbers = np.array(matches).T
-        ends = np.searchsorted(np.flatnonzero(np.frombuffer(normal, np.uint8) == 0x20), closing_spaces)
-        opened = np.bincount(ends - self._widths[numbers], minlength=len(words) + 1)
-        is_hit = np.cumsum(opened - np.bincount(ends, minlength=len(words) + 1)) > 0
-        for span in earlier["spans"]:
-            is_hit[span["first_word"] : span["end_word"]] = True
-        places = [word.span() for word in _ORIGINAL_WORD.finditer(content.decode(errors="replace"))]
-        runs = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).tolist()
-        return {
-            "n_words": len(words),
-            "n_hit": int(is_hit.sum()),
-            "item_ids": sorted(set(earlier["item_ids"]).union(*(self._items[no] for no in np.unique(numbers)))),
-            "spans": [
-                {"first_word": first, "end_word": end, "start": places[first][0], "end": places[end - 1][1]}
-                for first, end in runs
-            ],
-        }
+    """The automaton over all windows of some passages, and the items that its states stand for."""
+
+    def __init__(self, passages: pa.Table):
+        words, widths = _Words(passages["passage"].combine_chunks()), passages["width"].to_numpy()
+        n_windows = np.diff(words.bounds) - widths + 1
+        sources = np.repeat(np.arange(len(passages), dtype=np.int32), n_windows)
+        starts = ranges(words.bounds[:-1], n_windows)
+        self._automaton, accepting = WordAutomaton.build(words.numbers, starts, widths[sources])
+        self._accepting, self._sources = np.sort(accepting), sources[accepting.argsort()]
+        self._widths, self._item_ids = widths, passages["item_id"].to_numpy()
+        self._numbers = {word: number for number, word in enumerate(words.distinct)}
+
+    def _items(self, states: np.ndarray) -> set[str]:
+        first, end = (self._accepting.searchsorted(np.unique(states), side) for side in ("left", "right"))
+        return set(self._item_ids[self._sources[ranges(first, end - first)]]) - {None}
+
+    def scan(self, contents: pa.Array, earlier: list[dict | None]) -> list[dict]:
+        """The findings in each text, joined with those of an earlier automaton."""
+        words = _Words(contents)
+        findings = [
+            before or {"n_words": count, "n_hit": 0, "item_ids": [], "spans": []}
+            for before, count in zip(earlier, np.diff(words.bounds).tolist())
+        ]
+        numbers = np.array([self._numbers.get(word, UNKNOWN_WORD) for word in words.distinct], np.int32)
+        ends, states = self._automaton.matches(numbers[words.numbers])
+        starts = ends - self._widths[self._sources[self._accepting.searchsorted(states)]]
+        texts = words.bounds.searchsorted(ends) - 1
+        in_one_text = starts >= words.bounds[texts]
+        texts, firsts = np.unique(texts[in_one_text], return_index=True)
+        for text, own in zip(texts.tolist(), np.split(np.flatnonzero(in_one_text), firsts[1:])):
+            found = findings[text]
+            is_hit = np.zeros(found["n_words"], bool)
+            is_hit[ranges(starts[own] - words.bounds[text], ends[own] - starts[own])] = True
+            for span in found["spans"]:
+                is_hit[span["first_word"] : span["end_word"]] = True
+            item_ids = sorted(self._items(states[own]).union(found["item_ids"]))
+            found.update(n_hit=int(is_hit.sum()), item_ids=item_ids, spans=words.spans(text, is_hit))
+        return findings
 
 
 def benchmark_passages(
     benchmark: DataFrame, window_words: int = 10, key: str = "item_id", fields: Sequence[str] = ("text",)
 ) -> DataFrame:
-    """The distinct ``passage`` and ``item_id`` pairs: every window of normalised words of each field.
+    """Distinct rows of ``passage``, ``width`` and ``item_id``. Any ``width`` words in a row are a window.
 
-    ``fields`` are the text columns, such as a question and its answer. A field with fewer words
-    than a window is one passage, and one that is null or has no words is none.
+    A passage holds normalised words of one of the ``fields``, such as a question or its answer. A
+    field with fewer than ``window_words`` is one window, and one that is null or has no words is none.
     """
 
-    def windows(words: Column) -> Column:
-        count = F.least(F.size(words), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(indexes(count), lambda first: F.array_join(F.slice(words, first + 1, window_words), " "))
+    def passages_of(words: Column) -> Column:
+        width = F.least(F.size(words), F.lit(window_words))
 
-    passages = F.concat(*(let(find_all(ascii_lower(or_empty(field)), PLAIN_WORD), windows) for field in fields))
-    return benchmark.select(F.explode(passages).alias("passage"), F.col(key).cast("string").alias("item_id")).distinct()
+        def passage(number: Column) -> Column:
+            own = F.slice(words, number * _PASSAGE_WINDOWS + 1, _PASSAGE_WINDOWS + window_words - 1)
+            return F.struct(F.array_join(own, " ").alias("passage"), width.alias("width"))
 
+        count = F.when(width > 0, F.ceil((F.size(words) - width + 1) / _PASSAGE_WINDOWS)).otherwise(0)
+        return F.transform(indexes(count.cast("int")), passage)
 
-def _findings(passages: list[tuple[str, str | None]], content: Column, earlier: Column) -> Column:
+    passages = F.concat(*(let(find_all(ascii_lower(or_empty(field)), PLAIN_WORD), passages_of) for field in fields))
+    return benchmark.select(F.inline(passages), F.col(key).cast("string").alias("item_id")).distinct()
+
+
+def _automaton_bytes(passages: DataFrame) -> int:
+    """The memory that the passages take if no two windows share a state."""
+    n_windows = F.size(F.split("passage", " ")).cast("bigint") - F.col("width") + 1
+    size = n_windows * (F.col("width") + 1) * STATE_BYTES + F.octet_length(F.concat_ws(" ", "passage", "item_id"))
+    return passages.select(F.sum(size)).first()[0] or 0
+
+
+def _findings(scanner: _Scanner, content: Column, earlier: Column) -> Column:
     schema = StructType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scanner = None
         for contents, found in batches:
-            scanner = scanner or _Scanner(passages)
             for rows in slices(contents):
-                yield pa.array(list(map(scanner.scan, contents[rows].to_pylist(), found[rows].to_pylist())), arrow_type)
+                yield pa.array(scanner.scan(contents[rows], found[rows].to_pylist()), arrow_type)
 
     return scan(content, earlier)
 
 
 def find_contamination(
-    documents: DataFrame, passages: DataFrame, text: str = "text", automaton_bytes: int = 4 << 20
+    documents: DataFrame, passages: DataFrame, text: str = "text", automaton_bytes: int = 256 << 20
 ) -> DataFrame:
-    """Add what the ``benchmark_passages`` hit in each whole text. Documents are not shuffled.
+    """Add what the windows of ``benchmark_passages`` hit in each whole text. Documents are not shuffled.
 
     Matching ignores the case of A to Z and all ASCII punctuation and spacing. The new columns are
     ``n_words``, ``n_hit`` (words inside any match), ``item_ids`` (distinct, sorted as text) and
@@ -111,15 +145,15 @@ def find_contamination(
     from 0 and with exclusive ends. An item without an id hits words but is not listed. A null text
     has no words. Every row is returned with its other columns; those with the new names are replaced.
 
-    The passages are measured first. An automaton takes about 70 times their bytes in memory, so
-    more than ``automaton_bytes`` are dealt into several automata, with one pass for each.
+    The passages are measured before the automaton is built, once, and sent to the tasks. The default
+    ``automaton_bytes`` holds about 1.5 million windows of ten words. More are dealt into several
+    automata, with one pass for each and the same result.
     """
-    total = passages.select(F.sum(F.octet_length(F.concat_ws(" ", "passage", "item_id")))).first()[0] or 0
-    blocks = max(1, -(-total // automaton_bytes))
+    blocks = max(1, -(-_automaton_bytes(passages) // automaton_bytes))
     found = unused_name(documents, "found")
     scanned = documents.withColumn(found, F.lit(None).cast(f"struct<{_FINDINGS}>"))
     for block in range(blocks):
         own = passages.where(F.pmod(F.xxhash64("passage", "item_id"), F.lit(blocks)) == block)
-        findings = _findings(list(map(tuple, own.collect())), or_empty(text).cast("binary"), F.col(found))
+        findings = _findings(_Scanner(own.toArrow()), or_empty(text).cast("binary"), F.col(found))
         scanned = (staged(scanned, "contamination") if block else scanned).withColumn(found, findings)
     return with_fields(scanned, F.col(found)).drop(found)

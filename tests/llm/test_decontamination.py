@@ -1,8 +1,13 @@
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from starloom.llm.arrays import bounds_of
 from starloom.llm.decontamination import benchmark_passages, find_contamination
+from starloom.llm.word_automaton import UNKNOWN_WORD, WordAutomaton
 from tests.llm.samples import ODD_ROWS, documents, plain_words, prose
 from tests.support import frame
 
@@ -23,6 +28,21 @@ def brute_force(text, items):
     return len(words), sorted(hit), sorted(map(str, item_ids - {None}))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=12), st.integers(0, 400))
+def test_the_automaton_reports_every_occurrence_of_nested_and_overlapping_patterns(patterns, length):
+    text = random.Random(length).choices([UNKNOWN_WORD, 0, 1, 2], [1, 9, 4, 2], k=length)
+    widths = np.array([len(pattern) for pattern in patterns], np.int32)
+    automaton, accepting = WordAutomaton.build(np.array(sum(patterns, []), np.int32), bounds_of(widths)[:-1], widths)
+    occurrences = {
+        (first + len(pattern), state)
+        for pattern, state in zip(patterns, accepting)
+        for first in range(length)
+        if text[first : first + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text, np.int32)))) == sorted(occurrences)
+
+
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 3_000], ids=["one automaton", "several"])
 def test_hits_are_those_of_a_plain_search(spark, automaton_bytes):
     rng = random.Random(1)
@@ -51,6 +71,24 @@ def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     assert [text[span.start : span.end] for span in row.spans] == ["WHICH\n  café", "The BLUE one"]
 
 
+def test_a_large_benchmark_takes_one_pass_and_every_window_of_a_long_item_counts(spark):
+    rng = random.Random(2)
+    items = [(no, prose(rng, 600)) for no in range(400)]
+    long_item = items[7][1].split()
+    rows = [(first, " ".join(long_item[first : first + 10])) for first in range(len(long_item))]
+    found = find_contamination(documents(spark, rows), benchmark_passages(frame(spark, ITEMS, items)))
+    assert found.inputFiles() == []
+    for row in found.collect():
+        assert (row.n_hit, row.item_ids) == ((10, ["7"]) if row.doc_id <= len(long_item) - 10 else (0, []))
+
+
+def test_no_match_runs_from_one_document_into_the_next(spark):
+    passages = benchmark_passages(frame(spark, ITEMS, [(1, "one two three"), (2, "three")]))
+    neighbours = frame(spark, "doc_id bigint, text string", [(1, "one two"), (2, None), (3, "three")]).coalesce(1)
+    found = find_contamination(neighbours, passages).collect()
+    assert [(row.n_hit, row.item_ids) for row in found] == [(0, []), (0, []), (1, ["2"])]
+
+
 def test_empty_tables_hit_nothing(spark):
     nothing = benchmark_passages(frame(spark, ITEMS, []))
     row = find_contamination(documents(spark, [(1, "two words")]), nothing).first()
