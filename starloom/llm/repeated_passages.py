@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,20 +65,21 @@ def _cores(contents: DataFrame, window: int) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for row, (content, anchors) in zip(batch["row"].to_pylist(), anchored(batch["content"], window)):
-                for core, uses in Counter(_fingerprints(content, anchors, window)).items():
+            for row, (content, portions) in zip(batch["row"].to_pylist(), anchored(batch["content"], window)):
+                cores = chain.from_iterable(_fingerprints(content, anchors, window) for anchors in portions)
+                for core, uses in Counter(cores).items():
                     yield row, core, uses
 
     return contents.mapInArrow(lambda batches: _batches(counted(batches), arrow_schema), schema)
 
 
 def _suffixes(content: bytes, anchors: list[Anchor], candidate: dict, window: int) -> Iterator[tuple]:
-    """A text's suffixes with shared cores: a number that decides the bucket, the suffix, and its payload.
+    """The anchors' suffixes with shared cores: a number that decides the bucket, the suffix, and its payload.
 
     Equal suffixes with equal leads are sorted once if they come from repeats of one row, or overlap
     as in periodic text. The payload then says where this echo of equals ends.
     """
-    row, parts_of = candidate["row"], dict(candidate["parts_of"])
+    row, parts_of = candidate["row"], candidate["parts_of"]
     taken, echo_ends, latest = [], {}, {}
     for core, (start, place, end) in zip(_fingerprints(content, anchors, window), anchors):
         if core in parts_of:
@@ -92,7 +93,8 @@ def _suffixes(content: bytes, anchors: list[Anchor], candidate: dict, window: in
             latest[context] = first, end
     for core, place, lead, suffix in taken:
         is_dealt = parts_of[core] > 1
-        part = xxh3_64_intdigest(row, place) % parts_of[core] if is_dealt else 0
+        # Close neighbours are dealt together, so that their spans are joined before they leave the bucket.
+        part = xxh3_64_intdigest(row, place // window) % parts_of[core] if is_dealt else 0
         yield core + part, suffix, (lead, row, place, echo_ends.get(place, 0), is_dealt)
 
 
@@ -102,8 +104,10 @@ def _sorted_runs(candidates: DataFrame, window: int, buckets: int, run_suffixes:
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             described = batch.drop_columns("content").to_struct_array()
-            for (content, anchors), candidate in zip(anchored(batch["content"], window), described):
-                yield from _suffixes(content, anchors, candidate.as_py(), window)
+            for (content, portions), fields in zip(anchored(batch["content"], window), described):
+                candidate = fields.as_py(maps_as_pydicts="strict")
+                for anchors in portions:
+                    yield from _suffixes(content, anchors, candidate, window)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = suffixes(batches)

@@ -9,7 +9,7 @@ suffix ends with the last.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from starloom.llm.suffix_runs import common_prefix
 Anchor = list[int]
 
 _CACHED_SLICE_BYTES = 1 << 16
+# Periodic text can have an anchor at every byte, so a text's anchors are handed out in portions.
+ANCHORS_AT_ONCE = 10_000
 
 
 def core_length(window: int) -> int:
@@ -42,8 +44,18 @@ def _chosen_places(data: np.ndarray, window: int) -> np.ndarray:
     return (keys & place_bits).view(np.int64)
 
 
-def anchored(contents: pa.Array, window: int) -> Iterator[tuple[bytes, list[Anchor]]]:
-    """Each non-null content with its anchors, in order. One shorter than a window has none."""
+def _portions(chosen: np.ndarray, start: int, window: int) -> Iterator[list[Anchor]]:
+    """The anchors of the text at ``start``, given the place that each of its windows has chosen."""
+    is_cut = np.ones(len(chosen) + 1, bool)
+    is_cut[1:-1] = chosen[1:] != chosen[:-1]
+    cuts = np.flatnonzero(is_cut)
+    for first in range(0, len(cuts) - 1, ANCHORS_AT_ONCE):
+        some = cuts[first : first + ANCHORS_AT_ONCE + 1]
+        yield np.column_stack([some[:-1], chosen[some[:-1]] - start, some[1:] + window - 1]).tolist()
+
+
+def anchored(contents: pa.Array, window: int) -> Iterator[tuple[bytes, Iterable[list[Anchor]]]]:
+    """Each non-null content with its anchors, in order and in portions. One shorter than a window has none."""
     for rows in slices(contents, _CACHED_SLICE_BYTES):
         data, bounds = flat_bytes(contents[rows])
         chosen = np.zeros(len(data), np.int32)
@@ -52,12 +64,8 @@ def anchored(contents: pa.Array, window: int) -> Iterator[tuple[bytes, list[Anch
             part = _chosen_places(data[first : first + 2 * _CACHED_SLICE_BYTES + window], window)
             chosen[first : first + len(part)] = first + part
         for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-            anchors = []
-            if end - start >= window:
-                own = chosen[start : end - window + 1]
-                cuts = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1, [len(own)]])
-                anchors = np.column_stack([cuts[:-1], own[cuts[:-1]] - start, cuts[1:] + window - 1]).tolist()
-            yield data[start:end].tobytes(), anchors
+            portions = _portions(chosen[start : end - window + 1], start, window) if end - start >= window else ()
+            yield data[start:end].tobytes(), portions
 
 
 class _LeadOrder:

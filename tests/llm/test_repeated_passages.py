@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm import suffix_runs
+from starloom.llm import suffix_anchors, suffix_runs
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.suffix_anchors import anchored, repeat_reach
 from starloom.llm.suffix_runs import common_prefix, decode_run, encode_run, merge_runs
@@ -53,7 +53,8 @@ def test_a_known_prefix_is_neither_sent_nor_compared_again(monkeypatch):
 def test_the_anchors_alone_find_every_repeat(contents, length):
     run = encode_run(
         (content[place:end], (content[start:place], row, place))
-        for row, (content, anchors) in enumerate(anchored(pa.array(contents), length))
+        for row, (content, portions) in enumerate(anchored(pa.array(contents), length))
+        for anchors in portions
         for start, place, end in anchors
     )
     entries, covered = list(decode_run(run)), [set() for _ in contents]
@@ -63,8 +64,21 @@ def test_the_anchors_alone_find_every_repeat(contents, length):
     assert covered == brute_force(contents, length)
 
 
-@pytest.mark.parametrize("length, bucket_suffixes", [(400, 50_000), (40, 25)], ids=["plain", "hot cores are dealt"])
-def test_removed_bytes_are_those_of_counting_all_windows(spark, as_if_large, length, bucket_suffixes):
+def test_a_text_with_an_anchor_at_every_byte_hands_them_out_in_portions():
+    ((content, portions),) = anchored(pa.array([b"=" * 100_000]), 400)
+    sizes = [len(anchors) for anchors in portions]
+    assert (sum(sizes), max(sizes)) == (len(content) - 399, suffix_anchors.ANCHORS_AT_ONCE)
+
+
+@pytest.mark.parametrize(
+    "length, bucket_suffixes, at_once",
+    [(400, 50_000, suffix_anchors.ANCHORS_AT_ONCE), (40, 25, suffix_anchors.ANCHORS_AT_ONCE), (40, 25, 3)],
+    ids=["plain", "hot cores are dealt", "small portions"],
+)
+def test_removed_bytes_are_those_of_counting_all_windows(
+    spark, as_if_large, monkeypatch, length, bucket_suffixes, at_once
+):
+    monkeypatch.setattr(suffix_anchors, "ANCHORS_AT_ONCE", at_once)
     rng = random.Random(2)
     passage = prose(rng, length // 2)
     texts = [
