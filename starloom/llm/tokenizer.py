@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import struct
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from importlib import metadata
 from pathlib import Path
@@ -22,6 +23,14 @@ _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 32
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+# The library needs some hundred bytes per byte that it encodes, so it gets about this many characters at a time.
+CHARACTERS_AT_ONCE = 10_000
+# No token runs from a visible character into white space, nor from an ASCII, kana, Han or Hangul letter or
+# an ASCII digit into punctuation that is in no contraction and no special token.
+_TOKEN_BOUNDARY = re.compile(
+    r"(?<=[^\s\u180E])(?=[ \t\r\n])"
+    r"|(?<=[0-9A-Za-z\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3])(?=[!-&(-/:;=?\[\]{}、。！，：；？])"
+)
 
 
 @dataclass(frozen=True)
@@ -66,6 +75,15 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """Cut a long text without plain words, such as Chinese prose or a table of numbers, between tokens."""
+    start = 0
+    while boundary := _TOKEN_BOUNDARY.search(text, start + CHARACTERS_AT_ONCE):
+        yield text[start : boundary.start()]
+        start = boundary.start()
+    yield text[start:]
+
+
 class _WordIds(dict):
     """The packed ids of words, encoded on first use. Frequent words turn up early, so none is evicted.
 
@@ -87,7 +105,8 @@ class _WordIds(dict):
         if _LATIN_WORD.fullmatch(text):
             ids = _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
         else:
-            ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            encoded = (self._tokenizer.encode(stretch, add_special_tokens=False) for stretch in _stretches(text))
+            ids = b"".join(_packed(own.ids) for own in encoded)
         if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids

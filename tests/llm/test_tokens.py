@@ -12,12 +12,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starloom.llm import frames
+from starloom.llm import tokenizer as encoding
 from starloom.llm.token_counts import CountCache, count_tokens
 from starloom.llm.tokenizer import Encoder, Vocabulary
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
 FRAGMENTS = [*" \t\n\r\x00\x1c\x85\xa0 \u3000aZ9'.,×µßÉéΣİ\u0301😀日", " ", " ", "'s", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS += [*"。、！がア한ก\u0958\u3099\u180e\u0338=-(]/"]
 
 
 def library(name):
@@ -28,8 +30,10 @@ def library(name):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("at_once", [encoding.CHARACTERS_AT_ONCE, 1], ids=["usual", "cut at every boundary"])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(monkeypatch, name, at_once):
+    monkeypatch.setattr(encoding, "CHARACTERS_AT_ONCE", at_once)
     encoder, encode = Encoder(Vocabulary.load(name, splits_words=True)), library(name)
 
     @settings(max_examples=400, deadline=None)
@@ -41,6 +45,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
     agrees()
 
 
+@pytest.mark.parametrize("unit", ["日本語のテキスト。", "3141,59;", "नमस्ते दुनिया ", "aGVsbG8+d29ybGQ/"])
+def test_a_long_text_without_plain_words_is_encoded_in_short_stretches(unit):
+    text = unit * 5_000
+    assert max(map(len, encoding._stretches(text))) <= encoding.CHARACTERS_AT_ONCE + len(unit)
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        ids, _ = Encoder(Vocabulary.load(name, splits_words=True)).encode(pa.array([text]))
+        assert ids.tolist() == library(name)(text)
+
+
 @pytest.mark.parametrize(
     "name, by_word, broadcast_limit", [("byte_bpe_50k.json", True, 0), ("piece_bpe_32k.model", False, 100)]
 )
