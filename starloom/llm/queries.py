@@ -18,7 +18,7 @@ from starloom.llm.quality import fit_importance_model, judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.sharding import assign_shards, with_demands
 from starloom.llm.token_counts import CountCache, count_tokens
-from starloom.llm.tokenizer import Vocabulary
+from starloom.llm.tokenizer import Vocabulary, token_count
 from starloom.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
 from starloom.runtime import work_folder
 from starloom.storage.folder import Folder
@@ -38,6 +38,10 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def _byte_vocabulary() -> Vocabulary:
+    return Vocabulary.load("byte_bpe_50k.json", splits_words=True)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter of them is held out of training, to measure accuracy."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -67,7 +71,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | N
     """Count each document's byte-level BPE tokens. Without ``cache_dir`` the cache starts empty."""
     cache = CountCache(Folder(spark, cache_dir) if cache_dir else work_folder(spark, "token-counts"))
     documents = read_documents(spark, data_dir).withColumn("n_bytes", F.octet_length(or_empty("text")).cast("bigint"))
-    counted = count_tokens(documents, Vocabulary.load("byte_bpe_50k.json", splits_words=True), cache)
+    counted = count_tokens(documents, _byte_vocabulary(), cache)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -105,8 +109,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a slot in one of sixteen shards of nearly equal bytes, copies side by side."""
-    measured = with_demands(read_documents(spark, data_dir)).select(
+    """Give every document a slot in one of sixteen shards, even in bytes, BPE tokens and rows, copies side by side."""
+    measured = with_demands(read_documents(spark, data_dir), tokens=token_count("text", _byte_vocabulary())).select(
         "doc_id", "text_digest", "size", "n_tokens", F.crc32(or_empty("text")).alias("text_crc32")
     )
     return assign_shards(measured, SHARDS).select(

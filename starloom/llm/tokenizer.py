@@ -13,8 +13,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from starloom.llm.arrays import binary_array, flat_bytes
+from starloom.llm.arrays import binary_array, flat_bytes, slices
+from starloom.llm.frames import or_empty
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -160,3 +163,18 @@ def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts[bounds] = True
     cuts = np.flatnonzero(starts)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def token_count(text: str | Column, vocabulary: Vocabulary) -> Column:
+    """The number of tokens in each whole text, without special tokens. A null text has none."""
+
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or Encoder(vocabulary)
+            for rows in slices(batch):
+                _, bounds = encoder.encode(batch[rows])
+                yield pa.array(np.diff(bounds))
+
+    return count(or_empty(text))

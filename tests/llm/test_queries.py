@@ -80,9 +80,9 @@ def test_document_quality(spark, data_dir, rows):
 
 
 def test_document_shards(spark, data_dir, rows):
-    found = queries.document_shards(spark, data_dir).collect()
-    expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in rows]
-    assert_same_rows([row[:3] for row in found], expected)
+    encode, found = library("byte_bpe_50k.json"), queries.document_shards(spark, data_dir).collect()
+    expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode()), len(encode(text))) for key, text in rows]
+    assert_same_rows([(*row[:3], row.n_tokens) for row in found], expected)
     sizes = np.bincount([row.shard for row in found], [row.size for row in found])
     assert len(sizes) == 16 and sizes.max() <= max(1.05 * sizes.mean(), *(row.size for row in found))
 
