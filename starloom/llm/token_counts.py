@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import slices
 from starloom.llm.frames import one_row_each, or_empty, scratch, unused_name
-from starloom.llm.tokenizer import Encoder, Vocabulary
+from starloom.llm.tokenizer import Vocabulary, token_count
 from starloom.operators.rows import balanced_join
+from starloom.runtime import staged
 from starloom.storage.folder import Folder
 
 
@@ -33,37 +31,32 @@ class CountCache:
         reader = self._folder.spark.read.schema(self.SCHEMA).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder.make().path)
 
-    def counts(self, version: str) -> DataFrame:
+    def lookup(self, version: str, digests: DataFrame) -> DataFrame:
+        """The stored counts of some distinct digests. For a small delivery the cache is scanned, not shuffled."""
         stored = self.entries().where(F.col("tokenizer_version") == version)
-        return stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+        return one_row_each(stored.select("digest", "n_tokens"), digests, "digest")
 
-    def append(self, version: str, counts: DataFrame) -> None:
-        entries = counts.select(F.lit(version).alias("tokenizer_version"), "digest", "n_tokens")
-        entries.write.parquet((self._folder / f"run-{uuid.uuid4().hex}").path)
+    def append(self, version: str, counts: DataFrame) -> DataFrame:
+        """Store counts and return them as stored, so that using them does not compute them again."""
+        path = (self._folder / f"run-{uuid.uuid4().hex}").path
+        counts.select(F.lit(version).alias("tokenizer_version"), "digest", "n_tokens").write.parquet(path)
+        return self._folder.spark.read.schema(self.SCHEMA).parquet(path).select("digest", "n_tokens")
 
 
 def _digest(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def _encoded_counts(contents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(vocabulary)
-            for rows in slices(batch["content"]):
-                _, bounds = encoder.encode(batch["content"][rows])
-                yield pa.record_batch({"digest": batch["digest"][rows], "n_tokens": np.diff(bounds)})
-
-    return contents.mapInArrow(count, "digest binary, n_tokens bigint")
-
-
-def _store_misses(contents: DataFrame, vocabulary: Vocabulary, cache: CountCache) -> None:
-    """Look up digests alone first, so that a warm cache moves few texts or none."""
+def _counts(contents: DataFrame, vocabulary: Vocabulary, cache: CountCache) -> DataFrame:
+    """One count per distinct digest. Digests are looked up alone, so a warm cache moves few texts or none."""
     with scratch(contents.sparkSession, "token-misses") as stage:
-        misses = stage(contents.select("digest").distinct().join(cache.counts(vocabulary.version), "digest", "anti"))
-        if not misses.isEmpty():
-            cache.append(vocabulary.version, _encoded_counts(one_row_each(contents, misses, "digest"), vocabulary))
+        digests = stage(contents.select("digest").distinct())
+        hits = staged(cache.lookup(vocabulary.version, digests), "token-hits")
+        misses = stage(digests.join(hits, "digest", "anti"))
+        if misses.isEmpty():
+            return hits
+        encoded = one_row_each(contents, misses, "digest").withColumn("n_tokens", token_count("content", vocabulary))
+        return hits.unionByName(cache.append(vocabulary.version, encoded))
 
 
 def count_tokens(
@@ -76,14 +69,14 @@ def count_tokens(
     """Add ``n_tokens``, the number of tokens in each whole text, without special tokens.
 
     The content that is digested and counted is ``normalise(text)``, with null as the empty text,
-    which has no tokens. Distinct contents that the cache lacks are encoded and appended to it.
+    which has no tokens. The cache is read once; distinct contents that it lacks are encoded and appended.
     Copies are reduced within each task first, so a text with very many of them is no hot key.
 
     Every row is returned, repeated ones too, with its other columns; an ``n_tokens`` is replaced.
     """
     content = or_empty(normalise(F.col(text)))
-    _store_misses(documents.select(_digest(content).alias("digest"), content.alias("content")), vocabulary, cache)
+    contents = documents.select(_digest(content).alias("digest"), content.alias("content"))
     digest = unused_name(documents, "digest")
-    counts = cache.counts(vocabulary.version).withColumnRenamed("digest", digest)
+    counts = _counts(contents, vocabulary, cache).withColumnRenamed("digest", digest)
     keyed = documents.withColumn(digest, _digest(content)).drop("n_tokens")
     return balanced_join(keyed, counts, [digest], "left").drop(digest)

@@ -79,6 +79,22 @@ def test_only_misses_of_the_same_tokenizer_are_encoded(spark, folder):
         assert cache.entries().count() == len(folder.names()) == 3
 
 
+def test_a_small_delivery_reads_a_large_cache_once_and_shuffles_only_its_hits(spark, folder, as_if_large):
+    cache, vocabulary = CountCache(folder), Vocabulary.load("byte_bpe_50k.json")
+    # Made-up counts: a number has as many tokens as it says. Two jobs have stored the same ones.
+    stored = spark.range(5_000).selectExpr("unhex(sha2(string(id), 256)) AS digest", "id AS n_tokens")
+    for _ in range(2):
+        cache.append(vocabulary.version, stored)
+    hits = cache.lookup(vocabulary.version, stored.where("n_tokens = 7").select("digest"))
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
+
+    earlier_files = set(cache.entries().inputFiles())
+    counted = count_tokens(documents(spark, enumerate(["7", "4999", "new"])), vocabulary, cache)
+    assert_same_rows(counted.select("doc_id", "n_tokens"), enumerate([7, 4_999, 1]))
+    assert earlier_files.isdisjoint(counted.inputFiles())
+
+
 def test_an_empty_table_stores_nothing(spark, folder):
     assert count_tokens(documents(spark, []), Vocabulary.load("byte_bpe_50k.json"), CountCache(folder)).collect() == []
     assert folder.names() == []
