@@ -36,13 +36,17 @@ class UrlRule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
+def _host_and_path(url: str) -> tuple[Column, Column]:
+    host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
+    return ascii_lower(host).alias("host"), path.alias("path")
+
+
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` and ``verdict`` of the longest fitting rule, else nulls.
 
     Of equally long rules the first wins. Host and path are empty for a null URL or one without ``://``.
     """
-    host, path = (F.regexp_extract(or_empty(url), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = with_fields(pages, F.struct(ascii_lower(host).alias("host"), path.alias("path")))
+    parsed = with_fields(pages, F.struct(*_host_and_path(url)))
 
     def ruling(name: str | None, verdict: str | None) -> Column:
         return F.struct(F.lit(name).cast("string").alias("rule"), F.lit(verdict).cast("string").alias("verdict"))
@@ -73,7 +77,12 @@ def _rejection_scores(labelled: DataFrame, order: int) -> DataFrame:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", order: int = 4, max_probability: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    url: str = "url",
+    order: int = 4,
+    max_probability: float = 0.5,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``apply_rules``, with ``log_ratio``, ``block_probability`` and a verdict for all.
 
@@ -82,12 +91,18 @@ def filter_urls(
     ``max_probability``. A null or malformed URL is scored as the empty address. Unless there are
     examples of both kinds, nothing is learned and every probability is one half.
 
+    ``examples`` is a table of any size with further URLs to learn from, each with its ``verdict``.
+    They only train the models and overrule nothing. Those with a null or unknown verdict teach nothing.
+
     Every row is returned, repeated ones too, with its other columns; those with the new names are replaced.
     """
     ruled = apply_rules(pages, rules, url).drop("log_ratio", "block_probability")
     address = unused_name(ruled, "address")
     ruled = ruled.withColumn(address, F.concat("host", "path"))
-    scores = _rejection_scores(ruled.select(F.col(address).alias("address"), "verdict"), order)
+    labelled = ruled.select(F.col(address).alias("address"), "verdict")
+    if examples is not None:
+        labelled = labelled.unionByName(examples.select(F.concat(*_host_and_path(url)).alias("address"), "verdict"))
+    scores = _rejection_scores(labelled, order)
     scored = balanced_join(ruled, scores.withColumnRenamed("address", address), [address], "left").drop(address)
     learned = F.when(F.col("block_probability") > max_probability, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned))

@@ -85,6 +85,16 @@ def test_urls_without_a_rule_are_judged_like_their_kind(spark):
     assert all(row.verdict == row["_address"] for row in found if row.host)
 
 
+def test_a_table_of_examples_teaches_the_models_without_any_rule(spark):
+    rng = random.Random(2)
+    styles = {ALLOW: "news docs wiki help", BLOCK: "win bet xx 77"}
+    labelled = [(f"http://a.test/{'-'.join(words(rng, 4, styles[kind]))}", kind) for kind in [ALLOW, BLOCK] * 80]
+    unseen, known = labelled[:40], [*labelled[40:], (None, None), ("http://a.test/win", "unsure")]
+    pages = frame(spark, PAGES, [(url,) for url, _ in unseen])
+    judged = filter_urls(pages, [], examples=frame(spark, PAGES, known))
+    assert_same_rows(judged.select("url", "verdict", "rule"), [(*row, None) for row in unseen])
+
+
 def test_nothing_is_blocked_by_a_model_that_saw_only_one_kind(spark):
     pages = frame(spark, PAGES, [*((f"http://a.net/es/{no}",) for no in range(9)), ("http://a.org/es/1",)])
     unruled = filter_urls(pages, URL_RULES).where("rule IS NULL").first()
