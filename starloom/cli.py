@@ -20,7 +20,7 @@ from starloom.loading.corrections import repair, withdraw
 from starloom.loading.exports import export_tables
 from starloom.operators.messages import as_feed
 from starloom.operators.typed import type_messages, type_partitioned
-from starloom.reports.star import register_views, sales_detail_sample
+from starloom.reports.star import SAMPLE_ROWS, register_views, sales_detail_sample
 from starloom.runtime import open_session
 from starloom.sources.csv_folder import FILE_PATTERN
 from starloom.sources.datasets import read_star, read_table
@@ -160,8 +160,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
     for name, count in warehouse.count_rows().items():
         print(f"{name:<14}{count:>16,}")
-    star = warehouse.read_star()
-    sales_detail_sample(star["fact_sales"], star["dim_customer"], star["dim_product"]).show(truncate=40)
+    sales_detail_sample(*warehouse.read_first_sales(SAMPLE_ROWS)).show(truncate=40)
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.plans.model import Table
-from starloom.plans.sales import STAR
+from starloom.plans.sales import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, STAR
 from starloom.runtime import run_together
 from starloom.storage.folder import Folder, Token
 from starloom.storage.keyed_table import KeyedTable, Snapshot, Upsert
@@ -20,6 +20,8 @@ from starloom.storage.keyed_table import KeyedTable, Snapshot, Upsert
 # A load writes as soon as it has this many rows, and does not wait for more.
 FLUSH_ROWS = 500
 
+SALES_JOIN = (FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT)
+
 # What a kind of warehouse can tell about a finished upsert.
 Receipt = TypeVar("Receipt")
 
@@ -84,6 +86,10 @@ class Warehouse(ABC, Generic[Receipt]):
         opened = {table.name: self.read(table) for table in reversed(STAR)}
         return {table.name: opened[table.name] for table in STAR}
 
+    def read_first_sales(self, count: int) -> list[DataFrame]:
+        """Facts, customers and products: at least those of the ``count`` joined sales with the lowest ids."""
+        return [self.read(table) for table in SALES_JOIN]
+
 
 def _annotated(table: Table) -> StructType:
     """The table's schema with its keys and limits as column metadata, which Parquet files keep."""
