@@ -3,10 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
 holds the labels and the benchmark. All but the last return the columns that they were given.
 Any column may be null, rows may be repeated, and an empty table stays empty.
+
+``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` runs all stages and exports the sequences.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +19,12 @@ from starloom.llm.corpus import read_corpus_table, read_documents, read_trusted_
 from starloom.llm.decontamination import benchmark_passages, find_contamination
 from starloom.llm.frames import SPACED_WORD
 from starloom.llm.near_duplicates import drop_near_duplicates
-from starloom.llm.packing import SEQUENCE_TOKENS, pack_pieces, training_pieces
+from starloom.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_pieces, training_pieces
 from starloom.llm.quality import fit_importance_model, judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
-from starloom.runtime import staged
+from starloom.runtime import open_session, staged
+from starloom.storage.folder import Folder
+from starloom.storage.versions import export, exported_path
 
 # Short enough to catch any ordinary passage of fifty words, and longer than a stock sentence.
 MIN_REPEAT_BYTES = 200
@@ -76,3 +83,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack documents into training sequences.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder to export the sequences to")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or open_session("starloom corpus pipeline")
+    target = Folder(spark, args.output)
+    export(assemble_sequences(run(spark, args.data_dir)), target)
+    print(exported_path(target))
+
+
+if __name__ == "__main__":
+    main()
