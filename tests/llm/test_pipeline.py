@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from starloom.runtime import staged
 from tests.llm.samples import prose, words
+from tests.llm.test_tokens import library
 from tests.support import frame
 
 # The last four columns have the names of the operators' own results.
@@ -51,5 +53,14 @@ def test_later_stages_pass_null_and_empty_texts_on(spark, tmp_path, stage):
     assert stage(spark, docs, write_folder(spark, tmp_path)).count() == 3
 
 
+def test_the_command_line_exports_sequences_that_hold_each_distinct_text_once(spark, tmp_path, capsys):
+    rng, encode = random.Random(2), library("word_bpe_49k.json")
+    texts = [prose(rng, 300) for _ in range(20)]
+    corpus_pipeline.main([write_folder(spark, tmp_path, enumerate(texts + texts[:3])), str(tmp_path / "out")])
+    sequences = spark.read.parquet(capsys.readouterr().out.strip()).collect()
+    pieces = [piece.tolist() for row in sequences for piece in np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])]
+    assert sorted(pieces) == sorted([*encode(text), 1] for text in texts)
+
+
 def test_an_empty_folder_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path)).collect() == []
