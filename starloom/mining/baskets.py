@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cooccurrence import Baskets
 from starloom.operators.rows import balanced_join, union_all
-from starloom.runtime import checkpointed, staged
+from starloom.runtime import short_lived_shuffles, staged
 
 MIN_PAIR_BASKETS = 3
 MIN_SET_BASKETS = 4
@@ -17,10 +17,14 @@ _BASKET = ("customer_id", "store_name", "store_city", "sale_date")
 
 
 def _basket_items(fact_sales: DataFrame) -> DataFrame:
-    """Distinct rows of ``basket`` and ``item``. A digest of sixteen bytes stands for the basket's texts."""
-    basket = f"unhex(md5(to_json(struct({', '.join(_BASKET)})))) AS basket"
+    """Distinct rows of ``basket`` and ``item``, with the ``basket_size``.
+
+    A number stands for the basket's texts. The numbers are arbitrary, so they are stored before any is used.
+    """
     complete = fact_sales.dropna(subset=[*_BASKET, "product_id"])
-    return checkpointed(complete.selectExpr(basket, "product_id AS item").distinct())
+    contents = complete.groupBy(*_BASKET).agg(F.expr("collect_set(product_id) AS items"))
+    numbered = staged(contents.selectExpr("monotonically_increasing_id() AS basket", "items"), "baskets")
+    return numbered.selectExpr("basket", "size(items) AS basket_size", "explode(items) AS item")
 
 
 def product_pairs(fact_sales: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
@@ -42,19 +46,21 @@ def frequent_sets(
 
     Sets grow by one product per pass. A row says that a basket holds the frequent set made of
     ``prefix`` and ``item``; a frequent pair of items under one prefix is a set of the next size.
-    No basket is ever gathered whole, and the size of sets has no limit.
+    The size of sets has no limit. Baskets too small to hold a wanted set take no part.
     """
-    level = _basket_items(fact_sales).withColumn("prefix", F.expr("CAST(array() AS array<bigint>)"))
-    levels: list[DataFrame] = []
-    while True:
-        baskets = Baskets(level, min_baskets, ["prefix"])
-        levels.append(staged(baskets.frequent_pairs(), "product-sets"))
-        if levels[-1].isEmpty():
-            break
-        grown = baskets.holding(levels[-1]).selectExpr(
-            "basket", "concat(prefix, array(item)) AS prefix", "partner AS item"
-        )
-        level = staged(grown, "product-set-holders")
+    with short_lived_shuffles(fact_sales.sparkSession):
+        items = _basket_items(fact_sales).where(f"basket_size >= {min_size}")
+        level = items.selectExpr("basket", "CAST(array() AS array<bigint>) AS prefix", "item")
+        levels: list[DataFrame] = []
+        while True:
+            baskets = Baskets(level, min_baskets, ["prefix"])
+            levels.append(staged(baskets.frequent_pairs(), "product-sets"))
+            if levels[-1].isEmpty():
+                break
+            grown = baskets.holding(levels[-1]).selectExpr(
+                "basket", "concat(prefix, array(item)) AS prefix", "partner AS item"
+            )
+            level = staged(grown, "product-set-holders")
     sets = union_all(levels).selectExpr("concat(prefix, array(item, partner)) AS ids", "baskets")
     return sets.where(f"size(ids) >= {min_size}").selectExpr(
         "array_join(CAST(ids AS array<string>), ',') AS products", "size(ids) AS set_size", "baskets"

@@ -1,8 +1,8 @@
 """Exact counts of the pairs of items that share at least a given number of baskets.
 
-Rare items are dropped first, and the others are hashed into a few blocks. A tile is a pair of
-blocks. Each basket sends a tile only its two lists of items, and the tile lists, counts and
-filters their pairs inside one task. So no pair is shuffled unless it is part of the result.
+Baskets of one item and rare items are dropped first, and the other items are hashed into a few blocks.
+A tile is a pair of blocks. Each basket sends a tile only its two lists of items, and the tile lists, counts
+and filters their pairs inside one task. So counting shuffles no pair unless it is part of the result.
 
 The largest baskets are not even paired there. A pair in ``min_baskets`` baskets also meets outside
 any ``min_baskets - 1`` of them, so those are set aside and kept as a bit mask on each item.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import balanced_join
-from starloom.runtime import checkpointed
+from starloom.runtime import staged
 
 SMALL_BASKET = 100
 
@@ -32,26 +32,35 @@ class Baskets:
     ):
         self._min_baskets, self._scope = min_baskets, list(scope)
         self._tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        marked = balanced_join(members, self._set_aside(members, small_basket), [*scope, "basket"], "left")
-        items = marked.groupBy(*scope, "item").agg(F.expr("count(*) AS baskets"), F.expr("bit_or(bit) AS mask"))
-        paired = balanced_join(marked.where("bit IS NULL"), items.where(f"baskets >= {min_baskets}"), [*scope, "item"])
-        block = F.expr(f"pmod(xxhash64(item), {2 * math.isqrt(self._tasks)}) AS block")
+        # The scope comes last in the keys, because sorting is fast only where the first key tells rows apart.
+        contents = members.groupBy("basket", *scope).agg(F.expr("collect_list(item) AS items"))
+        self._contents = staged(contents.where("size(items) > 1"), "basket-contents")
+        with_bits = balanced_join(self._contents, self._set_aside(small_basket), ["basket", *scope], "left")
+        marked = with_bits.selectExpr(*scope, "basket", "bit", "explode(items) AS item")
+        items = marked.groupBy("item", *scope).agg(F.expr("count(*) AS baskets"), F.expr("bit_or(bit) AS mask"))
+        paired = balanced_join(marked.where("bit IS NULL"), items.where(f"baskets >= {min_baskets}"), ["item", *scope])
         listed = F.expr("sort_array(collect_list(struct(item, coalesce(mask, 0) AS mask))) AS items")
-        self._lists = checkpointed(paired.groupBy(*scope, "basket", block).agg(listed))
-        self._members, self._block = members, block
+        # The join has scattered each basket, so plain rows make a smaller shuffle than partial lists.
+        lists = paired.repartition("basket", *scope).groupBy("basket", *scope).agg(listed)
+        self._lists = staged(lists.drop("basket"), "basket-lists")
 
-    def _set_aside(self, members: DataFrame, small_basket: int) -> DataFrame:
+    def _set_aside(self, small_basket: int) -> DataFrame:
         """The largest baskets of each scope, each with a ``bit`` of its own."""
-        sizes = members.groupBy(*self._scope, "basket").count().where(f"count > {small_basket}")
+        large = self._contents.where(f"size(items) > {small_basket}")
+        sizes = large.selectExpr(*self._scope, "basket", "size(items) AS count")
         largest_first = f"PARTITION BY {', '.join(['0', *self._scope])} ORDER BY count DESC, basket"
         placed = sizes.selectExpr("*", f"row_number() OVER ({largest_first}) AS place")
         largest = placed.where(f"place < {min(self._min_baskets, _MASK_BITS)}")
-        return largest.selectExpr(*self._scope, "basket", "shiftleft(1L, place) AS bit")
+        return staged(largest.selectExpr(*self._scope, "basket", "shiftleft(1L, place) AS bit"), "largest-baskets")
 
     def frequent_pairs(self) -> DataFrame:
         """Each ``item`` with each higher ``partner`` that it shares enough ``baskets`` with."""
-        x, y = (self._lists.withColumnsRenamed({"block": f"block_{side}", "items": f"{side}s"}) for side in "xy")
-        crossed = x.join(y, [*self._scope, "basket"]).where("block_x < block_y OR block_x = block_y AND size(xs) > 1")
+        block = f"pmod(xxhash64(x.item), {2 * math.isqrt(self._tasks)})"
+        used = f"array_distinct(transform(items, x -> {block}))"
+        blocks = f"transform({used}, own -> struct(own, filter(items, x -> {block} = own))) AS blocks"
+        x = self._lists.selectExpr(*self._scope, blocks).selectExpr("*", "inline(blocks) AS (block_x, xs)")
+        xy = x.selectExpr(*self._scope, "block_x", "xs", "inline(blocks) AS (block_y, ys)")
+        crossed = xy.where("block_x < block_y OR block_x = block_y AND size(xs) > 1")
         tile = (*self._scope, "block_x", "block_y")
         # Equal lists merge into one with a count, so a pair that is in very many baskets is no hot key.
         merged = crossed.groupBy(*tile, "xs", "ys").count()
@@ -63,11 +72,18 @@ class Baskets:
         return counted.where(f"baskets >= {self._min_baskets}").drop("block_x", "block_y")
 
     def holding(self, pairs: DataFrame) -> DataFrame:
-        """One row for each of the given pairs and each ``basket`` that holds it. No other pair is listed."""
-        in_blocks = pairs.withColumnsRenamed({"item": "owner"}).withColumnRenamed("partner", "item")
-        partners = in_blocks.groupBy(*self._scope, "owner", self._block).agg(F.expr("collect_list(item) AS partners"))
-        contents = self._members.groupBy(*self._scope, "basket", self._block).agg(F.expr("collect_list(item) AS items"))
-        wanted = balanced_join(self._members, partners.withColumnRenamed("owner", "item"), [*self._scope, "item"])
-        return balanced_join(wanted, contents, [*self._scope, "basket", "block"]).selectExpr(
-            *self._scope, "basket", "item", "explode(array_intersect(partners, items)) AS partner"
+        """One row for each of the given pairs and each ``basket`` that holds it.
+
+        In each basket an item tries its partners or the basket's items, whichever are fewer. A popular
+        item has many partners and many baskets, so sending its list to each would cost their product.
+        """
+        scope = self._scope
+        partners = pairs.groupBy("item", *scope).agg(F.expr("collect_list(partner) AS partners"))
+        members = self._contents.selectExpr(*scope, "basket", "size(items) AS basket_size", "explode(items) AS item")
+        if_fewer = "IF(size(partners) < basket_size, partners, NULL) AS partners"
+        wanted = balanced_join(members, partners, ["item", *scope]).selectExpr(*scope, "basket", "item", if_fewer)
+        tried = balanced_join(wanted, self._contents, ["basket", *scope]).selectExpr(
+            *scope, "basket", "item", "explode(coalesce(array_intersect(items, partners), items)) AS partner"
         )
+        keys = ["item", "partner", *scope]
+        return balanced_join(tried.where("item < partner"), pairs.select(keys), keys, "semi")

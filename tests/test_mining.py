@@ -103,6 +103,17 @@ def test_the_pairs_of_many_large_baskets_are_counted_without_being_shuffled(spar
     assert 0 < plan_metric(pairs, "Exchange", "shuffleRecordsWritten") < sum(map(len, contents)) < support.total() / 100
 
 
+@pytest.mark.parametrize("giants", [0, 2])
+def test_holders_are_found_without_sending_a_popular_items_partners_to_each_basket(spark, as_if_large, giants):
+    partners = range(1, 2_000)
+    small = [[0, partner] for partner in partners] * 3
+    contents = [*small, *[[0, *partners]] * giants]
+    baskets = Baskets(_members(spark, contents), 3)
+    held = baskets.holding(baskets.frequent_pairs())
+    assert_same_rows(held, [(no, 0, partner) for no, items in enumerate(contents) for partner in items[1:]])
+    assert 0 < plan_metric(held, "Exchange", "dataSize") < 500 * sum(map(len, contents))
+
+
 def test_frequent_sets_equal_a_full_enumeration(spark):
     random = Random(6)
     baskets = [set(random.sample(range(8, 16), random.randint(1, 5))) for _ in range(40)] + [set(range(300))]

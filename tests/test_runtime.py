@@ -1,9 +1,10 @@
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from starloom.runtime import checkpointed, run_together, work_folder
+from starloom.runtime import checkpointed, run_together, short_lived_shuffles, staged, work_folder
 from starloom.storage.database import embedded_warehouse
 
 
@@ -51,3 +52,21 @@ def test_listings_keep_awkward_names(folder):
     assert parent.names() == names
     assert parent.find("*z") == ["z z"]
     assert (folder / "missing").names() == (folder / "missing").find("*") == []
+
+
+def test_short_lived_shuffles_leave_no_files_and_no_changed_setting(spark):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*")}
+
+    earlier = shuffle_files()
+    with short_lived_shuffles(spark):
+        rows = staged(spark.range(100).repartition(4), "numbers")
+    # Spark deletes in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+    assert rows.count() == 100
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
