@@ -126,14 +126,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each document loses, and keeps, when every repeated string of 400 bytes is removed."""
+    """Report what each document loses, and keeps, when every repeated string of 400 bytes is removed.
+
+    A passage of fifty words is often shorter than that, and stays. So ``n_repeated`` counts the input's
+    bytes in repeated strings of 200 bytes, removed or not.
+    """
     n_bytes = F.octet_length(or_empty("text")).cast("bigint")
-    return remove_repeated_passages(read_documents(spark, data_dir), min_bytes=400).select(
+    return remove_repeated_passages(read_documents(spark, data_dir), min_bytes=400, report_bytes=200).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.expr("aggregate(repeated, 0L, (total, run) -> total + run.end - run.start)").alias("n_repeated"),
     )
 
 

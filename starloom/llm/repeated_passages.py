@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from starloom.llm.frames import Stage, or_empty, row_digest, scratch, unused_nam
 from starloom.llm.suffix_anchors import Anchor, anchored, core_length, repeat_reach
 from starloom.llm.suffix_runs import decode_run, encode_run, merge_runs
 from starloom.operators.rows import balanced_join
-from starloom.runtime import staged
+from starloom.runtime import short_lived_shuffles, staged
 
 BUCKET_SUFFIXES = 50_000
 
@@ -53,6 +53,17 @@ def _maximal(spans: Iterable[Span]) -> list[Span]:
     return joined
 
 
+def _maximal_runs(column: str) -> Column:
+    """``_maximal`` of each list in a column of spans that has no nulls."""
+
+    @F.arrow_udf(_SPANS)
+    def join(spans: pa.Array) -> pa.Array:
+        runs = [_maximal((span["start"], span["end"]) for span in own.as_py()) for own in spans]
+        return pa.array(runs, spans.type)
+
+    return join(column)
+
+
 def _fingerprints(content: bytes, anchors: list[Anchor], window: int) -> list[int]:
     length = core_length(window)
     return [xxh3_64_intdigest(content[place : place + length]) >> 1 for _, place, _ in anchors]
@@ -184,6 +195,7 @@ def remove_repeated_passages(
     key: str = "doc_id",
     text: str = "text",
     bucket_suffixes: int = BUCKET_SUFFIXES,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
@@ -191,11 +203,14 @@ def remove_repeated_passages(
     crosses from one document into the next. Adds ``removed`` (the maximal runs, as byte offsets with
     exclusive ends), ``kept_bytes``, and ``kept_text``, which lacks any character that a run cuts.
 
+    ``report_bytes`` also shows repeats that are too short to go, at the cost of a second search. It adds
+    ``repeated``: the maximal runs of the input that repeated strings of that length cover.
+
     A null text counts as empty. The key only spreads copies over tasks, so it may be null or
     repeated, and a repeated row repeats its text like any other copy. Every row is returned with
-    its other columns; those with the three new names are replaced.
+    its other columns; those with the new names are replaced.
     """
-    if min_bytes < 1:
+    if min_bytes < 1 or (report_bytes is not None and report_bytes < 1):
         raise ValueError("a repeat is at least one byte long")
     schema = StructType.fromDDL(f"removed {_SPANS}, kept_bytes binary, kept_text string")
     arrow_type = to_arrow_type(schema)
@@ -211,14 +226,25 @@ def remove_repeated_passages(
         pairs = zip(contents.to_pylist(), spans.to_pylist())
         return pa.array([without(content, own) if own else None for content, own in pairs], arrow_type)
 
-    row, spans = unused_name(documents, "row"), unused_name(documents, "spans")
+    row, spans, runs = (unused_name(documents, stem) for stem in ("row", "spans", "runs"))
     content = or_empty(text).cast("binary")
     keyed = documents.withColumn(row, row_digest(key, text))
-    contents = keyed.where(F.length(content) >= min_bytes).select(F.col(row).alias("row"), content.alias("content"))
-    marked = balanced_join(keyed, _repeated_spans(contents, min_bytes, bucket_suffixes).toDF(row, spans), [row], "left")
+
+    def repeats(window: int, name: str) -> DataFrame:
+        contents = keyed.where(F.length(content) >= window).select(F.col(row).alias("row"), content.alias("content"))
+        return _repeated_spans(contents, window, bucket_suffixes).toDF(row, name)
+
+    if report_bytes is None:
+        found = repeats(min_bytes, spans)
+    else:
+        # One search frees its shuffle files before the other begins.
+        with short_lived_shuffles(documents.sparkSession):
+            reported = repeats(report_bytes, runs).withColumn(runs, _maximal_runs(runs))
+            found = repeats(min_bytes, spans).join(reported, row, "full")
+    marked = balanced_join(keyed, found, [row], "left")
     # Only texts with repeats are sent to Python.
     shortened = cut(F.when(F.isnotnull(spans), content), spans)
-    whole = F.struct(
-        F.array().cast(_SPANS).alias("removed"), content.alias("kept_bytes"), or_empty(text).alias("kept_text")
-    )
-    return with_fields(marked, F.when(F.isnull(spans), whole).otherwise(shortened)).drop(row, spans)
+    no_spans = F.array().cast(_SPANS)
+    whole = F.struct(no_spans.alias("removed"), content.alias("kept_bytes"), or_empty(text).alias("kept_text"))
+    cleaned = with_fields(marked, F.when(F.isnull(spans), whole).otherwise(shortened)).drop(row, spans)
+    return cleaned if report_bytes is None else cleaned.withColumn("repeated", F.coalesce(runs, no_spans)).drop(runs)

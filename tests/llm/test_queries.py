@@ -1,6 +1,7 @@
 """The ready-made corpus jobs on the sample data, against SQL or the plain versions of the other test files."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -13,9 +14,9 @@ from starloom.llm import queries
 from starloom.llm.__main__ import main
 from starloom.sql_library import statement
 from tests.llm import test_quality, test_repeated_passages
-from tests.llm.samples import plain_words
+from tests.llm.samples import plain_words, prose
 from tests.llm.test_tokens import library
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -89,13 +90,26 @@ def test_document_shards(spark, data_dir, rows):
 
 def test_repeated_passage_removal(spark, data_dir, rows):
     contents, expected = [text.encode() for _, text in rows], []
-    for (key, _), content, covered in zip(rows, contents, test_repeated_passages.brute_force(contents, 400)):
+    covers = [test_repeated_passages.brute_force(contents, length) for length in (400, 200)]
+    for (key, _), content, covered, repeated in zip(rows, contents, *covers):
         kept = bytes(byte for place, byte in enumerate(content) if place not in covered)
         n_spans = sum(place - 1 not in covered for place in covered)
-        expected.append((key, len(content), len(covered), n_spans, hashlib.sha256(kept).hexdigest()))
+        expected.append((key, len(content), len(covered), n_spans, hashlib.sha256(kept).hexdigest(), len(repeated)))
     assert_same_rows(queries.repeated_passage_removal(spark, data_dir), expected)
 
 
+def test_a_shared_passage_too_short_to_be_removed_is_still_reported(spark, tmp_path):
+    # The texts are made up for this test.
+    rng = random.Random(3)
+    passage = prose(rng, 51)
+    size = len(passage.encode())
+    assert size < 400
+    texts = [f"<{passage}>", f"[{passage}]", prose(rng, 200), None]
+    frame(spark, "doc_id bigint, text string", enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passage_removal(spark, str(tmp_path)).drop("n_bytes", "n_spans", "kept_sha256")
+    assert_same_rows(found, [(0, 0, size), (1, 0, size), (2, 0, 0), (3, 0, 0)])
+
+
 def test_packed_sequences(spark, data_dir, rows):
     encode, found, fills = library("word_bpe_49k.json"), queries.packed_sequences(spark, data_dir).collect(), Counter()
     expected = [

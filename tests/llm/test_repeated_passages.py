@@ -106,6 +106,22 @@ def test_removed_bytes_are_those_of_counting_all_windows(
         assert row["_spans"] == row.content == "extra"
 
 
+def test_shorter_repeats_are_reported_and_stay(spark, as_if_large):
+    rng = random.Random(4)
+    passage = prose(rng, 40)
+    texts = [prose(rng, 9) + passage[rng.randrange(150) :][: rng.randrange(60)] + prose(rng, 9) for _ in range(60)]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    corpus = documents(spark, rows, ["repeated", "_runs"])
+    found = remove_repeated_passages(corpus, 40, report_bytes=20).collect()
+    contents = [(row.text or "").encode() for row in found]
+    assert len(found) == len(rows) and any(row.repeated and not row.removed for row in found)
+    assert {row["_runs"] for row in found} == {"extra"}
+    for column, length in (("removed", 40), ("repeated", 20)):
+        for row, content, covered in zip(found, contents, brute_force(contents, length)):
+            edges = [place for place in range(len(content) + 1) if (place in covered) != (place - 1 in covered)]
+            assert [edge for span in row[column] for edge in span] == edges
+
+
 def test_a_cut_character_is_left_out_of_the_kept_text(spark):
     # É and ĉ end in the same byte, and é and è begin with the same one.
     cleaned = remove_repeated_passages(documents(spark, [(1, "aÉ shared éb"), (2, "cĉ shared èd")]), 8)
